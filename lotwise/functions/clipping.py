@@ -1,0 +1,78 @@
+"""Cutting polygons to a tile and snapping them to its integer grid."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lotwise.functions.columns import ColumnOrName, let, record
+from lotwise.functions.geometry import array_sum, map_edges, map_rings, signed_area, turn
+
+
+def clip_between(polygons: ColumnOrName, axis: str, low: Column, high: Column) -> Column:
+    """The part of the polygons between two values of ``x`` or ``y`` (Sutherland and Hodgman 1974).
+
+    Each edge is shortened to that range. A ring comes back in over the border that it left by, so joining
+    what remains in order closes it along the borders. A ring that lies outside becomes empty.
+    """
+    across = "y" if axis == "x" else "x"
+
+    def shortened(start: Column, end: Column) -> Column:
+        first, last = start[axis], end[axis]
+        slope = (end[across] - start[across]) / (last - first)
+
+        def on_border(position: Column) -> Column:
+            border = F.least(F.greatest(position, low), high)
+            vertex = {axis: border, across: start[across] + (border - first) * slope}
+            return record(x=vertex["x"], y=vertex["y"])
+
+        arrival = F.when(last.between(low, high), end).otherwise(on_border(last))
+        return (
+            F.when(first.between(low, high), F.array(arrival))
+            .when((F.greatest(first, last) < low) | (F.least(first, last) > high), F.array())
+            .otherwise(F.array(on_border(first), arrival))
+        )
+
+    def clipped(ring: Column) -> Column:
+        return let(F.flatten(map_edges(ring, shortened)), lambda path: F.concat(path, F.slice(path, 1, 1)))
+
+    return map_rings(polygons, clipped)
+
+
+def snapped_rings(polygons: ColumnOrName) -> Column:
+    """The rings of polygons in non-negative grid units, moved to whole units, each shell before its holes.
+
+    Shells get a positive and holes a negative signed area, as vector tiles require. A ring that no longer
+    encloses anything is left out, and with a shell its holes go too.
+    """
+
+    def whole(vertex: Column) -> Column:
+        return record(**{axis: (vertex[axis] + 0.5).cast("int") for axis in "xy"})
+
+    def without_repeats(ring: Column) -> Column:
+        return F.filter(ring, lambda vertex, place: ~vertex.eqNullSafe(F.get(ring, place - 1)))
+
+    def snapped(ring: Column, place: Column) -> Column:
+        def oriented(path: Column) -> Column:
+            def by_area(area: Column) -> Column:
+                turned = F.when((area < 0) == (place == 0), F.reverse(path)).otherwise(path)
+                return F.when((area != 0) | _has_lobes(path), turned)
+
+            return let(signed_area(path), by_area)
+
+        return let(let(F.transform(ring, whole), without_repeats), oriented)
+
+    rings = F.transform(polygons, lambda polygon: F.transform(polygon, snapped))
+    return F.array_compact(F.flatten(F.filter(rings, lambda polygon: polygon[0].isNotNull())))
+
+
+def _has_lobes(ring: Column) -> Column:
+    """Whether a ring without signed area is a figure of eight. Its lobes cancel in area but not in moment."""
+
+    def moment(axis: str) -> Column:
+        def term(start: Column, end: Column) -> Column:
+            return turn(ring[0], start, end).cast("double") * (start[axis] + end[axis])
+
+        return array_sum(map_edges(ring, term))
+
+    return (moment("x") != 0) | (moment("y") != 0)
