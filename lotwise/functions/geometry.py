@@ -72,7 +72,7 @@ def outline_from_wkt(text: ColumnOrName) -> Column:
         return F.transform(texts, lambda ring: F.transform(F.split(ring, ","), _vertex_from_text))
 
     def checked(polygons: Column) -> Column:
-        kind = F.when(text.contains("MULTI"), "MultiPolygon").otherwise("Polygon")
+        kind = F.when(text.contains("MULTI"), "MultiPolygon").when(text.contains("POLYGON"), "Polygon")
         return F.when(F.forall(F.flatten(polygons), _is_ring), record(type=kind, polygons=polygons))
 
     one_line = F.regexp_replace(text, r"[\t\r\n]", " ")

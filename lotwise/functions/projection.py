@@ -29,10 +29,11 @@ def _geodetic(conformal: Column) -> Column:
     """Geodetic from conformal latitude in radians (Karney 2024, "On auxiliary latitudes")."""
     n = FLATTENING / (2 - FLATTENING)
     series = (
-        2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4,
-        7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4,
-        56 / 15 * n**3 - 136 / 35 * n**4,
-        4279 / 630 * n**4,
+        2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4 + 26 / 45 * n**5,
+        7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4 + 2704 / 315 * n**5,
+        56 / 15 * n**3 - 136 / 35 * n**4 - 1262 / 105 * n**5,
+        4279 / 630 * n**4 - 332 / 35 * n**5,
+        4174 / 315 * n**5,
     )
     return sum((F.sin(conformal * (2 * k)) * factor for k, factor in enumerate(series, 1)), conformal)
 

@@ -113,7 +113,7 @@ def _visit(searching: DataFrame, cells: DataFrame, k: int, radius: int) -> DataF
 
     visits = lookup(searching.select(*_SITE, "found", F.inline("cells")), cells, _CELL, "inner").select(
         *_SITE,
-        closest(F.concat("found", in_range)).alias("found"),
+        F.concat("found", closest(in_range)).alias("found"),
         F.when(box.isNotNull() & (gap <= radius), prospect).alias("prospect"),
     )
     merged = visits.groupBy(*_SITE).agg(F.collect_list("found").alias("found"), F.collect_list("prospect").alias("prospects"))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import compress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lotwise.jobs import JOBS
 from lotwise.sources.schemas import INPUT_TABLES
@@ -33,6 +35,12 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: list, data_type: str = "string") -> list:
+    """A column function's result for each value, in order."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return rows.select(function("value")).toArrow()[0].to_pylist()
+
+
 def input_rows(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of an input table. Ids and times that may not be null are filled in; all else defaults to null."""
     schema = arrow_schema(INPUT_TABLES[name])
@@ -59,6 +67,23 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, the one that adaptive execution arrived at."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"temp_directory": ""})
     for name in INPUT_TABLES:
@@ -82,8 +107,9 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple],
     """Equal as multisets of rows, with floats equal within a relative or absolute tolerance."""
 
     def order(row: tuple) -> tuple:
-        floats = [float(f"{value:.7g}") for value in row if isinstance(value, float)]
-        return ["float" if isinstance(value, float) else repr(value) for value in row], floats
+        inexact = [isinstance(value, float) and math.isfinite(value) for value in row]
+        exact_part = ["float" if is_inexact else repr(value) for value, is_inexact in zip(row, inexact)]
+        return exact_part, [float(f"{value:.7g}") for value in compress(row, inexact)]
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
