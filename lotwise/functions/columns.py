@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested Python lists and dictionaries as one literal, rather than as an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))

@@ -8,6 +8,7 @@ holes. Every ring is closed and lists at least four vertices; it may run either
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def point_from_wkt(text: ColumnOrName) -> Column:
         return F.when(finite(point["x"]).isNotNull() & finite(point["y"]).isNotNull(), point)
 
     pair = or_null(F.regexp_extract(text, _WKT_POINT, 1))
-    return let(let(pair, _vertex_from_text), checked)
+    return let(let(pair, _vertex), checked)
 
 
 def point_to_wkt(x: ColumnOrName, y: ColumnOrName) -> Column:
@@ -50,7 +51,7 @@ def point_to_wkt(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.concat(F.lit("POINT("), x, F.lit(" "), y, F.lit(")"))
 
 
-def _vertex_from_text(pair: Column) -> Column:
+def _vertex(pair: Column) -> Column:
     x, y = (F.substring_index(F.trim(pair), " ", end).try_cast("double") for end in (1, -1))
     return record(x=x, y=y)
 
@@ -68,15 +69,17 @@ def outline_from_wkt(text: ColumnOrName) -> Column:
     text = as_column(text)
 
     def rings(polygon: Column) -> Column:
-        texts = F.regexp_extract_all(polygon, F.lit(r"\(([^()]++)\)"), 1)
-        return F.transform(texts, lambda ring: F.transform(F.split(ring, ","), _vertex_from_text))
+        texts = F.filter(F.split(polygon, r"\)"), lambda piece: piece.contains("("))
+        return F.transform(texts, lambda ring: F.transform(F.split(F.substring_index(ring, "(", -1), ","), _vertex))
 
     def checked(polygons: Column) -> Column:
-        kind = F.when(text.contains("MULTI"), "MultiPolygon").when(text.contains("POLYGON"), "Polygon")
+        kind = F.when(is_multi, "MultiPolygon").when(~is_multi, "Polygon")
         return F.when(F.forall(F.flatten(polygons), _is_ring), record(type=kind, polygons=polygons))
 
-    one_line = F.regexp_replace(text, r"[\t\r\n]", " ")
-    polygons = F.regexp_extract_all(one_line, F.lit(r"(?:\([^()]++\)[ ,]*+)++"), 0)
+    # Once the pattern has vouched for the text, plain splits take it apart, at far less cost than more patterns.
+    is_multi = F.substring_index(text, "(", 1).contains("MULTI")
+    one_line = reduce(lambda line, space: F.replace(line, F.lit(space), F.lit(" ")), "\t\r\n", text)
+    polygons = F.when(is_multi, F.split(one_line, r"\) *\) *,")).otherwise(F.array(one_line))
     return F.when(text.rlike(_WKT_OUTLINE), let(F.transform(polygons, rings), checked))
 
 
@@ -114,7 +117,7 @@ def outline_from_geojson(text: ColumnOrName) -> Column:
 def outline_to_geojson(outline: ColumnOrName) -> Column:
     """An outline as GeoJSON text."""
     outline = as_column(outline)
-    polygons = map_vertices(outline["polygons"], lambda vertex: F.array(vertex["x"], vertex["y"]))
+    polygons = map_rings(outline["polygons"], lambda ring: F.zip_with(ring["x"], ring["y"], lambda x, y: F.array(x, y)))
     coordinates = F.when(outline["type"] == "Polygon", F.to_json(polygons[0])).otherwise(F.to_json(polygons))
     return F.concat(F.lit('{"type":"'), outline["type"], F.lit('","coordinates":'), coordinates, F.lit("}"))
 
@@ -124,11 +127,6 @@ def map_rings(polygons: ColumnOrName, change: Callable[[Column], Column]) -> Col
     return F.transform(polygons, lambda rings: F.transform(rings, change))
 
 
-def map_vertices(polygons: ColumnOrName, change: Callable[[Column], Column]) -> Column:
-    """The polygons with ``change`` applied to every vertex."""
-    return map_rings(polygons, lambda ring: F.transform(ring, change))
-
-
 def map_edges(ring: Column, change: Callable[[Column, Column], Column]) -> Column:
     """``change(start, end)`` for every edge of a closed ring."""
     count = F.greatest(F.size(ring) - 1, F.lit(0))
@@ -168,25 +166,16 @@ def turn(origin: Column, first: Column, second: Column) -> Column:
     return (first["x"] - x) * (second["y"] - y) - (first["y"] - y) * (second["x"] - x)
 
 
-def signed_area(ring: Column) -> Column:
+def _signed_area(ring: Column) -> Column:
     """The shoelace area of a ring, measured from its first vertex so that small rings keep their digits."""
     return array_sum(map_edges(ring, lambda start, end: turn(ring[0], start, end))) / 2
 
 
-def net_area(polygons: ColumnOrName, ring_area: Callable[[Column], Column] = signed_area) -> Column:
-    """Shells minus holes, summed over polygons, whichever way the rings run."""
-
-    def share(ring: Column, place: Column) -> Column:
-        return F.abs(ring_area(ring)) * F.when(place == 0, 1.0).otherwise(-1.0)
-
-    return array_sum(F.flatten(F.transform(polygons, lambda rings: F.transform(rings, share))))
-
-
 def ground_area_sqft(outline: ColumnOrName) -> Column:
-    """The ground area of an outline in square feet, each ring at the scale of its middle latitude."""
+    """Shells minus holes in square feet, each ring at the scale of its middle latitude and whichever way it runs."""
 
-    def ring_area(ring: Column) -> Column:
+    def share(ring: Column, place: Column) -> Column:
         middle = (F.array_min(ring["y"]) + F.array_max(ring["y"])) / 2
-        return signed_area(ring) * square_feet_per_square_degree(middle)
+        return F.abs(_signed_area(ring)) * square_feet_per_square_degree(middle) * F.when(place == 0, 1).otherwise(-1)
 
-    return net_area(as_column(outline)["polygons"], ring_area)
+    return array_sum(F.flatten(F.transform(as_column(outline)["polygons"], lambda rings: F.transform(rings, share))))

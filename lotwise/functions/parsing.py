@@ -37,7 +37,11 @@ def finite(value: ColumnOrName) -> Column:
 def number(text: ColumnOrName) -> Column:
     """A plain decimal number, with optional sign and exponent, as a double."""
     text = as_column(text)
-    return F.when(text.rlike(whole_text(NUMBER)), finite(text.try_cast("double")))
+    # Nearly all amounts are bare digits, which take a third of the time this way.
+    is_digits = F.octet_length(text).between(1, 15) & ~text.rlike(r"\D")
+    return F.when(is_digits, text.cast("bigint").cast("double")).when(
+        text.rlike(whole_text(NUMBER)), finite(text.try_cast("double"))
+    )
 
 
 def whole_number(text: ColumnOrName) -> Column:

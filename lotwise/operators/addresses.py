@@ -13,7 +13,7 @@ from lotwise.functions.text import first_filled, is_filled, or_blank, or_null, t
 from lotwise.operators.assessments import latest_values
 from lotwise.operators.gaps import largest_predictions
 from lotwise.operators.grouping import lookup, top_k
-from lotwise.operators.spatial import parcels_at
+from lotwise.operators.spatial import first_parcel_under
 from lotwise.operators.text_joins import join_containing, join_similar
 from lotwise.sources.storage import materialize
 
@@ -44,7 +44,8 @@ def with_address_key(rows: DataFrame, address: ColumnOrName) -> DataFrame:
         numbered = or_blank(F.get(words, 0)).rlike(r"\A[0-9]")
         skipped = numbered.cast("int")
         street = F.slice(words, skipped + 1, F.greatest(F.size(words) - skipped - 1, F.lit(1)))
-        return record(house_number=F.when(numbered, F.get(words, 0)).otherwise(""), street_name=let(street, street_name))
+        house_number = F.when(numbered, F.get(words, 0)).otherwise("")
+        return record(house_number=house_number, street_name=let(street, street_name))
 
     return rows.select("*", F.inline(F.transform(F.array(tokens(address)), key)))
 
@@ -133,7 +134,9 @@ def owner_lookups(searches: DataFrame, parcels: DataFrame, predictions: DataFram
     best = with_computed(_replies(searches), position=F.get(_located_matches(1), 0)["coordinates"])
     points = materialize(best.select("search_id", F.col("position.x").alias("lng"), F.col("position.y").alias("lat")))
     status = F.when(F.isnull("lng"), "no_match").when(F.isnull("objectid"), "no_parcel").otherwise("found")
-    found = parcels_at(points, parcels).select("search_id", status.alias("status"), or_null("brt_id").alias("property_id"))
+    found = first_parcel_under(points, parcels).select(
+        "search_id", status.alias("status"), or_null("brt_id").alias("property_id")
+    )
     values = largest_predictions(predictions).join(latest_values(assessments), "property_id", "full")
     return lookup(found, values, ["property_id"])
 
@@ -146,16 +149,17 @@ def suggest_addresses(searches: DataFrame, roll: DataFrame, max_edits: int = 2,
         head = F.substring_index("normal", " ", 1)
         return normal.select(*carried, head.alias("head"), F.substr("normal", F.length(head) + 1).alias(rest))
 
-    typed = materialize(split(searches.select("search_id", "address_text").distinct(), "address_text", "typed", "search_id"))
+    asked = searches.select("search_id", "address_text").distinct()
+    typed = materialize(split(asked, "address_text", "typed", "search_id"))
     addresses = materialize(
         split(roll, "location", "text", "parcel_number")
         .groupBy("head", "text")
         .agg(F.count_distinct(or_null("parcel_number")).alias("account_count"))
     )
     closest = top_k(join_similar(addresses, typed, ["head"], max_edits), ["head", "typed"], ["distance", "text"], k)
-    suggestion = record(seq="seq", location=F.concat("head", "text"), distance="distance", account_count="account_count")
-    lists = lookup(closest, addresses, ["head", "text"]).groupBy("head", "typed").agg(F.collect_list(suggestion).alias("list"))
-    return lookup(typed, lists, ["head", "typed"], "inner").select("search_id", F.inline("list"))
+    suggestion = F.struct("seq", F.concat("head", "text").alias("location"), "distance", "account_count")
+    lists = closest.groupBy("head", "typed").agg(F.collect_list(suggestion).alias("suggestions"))
+    return lookup(typed, lists, ["head", "typed"]).select("search_id", F.inline("suggestions"))
 
 
 def _replies(searches: DataFrame) -> DataFrame:

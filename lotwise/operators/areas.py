@@ -58,8 +58,9 @@ def _area_name(name_attributes: Mapping[str, Sequence[str]]) -> Column:
         def under(key: Column) -> Column:
             return F.filter(usable, lambda attribute: attribute["key"] == key)
 
-        keys = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(list(names))) for kind, names in name_attributes.items()))
-        return F.coalesce(F.get(F.flatten(F.transform(keys, under)), 0), F.get(usable, 0))["text"]
+        keys = (F.when(F.col("kind") == kind, F.lit(list(names))) for kind, names in name_attributes.items())
+        preferred = F.flatten(F.transform(F.coalesce(*keys), under))
+        return F.coalesce(F.get(preferred, 0), F.get(usable, 0))["text"]
 
     attributes = F.transform(F.map_entries(json_value("attributes", "map<string,variant>")), as_text)
     return let(F.filter(attributes, lambda attribute: attribute["text"] != ""), best)
@@ -86,9 +87,10 @@ def area_values(roll: DataFrame, boundaries: DataFrame, predictions: DataFrame)
         F.count("predicted_value").alias("estimated_count"),
         F.avg("predicted_value").alias("mean_predicted"),
     )
+    measures = ("property_count", "total_value", "median_value", "estimated_count", "mean_predicted")
     return (
         boundaries.join(totals, "boundary_id", "left")
         .join(exact_medians(placed, ["boundary_id"], median_value=market), "boundary_id", "left")
-        .select("boundary_id", "kind", "property_count", "total_value", "median_value", "estimated_count", "mean_predicted")
+        .select("boundary_id", "kind", *measures)
         .fillna(0, ["property_count", "estimated_count"])
     )

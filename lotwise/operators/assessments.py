@@ -133,7 +133,7 @@ def history_pages(observed: DataFrame, page_size: int = GROUP_LIMIT) -> DataFram
         return pages
 
     repeats = long.groupBy("property_id", "year", "market_value").count()
-    runs = with_total_before(repeats, ["property_id"], ["year", "market_value"], "count", page_size)
+    runs = with_total_before(repeats, ["property_id"], ["year", "market_value"], "count", limit=None)
     start, end, skipped = F.col("before"), F.col("before") + F.col("count"), F.col("skipped")
     paged = runs.withColumn("skipped", F.explode(F.sequence(start - start % page_size, end - 1, F.lit(page_size))))
     copies = (F.least(end, skipped + page_size) - F.greatest(start, skipped)).cast("int")

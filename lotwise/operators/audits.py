@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import with_computed
+from lotwise.functions.columns import constant, record, with_computed
 from lotwise.functions.parsing import instant, number
 from lotwise.functions.text import is_filled, or_null, standard_account, trimmed
-from lotwise.operators.assessments import history_year, valued
+from lotwise.operators.assessments import history_year, typed, valued
 from lotwise.operators.grouping import lookup
 from lotwise.operators.ingest import with_outline
 from lotwise.operators.roll import SALE_RULES, SaleRules
@@ -34,7 +35,7 @@ def file_audit(raw_files: DataFrame) -> DataFrame:
     )
     is_csv = F.col("records").isNotNull()
     header = F.when(is_csv, F.coalesce("header", F.array()))
-    expected = F.coalesce(*(F.when(dataset == name, F.split(F.lit(",".join(names)), ",")) for name, names in CSV_COLUMNS.items()))
+    expected = F.try_element_at(constant(CSV_COLUMNS, "map<string,array<string>>"), dataset)
     status = F.when(F.isnull("digest"), "empty").when(is_csv | F.isnotnull("features"), "ok").otherwise("unreadable")
     unsound = F.filter("records", lambda record: ~is_sound(record, F.col("header")))
     files = materialize(
@@ -80,8 +81,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.min(amount).alias("min_number"),
         F.max(amount).alias("max_number"),
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(rows.columns)).alias("place", "column_name"))
-    return names.join(profiles, "place", "left").drop("place").fillna(0, list(counts))
+    names = pa.table({"place": range(len(rows.columns)), "column_name": rows.columns})
+    every_column = rows.sparkSession.createDataFrame(names)
+    return every_column.join(profiles, "place", "left").drop("place").fillna(0, list(counts))
 
 
 def standard_ids(roll: DataFrame, assessments: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def map_coverage(roll: DataFrame, predictions: DataFrame, parcels: DataFrame, as
     """For every account in any table: its rows in each, the first join that loses it, and its map features."""
     tallies = _tally(
         roll.select(F.col("parcel_number").alias("property_id"), F.lit(True).alias("roll_rows")),
-        *_map_inputs(predictions, parcels, assessments),
+        *_map_inputs(predictions, parcels),
+        assessments.select("property_id", F.lit(True).alias("assessment_rows")),
     )
     status = (
         F.when(F.col("estimate_rows") == 0, "no_estimate")
@@ -123,26 +126,36 @@ def export_audit(assessments: DataFrame, predictions: DataFrame, parcels: DataFr
 
     The map export's pairs are counted by multiplying row counts per account, without forming them.
     """
-    account = or_null("property_id")
-    read = valued(assessments)
-
-    published = read.select(F.when(history_year().isNotNull(), account).alias("account"))
-    history = published.agg(F.count("*"), F.count("account"), F.count_distinct("account"))
-
-    years = read.groupBy("tax_year").agg(F.count("*").alias("rows"), F.count_distinct(account).alias("accounts"))
-    chart = years.agg(F.sum("rows"), F.max_by("rows", "tax_year"), F.max_by("accounts", "tax_year"))
+    years = materialize(valued(assessments).groupBy("tax_year").count())
+    charted = F.col("tax_year") == years.select(F.max("tax_year")).scalar()
+    is_valued = F.col("assessed_value") > 0
+    flagged = typed(assessments).select(
+        "property_id",
+        F.lit(True).alias("assessment_rows"),
+        (is_valued & (F.isnotnull("tax_year") | history_year().isNotNull())).alias("history_rows"),
+        (is_valued & charted).alias("chart_rows"),
+    )
+    tallies = _tally(*_map_inputs(predictions, parcels), flagged)
+
+    def line(name: str, rows_read: Column, rows_written: Column, rows_of_account: Column) -> Column:
+        rows_read, rows_written = F.zeroifnull(rows_read), F.zeroifnull(rows_written)
+        return record(
+            export_name=F.lit(name),
+            rows_read=rows_read,
+            rows_written=rows_written,
+            rows_skipped=rows_read - rows_written,
+            property_count=F.count_if(rows_of_account > 0),
+        )
 
+    valued_rows = years.select(F.sum("count")).scalar()
+    latest_year_rows = years.select(F.max_by("count", "tax_year")).scalar()
     drawn = _map_pairs("outline_rows")
-    tile_info = _tally(*_map_inputs(predictions, parcels, assessments)).agg(
-        F.sum(_map_pairs("parcel_rows")), F.sum(drawn), F.count_if(drawn > 0)
+    lines = F.array(
+        line("property_history", valued_rows, F.sum("history_rows"), F.col("history_rows")),
+        line("tax_year_chart", valued_rows, latest_year_rows, F.col("chart_rows")),
+        line("property_tile_info", F.sum(_map_pairs("parcel_rows")), F.sum(drawn), drawn),
     )
-
-    def line(name: str, counts: DataFrame) -> DataFrame:
-        named = counts.toDF("rows_read", "rows_written", "property_count").fillna(0)
-        skipped = (F.col("rows_read") - F.col("rows_written")).alias("rows_skipped")
-        return named.select(F.lit(name).alias("export_name"), "rows_read", "rows_written", skipped, "property_count")
-
-    return line("property_history", history).union(line("tax_year_chart", chart)).union(line("property_tile_info", tile_info))
+    return tallies.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def training_exclusions(roll: DataFrame, rules: SaleRules = SALE_RULES) -> DataFrame:
@@ -162,14 +175,11 @@ def training_exclusions(roll: DataFrame, rules: SaleRules = SALE_RULES) -> DataF
     return counts.withColumn("zip_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("zip_code")))
 
 
-def _map_inputs(predictions: DataFrame, parcels: DataFrame, assessments: DataFrame) -> list[DataFrame]:
-    present = F.lit(True)
+def _map_inputs(predictions: DataFrame, parcels: DataFrame) -> list[DataFrame]:
+    parcel_flags = F.lit(True).alias("parcel_rows"), F.isnotnull("outline").alias("outline_rows")
     return [
-        predictions.select("property_id", present.alias("estimate_rows")),
-        with_outline(parcels).select(
-            F.col("brt_id").alias("property_id"), present.alias("parcel_rows"), F.isnotnull("outline").alias("outline_rows")
-        ),
-        assessments.select("property_id", present.alias("assessment_rows")),
+        predictions.select("property_id", F.lit(True).alias("estimate_rows")),
+        with_outline(parcels).select(F.col("brt_id").alias("property_id"), *parcel_flags),
     ]
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import record, with_computed
+from lotwise.functions.columns import let, record, with_computed
 from lotwise.operators.grouping import lookup, top_k
 from lotwise.operators.roll import SALE_RULES, SaleRules, accounts, extract_points, homes
-from lotwise.sources.storage import materialize, materialize_measured
+from lotwise.sources.storage import dealt_out, materialize, materialize_measured
 
 LISTED_PER_CELL = 48
 # Each pass cuts a cell into this many by this many.
@@ -47,7 +47,7 @@ def nearest_sales(
     neighbours = _nearest(located.select(*_SITE).distinct(), sold, k + 1, radius_ft, listed_per_cell)
 
     others = F.slice(F.filter("found", lambda sale: sale["comparable_id"] != F.col("property_id")), 1, k)
-    pairs = lookup(located, neighbours, _SITE, "inner").select("property_id", F.posexplode(others).alias("place", "sale"))
+    pairs = lookup(located, neighbours, _SITE).select("property_id", F.posexplode(others).alias("place", "sale"))
     seq = (F.col("place") + 1).cast("bigint").alias("seq")
     return pairs.select("property_id", seq, "sale.comparable_id", "sale.distance_ft", "sale.sale_price")
 
@@ -78,7 +78,7 @@ def _square(first_column: Column, first_row: Column, side: int) -> Column:
 
 
 def _cells(sold: DataFrame, size: float, listed: int | None) -> DataFrame:
-    """Per cell: its first ``listed`` sales, and if it has more, the ``box`` around all of them."""
+    """Per cell: its first ``listed`` sales, whether it ``has_more``, and the ``box`` around all of them."""
     filed = sold.withColumns({"column": F.floor(F.col("x") / size), "row": F.floor(F.col("y") / size)})
     first = filed if listed is None else top_k(filed, _CELL, ["property_id"], listed)
     sale = F.struct("property_id", "x", "y", "sale_price")
@@ -86,43 +86,72 @@ def _cells(sold: DataFrame, size: float, listed: int | None) -> DataFrame:
     box = record(west=F.min("x"), south=F.min("y"), east=F.max("x"), north=F.max("y"))
     boxes = filed.groupBy(*_CELL).agg(F.count("*").alias("sale_count"), box.alias("box"))
     has_more = F.col("sale_count") > F.size("sales")
-    return lists.join(boxes, _CELL).select(*_CELL, "sales", F.when(has_more, F.col("box")).alias("box"))
+    return lists.join(boxes, _CELL).select(*_CELL, "sales", "box", has_more.alias("has_more"))
 
 
 def _visit(searching: DataFrame, cells: DataFrame, k: int, radius: int) -> DataFrame:
     """Let each site measure the sales listed in its ``cells``, and name the finer cells it has yet to see."""
-    x, y, box = F.col("x"), F.col("y"), F.col("box")
+    box, reach, is_first = F.col("box"), F.col("reach"), F.col("visit") == 0
 
-    def feet(east: Column, north: Column) -> Column:
-        return F.floor(F.sqrt(east * east + north * north) + 0.5)
-
-    def measured(sale: Column) -> Column:
-        distance = feet(sale["x"] - x, sale["y"] - y)
-        return record(distance_ft=distance, comparable_id=sale["property_id"], sale_price=sale["sale_price"])
-
-    def closest(sales: Column) -> Column:
-        return F.slice(F.sort_array(sales), 1, k)
-
-    def rank(item: Column) -> Column:
-        return F.struct(item["distance_ft"], item["comparable_id"])
+    def outside(axis: str, low: str, high: str) -> Column:
+        return F.greatest(box[low] - F.col(axis), F.col(axis) - box[high], F.lit(0))
 
     # An unlisted sale is no nearer than the cell's box, and has a greater number than the last listed one.
-    gap = feet(F.greatest(box["west"] - x, x - box["east"], F.lit(0)), F.greatest(box["south"] - y, y - box["north"], F.lit(0)))
-    prospect = record(distance_ft=gap, comparable_id=F.element_at("sales", -1)["property_id"], column="column", row="row")
-    in_range = F.filter(F.transform("sales", measured), lambda sale: sale["distance_ft"] <= radius)
-
-    visits = lookup(searching.select(*_SITE, "found", F.inline("cells")), cells, _CELL, "inner").select(
-        *_SITE,
-        F.concat("found", closest(in_range)).alias("found"),
-        F.when(box.isNotNull() & (gap <= radius), prospect).alias("prospect"),
+    gap = _whole_feet(_squared(outside("x", "west", "east"), outside("y", "south", "north")))
+    last_listed = F.element_at("sales", -1)["property_id"]
+    prospect = record(distance_ft=gap, comparable_id=last_listed, column="column", row="row")
+
+    # A site's first visit carries what it has found so far. Its other visits count only if a sale is in reach.
+    stops = (
+        dealt_out(searching, "x", "y")
+        .withColumn("reach", F.coalesce(F.get("found", k - 1)["distance_ft"], F.lit(radius)))
+        .select(*_SITE, "found", reach, F.posexplode("cells").alias("visit", "cell"))
+        .select(*_SITE, F.when(is_first, F.col("found")).alias("found"), reach, "visit", "cell.*")
+    )
+    gathered = (
+        lookup(stops, cells, _CELL)
+        .where(is_first | (box.isNotNull() & (gap <= reach)))
+        .select(*_SITE, "found", _closest_listed(k).alias("new"), F.when(F.col("has_more"), prospect).alias("prospect"))
+        .groupBy(*_SITE)
+        .agg(*(F.collect_list(name).alias(name) for name in ("found", "new", "prospect")))
     )
-    merged = visits.groupBy(*_SITE).agg(F.collect_list("found").alias("found"), F.collect_list("prospect").alias("prospects"))
-    merged = with_computed(merged, found=closest(F.array_distinct(F.flatten("found"))))
+    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.concat("found", "new")))), 1, k)
 
     def promising(cell: Column) -> Column:
-        return (F.size("found") < k) | (rank(cell) < rank(F.get("found", k - 1)))
+        hoped, worst = (F.struct(item["distance_ft"], item["comparable_id"]) for item in (cell, F.get("found", k - 1)))
+        return (F.size("found") < k) | (hoped < worst)
 
     def finer(cell: Column) -> Column:
         return _square(cell["column"] * SUBDIVISION, cell["row"] * SUBDIVISION, SUBDIVISION)
 
-    return merged.select(*_SITE, "found", F.flatten(F.transform(F.filter("prospects", promising), finer)).alias("cells"))
+    unseen = F.flatten(F.transform(F.filter("prospect", promising), finer))
+    return with_computed(gathered, found=best).select(*_SITE, "found", unseen.alias("cells"))
+
+
+def _closest_listed(k: int) -> Column:
+    """The ``k`` nearest of a cell's ``sales`` within a site's ``reach``.
+
+    Bare numbers sort much faster than whole sales, so the squared distances first settle how far out to look.
+    """
+
+    def away(sale: Column) -> Column:
+        return _squared(sale["x"] - F.col("x"), sale["y"] - F.col("y"))
+
+    def measured(sale: Column) -> Column:
+        feet = _whole_feet(away(sale))
+        return record(distance_ft=feet, comparable_id=sale["property_id"], sale_price=sale["sale_price"])
+
+    def contenders(squares: Column) -> Column:
+        feet = F.least(_whole_feet(F.get(F.sort_array(squares), k - 1)), "reach")
+        return let((feet + 1) ** 2, lambda limit: F.filter("sales", lambda _, place: squares[place] < limit))
+
+    nearest = F.slice(F.sort_array(F.transform(let(F.transform("sales", away), contenders), measured)), 1, k)
+    return F.filter(nearest, lambda sale: sale["distance_ft"] <= F.col("reach"))
+
+
+def _squared(east: Column, north: Column) -> Column:
+    return east**2 + north**2
+
+
+def _whole_feet(squared_distance: Column) -> Column:
+    return F.floor(F.sqrt(squared_distance) + 0.5)

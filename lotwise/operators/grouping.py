@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
-from lotwise.sources.storage import materialize, materialize_measured
+from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured
 
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
@@ -25,7 +25,7 @@ def lookup(
 ) -> DataFrame:
     """An equi-join in which a key may be hot in ``rows``, or for an inner join on either side.
 
-    Spark broadcasts ``table`` if it is small, and otherwise splits oversized partitions. It only splits when
+    Unless a side is broadcast, adaptive execution splits the oversized partitions. But it only does so when
     both sides come straight from a shuffle and nothing downstream reuses the partitioning, which fails in
     the usual case of a table that was just grouped by the key. Joining on a hash of the key as well gives
     this join a partitioning of its own.
@@ -76,9 +76,12 @@ def split_by_size(rows: DataFrame, by: Sequence[str], limit: int) -> tuple[DataF
 
 
 def with_total_before(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: ColumnOrName, limit: int = GROUP_LIMIT
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: ColumnOrName, limit: int | None = GROUP_LIMIT
 ) -> DataFrame:
-    """Add ``before``, the summed ``weight`` of the group's earlier rows. ``order`` must have no ties."""
+    """Add ``before``, the summed ``weight`` of the group's earlier rows. ``order`` must have no ties.
+
+    Groups of more than ``limit`` rows are spread over tasks. Pass ``None`` if all are known to be large.
+    """
 
     def earlier_sum(value: Column, window: WindowSpec) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
@@ -112,7 +115,7 @@ def _look_back(
     over: Callable[[Column, WindowSpec], Column],
     summarise: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
-    limit: int,
+    limit: int | None,
 ) -> DataFrame:
     """Add a window function of the earlier rows of each group.
 
@@ -124,15 +127,14 @@ def _look_back(
         sliced = materialize(large.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
         slices = sliced.groupBy(*by, "_slice").agg(summarise(value).alias("_summary"))
         across = over(F.col("_summary"), Window.partitionBy(*by).orderBy("_slice"))
-        carried = slices.select(*by, "_slice", across.alias("_carried"))
+        carried = broadcast_if_small(slices.select(*by, "_slice", across.alias("_carried")))
         within = sliced.withColumn(name, over(value, Window.partitionBy(*by, "_slice").orderBy(*order)))
         joined = lookup(within, carried, [*by, "_slice"], null_safe=True)
         return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_slice", "_carried")
 
-    rows = materialize(rows)
-    if not by:
+    if not by or limit is None:
         return in_slices(rows)
-    small, large = split_by_size(rows, by, limit)
+    small, large = split_by_size(materialize(rows), by, limit)
     result = small.withColumn(name, over(value, Window.partitionBy(*by).orderBy(*order)))
     return result if large is None else result.unionByName(in_slices(large))
 
@@ -153,7 +155,7 @@ def exact_medians(
 
     margin = min(4 / accuracy, 0.5)
     sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = values.groupBy(*group).agg(sketch.alias("_bracket"))
+    brackets = broadcast_if_small(values.groupBy(*group).agg(sketch.alias("_bracket")))
     clamped = F.least(F.greatest(value, bracket[0]), bracket[1]).alias("_value")
     tallies = lookup(values, brackets, group, null_safe=True).groupBy(*group, clamped).count()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import let, with_computed
+from lotwise.functions.columns import constant, let, record, with_computed
 from lotwise.functions.geometry import GEOJSON_GEOMETRY, geojson_to_wkt, outline_from_wkt, point_to_wkt
 from lotwise.functions.parsing import number, whole_number
 from lotwise.functions.text import is_filled
@@ -51,11 +51,14 @@ def prepared_parcels(features: DataFrame) -> DataFrame:
     converters = {"string": F.col, "bigint": whole_number, "double": number}
 
     def declared_values(attributes: Column) -> Column:
-        def values_for(names: Column) -> Column:
-            places = F.transform(F.lit(list(PARCEL_ATTRIBUTES)), lambda name: F.array_position(names, name))
-            return F.transform(places, lambda place: F.get(F.map_values(attributes), (F.size(names) - place).cast("int")))
+        def picked(later_first: Column) -> Column:
+            def value_of(name: Column) -> Column:
+                return F.get(later_first["values"], (F.array_position(later_first["names"], name) - 1).cast("int"))
 
-        return let(F.reverse(F.transform(F.map_keys(attributes), lambda name: F.lower(name))), values_for)
+            return F.transform(constant(list(PARCEL_ATTRIBUTES), "array<string>"), value_of)
+
+        names = F.transform(F.map_keys(attributes), lambda name: F.lower(name))
+        return let(record(names=F.reverse(names), values=F.reverse(F.map_values(attributes))), picked)
 
     others = [name for name in features.columns if name not in ("properties", "geometry")]
     parsed = with_computed(

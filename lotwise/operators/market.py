@@ -11,7 +11,7 @@ from lotwise.functions.parsing import number
 from lotwise.functions.text import is_filled
 from lotwise.operators.grouping import exact_medians, lookup, split_by_size, with_total_before
 from lotwise.operators.roll import accounts, sales
-from lotwise.sources.storage import materialize, materialize_measured
+from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize, materialize_measured
 
 # A ZIP with more sales than this is trimmed across tasks, one scan per pass.
 TRIM_LIMIT = 20_000
@@ -52,7 +52,8 @@ def ratio_study(ratios: DataFrame) -> DataFrame:
     """
     ratio, median = F.col("ratio"), F.col("median_ratio")
     located = materialize(ratios.where(is_filled("zip_code")))
-    centred = lookup(located, exact_medians(located, ["zip_code"], median_ratio=ratio), ["zip_code"])
+    medians = broadcast_if_small(exact_medians(located, ["zip_code"], median_ratio=ratio))
+    centred = lookup(located, medians, ["zip_code"])
     study = centred.groupBy("zip_code").agg(
         F.count("*").alias("sale_count"),
         F.max(median).alias("median_ratio"),
@@ -71,7 +72,7 @@ def ratio_by_decile(ratios: DataFrame) -> DataFrame:
     ratios = materialize(ratios.drop("zip_code"))
     prices = with_total_before(ratios.groupBy("sale_price").count(), [], ["sale_price"], "count")
     decile = (F.floor(F.col("before") * 10 / ratios.select(F.count("*")).scalar()) + 1).cast("int")
-    deciles = materialize(prices.select("sale_price", decile.alias("decile")))
+    deciles = broadcast_if_small(prices.select("sale_price", decile.alias("decile")))
     ranked = lookup(ratios, deciles, ["sale_price"], "inner")
     totals = ranked.groupBy("decile").agg(
         F.count("*").alias("sale_count"),
@@ -98,31 +99,36 @@ def trim_outliers(roll: DataFrame, deviations: float = 3.0, limit: int = TRIM_LI
 
 
 def _trim_in_place(prices: DataFrame, deviations: float) -> DataFrame:
-    """All passes within one expression, for ZIPs whose sales fit an array."""
+    """All passes within one expression, for ZIPs whose sales fit an array. What is kept is a stretch of it."""
 
-    def survivors(kept: Column) -> Column:
+    def narrowed(stretch: Column, kept: Column) -> Column:
         def around(mean: Column) -> Column:
-            variance = array_sum(F.transform(kept, lambda price: (F.log(price) - mean) ** 2)) / F.size(kept)
-            reach = F.sqrt(variance) * deviations + _SLACK
-            return let(reach, lambda limit: F.filter(kept, lambda price: F.abs(F.log(price) - mean) <= limit))
-
-        return let(array_sum(F.transform(kept, lambda price: F.log(price))) / F.size(kept), around)
-
-    def one_pass(state: Column, number: Column) -> Column:
-        def after(kept: Column) -> Column:
-            return record(kept=kept, passes=state["passes"] + (F.size(kept) < F.size(state["kept"])).cast("int"))
-
-        return F.when(state["passes"] == number, let(survivors(state["kept"]), after)).otherwise(state)
-
-    zips = prices.groupBy("zip_code").agg(F.sort_array(F.collect_list("price")).alias("prices"))
-    final = F.aggregate(F.sequence(F.lit(0), F.size("prices") - 1), record(kept="prices", passes=F.lit(0)), one_pass)
-    return with_computed(zips, final=final).select(
+            def within(reach: Column) -> Column:
+                below = F.size(F.filter(kept, lambda measure: mean - measure > reach))
+                removed = below + F.size(F.filter(kept, lambda measure: measure - mean > reach))
+                passes = stretch["passes"] + (removed > 0).cast("int")
+                return record(start=stretch["start"] + below, length=stretch["length"] - removed, passes=passes)
+
+            variance = array_sum(F.transform(kept, lambda measure: (measure - mean) ** 2)) / F.size(kept)
+            return let(F.sqrt(variance) * deviations + _SLACK, within)
+
+        return let(array_sum(kept) / F.size(kept), around)
+
+    def one_pass(stretch: Column, passes_so_far: Column) -> Column:
+        after = let(F.slice("measures", stretch["start"], stretch["length"]), lambda kept: narrowed(stretch, kept))
+        return F.when(stretch["passes"] == passes_so_far, after).otherwise(stretch)
+
+    count, kept = F.size("prices"), F.col("kept")
+    whole = record(start=F.lit(1), length=count, passes=F.lit(0))
+    zips = dealt_out(prices, "zip_code").groupBy("zip_code").agg(F.sort_array(F.collect_list("price")).alias("prices"))
+    zips = with_computed(zips, measures=F.transform("prices", lambda price: F.log(price)))
+    return with_computed(zips, kept=F.aggregate(F.sequence(F.lit(0), count - 1), whole, one_pass)).select(
         "zip_code",
-        F.size("prices").cast("bigint").alias("sale_count"),
-        F.size("final.kept").cast("bigint").alias("kept_count"),
-        F.col("final.passes").alias("rounds"),
-        F.array_min("final.kept").alias("min_price_sqft"),
-        F.array_max("final.kept").alias("max_price_sqft"),
+        count.cast("bigint").alias("sale_count"),
+        kept["length"].cast("bigint").alias("kept_count"),
+        kept["passes"].alias("rounds"),
+        F.element_at("prices", kept["start"]).alias("min_price_sqft"),
+        F.element_at("prices", kept["start"] + kept["length"] - 1).alias("max_price_sqft"),
     )
 
 

@@ -43,9 +43,8 @@ def geometry_audit(parcels: DataFrame, short_ring: int = SHORT_RING) -> DataFram
     verdicts = _crossing_parcels(long_rings).withColumn("verdict", F.lit("self_crossing"))
     judged = checked.join(verdicts, "objectid", "left").withColumn("status", F.coalesce("verdict", status))
     measured = F.when(status == "ok", F.when(F.abs(area) < NO_AREA, 0.0).otherwise(area))
-    return judged.select(
-        "objectid", status, measured.alias("area_sqft"), F.try_divide(finite("gross_area"), measured).alias("area_ratio")
-    )
+    ratio = F.try_divide(finite("gross_area"), measured)
+    return judged.select("objectid", status, measured.alias("area_sqft"), ratio.alias("area_ratio"))
 
 
 def _edges(ring: Column) -> Column:
@@ -93,6 +92,6 @@ def _crossing_parcels(rings: DataFrame) -> DataFrame:
 
     cell = ["objectid", "ring_no", "x", "y"]
     edges = cells.select(*cell, "edge_no", "edge")
-    pairs = lookup(edges, edges.toDF(*cell, "later_no", "later"), cell, "inner")
+    pairs = lookup(edges, edges.toDF(*cell, "later_no", "later").hint("merge"), cell, "inner")
     crossing = pairs.where((F.col("later_no") > F.col("edge_no") + 1) & _cross(F.col("edge"), F.col("later")))
     return crossing.select("objectid").distinct()

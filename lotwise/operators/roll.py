@@ -14,7 +14,7 @@ from lotwise.functions.projection import EPSG_2272, StatePlane
 from lotwise.functions.text import dollars, first_filled, is_filled, or_blank, or_null, title_case, trimmed
 from lotwise.operators.graph import find_roots
 from lotwise.operators.grouping import best_row, lookup, top_k
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import broadcast_if_small, materialize
 
 # About this many accounts of a stratum are ranked together when a sample is drawn.
 SAMPLE_SLICE = 10_000
@@ -143,7 +143,7 @@ def zip_peers(roll: DataFrame, k: int = 5) -> DataFrame:
 
     others = F.slice(F.filter("leaders", lambda peer: peer["peer_id"] != F.col("property_id")), 1, k)
     return (
-        lookup(located, lists, ["zip_code"], "inner")
+        lookup(located, broadcast_if_small(lists), ["zip_code"])
         .select("property_id", "zip_code", F.posexplode(others).alias("place", "peer"))
         .select("property_id", (F.col("place") + 1).cast("bigint").alias("seq"), "zip_code", "peer.*")
         .drop("place")
@@ -191,12 +191,12 @@ def stratified_sample(roll: DataFrame, one_in: int = 50, seed: int = 0, slice_si
         )
     )
     size, quota = F.col("stratum_size"), F.ceil(F.col("stratum_size") / one_in)
-    sizes = lots.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    sizes = broadcast_if_small(lots.groupBy(*stratum).agg(F.count("*").alias("stratum_size")))
     sliced = lookup(lots, sizes, stratum).withColumn("slice", F.floor(F.col("lot") * F.ceil(size / slice_size)))
 
     before = F.sum("count").over(Window.partitionBy(*stratum).orderBy("slice")) - F.col("count")
     slices = sliced.groupBy(*stratum, "stratum_size", "slice").count().withColumn("before", before)
-    reached = slices.where(F.col("before") < quota).select(*stratum, "slice", "before")
+    reached = broadcast_if_small(slices.where(F.col("before") < quota).select(*stratum, "slice", "before"))
 
     place = F.row_number().over(Window.partitionBy(*stratum, "slice").orderBy("lot", "property_id"))
     ranked = lookup(sliced, reached, [*stratum, "slice"], "inner").withColumn("seq", F.col("before") + place)

@@ -14,7 +14,9 @@ from lotwise.operators.distributions import BIN_WIDTH, bin_start
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
-def value_quantiles(assessments: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
+def value_quantiles(
+    assessments: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of assessed value for each tax year, off by at most ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("assessed_value", [percentile / 100 for percentile in percentiles], accuracy)
     dated = valued(assessments).where(F.col("tax_year").isNotNull())
@@ -45,7 +47,8 @@ def heavy_accounts(assessments: DataFrame, k: int = 10) -> DataFrame:
 
     The counts are exact: counting is combined ahead of the shuffle, so a heavy account costs least of all.
     """
-    counts = assessments.where(is_filled("property_id")).groupBy("property_id").agg(F.count("*").alias("estimated_rows"))
+    named = assessments.where(is_filled("property_id"))
+    counts = named.groupBy("property_id").agg(F.count("*").alias("estimated_rows"))
     heaviest_first = [F.desc("estimated_rows"), "property_id"]
     return (
         counts.orderBy(*heaviest_first)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import record, with_computed
+from lotwise.functions.columns import let, record, with_computed
 from lotwise.functions.geometry import MAX_LAT, MAX_LNG, bounds, map_edges, map_rings, vertex_count, vertices_of
 from lotwise.functions.text import is_filled
 from lotwise.operators.gaps import largest_predictions
@@ -15,7 +15,7 @@ from lotwise.operators.graph import connected_components
 from lotwise.operators.grouping import lookup
 from lotwise.operators.ingest import outlined_parcels, with_outline
 from lotwise.operators.roll import accounts, with_position
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize
 
 # Cell sizes in degrees, from a few lots to a region. An outline takes the finest grid on which it spans
 # at most ``CELL_SPAN`` cells, so neither a park nor a block of row houses crowds the join.
@@ -32,66 +32,91 @@ def locate_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
     its southern end only, so a point on a shared border belongs to exactly one side. The pairs come from an
     equi-join on grid cells, and a point is only tested against the edges at about its own latitude.
     """
-    lng, lat, size = F.col("lng"), F.col("lat"), F.col("_size")
-    west, south, east, north = (F.col(f"_box.{side}") for side in ("west", "south", "east", "north"))
-    carried = [name for name in outlines.columns if name != "outline"]
+    lng, lat, size, box = F.col("lng"), F.col("lat"), F.col("_size"), F.col("_box")
+    probes = (
+        points.where((F.abs(lng) <= MAX_LNG) & (F.abs(lat) <= MAX_LAT))
+        .withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
+        .withColumns({"_column": F.floor(lng / size), "_row": F.floor(lat / size)})
+    )
 
-    def band_of(y: Column) -> Column:
-        return F.floor((y - south) / (north - south) * F.col("_top_band")).cast("int")
+    def crossed(edge: Column) -> Column:
+        low, high = edge["low"], edge["high"]
+        crossing = low["x"] + (lat - low["y"]) * (high["x"] - low["x"]) / (high["y"] - low["y"])
+        return (low["y"] <= lat) & (lat < high["y"]) & (lng < crossing)
 
-    def edges_in(band: Column) -> Column:
-        def reaches(edge: Column) -> Column:
-            return (band_of(edge["low"]["y"]) <= band) & (band <= band_of(edge["high"]["y"]))
+    in_box = (box["west"] <= lng) & (lng <= box["east"]) & (box["south"] <= lat) & (lat < box["north"])
+    nearby = F.coalesce(F.col("_bands")[_band_of(lat)], _northward_edges("_polygons"))
+    inside = F.exists(nearby, lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1)
+    pairs = lookup(probes, broadcast_if_small(_filed_in_cells(outlines)), ["_size", "_column", "_row"], "inner")
+    return pairs.where(F.when(in_box, inside)).select(*points.columns, *outlines.drop("outline").columns)
 
-        return F.transform("_edges", lambda edges: F.filter(edges, reaches))
 
-    vertices = vertex_count("outline")
+def _filed_in_cells(outlines: DataFrame) -> DataFrame:
+    """One row per outline and cell of its box. A small outline keeps its ``_polygons``, a large one gets ``_bands``."""
+    west, south, east, north = (F.col(f"_box.{side}") for side in ("west", "south", "east", "north"))
+    size, vertices, is_banded = F.col("_size"), vertex_count("outline"), F.col("_top_band") > 0
     measured = with_computed(
         outlines.where(F.col("outline").isNotNull()),
         _box=record(**bounds("outline")),
-        _top_band=F.when(vertices > FEW_VERTICES, F.ceil(F.sqrt(vertices) * 2)).otherwise(0),
-        _edges=F.transform(map_rings("outline.polygons", _northward_edges), lambda rings: F.flatten(rings)),
-    ).where(north > south)
-    extent = F.greatest(east - west, north - south)
-    indexed = measured.select(
-        *carried,
-        "_box",
-        "_top_band",
-        F.transform(F.sequence(F.lit(0), "_top_band"), edges_in).alias("_bands"),
-        F.coalesce(*(F.when(extent <= CELL_SPAN * side, side) for side in CELL_SIZES), F.lit(CELL_SIZES[-1])).alias("_size"),
+        _top_band=F.when(vertices > FEW_VERTICES, F.ceil(F.sqrt(vertices))).otherwise(0),
     )
-    cells = indexed.withColumn("_column", F.explode(F.sequence(F.floor(west / size), F.floor(east / size))))
-    cells = cells.withColumn("_row", F.explode(F.sequence(F.floor(south / size), F.floor(north / size))))
 
-    probes = (
-        points.where((F.abs(lng) <= MAX_LNG) & (F.abs(lat) <= MAX_LAT))
-        .withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
-        .withColumns({"_column": F.floor(lng / size), "_row": F.floor(lat / size)})
+    def with_reach(edge: Column) -> Column:
+        return record(edge=edge, first=_band_of(edge["low"]["y"]), last=_band_of(edge["high"]["y"]))
+
+    def banded(polygons: Column) -> Column:
+        def edges_in(band: Column) -> Column:
+            return F.transform(polygons, lambda edges: F.filter(edges, lambda e: band.between(e.first, e.last)).edge)
+
+        return F.transform(F.sequence(F.lit(0), "_top_band"), edges_in)
+
+    reaches = F.transform(_northward_edges("outline.polygons"), lambda edges: F.transform(edges, with_reach))
+    fitting_sizes = (F.when(F.greatest(east - west, north - south) <= CELL_SPAN * side, side) for side in CELL_SIZES)
+    filed = with_computed(
+        measured.where(north > south),
+        _size=F.coalesce(*fitting_sizes, F.lit(CELL_SIZES[-1])),
+        _polygons=F.when(~is_banded, F.col("outline.polygons")),
+        _bands=F.when(is_banded, let(reaches, banded)),
+    )
+    return (
+        filed.drop("outline")
+        .withColumn("_column", F.explode(F.sequence(F.floor(west / size), F.floor(east / size))))
+        .withColumn("_row", F.explode(F.sequence(F.floor(south / size), F.floor(north / size))))
     )
 
-    def crossed(edge: Column) -> Column:
-        low, high = edge["low"], edge["high"]
-        crossing = low["x"] + (lat - low["y"]) * (high["x"] - low["x"]) / (high["y"] - low["y"])
-        return (low["y"] <= lat) & (lat < high["y"]) & (lng < crossing)
 
-    in_box = (west <= lng) & (lng <= east) & (south <= lat) & (lat < north)
-    inside = F.exists(F.col("_bands")[band_of(lat)], lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1)
-    pairs = lookup(probes, cells, ["_size", "_column", "_row"], "inner")
-    return pairs.where(F.when(in_box, inside)).select(*points.columns, *carried)
+def _band_of(lat: Column) -> Column:
+    south, north = F.col("_box.south"), F.col("_box.north")
+    return F.floor((lat - south) / (north - south) * F.col("_top_band")).cast("int")
 
 
-def _northward_edges(ring: Column) -> Column:
+def _northward_edges(polygons: str) -> Column:
+    """The edges of each polygon as ``struct<low, high>``, so that ring direction cannot sway the arithmetic."""
+
     def northward(start: Column, end: Column) -> Column:
         return F.when(start["y"] <= end["y"], record(low=start, high=end)).otherwise(record(low=end, high=start))
 
-    return map_edges(ring, northward)
+    return F.transform(map_rings(polygons, lambda ring: map_edges(ring, northward)), lambda rings: F.flatten(rings))
+
+
+def parcels_under(points: DataFrame, parcels: DataFrame, *columns: str) -> DataFrame:
+    """Pair each point with the ``objectid`` and ``columns`` of every distinct parcel that contains it.
+
+    Popular spots are tapped again and again, and stacked parcels share an outline. Each distinct position
+    is therefore tested once against each distinct outline, and only the hits are multiplied out.
+    """
+    digest = F.sha2("geog", 256).alias("digest")
+    outlines = with_outline(dealt_out(parcels.select("geog").distinct().select("*", digest), "digest")).drop("geog")
+    hits = locate_points(points.select("lng", "lat").distinct(), outlines)
+    found = lookup(parcels.select("objectid", *columns, digest), hits, ["digest"], "inner").drop("digest").distinct()
+    return lookup(points, found, ["lng", "lat"], "inner")
 
 
-def parcels_at(points: DataFrame, parcels: DataFrame) -> DataFrame:
+def first_parcel_under(points: DataFrame, parcels: DataFrame) -> DataFrame:
     """Add to each point the ``parcel_count`` of parcels there, and the first one's ``objectid`` and ``brt_id``.
 
-    Flats share a point and stacked parcels share an outline, so each distinct position is tested once
-    against each distinct outline. The three columns are null where there is no parcel.
+    The three columns are null where there is no parcel. Parcels that share an outline are summed up before
+    the join, so the flats of a tower are never paired with each of its stacked parcels.
     """
     first, count = F.col("first"), F.col("parcel_count")
     stacks = (
@@ -113,7 +138,7 @@ def link_accounts(roll: DataFrame, parcels: DataFrame) -> DataFrame:
     )
     tried = materialize(accounts(roll, "shape").join(by_id, "property_id", "left"))
     is_linked = F.col("objectid").isNotNull()
-    by_point = parcels_at(with_position(tried.where(~is_linked).select("property_id", "shape")), parcels)
+    by_point = first_parcel_under(with_position(tried.where(~is_linked).select("property_id", "shape")), parcels)
 
     def links(rows: DataFrame, method: str) -> DataFrame:
         return rows.select(

@@ -10,87 +10,93 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.columns import constant
 from lotwise.operators.grouping import lookup
+from lotwise.sources.storage import broadcast_if_small
 
-# The most search texts that are tried one by one on each text of their block.
-DIRECT_LIMIT = 32
+# The most search texts that are tried one by one on each text of their block. Up to about here, that is
+# cheaper than shuffling the text once for each of its pieces.
+DIRECT_NEEDLES = 512
+DIRECT_TYPED_TEXTS = 32
 # How many segments of a text make up one join key of the edit-distance join.
 KEY_SEGMENTS = 3
 
+_LAYOUTS_TYPE = "array<struct<growth:int,places:array<int>,shifts:array<int>>>"
+
 
 def join_containing(
-    texts: DataFrame, needles: DataFrame, block: Sequence[str], direct_limit: int = DIRECT_LIMIT
+    texts: DataFrame, needles: DataFrame, block: Sequence[str], direct_limit: int = DIRECT_NEEDLES
 ) -> DataFrame:
     """Pair rows of the same block where the column ``text`` contains the column ``needle`` literally.
 
     In a crowded block each text offers its substrings of the lengths that the block's needles have.
+    Elsewhere it offers just the empty one, and every needle asks for that.
     """
-    text, needle = F.col("text"), F.col("needle")
-    crowded = F.col("_lengths").isNotNull()
-    blocks = needles.groupBy(*block).agg(
-        F.when(F.count("*") > direct_limit, F.collect_set(F.length(needle))).alias("_lengths")
+    text, needle, length, start = F.col("text"), F.col("needle"), F.col("_length"), F.col("_start")
+    crowded = F.count("*") > direct_limit
+    lengths = F.when(crowded, F.collect_set(F.length(needle))).otherwise(F.lit([0]))
+    blocks = broadcast_if_small(needles.groupBy(*block).agg(lengths.alias("_lengths")))
+
+    last_start = F.when(length > 0, F.length(text) - length + 1).otherwise(1)
+    offered = (
+        lookup(texts, blocks, block, "inner")
+        .withColumn("_length", F.explode("_lengths"))
+        .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
+        .select(*texts.columns, start, F.substr(text, start, length).alias("_piece"))
     )
-
-    def substrings(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.substr(text, start, length)))
-
-    anything = F.lit(0).cast("bigint")
-    pieces = F.when(crowded, F.array_distinct(F.flatten(F.transform("_lengths", substrings))))
-    offered = lookup(texts, blocks, block, "inner").withColumn("_piece", F.explode(pieces.otherwise(F.array(anything))))
-    wanted = lookup(needles, blocks, block).withColumn("_piece", F.when(crowded, F.xxhash64(needle)).otherwise(anything))
-    pairs = lookup(offered.drop("_lengths"), wanted.drop("_lengths"), [*block, "_piece"], "inner")
-    return pairs.where(text.contains(needle)).drop("_piece")
+    piece = F.left(needle, F.array_max("_lengths")).alias("_piece")
+    asking = broadcast_if_small(lookup(needles, blocks, block).select(*needles.columns, piece))
+    first_occurs_here = F.when(F.col("_piece") == "", text.contains(needle)).otherwise(F.instr(text, needle) == start)
+    return lookup(offered, asking, [*block, "_piece"], "inner").where(first_occurs_here).drop("_piece", "_start")
 
 
 def join_similar(
-    texts: DataFrame, typed: DataFrame, block: Sequence[str], max_edits: int, direct_limit: int = DIRECT_LIMIT
+    texts: DataFrame, typed: DataFrame, block: Sequence[str], max_edits: int, direct_limit: int = DIRECT_TYPED_TEXTS
 ) -> DataFrame:
-    """The distinct ``(*block, typed, text, distance)`` within a Levenshtein distance of ``max_edits``.
+    """Pair each distinct row of ``texts`` with the ``typed`` texts of its block within ``max_edits`` of its ``text``.
 
-    In a crowded block each text is cut into ``max_edits + KEY_SEGMENTS`` segments. The edits leave at least
-    ``KEY_SEGMENTS`` of them intact, so every such choice of segments is a join key, and each typed text
-    offers its characters at all places where the edits could have moved them (after Li, Deng, Wang and
-    Feng 2011, "Pass-Join").
+    The Levenshtein ``distance`` is added. In a crowded block each text is cut into ``max_edits + KEY_SEGMENTS``
+    segments. The edits leave at least ``KEY_SEGMENTS`` of them intact, so every such choice of segments is a
+    join key, and each typed text offers its characters at all places where the edits could have moved them
+    (after Li, Deng, Wang and Feng 2011, "Pass-Join").
     """
     typed = typed.select(*block, "typed").distinct()
-    blocks = typed.groupBy(*block).agg((F.count("*") > direct_limit).alias("_crowded"))
+    blocks = broadcast_if_small(typed.groupBy(*block).agg((F.count("*") > direct_limit).alias("_crowded")))
+    segment_count = max_edits + KEY_SEGMENTS
 
     def keyed(rows: DataFrame, column: str, slack: int) -> DataFrame:
-        keys = F.when(F.col("_crowded"), _segment_keys(F.col(column), max_edits, slack))
-        key = F.explode(keys.otherwise(F.array(F.lit(0).cast("bigint"))))
-        return lookup(rows, blocks, block, "inner").select(*block, column, key.alias("_key"))
-
-    pairs = lookup(keyed(texts, "text", 0), keyed(typed, "typed", max_edits), [*block, "_key"], "inner")
-    measured = pairs.select(*block, "typed", "text", F.levenshtein("typed", "text", max_edits).alias("distance"))
+        layouts, layout = constant(_layouts(segment_count, max_edits, slack), _LAYOUTS_TYPE), F.col("_layout")
+        length = F.length(column) - layout["growth"]
+        segments = []
+        for number in range(KEY_SEGMENTS):
+            start, end = ((length * (layout["places"][number] + step) / segment_count).cast("int") for step in (0, 1))
+            segments.append(F.substr(column, start + layout["shifts"][number] + 1, end - start))
+        # Outside crowded blocks the layout is null, which gives all texts the same key.
+        return (
+            lookup(rows, blocks, block, "inner")
+            .withColumn("_layout", F.explode_outer(F.when(F.col("_crowded"), layouts)))
+            .select(*rows.columns, F.xxhash64(length, layout["places"], *segments).alias("_key"))
+        )
+
+    asking = broadcast_if_small(keyed(typed, "typed", max_edits).distinct())
+    pairs = lookup(keyed(texts, "text", 0), asking, [*block, "_key"], "inner")
+    measured = pairs.select(*texts.columns, "typed", F.levenshtein("typed", "text", max_edits).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _segment_keys(text: Column, max_edits: int, slack: int) -> Column:
-    """The keys of all originals that ``text`` could stem from, with up to ``slack`` insertions or deletions."""
-    segments = max_edits + KEY_SEGMENTS
-    layouts = []
-    for edited in combinations(range(segments), max_edits):
+def _layouts(segment_count: int, max_edits: int, slack: int) -> list[dict]:
+    """The ways in which edits, ``slack`` of them insertions or deletions, can leave a text's other segments.
+
+    Each gives the ``growth`` of the text, the ``places`` of the intact segments and how far each ``shifts``.
+    """
+    layouts = set()
+    for edited in combinations(range(segment_count), max_edits):
+        places = tuple(place for place in range(segment_count) if place not in edited)
         for growths in product(range(-slack, slack + 1), repeat=max_edits):
             if sum(map(abs, growths)) <= slack:
-                shifts = {
-                    place: sum(growth for at, growth in zip(edited, growths) if at < place)
-                    for place in range(segments)
-                    if place not in edited
-                }
-                intact = ", ".join(f"struct({place} AS place, {shift} AS shift)" for place, shift in shifts.items())
-                layouts.append(f"struct({sum(growths)} AS growth, array({intact}) AS intact)")
-
-    def key(layout: Column) -> Column:
-        length = F.length(text) - layout["growth"]
-
-        def characters(segment: Column) -> Column:
-            start, end = ((length * (segment["place"] + step) / segments).cast("int") for step in (0, 1))
-            return F.substr(text, start + segment["shift"] + 1, end - start)
-
-        return F.xxhash64(length, layout["intact"]["place"], F.transform(layout["intact"], characters))
-
-    return F.array_distinct(F.transform(F.expr(f"array({', '.join(dict.fromkeys(layouts))})"), key))
+                shifts = tuple(sum(growth for at, growth in zip(edited, growths) if at < place) for place in places)
+                layouts.add((sum(growths), places, shifts))
+    return [dict(growth=growth, places=places, shifts=shifts) for growth, places, shifts in sorted(layouts)]

@@ -46,7 +46,7 @@ def fit_breaks(
     of the histogram depends on ``cells`` and ``steps``, not on the number of rows.
     """
     values = predictions.select(finite("predicted_value").alias("value")).where(F.col("value") >= 1)
-    histogram = _summarise(values, F.floor(F.log("value") * cells))
+    histogram = _summarise(values, _first_cell(F.col("value"), cells))
     while True:
         breaks, counts, unresolved = _move_breaks(histogram, start, steps)
         if not unresolved.any():
@@ -63,6 +63,10 @@ def fit_breaks(
     return predictions.sparkSession.createDataFrame(pa.table(classes))
 
 
+def _first_cell(value: Column, cells: int) -> Column:
+    return F.floor(F.log(value) * cells)
+
+
 def _summarise(values: DataFrame, *cell: Column) -> np.ndarray:
     """The rows ``(lowest, highest, count, log sum)`` of the cells, in order."""
     summary = F.array(F.min("value"), F.max("value"), F.count("*"), F.sum(F.log("value"))).alias("summary")
@@ -89,8 +93,9 @@ def _refine(values: DataFrame, histogram: np.ndarray, unresolved: np.ndarray, ce
     near = np.flatnonzero(unresolved)[:, None] + np.arange(-REFINED_NEIGHBOURS, REFINED_NEIGHBOURS + 1)
     chosen = np.unique(near.clip(0, len(histogram) - 1))
     low, high, value = F.col("low"), F.col("high"), F.col("value")
-    stretches = values.sparkSession.createDataFrame(pa.table({"low": histogram[chosen, 0], "high": histogram[chosen, 1]}))
-    inside = values.join(stretches, (F.floor(F.log(value) * cells) == F.floor(F.log(low) * cells)) & value.between(low, high))
+    stretches = pa.table({"low": histogram[chosen, 0], "high": histogram[chosen, 1]})
+    is_inside = (_first_cell(value, cells) == _first_cell(low, cells)) & value.between(low, high)
+    inside = values.join(values.sparkSession.createDataFrame(stretches), is_inside)
     finer = _summarise(inside, low, F.floor(F.try_divide(value - low, high - low) * cells))
     merged = np.concatenate([np.delete(histogram, chosen, axis=0), finer])
     return merged[np.argsort(merged[:, 0])]

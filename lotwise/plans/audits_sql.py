@@ -95,7 +95,9 @@ FROM (
         CASE
             WHEN coalesce(category_code, '') NOT IN ('1', '2', '3') THEN 'category'
             WHEN coalesce({number("total_livable_area")}, 0) <= 100 THEN 'area'
-            WHEN price IS NULL THEN 'no_price' WHEN price <= 5000 THEN 'low_price' WHEN price >= 2000000 THEN 'high_price'
+            WHEN price IS NULL THEN 'no_price'
+            WHEN price <= 5000 THEN 'low_price'
+            WHEN price >= 2000000 THEN 'high_price'
             WHEN coalesce(left(sale_date, 4), '') < '2010' THEN 'old_sale' ELSE 'used'
         END AS reason
     FROM property_roll

@@ -17,7 +17,7 @@ from lotwise.operators.roll import accounts
 from lotwise.operators.tiling import stale_tiles
 from lotwise.sources.schemas import ROLL_COLUMNS
 from lotwise.sources.storage import materialize
-from lotwise.sources.tables import read_table, read_tables, spread
+from lotwise.sources.tables import read_table, read_tables
 from lotwise.sources.warehouse import Warehouse
 
 __all__ = ["upsert_property_roll", "merge_assessment_deliveries", "roll_change_log", "stale_map_tiles"]
@@ -32,7 +32,7 @@ def upsert_property_roll(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, output_dir)
     stored = warehouse.table("core/accounts", key=["property_id"])
     if not stored.exists():
-        start = accounts(spread(read_table(spark, data_dir, "property_roll"), "parcel_number"), *ROLL_COLUMNS)
+        start = accounts(read_table(spark, data_dir, "property_roll"), *ROLL_COLUMNS)
         stored.replace(never_delivered(start).withColumn("on_starting_roll", F.lit(True)))
 
     records = delivered_records(read_table(spark, data_dir, "raw_files"), "properties")

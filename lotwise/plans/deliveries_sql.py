@@ -34,7 +34,8 @@ SELECT property_id,
     END AS outcome,
     file_id, {_SHOWN}
 FROM {_versions(_SHOWN)}
-QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY landed_at DESC NULLS LAST, file_id DESC, record_no DESC) = 1
+WINDOW newest_first AS (PARTITION BY property_id ORDER BY landed_at DESC NULLS LAST, file_id DESC, record_no DESC)
+QUALIFY row_number() OVER newest_first = 1
 """
 
 MERGE_ASSESSMENT_DELIVERIES = f"""

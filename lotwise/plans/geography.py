@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.text import is_filled
 from lotwise.operators import areas, spatial
-from lotwise.operators.ingest import outlined_parcels
 from lotwise.operators.roll import accounts, with_position
 from lotwise.operators.selections import MAP_PADDING
 from lotwise.sources.tables import read_table, read_tables
@@ -55,7 +54,7 @@ def locate_map_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every parcel under each tap on the map."""
     requests, parcels = read_tables(spark, data_dir, "map_requests", "parcels")
     taps = requests.where(F.col("kind") == "tap").select("request_id", "lng", "lat").distinct()
-    return spatial.locate_points(taps, outlined_parcels(parcels, "brt_id", "address")).drop("lng", "lat")
+    return spatial.parcels_under(taps, parcels, "brt_id", "address").drop("lng", "lat")
 
 
 def link_accounts_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ WITH attributes AS (
     FROM boundaries, json_each({json_or_null("attributes")}) a
     WHERE a.type NOT IN ('OBJECT', 'ARRAY') AND text <> ''
 ),
-named AS (SELECT boundary_id, first(text ORDER BY preference NULLS LAST, written) AS area_name FROM attributes GROUP BY 1),
+named AS (
+    SELECT boundary_id, first(text ORDER BY preference NULLS LAST, written) AS area_name FROM attributes GROUP BY 1
+),
 menu AS (
     SELECT kind, area_name, count(*) AS feature_count, min(boundary_id) AS boundary_id,
         try_cast(regexp_extract(area_name, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AS DOUBLE) AS leading_number

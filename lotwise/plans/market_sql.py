@@ -48,7 +48,8 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT zip_code, unit_price, pass + 1
     FROM (
-        SELECT *, abs(ln(unit_price) - avg(ln(unit_price)) OVER zip) - 3 * stddev_pop(ln(unit_price)) OVER zip > 1e-9 AS far
+        SELECT *, ln(unit_price) AS measure,
+            abs(measure - avg(measure) OVER zip) - 3 * stddev_pop(measure) OVER zip > 1e-9 AS far
         FROM passes WINDOW zip AS (PARTITION BY zip_code)
     )
     QUALIFY bool_or(far) OVER (PARTITION BY zip_code) AND NOT far

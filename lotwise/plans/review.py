@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import gaps, roll
 from lotwise.operators.comparables import nearest_sales
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.tables import read_table, read_tables, spread
 
 __all__ = [
     "review_gaps",
@@ -62,7 +62,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the whole roll for publication: account, address, value, ZIP and short building type."""
-    return roll.listing(read_table(spark, data_dir, "property_roll"))
+    return roll.listing(spread(read_table(spark, data_dir, "property_roll"), "objectid"))
 
 
 def lookup_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ OWNER_SUMMARIES = f"""
 SELECT * EXCLUDE (difference), CASE WHEN difference >= 0 THEN 'above' WHEN difference < 0 THEN 'below' END AS direction,
     trunc(abs(difference))::BIGINT AS amount, abs(floor(difference / market_value * 100 + 0.5))::BIGINT AS pct
 FROM (
-    SELECT property_id, if(predicted > 0, predicted, NULL) AS predicted_value, if(value > 0, value, NULL) AS market_value,
+    SELECT property_id,
+        if(predicted > 0, predicted, NULL) AS predicted_value, if(value > 0, value, NULL) AS market_value,
         if(predicted > 0 AND value > 0, predicted - value, NULL) AS difference
     FROM {ESTIMATES} JOIN {LATEST} USING (property_id)
 )
@@ -56,7 +57,7 @@ QUALIFY seq <= 100
 PROPERTY_LISTING = f"""
 SELECT coalesce(nullif(parcel_number, ''), 'N/A') AS account,
     array_to_string([
-        if(letters[i] BETWEEN 'a' AND 'z' AND coalesce(letters[i - 1], '') !~ '[a-z0-9_]', upper(letters[i]), letters[i])
+        if(letters[i] ~ '[a-z]' AND coalesce(letters[i - 1], '') !~ '[a-z0-9_]', upper(letters[i]), letters[i])
         FOR i IN generate_series(1, len(letters))
     ], '') AS address,
     coalesce(if(amount < 0, '-$', '$') || format('{{:,}}', abs(amount)), '—') AS value_text,

@@ -33,7 +33,8 @@ def _keyed(rows: str, address: str) -> str:
 def _with_hit(rows: str, address: str, key: str) -> str:
     return f"""(
         FROM (
-            SELECT q.*, hit, row_number() OVER (PARTITION BY {key} ORDER BY parcel_number NULLS LAST, objectid) AS hit_no
+            SELECT q.*, hit,
+                row_number() OVER (PARTITION BY {key} ORDER BY parcel_number NULLS LAST, objectid) AS hit_no
             FROM {_keyed(rows, address)} q
             LEFT JOIN (
                 SELECT DISTINCT objectid, parcel_number, house_number, location, zip_code, owner_1, market_value
@@ -41,14 +42,16 @@ def _with_hit(rows: str, address: str, key: str) -> str:
             ) hit ON hit.house_number = nullif(q.house_number, '') AND contains(location, nullif(street_name, ''))
         )
         WHERE hit_no <= 5
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY if(hit.zip_code = nullif(zip_code, ''), 0, 1), hit_no) = 1
+        WINDOW same_zip_first AS (PARTITION BY {key} ORDER BY if(hit.zip_code = nullif(zip_code, ''), 0, 1), hit_no)
+        QUALIFY row_number() OVER same_zip_first = 1
     )"""
 
 
 def _items(app: str, path: str) -> str:
     return f"""(
         SELECT search_id, generate_subscripts(items, 1) AS place, unnest(items) AS item
-        FROM (SELECT *, json_extract({json_or_null("response")}, '{path}[*]') AS items FROM {_SEARCHES} WHERE app = '{app}')
+        FROM (SELECT *, json_extract({json_or_null("response")}, '{path}[*]') AS items FROM {_SEARCHES})
+        WHERE app = '{app}'
     )"""
 
 

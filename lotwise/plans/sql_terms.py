@@ -10,6 +10,7 @@ SPACE = r"[ \t\r\n]"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DATE = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3])(:[0-5]\d)?)?)?"
 _CSV_FIELD = r'(?:"(?:[^"]|"")*"?|[^",\r\n][^,\r\n]*)?'
+_CSV_LINE = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
 
 
 def trimmed(text: str) -> str:
@@ -66,7 +67,8 @@ def _checked_outline(polygons: str) -> str:
 
 def wkt_outline(text: str) -> str:
     """The outline in a WKT text as lists of polygons, rings and ``[x, y]``, else null."""
-    nested = f"translate(regexp_replace({trimmed(text)}, '({_NUMBER}){SPACE}+({_NUMBER})', '(\\1,\\2)', 'g'), '()', '[]')"
+    paired = f"regexp_replace({trimmed(text)}, '({_NUMBER}){SPACE}+({_NUMBER})', '(\\1,\\2)', 'g')"
+    nested = f"translate({paired}, '()', '[]')"
     return _checked_outline(
         f"""try_cast(CASE
             WHEN {trimmed(text)} LIKE 'POLYGON%' THEN '[' || substr({nested}, 8) || ']'
@@ -208,7 +210,8 @@ LARGEST = f"(SELECT property_id, max(predicted) AS predicted FROM {ESTIMATES} WH
 PARCELS = f"(SELECT *, {wkt_outline('geog')} AS outline FROM parcels)"
 OUTLINED_PARCELS = f"(SELECT DISTINCT ON (objectid) * FROM {PARCELS} WHERE outline IS NOT NULL)"
 AREAS = f"""(
-    SELECT *, {geojson_outline("geometry")} AS outline FROM (SELECT *, {json_or_null("geojson")} AS geometry FROM boundaries)
+    SELECT *, {geojson_outline("geometry")} AS outline
+    FROM (SELECT *, {json_or_null("geojson")} AS geometry FROM boundaries)
 )"""
 MAP_PAIRS = f"""(
     SELECT e.*, l.market_value, p.geog, p.outline
@@ -224,9 +227,10 @@ CSV_LINES = f"""(
             SELECT *, regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1) AS written,
                 [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN written] AS fields
             FROM (
-                SELECT file_id, dataset, landed_at, generate_subscripts(lines, 1) - 1 AS record_no, unnest(lines) AS line
+                SELECT file_id, dataset, landed_at,
+                    generate_subscripts(lines, 1) - 1 AS record_no, unnest(lines) AS line
                 FROM (
-                    SELECT *, [l FOR l IN regexp_extract_all(body, '{_CSV_FIELD}(?:,{_CSV_FIELD})*') IF l <> ''] AS lines
+                    SELECT *, [l FOR l IN regexp_extract_all(body, '{_CSV_LINE}') IF l <> ''] AS lines
                     FROM raw_files WHERE dataset IN ('properties', 'assessments')
                 )
             )
@@ -242,10 +246,12 @@ DELIVERED_ASSESSMENTS = f"""(
 
 FEATURES = f"""(
     SELECT file_id, landed_at, generate_subscripts(features, 1) AS feature_no, unnest(features) AS feature
-    FROM (SELECT *, json_extract({json_or_null("body")}, '$.features[*]') AS features FROM raw_files WHERE dataset = 'parcels')
+    FROM (SELECT *, json_extract({json_or_null("body")}, '$.features[*]') AS features FROM raw_files)
+    WHERE dataset = 'parcels'
 )"""
 DELIVERED_PARCELS = f"""(
-    FROM (SELECT *, {attribute("parcel_id")} AS parcel_id, {geojson_outline("(feature -> 'geometry')")} AS outline FROM {FEATURES})
+    SELECT *, {attribute("parcel_id")} AS parcel_id, {geojson_outline("(feature -> 'geometry')")} AS outline
+    FROM {FEATURES}
     WHERE parcel_id <> ''
 )"""
 
@@ -278,7 +284,8 @@ def positioned(rows: str) -> str:
             FROM feet, cone
         )
         SELECT *, degrees(atan2(dx, dy) / n) - 77.75 AS lng,
-            degrees(list_reduce(range(9)::DOUBLE[], lambda phi, step: pi() / 2 - 2 * atan(t * {flattening("phi")}))) AS lat
+            list_reduce(range(9)::DOUBLE[], lambda phi, step: pi() / 2 - 2 * atan(t * {flattening("phi")})) AS angle,
+            degrees(angle) AS lat
         FROM polar
     )"""
 

@@ -11,7 +11,9 @@ _WITH_CENSUS = f"""(
 
 ASSESSMENT_INPUTS = f"SELECT parcel_number AS property_id, {_FEATURES} FROM {_WITH_CENSUS}"
 
-TRAINING_SET = f"SELECT parcel_number AS property_id, price AS sale_price, {_FEATURES} FROM {_WITH_CENSUS} WHERE is_sale"
+TRAINING_SET = f"""
+SELECT parcel_number AS property_id, price AS sale_price, {_FEATURES} FROM {_WITH_CENSUS} WHERE is_sale
+"""
 
 SPLIT_TRAINING = f"""
 SELECT objectid, parcel_number AS property_id,

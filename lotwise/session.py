@@ -10,10 +10,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join carries a broadcast hint: adaptive execution broadcasts a side once it has measured it,
-    # and otherwise splits the partitions of hot keys.
+    # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A size guessed from compressed files can be fifty times too low, so it gets less credit than a measured one.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A row of ``raw_files`` holds a whole file, so the usual batch of 4096 rows could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

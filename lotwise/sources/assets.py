@@ -45,9 +45,9 @@ class AssetFolder:
     def writer(self) -> Callable[[str, Iterable[bytes]], int]:
         """Connect, and return a function that creates or replaces a file from its pieces and gives its size."""
         files, root = _file_system(self.uri)
-        staging = _file_system(self.staging)[1]
-        files.create_dir(staging)
-        draft, last_folder = f"{staging}/{uuid.uuid4().hex}", None
+        own_staging = f"{_file_system(self.staging)[1]}/{uuid.uuid4().hex}"
+        files.create_dir(own_staging)
+        draft, last_folder = f"{own_staging}/draft", None
 
         def write(name: str, content: Iterable[bytes]) -> int:
             nonlocal last_folder

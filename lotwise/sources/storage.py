@@ -7,8 +7,11 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 class Location:
@@ -30,6 +33,10 @@ class Location:
         """The paths that match this one as a pattern, in order."""
         return sorted(found.getPath().toString() for found in self._files.globStatus(self._path) or ())
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         """Create an empty marker file, along with its folders."""
         self._files.createNewFile(self._path)
@@ -62,11 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage without depending on any executor's disk. It also gives the planner the true size
     of the result, and later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    Location(spark, folder).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _scratch_table(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -76,6 +79,27 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, observation.get["measure"]
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join. Broadcast it if it is small, and else let neither side be.
+
+    Spark's own guesses fail both ways. It takes a summary for as large as what was summarised, and shuffles
+    the other side for nothing. And it overlooks ``explode``, so it may broadcast a hundred times its limit.
+    """
+    observation = Observation()
+    stored, folder = _scratch_table(table.observe(observation, F.count("*").alias("rows")))
+    is_small = observation.get["rows"] <= MAX_BROADCAST_ROWS and folder.size() <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def _scratch_table(rows: DataFrame) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    folder = Location(spark, path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(path), folder
+
+
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows whose cost lies in the tiles or files they turn into, not in their bytes.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotwise.functions.parsing import utc_clock
 from lotwise.sources.schemas import INPUT_TABLES
 
 # The tables whose rows hold whole documents or outlines to parse, and a key that spreads each evenly.
@@ -23,6 +25,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files ``<folder>/<dataset>/<name>`` as rows of ``raw_files``.
+
+    A file's id is a hash of its name and time, so it stays the same when other files arrive.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    name = F.substring_index("path", "/", -2)
+    return files.select(
+        F.xxhash64(name, "modificationTime").alias("file_id"),
+        F.substring_index(name, "/", 1).alias("dataset"),
+        name.alias("file_name"),
+        utc_clock("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(INPUT_TABLES[name])

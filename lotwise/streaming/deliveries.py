@@ -11,7 +11,7 @@ from lotwise.operators.deliveries import DELIVERY_ORDER, merged_rows, never_deli
 from lotwise.operators.grouping import best_row
 from lotwise.operators.ingest import FILE_COLUMNS, delivered_parcels, delivered_records, with_outline
 from lotwise.sources.storage import materialize
-from lotwise.sources.tables import read_table, read_tables, stream_table
+from lotwise.sources.tables import read_table, read_tables, spread, stream_table
 from lotwise.sources.warehouse import Warehouse
 from lotwise.streaming.runner import catch_up
 from lotwise.valuation.features import home_features, sold
@@ -39,7 +39,7 @@ def stream_parcel_deliveries(
         stored.replace(never_delivered(with_outline(start)).withColumn("delivery_count", F.lit(0).cast("bigint")))
 
     def apply(files: DataFrame, batch: int) -> None:
-        features = materialize(with_outline(delivered_parcels(files)))
+        features = materialize(with_outline(delivered_parcels(spread(files, "file_id"))))
         reason = F.when(F.isnull("feature_no"), "unreadable").otherwise("no_parcel_id").alias("reason")
         quarantine.append(features.where(~is_filled("parcel_id")).select(*FILE_COLUMNS, "feature_no", reason), batch)
 
@@ -68,7 +68,8 @@ def stream_score_properties(
     stored = warehouse.table("live/delivered_values", schema=schema)
 
     def score(files: DataFrame, batch: int) -> None:
-        homes = home_features(delivered_records(files, "properties").where("sound"), census, "file_id", "record_no")
+        records = delivered_records(spread(files, "file_id"), "properties")
+        homes = home_features(records.where("sound"), census, "file_id", "record_no")
         stored.append(model.predict(homes).select("file_id", "record_no", "property_id", "predicted_value"), batch)
 
     deliveries = stream_table(spark, data_dir, "raw_files", files_per_batch)

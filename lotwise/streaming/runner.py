@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lotwise.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk and is checkpointed as changes, not as copies.
+# Counting its rows would cost a read before every write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

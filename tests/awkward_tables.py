@@ -21,9 +21,16 @@ ODD_IDS = [None, "", " ", "11", "011 ", "0-11", "../x", "é/ü", "TMP7", "123456
 ODD_NUMBERS = [None, "", " ", "n/a", "NaN", "Infinity", "12d", "1,250", "1_000", "$9", "0", "-0", "-70000", "1e15"]
 EDGE_NUMBERS = ["50000", "49999.99", " 140000\t", "1.5e6", "+5000", "2000000", "99999.", ".5", "0075000"]
 ODD_DATES = [None, "", "N/A", "2024", "06/15/2021", "2023-02-30", "2024-01-01 24:00:00", "2024-01-01Z", "1900-01-01"]
-EDGE_DATES = ["2024-12-31 23:30:00-05", "2025-01-01T00:15:00.25+00:30", " 2024-03-10 02:30:00\n", "2025-06-01T00:00:00Z"]
+EDGE_DATES = [
+    "2024-12-31 23:30:00-05",
+    "2025-01-01T00:15:00.25+00:30",
+    " 2024-03-10 02:30:00\n",
+    "2025-06-01T00:00:00Z",
+]
 STREETS = ["N ELM ST", "ELM AVE", "S ELMER ST", "O'NEIL-PEÑA RD", "ÉLAN WAY", "N ST", "50% OFF_ST", "Elm  st "]
 ODD_SHAPES = [None, "", "POINT EMPTY", "SRID=2272;POINT(x y)", "POINT(2694100", "POINT(1e20 5)", "point(1 2)"]
+ODD_ATTRIBUTES = ["{}", None, '{"name": "x']
+ODD_GEOJSON = [None, "", '{"type":"Polygon","coordinates":[]}']
 ODD_OUTLINES = [
     None,
     "",
@@ -45,7 +52,8 @@ def square(column: float, row: float, side: float = 1) -> list[list[float]]:
 
 def wkt(polygons: list) -> str:
     def listed(items: list) -> str:
-        return "(" + ", ".join(listed(item) if isinstance(item[0], list | tuple) else f"{item[0]} {item[1]}" for item in items) + ")"
+        is_vertex = isinstance(items[0], int | float)
+        return f"{items[0]} {items[1]}" if is_vertex else f"({', '.join(map(listed, items))})"
 
     return f"POLYGON {listed(polygons[0])}" if len(polygons) == 1 else f"MULTIPOLYGON {listed(polygons)}"
 
@@ -112,7 +120,8 @@ class AwkwardTown(random.Random):
         return f"{self.choice(['12', '12', '7A'])} {self.choice(STREETS)}"
 
     def position(self) -> dict:
-        return {"x": CORNER[0] + self.random() * 0.007, "y": self.mostly(CORNER[1] + self.random() * 0.006, [None, 0.0])}
+        x, y = CORNER[0] + self.random() * 0.007, CORNER[1] + self.random() * 0.006
+        return {"x": x, "y": self.mostly(y, [None, 0.0])}
 
     def polygons(self, side: int = 1) -> list:
         column, row = self.randrange(12), self.randrange(12)
@@ -169,9 +178,14 @@ class AwkwardTown(random.Random):
             body = self.mostly(body, [body[:-30], body + "x", '{"features": []}', '{"features": 3}', f"[{body}]"])
         else:
             make = self.roll_record if dataset == "properties" else lambda: self.assessment("PARCEL_NUMBER")
-            body = csv_text([{"Market_Value": "1", "note": "x"} | make() for _ in range(12)], self.choice(["\n", "\r\n"]))
+            records = [{"Market_Value": "1", "note": "x"} | make() for _ in range(12)]
+            body = csv_text(records, self.choice(["\n", "\r\n"]))
             body += self.choice(["", "\n\n", "too,few\n", ',,,,,"never closed\n1,2'])
-        return {"dataset": self.mostly(dataset, [dataset, "permits"]), "body": self.mostly(body, [body, "", None]), "landed_at": self.moment()}
+        return {
+            "dataset": self.mostly(dataset, [dataset, "permits"]),
+            "body": self.mostly(body, [body, "", None]),
+            "landed_at": self.moment(),
+        }
 
     def feature(self) -> dict:
         attributes = self.parcel() | {"OBJECTID": self.randrange(999), "Address": self.choice(["LATER", None])}
@@ -197,7 +211,8 @@ class AwkwardTown(random.Random):
             match = {"matchedAddress": address, "coordinates": position, "addressComponents": {"zip": self.zip_code()}}
         else:
             attributes = self.choice([{"StAddr": self.address(), "Postal": self.zip_code()}, {"StAddr": ""}, None])
-            match = {"address": address, "location": position, "attributes": attributes, "score": self.mostly(50, [49.9, None])}
+            score = self.mostly(50, [49.9, None])
+            match = {"address": address, "location": position, "attributes": attributes, "score": score}
         return self.mostly(match, [match, None])
 
     def request(self) -> dict:
@@ -210,8 +225,8 @@ class AwkwardTown(random.Random):
         keys = self.sample(["MAPNAME", "name", "Name", "NAME10", "code", "CODE", "other"], self.randrange(4))
         return {
             "kind": self.choice(["neighborhood", "census", "zipcode"]),
-            "attributes": self.mostly(json.dumps({key: self.choice(names) for key in keys}), ["{}", None, '{"name": "x']),
-            "geojson": self.mostly(json.dumps(geojson(self.polygons(-5))), [None, "", '{"type":"Polygon","coordinates":[]}']),
+            "attributes": self.mostly(json.dumps({key: self.choice(names) for key in keys}), ODD_ATTRIBUTES),
+            "geojson": self.mostly(json.dumps(geojson(self.polygons(-5))), ODD_GEOJSON),
         }
 
     def saved_filter(self) -> dict:

@@ -21,7 +21,7 @@ from lotwise.sources.schemas import INPUT_TABLES
 
 MONDAY = datetime(2025, 10, 6)
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"string": "string", "bigint": "int64", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

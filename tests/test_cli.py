@@ -21,7 +21,8 @@ def test_a_report_is_stored_when_an_output_is_given(session, small_data_dir, war
 
 
 def test_only_the_named_transform_runs(session, small_data_dir, output):
-    cli.main(["run_named_transform", "--data", small_data_dir, "--output", str(output), "--transform", "prediction_bins"])
+    folders = ["--data", small_data_dir, "--output", str(output)]
+    cli.main(["run_named_transform", *folders, "--transform", "prediction_bins"])
     assert [path.name for path in (output / "derived").iterdir()] == ["current_assessment_bins"]
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lotwise.sources.csv_files import csv_records, normalize_columns, read_raw_csv
 from lotwise.sources.geojson import read_geojson, write_geojson
-from tests.support import assert_same_rows, frame, rows_of
+from lotwise.sources.tables import read_landed_files
+from tests.support import assert_same_rows, frame, rows_of, table
 
 POINT = {"type": "Point", "coordinates": [1, 2]}
 
@@ -39,12 +41,14 @@ def test_any_text_is_split_as_the_standard_library_splits_it(spark, bodies):
             expected.append((file_id, number, *(fields if sound else [None, None])))
 
     records = records_of(spark, *(f"a,b\n{body}" for body in bodies))
-    assert_same_rows(records.select("file_id", "record_no", *(F.when(F.col("sound"), F.col(c)) for c in "ab")), expected)
+    sound_fields = (F.when(F.col("sound"), F.col(name)) for name in ("a", "b"))
+    assert_same_rows(records.select("file_id", "record_no", *sound_fields), expected)
 
 
 def test_each_file_is_read_by_its_own_header(spark):
     long_note = 'line "one"\n' * 5000
-    bodies = ['B,"A"\r\n1,\r\n', "a,x,A\n1,2,3", "\ufeff\n\na\n\n \n", f'b\n"{long_note.replace(chr(34), 2 * chr(34))}"', "a,b\n", "", None]
+    quoted = long_note.replace('"', '""')
+    bodies = ['B,"A"\r\n1,\r\n', "a,x,A\n1,2,3", "﻿\n\na\n\n \n", f'b\n"{quoted}"', "a,b\n", "", None]
     expected = [(0, 1, True, "", "1"), (1, 1, True, "3", None), (2, 1, True, " ", None), (3, 1, True, None, long_note)]
     assert_same_rows(records_of(spark, *bodies), expected)
 
@@ -58,6 +62,17 @@ def test_raw_csv_files_keep_zeros_blanks_and_line_breaks(spark, tmp_path):
     assert_same_rows(rows, [("001", "", 'a "b"\nc\\'), ("002", " 2 ", "null")])
 
 
+def test_landed_files_become_rows_of_the_delivery_table(spark, tmp_path):
+    landed = tmp_path / "assessments/week 1.csv"
+    landed.parent.mkdir()
+    landed.write_bytes("owner\r\nPeña".encode())
+    os.utime(landed, (86_400, 86_400))
+    files = read_landed_files(spark, str(tmp_path))
+
+    assert files.dtypes == table(spark, "raw_files", []).dtypes
+    assert rows_of(files)[0][1:] == ("assessments", "assessments/week 1.csv", datetime(1970, 1, 2), "owner\r\nPeña")
+
+
 def test_the_later_of_two_colliding_columns_wins(spark):
     rows = normalize_columns(frame(spark, "a bigint, b bigint, c bigint", [(1, 2, 3)]).toDF("ID", "x.Y", "id"))
     assert rows.first().asDict() == {"id": 3, "x.y": 2}
@@ -66,8 +81,9 @@ def test_the_later_of_two_colliding_columns_wins(spark):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_geojson_output_is_valid_and_reads_back(spark, warehouse, partitions):
     geometries = [json.dumps(POINT), json.dumps(POINT, indent=2), None, "", "{bad"]
-    rows = frame(spark, "geometry string, name string, value double", [(text, "Peña\n", float("nan")) for text in geometries])
-    rows = rows.withColumns({"at": F.lit(datetime(2025, 1, 1, tzinfo=UTC)), "on": F.lit(date(2025, 1, 2)), "ok": F.lit(True)})
+    values = [(text, "Peña\n", float("nan")) for text in geometries]
+    others = {"at": F.lit(datetime(2025, 1, 1, tzinfo=UTC)), "on": F.lit(date(2025, 1, 2)), "ok": F.lit(True)}
+    rows = frame(spark, "geometry string, name string, value double", values).withColumns(others)
     attributes = {"name": "Peña\n", "value": None, "at": "2025-01-01 00:00:00", "on": "2025-01-02", "ok": True}
     export = warehouse.table("exports/sample")
 

@@ -65,7 +65,8 @@ def test_blank_shapes_are_null_and_malformed_ones_fail_only_when_strict(spark):
 def test_outlines_survive_wkt_and_geojson_unchanged(spark):
     long_ring = [list(vertex) for vertex in star(random.Random(2), 0.00001, -0.00001, 0.0001, 20_000)]
     shapes = [[[square(0, 0)]], HOLED, ISLANDS, [[long_ring]]]
-    for read, write in [(geometry.outline_from_wkt, wkt), (geometry.outline_from_geojson, lambda s: json.dumps(geojson(s)))]:
+    forms = {geometry.outline_from_wkt: wkt, geometry.outline_from_geojson: lambda shape: json.dumps(geojson(shape))}
+    for read, write in forms.items():
         texts = evaluate(spark, lambda text: geometry.outline_to_geojson(read(text)), list(map(write, shapes)))
         assert list(map(json.loads, texts)) == list(map(geojson, shapes))
 
@@ -84,7 +85,8 @@ def test_other_text_is_not_an_outline(spark):
 
 
 def test_strict_loading_refuses_a_broken_outline(spark):
-    assert core_parcels(table(spark, "parcels", [{"geog": ""}, {"geog": wkt(HOLED)}]), strict=True).toArrow().num_rows == 2
+    acceptable = table(spark, "parcels", [{"geog": ""}, {"geog": wkt(HOLED)}])
+    assert core_parcels(acceptable, strict=True).toArrow().num_rows == 2
     with pytest.raises(PySparkException, match="not an outline"):
         core_parcels(table(spark, "parcels", [{"geog": "POLYGON ((0 0"}]), strict=True).collect()
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators.grouping import best_row, exact_medians, lookup, top_k, with_previous, with_total_before
+from lotwise.sources.storage import MAX_BROADCAST_ROWS, broadcast_if_small
 from tests.support import assert_same_rows, configured, executed_plan, frame
 
 # Thresholds at which a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.shuffle.partitions": "64",
@@ -39,6 +41,15 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_by_that_key(spark):
     assert "skew=true" in executed_plan(result)
 
 
+@pytest.mark.parametrize(("size", "join"), [(MAX_BROADCAST_ROWS, "Broadcast"), (MAX_BROADCAST_ROWS + 1, "SortMerge")])
+def test_a_side_is_broadcast_by_its_measured_size_not_by_its_estimate(spark, size, join):
+    exploded = spark.range(1).select(F.explode(F.sequence(F.col("id"), F.col("id") + size - 1)).alias("id"))
+    joined = lookup(spark.range(5), broadcast_if_small(exploded), ["id"], "inner")
+
+    assert len(joined.collect()) == 5
+    assert [kind for kind in ("Broadcast", "SortMerge") if kind in executed_plan(joined)] == [join]
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     left = frame(spark, "key double", [(None,), (-0.0,)])
     right = frame(spark, "key double, value bigint", [(None, 1), (0.0, 2)])

@@ -39,7 +39,8 @@ def test_prepared_parcels_match_the_standard_json_parser(spark, data_dir, wareho
             attributes = {name.lower(): value for name, value in feature["properties"].items()}
             values = [typed(attributes.get(name), data_type) for name, data_type in PARCEL_ATTRIBUTES.items()]
             coordinates = feature["geometry"] and numbers_in(json.dumps(feature["geometry"]))
-            expected.append((file["file_id"], number, *values, coordinates, feature["geometry"] and len(coordinates) // 2))
+            vertices = feature["geometry"] and len(coordinates) // 2
+            expected.append((file["file_id"], number, *values, coordinates, vertices))
 
     ingest.prepare_parcels(spark, data_dir, warehouse.root)
     rerun = rows_of(ingest.prepare_parcels(spark, data_dir, warehouse.root))
@@ -50,13 +51,15 @@ def test_prepared_parcels_match_the_standard_json_parser(spark, data_dir, wareho
 def test_odd_features_keep_their_row(spark, tmp_path):
     features = [
         '{"properties": {"PIN": "a", "pin": "b", "Pin": 12345678901234567890, "num_brt": "2.0", "num_accounts": 2.5}}',
-        '{"properties": {"pin": "a", "PIN": null, "num_brt": true, "gross_area": " 1e2 "}, "geometry": {"type": "Polygon"}}',
+        '{"properties": {"pin": "a", "PIN": null, "num_brt": true, "gross_area": " 1e2 "}, '
+        '"geometry": {"type": "Polygon"}}',
         '{"properties": [], "geometry": 7}',
         "null",
     ]
     bodies = [f'{{"features": [{", ".join(features)}]}}', '{"features": []}', '{"features": {}}']
     inputs = write_inputs(tmp_path, raw_files=[{"dataset": "parcels", "body": body} for body in bodies])
-    prepared = ingest.prepare_parcels(spark, inputs).select("feature_no", "pin", "num_brt", "num_accounts", "gross_area", "geog")
+    shown = ["feature_no", "pin", "num_brt", "num_accounts", "gross_area", "geog"]
+    prepared = ingest.prepare_parcels(spark, inputs).select(shown)
     expected = [
         (1, "12345678901234567890", 2, None, None, None),
         (2, None, None, None, 100.0, "POLYGON EMPTY"),
@@ -77,7 +80,7 @@ def test_prepared_properties_match_the_standard_csv_parser(spark, data_dir, ware
                 unsound.append((file["file_id"], number))
     shapes = write_inputs(tmp_path, property_roll=[{"shape": record.get("shape")} for record in sound.values()])
     placed = duckdb_over(shapes).sql(f"SELECT lng, lat FROM {sql_terms.positioned('property_roll')} ORDER BY objectid")
-    expected = [(*key, *map(record.get, PROPERTY_FIELDS), *place) for (key, record), place in zip(sound.items(), placed.fetchall())]
+    expected = [(*key, *map(sound[key].get, PROPERTY_FIELDS), *place) for key, place in zip(sound, placed.fetchall())]
 
     prepared = rows_of(ingest.prepare_properties(spark, data_dir, warehouse.root))
     assert_same_rows([(*row[:-1], *(numbers_in(row[-1]) or [None, None])) for row in prepared], expected)
@@ -85,7 +88,8 @@ def test_prepared_properties_match_the_standard_csv_parser(spark, data_dir, ware
 
 
 def test_the_core_roll_keeps_every_field_and_repeat(spark, data_dir):
-    stated = f"SELECT parcel_number, {', '.join(PROPERTY_FIELDS)}, lng, lat FROM {sql_terms.positioned('property_roll')}"
+    placed = sql_terms.positioned("property_roll")
+    stated = f"SELECT parcel_number, {', '.join(PROPERTY_FIELDS)}, lng, lat FROM {placed}"
     core = ingest.load_properties(spark, data_dir)
 
     assert core.columns == ["property_id", *PROPERTY_FIELDS, "geog"]
@@ -109,11 +113,12 @@ def test_merges_do_not_depend_on_the_order_or_grouping_of_files(spark, warehouse
 
 
 def test_rejected_assessments_are_quarantined_once_with_their_reason(spark, warehouse, tmp_path):
-    lines = ["parcel_number,market_value,assessment_date", "1,5", ",5,2024-01-01", "1,5,2024", "1,0,2024-01-01", "1,5,2024-01-01"]
+    faulty = {"unsound": "1,5", "no_account": ",5,2024-01-01", "no_date": "1,5,2024", "no_value": "1,0,2024-01-01"}
+    lines = ["parcel_number,market_value,assessment_date", *faulty.values(), "1,5,2024-01-01"]
     inputs = write_inputs(tmp_path, raw_files=[{"dataset": "assessments", "body": "\n".join(lines)}])
     for _ in range(2):
         merged = deliveries.merge_assessment_deliveries(spark, inputs, warehouse.root)
 
     assert_same_rows(merged, [(2024, "1", 5.0, "inserted")])
     rejected = warehouse.table("quarantine/assessment_deliveries", key=["file_id", "record_no"]).read()
-    assert_same_rows(rejected.select("reason", "record"), zip(["unsound", "no_account", "no_date", "no_value"], lines[1:]))
+    assert_same_rows(rejected.select("reason", "record"), faulty.items())

@@ -19,7 +19,8 @@ def any_mode(spark, request):
 
 def test_only_plain_finite_numbers_parse(any_mode):
     accepted = {"12": 12.0, " -1.5\t\r\n": -1.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "999999999999999": 1e15 - 1}
-    refused = [None, "", " ", ".", "n/a", "NaN", "Infinity", "12d", "0x1p3", "1,250", "1_000", "1e15", "1e999", "\f1", "١"]
+    refused = [None, "", " ", ".", "n/a", "NaN", "Infinity", "12d", "0x1p3", "1,250", "1_000", "1e15", "1e999"]
+    refused += ["\f1", "\N{ARABIC-INDIC DIGIT ONE}"]
     check(any_mode, number, accepted | dict.fromkeys([*refused, "1" * 50_000 + "x"]))
 
 
@@ -48,7 +49,8 @@ def test_dates_become_instants_in_utc(any_mode):
         "1582-10-10": datetime(1582, 10, 10),
     }
     refused = ["2024", "2024-1-5", "06/15/2021", "2023-02-29", "2024-01-01 24:00:00", "2024-01-01 10:00", "2024-01-01Z"]
-    refused += ["2024-01-01 10:00:00.1234567", "2024-01-01 10:00:00+5", "2024-02-30 10:00:00+05", "0000-01-01", "", None]
+    refused += ["2024-01-01 10:00:00.1234567", "2024-01-01 10:00:00+5", "2024-02-30 10:00:00+05", "0000-01-01"]
+    refused += ["", None]
     check(any_mode, instant, accepted | dict.fromkeys(refused))
 
 
@@ -70,7 +72,7 @@ def test_amounts_are_shown_in_whole_dollars(any_mode):
 
 
 def test_tokens_split_at_ordinary_white_space_only(spark):
-    check(spark, tokens, {" a \t b\r\nc ": ["a", "b", "c"], "a b": ["a b"], " ": [], None: []})
+    check(spark, tokens, {" a \t b\r\nc ": ["a", "b", "c"], "a\xa0b": ["a\xa0b"], " ": [], None: []})
 
 
 def test_standard_account_numbers_have_nine_digits(spark):

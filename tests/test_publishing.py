@@ -1,6 +1,8 @@
 import json
 import random
+import re
 from collections import defaultdict
+from itertools import chain
 from urllib.parse import unquote
 
 import pytest
@@ -34,7 +36,7 @@ def test_chart_files_have_their_layout_and_are_replaced(spark, tmp_path, output)
     for export in (charts.export_tax_year_chart, charts.export_prediction_chart):
         export(spark, inputs, str(output))
 
-    year_bins = [{"tax_year": 2025, "lower_bound": low, "upper_bound": low + 5e4, "property_count": 1} for low in (5e4, 1e5)]
+    year_bins = [dict(tax_year=2025, lower_bound=low, upper_bound=low + 5e4, property_count=1) for low in (5e4, 1e5)]
     assert year_chart.read_text() == json.dumps(year_bins, indent=2)
     bins = [{"upper_bound": low + 5e4, "lower_bound": low, "property_count": 1} for low in (-5e4, 0.0)]
     assert prediction_chart.read_text() == json.dumps(bins)
@@ -73,7 +75,7 @@ def test_different_ids_get_different_safe_names(spark):
 
     assert names[0] == "011"
     assert len(set(names)) == len(ids)
-    assert all(len(name) <= 200 and name.replace("%", "").replace("~", "").isalnum() and name.isascii() for name in names)
+    assert all(re.fullmatch(r"[A-Za-z0-9%~-]{1,200}", name) for name in names)
 
 
 def test_history_files_hold_what_the_export_returns(spark, data_dir, output):
@@ -110,9 +112,10 @@ def test_histories_are_compact_and_a_withdrawn_one_is_emptied(spark, warehouse,
 
 def test_exported_features_are_the_outlined_pairs(spark, data_dir, output):
     columns = "property_id, predicted_value, predicted_at::VARCHAR, market_value, outline"
-    pairs = duckdb_over(data_dir).sql(f"SELECT {columns} FROM {sql_terms.MAP_PAIRS} WHERE outline IS NOT NULL").fetchall()
+    stated = f"SELECT {columns} FROM {sql_terms.MAP_PAIRS} WHERE outline IS NOT NULL"
+    pairs = duckdb_over(data_dir).sql(stated).fetchall()
     expected = [
-        (*attributes, geojson(shape)["type"], sum(len(ring) for rings in shape for ring in rings), geojson(shape)["coordinates"])
+        (*attributes, geojson(shape)["type"], sum(map(len, chain(*shape))), geojson(shape)["coordinates"])
         for *attributes, shape in pairs
     ]
 

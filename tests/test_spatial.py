@@ -71,5 +71,6 @@ def test_nearest_sales_are_exact_in_sparse_and_crowded_places(spark, listed_per_
     for key, x, y, category, _ in homes:
         others = [home for home in homes if home[3] == category and home[4] > 1 and home[0] != key]
         ranked = sorted((math.floor(math.dist((x, y), home[1:3]) + 0.5), home[0], float(home[4])) for home in others)
-        expected += [(key, seq, other, feet, price) for seq, (feet, other, price) in enumerate(ranked[:5], 1) if feet <= 1000]
+        near = [sale for sale in ranked[:5] if sale[0] <= 1000]
+        expected += [(key, seq, other, feet, price) for seq, (feet, other, price) in enumerate(near, 1)]
     assert_same_rows(nearest_sales(table(spark, "property_roll", roll), listed_per_cell=listed_per_cell), expected)

@@ -24,7 +24,8 @@ def bins_of(spark, rows: list[tuple]):
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    years = f"SELECT tax_year, list(value ORDER BY value) FROM {sql_terms.TYPED} WHERE value > 0 AND tax_year > 0 GROUP BY 1"
+    dated = f"{sql_terms.TYPED} WHERE value > 0 AND tax_year > 0"
+    years = f"SELECT tax_year, list(value ORDER BY value) FROM {dated} GROUP BY tax_year"
     values = dict(duckdb_over(data_dir).sql(years).fetchall())
     quantiles = rows_of(history.approx_value_quantiles(spark, data_dir))
 
@@ -82,7 +83,8 @@ def test_fitted_breaks_equal_plain_iteration(spark, spread, cells):
     for _ in range(20):
         classes = [[value for value in values if bisect_right(breaks, value) == place] for place in range(6)]
         centres = [members and geometric_mean(members) for members in classes]
-        breaks = [math.sqrt(low * high) if low and high else old for low, high, old in zip(centres, centres[1:], breaks)]
+        beside = zip(centres, centres[1:], breaks)
+        breaks = [math.sqrt(low * high) if low and high else old for low, high, old in beside]
     sizes = Counter(bisect_right(breaks, value) for value in values)
     expected = zip(range(1, 7), [None, *breaks], [*breaks, None], (sizes[place] for place in range(6)))
 

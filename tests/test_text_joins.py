@@ -63,7 +63,7 @@ def test_edit_distance_join_finds_every_pair_once(spark, max_edits, direct_limit
         max_edits,
         direct_limit,
     )
-    measured = {(a, asked, text, edit_distance(asked, text)) for a, asked in typed for b, text in texts if a == b}
+    measured = {(a, text, asked, edit_distance(asked, text)) for a, asked in typed for b, text in texts if a == b}
     assert_same_rows(pairs, [pair for pair in measured if pair[-1] <= max_edits])
 
 
@@ -84,7 +84,7 @@ def test_address_keys(spark):
 
 def test_only_the_first_five_hits_can_win_by_zip(spark):
     roll = [
-        {"objectid": str(key), "parcel_number": str(key), "house_number": "1", "location": "1 ELM ST", "zip_code": f"z{key}"}
+        dict(objectid=str(key), parcel_number=str(key), house_number="1", location="1 ELM ST", zip_code=f"z{key}")
         for key in [1, 1, 1, 2, 3, 4, 5, 6]
     ]
     searches = [{"address_text": "1 elm st", "zip_code": zip_code} for zip_code in ("z5", "z6", None)]

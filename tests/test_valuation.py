@@ -35,7 +35,8 @@ def homes_in(connection) -> pd.DataFrame:
 def exact_predictions(training: pd.DataFrame, rows: pd.DataFrame, features: Features = PRICE_FEATURES) -> np.ndarray:
     def design(part: pd.DataFrame) -> np.ndarray:
         columns = [np.ones(len(part))]
-        columns += [((part[name] - training[name].mean()) / training[name].std()).fillna(0) for name in features.quantities]
+        for name in features.quantities:
+            columns.append(((part[name] - training[name].mean()) / training[name].std()).fillna(0))
         for name in features.categories:
             columns += [part[name].fillna("<null>") == level for level in training[name].fillna("<null>").unique()]
         return np.column_stack(columns).astype(float)
@@ -70,7 +71,8 @@ def test_training_gives_the_least_squares_fit_and_scoring_reuses_it(spark, data_
     assert (fitted.count(), scored.count()) == (len(sales), len(homes))
     assert list(by_record(fitted, sales)["held_out"]) == list(sales["held_out"])
     assert 0.15 < sales["held_out"].mean() < 0.25
-    np.testing.assert_allclose(by_record(fitted, training)["fitted_price"], exact_predictions(training, training), atol=0.01)
+    exact = exact_predictions(training, training)
+    np.testing.assert_allclose(by_record(fitted, training)["fitted_price"], exact, atol=0.01)
     assert list(by_record(scored, sales)["predicted_value"]) == list(by_record(fitted, sales)["fitted_price"])
     assert np.isfinite(by_record(scored, homes)["predicted_value"]).all()
     assert scored.select("predicted_at").distinct().count() == 1
@@ -164,7 +166,8 @@ def test_delivered_homes_are_scored_by_the_fit_on_all_sales(spark, data_dir, sal
 
     scored = stream_score_properties(spark, data_dir).toPandas().set_index(["file_id", "record_no"])
     assert sorted(scored.index) == sorted(delivered.index)
-    np.testing.assert_allclose(scored.loc[familiar.index, "predicted_value"], exact_predictions(sales, familiar), atol=0.01)
+    exact = exact_predictions(sales, familiar)
+    np.testing.assert_allclose(scored.loc[familiar.index, "predicted_value"], exact, atol=0.01)
 
 
 def test_the_iterative_solver_reaches_the_same_fit(spark, data_dir):

@@ -15,7 +15,8 @@ COLUMNS = "key string, value bigint"
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
     table = warehouse.table("core/sample")
     table.replace(frame(spark, COLUMNS, [("a", 1)]))
-    failing = spark.range(8, numPartitions=4).select(F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("id").alias("key"))
+    key = F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("b")
+    failing = spark.range(8, numPartitions=4).select(key.alias("key"), F.col("id").alias("value"))
     with pytest.raises(PySparkException):
         table.replace(failing)
 
