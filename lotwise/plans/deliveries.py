@@ -30,7 +30,7 @@ def upsert_property_roll(spark: SparkSession, data_dir: str, output_dir: str | N
     ``replaced`` or ``inserted``. Unusable records go to ``quarantine/roll_deliveries``.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.table("core/accounts", key=["property_id"])
+    stored, key = warehouse.table("core/accounts"), ["property_id"]
     if not stored.exists():
         start = accounts(read_table(spark, data_dir, "property_roll"), *ROLL_COLUMNS)
         stored.replace(never_delivered(start).withColumn("on_starting_roll", F.lit(True)))
@@ -38,7 +38,7 @@ def upsert_property_roll(spark: SparkSession, data_dir: str, output_dir: str | N
     records = delivered_records(read_table(spark, data_dir, "raw_files"), "properties")
     accepted = _accepted(records, warehouse, "roll_deliveries", no_account=~is_filled("parcel_number"))
     incoming, was_there = accepted.withColumn("property_id", F.col("parcel_number")), F.col("on_starting_roll")
-    stored.upsert(merged_rows(stored.read(), incoming, stored.key, DELIVERY_ORDER, on_starting_roll=F.max(was_there)))
+    stored.upsert(merged_rows(stored.read(), incoming, key, DELIVERY_ORDER, on_starting_roll=F.max(was_there)), key)
 
     outcome = F.when(F.isnull("file_id"), "kept").when(was_there, "replaced").otherwise("inserted")
     shown = ("objectid", "location", "zip_code", "owner_1", "market_value", "sale_price", "sale_date", "garage_spaces")
@@ -53,7 +53,7 @@ def merge_assessment_deliveries(spark: SparkSession, data_dir: str, output_dir:
     """
     warehouse = Warehouse(spark, output_dir)
     value, starting_value = F.col("assessed_value"), F.col("starting_value")
-    stored = warehouse.table("core/yearly_values", key=YEARLY_KEY)
+    stored = warehouse.table("core/yearly_values")
     if not stored.exists():
         stored.replace(yearly_values(read_table(spark, data_dir, "assessments")).withColumn("starting_value", value))
 
@@ -66,7 +66,8 @@ def merge_assessment_deliveries(spark: SparkSession, data_dir: str, output_dir:
         no_date=F.isnull("assessed_at"),
         no_value=value.isNull() | (value <= 0),
     )
-    stored.upsert(merged_rows(stored.read(), incoming, YEARLY_KEY, YEARLY_RANK, starting_value=F.max(starting_value)))
+    merged = merged_rows(stored.read(), incoming, YEARLY_KEY, YEARLY_RANK, starting_value=F.max(starting_value))
+    stored.upsert(merged, YEARLY_KEY)
 
     outcome = F.when(starting_value.isNull(), "inserted").when(starting_value != value, "updated").otherwise("kept")
     return stored.read().select(*YEARLY_KEY, value, outcome.alias("outcome"))
@@ -88,5 +89,5 @@ def _accepted(records: DataFrame, warehouse: Warehouse, quarantine: str, **fault
     judged = records.withColumn("reason", F.coalesce(*(F.when(found, name) for name, found in faults.items())))
     judged = materialize(judged.withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
     rejected = judged.where(F.isnotnull("reason")).select(*FILE_COLUMNS, "record_no", "reason", "record")
-    warehouse.table(f"quarantine/{quarantine}", key=["file_id", "record_no"]).upsert(rejected)
+    warehouse.table(f"quarantine/{quarantine}").upsert(rejected, ["file_id", "record_no"])
     return judged.where(F.isnull("reason"))

@@ -1,7 +1,12 @@
 """Stored SQL transforms, so that an analyst can add a derived table without writing Python.
 
 A transform is a file ``<name>.sql`` that holds one Spark SQL query. Its first line names the table that
-the result replaces, as in ``-- replaces: derived/my_table``, and ``${name}`` stands for a setting.
+the result replaces. Further comment lines may name warehouse tables to read, each of which becomes a view,
+and ``${name}`` stands for a setting::
+
+    -- replaces: derived/negative_values
+    -- reads: derived/current_assessments
+    SELECT * FROM derived_current_assessments WHERE predicted_value < 0
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ TRANSFORM_FOLDER = resources.files(__package__) / "transforms"
 DEFAULT_REQUESTS = ("tax_year_bins", "no_such_transform", "prediction_bins")
 
 _TARGET = re.compile(r"-- replaces: (derived/\w+)\s*\n")
+_READS = re.compile(r"^-- reads: (\w+/\w+)\s*$", re.MULTILINE)
 _SETTING = re.compile(r"\$\{([^}]*)\}")
 _OUTCOMES = pa.schema({"transform_name": pa.string(), "status": pa.string(), "row_count": pa.int64()})
 
@@ -70,5 +76,7 @@ def run_transform(text: str, settings: Mapping[str, str], warehouse: Warehouse)
         raise ValueError(f"the transform names unknown settings: {', '.join(unknown)}")
     if unsafe := sorted(name for name, value in settings.items() if re.search(r"[`'\"\\]|\$\{", value)):
         raise ValueError(f"settings must not hold quotes or placeholders: {', '.join(unsafe)}")
+    for name in _READS.findall(text):
+        warehouse.table(name).read().createOrReplaceTempView(name.replace("/", "_"))
     query = _SETTING.sub(lambda placeholder: settings[placeholder[1]], text)
     return warehouse.table(target[1]).replace(warehouse.spark.sql(query))

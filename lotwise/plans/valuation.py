@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.roll import sales
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.storage import materialize
+from lotwise.sources.tables import read_table, read_tables, spread
 from lotwise.sources.warehouse import Warehouse
 from lotwise.valuation import estimates, features, reports
 from lotwise.valuation.features import LABEL, is_held_out, sold
@@ -73,13 +74,13 @@ def split_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every home's features as numbers, with the levels and fill-in means learned from the sales."""
-    homes = _homes(spark, data_dir, "objectid")
+    homes = _stored_homes(spark, data_dir, "objectid")
     return features.encode_features(sold(homes), homes.drop("property_id", LABEL).distinct())
 
 
 def train_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store the price model, and list every sale with the price that the stored model gives it."""
-    warehouse, homes = Warehouse(spark, output_dir), _homes(spark, data_dir, "objectid")
+    warehouse, homes = Warehouse(spark, output_dir), _stored_homes(spark, data_dir, "objectid")
     store_price_model(homes, warehouse)
     fitted = LinearModel.load(warehouse, PRICE_MODEL).predict(sold(homes), "fitted_price")
     return fitted.select("objectid", "property_id", LABEL, is_held_out().alias("held_out"), "fitted_price")
@@ -90,7 +91,7 @@ def predict_current_assessments(spark: SparkSession, data_dir: str, output_dir:
 
     If the warehouse has no model yet, one is trained first.
     """
-    warehouse, homes = Warehouse(spark, output_dir), _homes(spark, data_dir, "objectid")
+    warehouse, homes = Warehouse(spark, output_dir), _stored_homes(spark, data_dir, "objectid")
     if not LinearModel.is_stored(warehouse, PRICE_MODEL):
         store_price_model(homes, warehouse)
     return store_predictions(homes, warehouse)
@@ -103,7 +104,7 @@ def price_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how well the price model fits the sales it learned from and the sales it never saw."""
-    split = sold(_homes(spark, data_dir)).withColumn("held_out", is_held_out())
+    split = sold(_stored_homes(spark, data_dir)).withColumn("held_out", is_held_out())
     return reports.evaluate(fit_model(split.where(~F.col("held_out"))), split)
 
 
@@ -120,29 +121,35 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every home a prediction and an interval that holds nine in ten sale prices."""
-    homes = _homes(spark, data_dir, "objectid")
+    homes = _stored_homes(spark, data_dir, "objectid")
     bounded = estimates.with_intervals(fit_model(sold(homes)), sold(homes), homes)
     return bounded.select("objectid", "predicted_value", "lower_value", "upper_value").distinct()
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every home's prediction into the dollar effects of its features, so that an owner can check it."""
-    homes = _homes(spark, data_dir, "objectid")
+    homes = _stored_homes(spark, data_dir, "objectid")
     return reports.explain(fit_model(sold(homes)), homes, ["objectid"]).distinct()
 
 
 def model_equity_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the price model errs differently in poorer and richer ZIPs."""
-    all_sales = sold(_homes(spark, data_dir))
+    all_sales = sold(_stored_homes(spark, data_dir))
     return reports.equity_by_income(fit_model(all_sales), all_sales)
 
 
 def challenger_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every home with an alternative model on the same features that never gives a negative price."""
-    homes = _homes(spark, data_dir, "objectid").withColumn("held_out", F.isnotnull(LABEL) & is_held_out())
+    homes = _stored_homes(spark, data_dir, "objectid").withColumn("held_out", F.isnotnull(LABEL) & is_held_out())
     valued = estimates.with_challenger_value(sold(homes).where(~F.col("held_out")), homes)
     return valued.select("objectid", "held_out", "predicted_value").distinct()
 
 
 def _homes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return features.home_features(*read_tables(spark, data_dir, "property_roll", "census_zip"), *columns)
+
+
+def _stored_homes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The homes' features, parsed once for a job that fits a model and then goes over them again."""
+    roll, census = read_tables(spark, data_dir, "property_roll", "census_zip")
+    return materialize(features.home_features(spread(roll, "parcel_number"), census, *columns))

@@ -51,12 +51,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan of a few small files out to all cores, ahead of costly parsing.
+    """Deal a small scan out to all cores, ahead of costly parsing.
 
-    A scan that already has more files or splits than there are cores is returned as it is, so large
-    inputs are never shuffled here.
+    From a few megabytes per core on, Spark splits a scan among all cores by itself. Such a scan is returned
+    as it is, so large inputs are never shuffled here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.select().rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores, *keys) if rows.select().rdd.getNumPartitions() < cores else rows

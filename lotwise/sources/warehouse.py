@@ -3,15 +3,16 @@
 Overwriting a folder in place destroys the old table before the new one exists. Here every write goes to a
 new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there::
 
-    core/parcels/00000001.full.none.5f1c09aa/     a whole table
-    core/parcels/00000002.patch.7.03be77d2/       rows added or replaced by micro-batch 7
+    live/parcels/00000001.replace.none.5f1c09aa/          the whole table
+    live/parcels/00000002.upsert-parcel_id.7.03be77d2/    the parcels that micro-batch 7 changed
 
-A table is its last full folder with the patches after it. Nothing is ever deleted; ``Table.superseded``
-lists what a retention job may remove. A table has one writer at a time.
+A table is its last replacement with the appends and upserts after it. Nothing is ever deleted;
+``Table.superseded`` lists what a retention job may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,35 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.sources.assets import AssetFolder
-from lotwise.sources.storage import Location, new_folder
+from lotwise.sources.storage import Location, materialize, new_folder
+
+logger = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_SUCCESS"
-# Each patch of a keyed table costs its readers a join, so the table is rewritten when it has this many.
-MAX_PATCHES = 6
+# Each upsert costs the table's readers a join, so after this many the table is rewritten instead.
+MAX_UPSERTS = 6
+
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": False}
 
 
 class _Write(NamedTuple):
     path: str
     number: int
     kind: str
+    key: list[str]
     batch: str
 
 
 class Table:
-    """A Parquet or JSON-lines table. A table with a ``key`` holds one row per key and takes upserts."""
+    """A Parquet or JSON-lines table.
+
+    Each way of writing takes the number of a stream's micro-``batch``, and skips one that is stored already.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        schema: StructType | str | None = None,
+        self, spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | str | None = None
     ) -> None:
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self.file_format = file_format
         self.schema = schema
 
@@ -58,48 +60,45 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        writes = self._writes()
-        start = max((place for place, write in enumerate(writes) if write.kind == "full"), default=0)
-        return [write.path for write in writes[start:]]
+        return [write.path for write in self._current()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which new readers no longer need."""
-        current = self.folders()
-        return [write.path for write in self._writes() if write.path < current[0]]
+        current = self._current()
+        return [write.path for write in self._writes() if write.number < current[0].number]
 
     def read(self) -> DataFrame:
         """The table as it is now. Before its first write, a table with a declared schema is empty."""
-        folders = self.folders()
-        if not folders:
+        writes = self._current()
+        if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been stored at {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.key:
-            return self._scan(folders)
-        rows = self._scan(folders[:1])
-        for patch in folders[1:]:
-            rows = self._patched(rows, self._scan([patch]))
+        if not any(write.key for write in writes):
+            return self._scan(writes, self.schema)
+        rows = self._scan(writes[:1], self.schema)
+        for write in writes[1:]:
+            added = self._scan([write], rows.schema)
+            rows = _upserted(rows, added, write.key) if write.key else rows.unionByName(added)
         return rows
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self._write(rows, "full", batch)
-        return self.read()
+        self._write(rows, "replace", batch)
+        return self._scan(self._current(), self.schema or rows.schema)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. As in every write, a ``batch`` number that was stored before is skipped."""
-        self._write(rows, "patch", batch)
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows, one per key, in place of the stored rows with those keys."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if len(self.folders()) > MAX_PATCHES:
-            self._write(self._patched(self.read(), rows), "full", batch)
+        """Add rows."""
+        self._write(rows, "append", batch)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+        """Add rows, one per non-null ``key``, in place of the stored rows with those keys."""
+        if len(self._current()) > MAX_UPSERTS:
+            self._write(_upserted(self.read(), materialize(rows), key), "replace", batch)
         else:
-            self._write(rows, "patch", batch)
+            self._write(rows, "-".join(["upsert", *key]), batch)
 
-    def next_folder(self, kind: str = "full", batch: int | None = None) -> str:
+    def next_folder(self, kind: str = "replace", batch: int | None = None) -> str:
         """Where the next write goes. The random ending keeps it clear of what a failed attempt left."""
         number = max((write.number for write in self._writes()), default=0) + 1
         return f"{self.path}/{number:08d}.{kind}.{'none' if batch is None else batch}.{uuid.uuid4().hex[:8]}"
@@ -108,25 +107,30 @@ class Table:
         writes = []
         for marker in Location(self.spark, f"{self.path}/*.*.*.*/{COMPLETE_MARKER}").matches():
             path = marker.rpartition("/")[0]
-            number, kind, batch, _ = path.rpartition("/")[2].split(".")
-            writes.append(_Write(path, int(number), kind, batch))
+            number, action, batch, _ = path.rpartition("/")[2].split(".")
+            kind, *key = action.split("-")
+            writes.append(_Write(path, int(number), kind, key, batch))
         return writes
 
+    def _current(self) -> list[_Write]:
+        writes = self._writes()
+        return writes[max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0) :]
+
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
-        if self.schema is None:
-            self.schema = rows.schema
         if batch is not None and any(write.batch == str(batch) for write in self._writes()):
             # A replayed micro-batch must still be computed in full, or the stream's state is not committed.
             rows.write.format("noop").mode("append").save()
         else:
-            writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
-            writer.save(self.next_folder(kind, batch))
+            folder = self.next_folder(kind, batch)
+            rows.write.format(self.file_format).options(**_WRITE_OPTIONS).save(folder)
+            logger.info("stored %s", folder)
+
+    def _scan(self, writes: list[_Write], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load([write.path for write in writes], self.file_format, schema, mode="FAILFAST")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, self.schema, mode="FAILFAST")
 
-    def _patched(self, rows: DataFrame, patch: DataFrame) -> DataFrame:
-        return rows.join(patch, self.key, "left_anti").select(rows.columns).unionByName(patch)
+def _upserted(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(changed, list(key), "left_anti").select(rows.columns).unionByName(changed)
 
 
 class Warehouse:
@@ -143,10 +147,10 @@ class Warehouse:
         """The full path of something in the warehouse."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *, key: Sequence[str] = (), schema: StructType | str | None = None) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
         """A Parquet table such as ``core/parcels`` or ``derived/current_assessments``."""
-        return Table(self.spark, self.path(name), key=key, schema=schema)
+        return Table(self.spark, self.path(name), schema=schema)
 
     def prepared(self, name: str, schema: str, file_format: str = "json") -> Table:
         """Prepared files: JSON lines with explicit nulls, or Parquet, read under a declared schema."""
-        return Table(self.spark, self.path(f"prepared/{name}"), file_format=file_format, schema=schema)
+        return Table(self.spark, self.path(f"prepared/{name}"), file_format, schema)

@@ -44,8 +44,12 @@ def stream_latest_assessment(
     warehouse = Warehouse(spark, output_dir)
     feed = stream_table(spark, data_dir, "assessments", files_per_batch)
     changed = latest(feed, row_count=F.count("*"), last_received_at=F.max("received_at"))
-    stored = warehouse.table("live/latest_assessments", key=["property_id"], schema=changed.schema)
-    catch_up(changed, "update", stored.upsert, warehouse, "latest_assessments")
+    stored = warehouse.table("live/latest_assessments", schema=changed.schema)
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        stored.upsert(rows, ["property_id"], batch)
+
+    catch_up(changed, "update", upsert, warehouse, "latest_assessments")
     return stored.read()
 
 

@@ -32,10 +32,10 @@ def stream_parcel_deliveries(
     and features without a parcel number go to ``quarantine/parcel_deliveries``.
     """
     warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.table("live/parcels", key=["parcel_id"])
+    stored, key = warehouse.table("live/parcels"), ["parcel_id"]
     quarantine = warehouse.table("quarantine/parcel_deliveries")
     if not stored.exists():
-        start = best_row(read_table(spark, data_dir, "parcels").where(is_filled("parcel_id")), stored.key, ["objectid"])
+        start = best_row(read_table(spark, data_dir, "parcels").where(is_filled("parcel_id")), key, ["objectid"])
         stored.replace(never_delivered(with_outline(start)).withColumn("delivery_count", F.lit(0).cast("bigint")))
 
     def apply(files: DataFrame, batch: int) -> None:
@@ -45,7 +45,7 @@ def stream_parcel_deliveries(
 
         numbered = features.where(is_filled("parcel_id")).withColumnRenamed("feature_no", "record_no")
         incoming, total = numbered.withColumn("delivery_count", F.lit(1)), F.sum("delivery_count")
-        stored.upsert(merged_rows(stored.read(), incoming, stored.key, DELIVERY_ORDER, delivery_count=total), batch)
+        stored.upsert(merged_rows(stored.read(), incoming, key, DELIVERY_ORDER, delivery_count=total), key, batch)
 
     catch_up(stream_table(spark, data_dir, "raw_files", files_per_batch), "append", apply, warehouse, "parcels")
     shown = ("parcel_id", "file_id", "delivery_count", "objectid", "brt_id", "address", "owner1")

@@ -55,7 +55,7 @@ def input_rows(name: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(input_rows(name, rows))
+    return spark.createDataFrame(input_rows(name, rows), INPUT_TABLES[name])
 
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:

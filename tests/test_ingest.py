@@ -8,9 +8,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from lotwise.plans import deliveries, ingest, sql_terms
+from lotwise.plans import deliveries, extracts, ingest, sql_terms
 from lotwise.sources.schemas import PARCEL_ATTRIBUTES, PROPERTY_FIELDS
-from tests.awkward_tables import AwkwardTown
+from lotwise.sources.tables import read_table
+from tests.awkward_tables import AwkwardTown, geojson
 from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, write_inputs
 
 
@@ -120,5 +121,28 @@ def test_rejected_assessments_are_quarantined_once_with_their_reason(spark, ware
         merged = deliveries.merge_assessment_deliveries(spark, inputs, warehouse.root)
 
     assert_same_rows(merged, [(2024, "1", 5.0, "inserted")])
-    rejected = warehouse.table("quarantine/assessment_deliveries", key=["file_id", "record_no"]).read()
+    rejected = warehouse.table("quarantine/assessment_deliveries").read()
     assert_same_rows(rejected.select("reason", "record"), faulty.items())
+
+
+def test_extracts_become_input_tables(spark, tmp_path):
+    geometry = geojson([[[[0, 0], [1, 0], [1, 1], [0, 0]]]])
+    features = [{"properties": {"BRT_ID": name}, "geometry": geometry} for name in ("002", "001")]
+    (tmp_path / "map.geojson").write_text(json.dumps({"features": features}))
+    (tmp_path / "rows.csv").write_text("Parcel_Number,extra,market_value\n001,x,\n")
+    csv_path, geojson_path, tables = (str(tmp_path / name) for name in ("rows.csv", "map.geojson", "tables"))
+
+    extracts.import_roll(spark, csv_path, tables)
+    extracts.import_assessments(spark, csv_path, tables)
+    extracts.import_parcels(spark, geojson_path, tables)
+    extracts.import_boundaries(spark, {"census": geojson_path, "zipcode": geojson_path}, tables)
+
+    def filled(name: str) -> list[dict]:
+        rows = read_table(spark, tables, name).toArrow().to_pylist()
+        return [{column: value for column, value in row.items() if value is not None} for row in rows]
+
+    assert filled("property_roll") == [{"parcel_number": "001", "market_value": ""}]
+    assert [list(row) for row in filled("assessments")] == [["property_id", "market_value", "received_at"]]
+    assert {"brt_id": "001", "geog": "POLYGON ((0 0,1 0,1 1,0 0))"} in filled("parcels")
+    areas = sorted(filled("boundaries"), key=lambda area: area["boundary_id"])
+    assert [json.loads(area["attributes"])["BRT_ID"] for area in areas] == ["002", "001"] * 2

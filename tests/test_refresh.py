@@ -4,7 +4,7 @@ from lotwise.plans import refresh
 from lotwise.plans.named_transforms import run_named_transform, run_transform
 from lotwise.plans.refresh import Step, run_steps, weekly_refresh
 from tests.awkward_tables import AwkwardTown
-from tests.support import assert_matches_sql, rows_of, write_inputs
+from tests.support import assert_matches_sql, frame, rows_of, write_inputs
 
 
 def fail(*_):
@@ -54,6 +54,14 @@ def test_stored_transforms_build_the_same_bins_as_the_jobs(spark, warehouse, tmp
         assert_matches_sql(warehouse.table(f"derived/{name}").read(), name, inputs)
 
 
+def test_a_transform_reads_warehouse_tables_as_views(spark, warehouse):
+    merged = warehouse.table("core/values")
+    for value in (1, 2):
+        merged.upsert(frame(spark, "key string, value bigint", [("a", value)]), ["key"])
+    text = "-- replaces: derived/total\n-- reads: core/values\nSELECT '${label}' AS a, sum(value) AS b FROM core_values"
+    assert rows_of(run_transform(text, {"label": "all"}, warehouse)) == [("all", 2)]
+
+
 def test_a_transform_name_cannot_leave_its_folder(spark, small_data_dir, output):
     outcome = run_named_transform(spark, small_data_dir, str(output), ["../transforms/tax_year_bins"])
     assert rows_of(outcome) == [("../transforms/tax_year_bins", "not_found", None)]

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotwise.sources.warehouse import Table
+from lotwise.sources.warehouse import MAX_UPSERTS, Table
 from lotwise.streaming import assessments, deliveries
 from tests.awkward_tables import AwkwardTown
 from tests.support import assert_matches_sql, assert_same_rows, input_rows, rows_of, stated_sql, write_inputs
@@ -45,3 +45,15 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, tmp_path, out
         assert_matches_sql(resumed, job.__name__, whole)
     else:
         assert_same_rows(resumed, rows_of(job(spark, whole)))
+
+
+def test_a_streamed_table_stays_right_when_its_upserts_are_compacted(spark, tmp_path, warehouse):
+    feed = AwkwardTown(19).tables()["assessments"]
+    batches, folder = MAX_UPSERTS + 3, tmp_path / "arriving/assessments.parquet"
+    folder.mkdir(parents=True)
+    for part in range(batches):
+        pq.write_table(input_rows("assessments", feed[part::batches]), folder / f"{part}.parquet")
+
+    latest = assessments.stream_latest_assessment(spark, str(folder.parent), warehouse.root, files_per_batch=1)
+    assert_matches_sql(latest, "stream_latest_assessment", write_inputs(tmp_path / "whole", assessments=feed))
+    assert len(warehouse.table("live/latest_assessments").folders()) == 2

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotwise.sources.storage import materialize, shared_folder
-from lotwise.sources.warehouse import MAX_PATCHES, Warehouse
+from lotwise.sources.warehouse import MAX_UPSERTS, Warehouse
 from tests.support import assert_same_rows, frame
 
 COLUMNS = "key string, value bigint"
@@ -26,13 +26,13 @@ def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
 
 
 def test_upserts_replace_by_key_and_are_compacted(spark, warehouse):
-    table, expected = warehouse.table("core/sample", key=["key"]), {}
-    for step in range(MAX_PATCHES + 3):
+    table, expected = warehouse.table("core/sample"), {}
+    for step in range(MAX_UPSERTS + 3):
         rows = {"always": step, f"own {step}": step, f"alternate {step % 2}": step}
-        table.upsert(frame(spark, COLUMNS, rows.items()))
+        table.upsert(frame(spark, COLUMNS, rows.items()), ["key"])
         expected |= rows
 
-    assert_same_rows(warehouse.table("core/sample", key=["key"]).read(), expected.items())
+    assert_same_rows(warehouse.table("core/sample").read(), expected.items())
     assert len(table.folders()) == 2
 
 
