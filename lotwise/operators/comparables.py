@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.columns import let, record, with_computed
 from lotwise.operators.grouping import lookup, top_k
 from lotwise.operators.roll import SALE_RULES, SaleRules, accounts, extract_points, homes
-from lotwise.sources.storage import dealt_out, materialize, materialize_measured
+from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize, materialize_measured
 
 LISTED_PER_CELL = 48
 # Each pass cuts a cell into this many by this many.
@@ -61,12 +61,14 @@ def _nearest(sites: DataFrame, sold: DataFrame, k: int, radius: int, listed: int
     unfinished = F.size("cells") > 0
     finished = None
     while True:
-        visited = _visit(searching, _cells(sold, size, listed if size >= SMALLEST_CELL else None), k, radius)
-        visited, remaining = materialize_measured(visited, F.count_if(unfinished))
+        filed = sold.withColumns({"column": F.floor(F.col("x") / size), "row": F.floor(F.col("y") / size)})
+        cells = broadcast_if_small(_cells(filed, listed if size >= SMALLEST_CELL else None))
+        visited, remaining = materialize_measured(_visit(searching, cells, k, radius), F.count_if(unfinished))
         done = visited.where(~unfinished).drop("cells")
         finished = done if finished is None else finished.unionByName(done)
         if not remaining:
             return finished
+        sold = materialize(lookup(filed, cells.where("has_more").select(*_CELL), _CELL, "left_semi"))
         searching, size = visited.where(unfinished), size / SUBDIVISION
 
 
@@ -77,9 +79,8 @@ def _square(first_column: Column, first_row: Column, side: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), cell)
 
 
-def _cells(sold: DataFrame, size: float, listed: int | None) -> DataFrame:
+def _cells(filed: DataFrame, listed: int | None) -> DataFrame:
     """Per cell: its first ``listed`` sales, whether it ``has_more``, and the ``box`` around all of them."""
-    filed = sold.withColumns({"column": F.floor(F.col("x") / size), "row": F.floor(F.col("y") / size)})
     first = filed if listed is None else top_k(filed, _CELL, ["property_id"], listed)
     sale = F.struct("property_id", "x", "y", "sale_price")
     lists = first.groupBy(*_CELL).agg(F.sort_array(F.collect_list(sale)).alias("sales"))

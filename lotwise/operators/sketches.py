@@ -12,6 +12,8 @@ from lotwise.operators.assessments import is_usable, typed, valued
 from lotwise.operators.distributions import BIN_WIDTH, bin_start
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
+# Every scan task yields a sketch for each bin. This many tasks share the merging of one bin's sketches.
+MERGING_TASKS = 64
 
 
 def value_quantiles(
@@ -33,7 +35,9 @@ def distinct_properties(assessments: DataFrame, width: int = BIN_WIDTH, log_size
     are sketched once, by bin, and the totals are unions of those sketches.
     """
     usable = typed(assessments).where(is_usable())
-    bins = usable.groupBy("tax_year", bin_start("assessed_value", width).alias("lower_bound")).agg(
+    salt = F.spark_partition_id() % MERGING_TASKS
+    binned = usable.withColumns({"lower_bound": bin_start("assessed_value", width), "salt": salt})
+    bins = binned.groupBy("tax_year", "lower_bound", "salt").agg(
         F.count("*").alias("rows"), F.theta_sketch_agg("property_id", log_size).alias("ids")
     )
     return bins.rollup("tax_year", "lower_bound").agg(

@@ -15,7 +15,7 @@ from lotwise.operators.graph import connected_components
 from lotwise.operators.grouping import lookup
 from lotwise.operators.ingest import outlined_parcels, with_outline
 from lotwise.operators.roll import accounts, with_position
-from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize
+from lotwise.sources.storage import broadcast_if_small, materialize
 
 # Cell sizes in degrees, from a few lots to a region. An outline takes the finest grid on which it spans
 # at most ``CELL_SPAN`` cells, so neither a park nor a block of row houses crowds the join.
@@ -106,9 +106,9 @@ def parcels_under(points: DataFrame, parcels: DataFrame, *columns: str) -> DataF
     is therefore tested once against each distinct outline, and only the hits are multiplied out.
     """
     digest = F.sha2("geog", 256).alias("digest")
-    outlines = with_outline(dealt_out(parcels.select("geog").distinct().select("*", digest), "digest")).drop("geog")
+    outlines = with_outline(parcels.select("geog").distinct()).select(digest, "outline")
     hits = locate_points(points.select("lng", "lat").distinct(), outlines)
-    found = lookup(parcels.select("objectid", *columns, digest), hits, ["digest"], "inner").drop("digest").distinct()
+    found = lookup(parcels.select("objectid", *columns, digest).distinct(), hits, ["digest"], "inner").drop("digest")
     return lookup(points, found, ["lng", "lat"], "inner")
 
 

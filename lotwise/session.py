@@ -6,24 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to split the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A size guessed from compressed files can be fifty times too low, so it gets less credit than a measured one.
+    # A size guessed from compressed files can be far too low, so it gets less credit than a measured one.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A megabyte of outlines is a second of work, so small shuffles should keep more than one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A row of ``raw_files`` holds a whole file, so the usual batch of 4096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("lotwise").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lotwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in_settings(spark, SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of the ``defaults`` that nobody has set for the session, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -111,6 +111,18 @@ def write_files(
     return contents.mapInArrow(write_partition, "name string, byte_size bigint")
 
 
+def files_in_place(files: DataFrame, folder: AssetFolder) -> DataFrame:
+    """Those of the rows ``(name, byte_size)`` for which the folder really holds a file of that size."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _file_system(folder.uri)
+        for batch in batches:
+            found = file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()])
+            yield batch.filter([file.size == size for file, size in zip(found, batch["byte_size"].to_pylist())])
+
+    return files.mapInArrow(check, files.schema)
+
+
 def write_json_array(rows: DataFrame, folder: AssetFolder, name: str, indent: int | None = None) -> int:
     """Write ordered, already aggregated rows as one JSON array of objects, and return how many there are.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.session import fill_in_settings
 from lotwise.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk and is checkpointed as changes, not as copies.
@@ -35,8 +35,13 @@ def catch_up(
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
+    # The query copies the session's settings as it starts, so the session can be left as it was.
+    added = fill_in_settings(warehouse.spark, STATE_DEFAULTS)
+    try:
         query = writer.start()
+    finally:
+        for setting in added:
+            warehouse.spark.conf.unset(setting)
     try:
         query.awaitTermination()
     finally:
@@ -52,16 +57,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    added = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

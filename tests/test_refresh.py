@@ -46,6 +46,10 @@ def test_a_stopped_refresh_resumes_to_the_same_outputs(spark, small_data_dir, wa
     assert_matches_sql(weekly_refresh(spark, small_data_dir, warehouse.root), "weekly_refresh", small_data_dir)
     assert len(warehouse.table("core/properties").superseded()) == 1
 
+    histories = list((output / "public/property_history").iterdir())
+    histories[0].write_text("[")
+    assert dict(rows_of(refresh.output_counts(warehouse)))["property_history"] == len(histories) - 1
+
 
 def test_stored_transforms_build_the_same_bins_as_the_jobs(spark, warehouse, tmp_path):
     inputs = write_inputs(tmp_path / "input folder", **AwkwardTown(16).tables())
