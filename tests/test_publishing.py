@@ -6,11 +6,12 @@ from itertools import chain
 from urllib.parse import unquote
 
 import pytest
+from pyspark import TaskContext
 
 from lotwise.operators.assessments import history_entries
 from lotwise.plans import charts, history, maps, sql_terms
 from lotwise.plans.publishing import PREDICTION_CHART, TAX_YEAR_CHART, ExportReport, publish_histories
-from lotwise.sources.assets import safe_file_name
+from lotwise.sources.assets import AssetFolder, safe_file_name
 from tests.awkward_tables import geojson
 from tests.support import assert_same_rows, duckdb_over, evaluate, frame, rows_of, table, write_inputs
 
@@ -122,3 +123,27 @@ def test_exported_features_are_the_outlined_pairs(spark, data_dir, output):
     returned = rows_of(maps.export_property_tile_info(spark, data_dir, str(output)))
     assert_same_rows([(*row[:-1], json.loads(row[-1])["coordinates"]) for row in returned], expected)
     assert sum(len(json.loads(path.read_text())["features"]) for path in output.rglob("*.geojson")) == len(pairs)
+
+
+@pytest.mark.parametrize(
+    "job", [history.export_property_history, maps.export_property_tile_info, maps.generate_map_tiles]
+)
+def test_tasks_that_die_while_writing_are_retried_to_the_same_files(spark, small_data_dir, tmp_path, monkeypatch, job):
+    connect = AssetFolder.writer
+
+    def dying_writer(folder: AssetFolder):
+        def cut_short(content):
+            yield next(iter(content))[:5]
+            raise OSError("stopped on purpose")
+
+        write = connect(folder)
+        return write if TaskContext.get().attemptNumber() else lambda name, content: write(name, cut_short(content))
+
+    def contents(output) -> list[bytes]:
+        return sorted(path.read_bytes() for path in output.rglob("*") if path.suffix in (".json", ".geojson", ".pbf"))
+
+    undisturbed = rows_of(job(spark, small_data_dir, str(tmp_path / "calm")))
+    monkeypatch.setattr(AssetFolder, "writer", dying_writer)
+    assert_same_rows(job(spark, small_data_dir, str(tmp_path / "retried")), undisturbed)
+    assert contents(tmp_path / "retried") == contents(tmp_path / "calm")
+    assert any((tmp_path / "retried").rglob("draft"))
