@@ -15,9 +15,9 @@ from lotwise.functions.text import SPACE
 # Quantities from this size up are treated as corrupt.
 LARGEST_QUANTITY = 1e15
 
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+NUMBER = r"(?>[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?<sign>[+-])(?<hours>[01][0-9]|2[0-3])(?::(?<minutes>[0-5][0-9]))?"
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
