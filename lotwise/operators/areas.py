@@ -72,6 +72,20 @@ def place_in_areas(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     return locate_points(with_position(rows).drop("x", "y"), outlines).drop("lng", "lat")
 
 
+def zip_mismatches(roll: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The accounts that lie in a named ZIP area but in none with their own ``zip_code``, and the first such area."""
+    zip_areas = boundaries.where(F.col("kind") == "zipcode")
+    named = with_computed(zip_areas, area_zip=_area_name(NAME_ATTRIBUTES)).where(F.col("area_zip") != UNNAMED)
+    points = with_position(accounts(roll, "location", "zip_code", "shape"))
+    return (
+        locate_points(points, area_outlines(named.select("area_zip", "geojson")))
+        .groupBy("property_id", "location", "zip_code")
+        .agg(F.min("area_zip").alias("area_zip"), F.bool_or(F.equal_null("area_zip", "zip_code")).alias("agrees"))
+        .where(~F.col("agrees"))
+        .drop("agrees")
+    )
+
+
 def area_values(roll: DataFrame, boundaries: DataFrame, predictions: DataFrame) -> DataFrame:
     """For every area: its accounts, their total and median market value, and their mean prediction."""
     market = F.col("market_value")

@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.text import is_filled
 from lotwise.operators.assessments import YEARLY_KEY, YEARLY_RANK, typed, yearly_values
-from lotwise.operators.deliveries import DELIVERY_ORDER, change_log, merged_rows, never_delivered
-from lotwise.operators.ingest import FILE_COLUMNS, delivered_records
+from lotwise.operators.deliveries import DELIVERY_ORDER, change_log, merged_rows, never_delivered, parcels_after
+from lotwise.operators.ingest import FILE_COLUMNS, delivered_parcels, delivered_records, with_outline
 from lotwise.operators.roll import accounts
-from lotwise.operators.tiling import stale_tiles
+from lotwise.operators.tiling import TILE, stale_tiles, valued_parcels
+from lotwise.plans.tile_publishing import publish_tiles
 from lotwise.sources.schemas import ROLL_COLUMNS
 from lotwise.sources.storage import materialize
 from lotwise.sources.tables import read_table, read_tables
 from lotwise.sources.warehouse import Warehouse
 
-__all__ = ["upsert_property_roll", "merge_assessment_deliveries", "roll_change_log", "stale_map_tiles"]
+__all__ = [
+    "upsert_property_roll",
+    "merge_assessment_deliveries",
+    "roll_change_log",
+    "stale_map_tiles",
+    "rebuild_stale_tiles",
+]
 
 
 def upsert_property_roll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +87,21 @@ def roll_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the map tiles to rebuild because a delivered parcel lies in them now or did before."""
-    return stale_tiles(*read_tables(spark, data_dir, "parcels", "raw_files"))
+    return stale_tiles(read_table(spark, data_dir, "parcels"), _delivered_outlines(spark, data_dir))
+
+
+def rebuild_stale_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the published map up to date with the parcel deliveries by rebuilding only the stale tiles."""
+    parcels, predictions, assessments = read_tables(spark, data_dir, "parcels", "value_estimates", "assessments")
+    delivered = _delivered_outlines(spark, data_dir)
+    stale = materialize(stale_tiles(parcels, delivered).select(TILE))
+    current = with_outline(parcels_after(parcels.select("parcel_id", "brt_id", "geog"), delivered))
+    return publish_tiles(valued_parcels(predictions, current, assessments), Warehouse(spark, output_dir), only=stale)
+
+
+def _delivered_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = delivered_parcels(read_table(spark, data_dir, "raw_files")).where(is_filled("parcel_id"))
+    return materialize(features.select("parcel_id", "brt_id", "geog", "landed_at", "file_id", "feature_no"))
 
 
 def _accepted(records: DataFrame, warehouse: Warehouse, quarantine: str, **faults: Column) -> DataFrame:

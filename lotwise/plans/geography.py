@@ -16,6 +16,7 @@ __all__ = [
     "zip_extents",
     "boundary_names",
     "assign_property_areas",
+    "zip_mismatches",
     "area_value_summary",
     "locate_map_taps",
     "link_accounts_to_parcels",
@@ -45,6 +46,11 @@ def assign_property_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.place_in_areas(accounts(roll, "shape"), boundaries)
 
 
+def zip_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the accounts whose ZIP is not that of the area they lie in, which the price model would misvalue."""
+    return areas.zip_mismatches(*read_tables(spark, data_dir, "property_roll", "boundaries"))
+
+
 def area_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the market and predicted values of the accounts inside every area."""
     return areas.area_values(*read_tables(spark, data_dir, "property_roll", "boundaries", "value_estimates"))

@@ -22,24 +22,26 @@ SELECT zip_code, count(*) AS property_count, {PADDED_EXTENT}
 FROM {positioned(ACCOUNTS)} WHERE zip_code <> '' GROUP BY zip_code
 """
 
+_NAMED = f"""(
+    SELECT boundary_id, first(text ORDER BY preference NULLS LAST, written) AS area_name
+    FROM (
+        SELECT boundary_id, {trimmed("(a.value ->> '$')")} AS text, a.id AS written,
+            list_position(CASE kind
+                WHEN 'neighborhood' THEN ['MAPNAME', 'NAME', 'name']
+                WHEN 'census' THEN ['NAMELSAD10', 'NAME10', 'TRACTCE10', 'GEOID10']
+                WHEN 'zipcode' THEN ['code', 'CODE', 'ZIP_CODE', 'ZIPCODE']
+            END, a.key) AS preference
+        FROM boundaries, json_each({json_or_null("attributes")}) a
+        WHERE a.type NOT IN ('OBJECT', 'ARRAY') AND text <> ''
+    )
+    GROUP BY boundary_id HAVING area_name <> 'Unknown'
+)"""
+
 BOUNDARY_NAMES = rf"""
-WITH attributes AS (
-    SELECT boundary_id, {trimmed("(a.value ->> '$')")} AS text, a.id AS written,
-        list_position(CASE kind
-            WHEN 'neighborhood' THEN ['MAPNAME', 'NAME', 'name']
-            WHEN 'census' THEN ['NAMELSAD10', 'NAME10', 'TRACTCE10', 'GEOID10']
-            WHEN 'zipcode' THEN ['code', 'CODE', 'ZIP_CODE', 'ZIPCODE']
-        END, a.key) AS preference
-    FROM boundaries, json_each({json_or_null("attributes")}) a
-    WHERE a.type NOT IN ('OBJECT', 'ARRAY') AND text <> ''
-),
-named AS (
-    SELECT boundary_id, first(text ORDER BY preference NULLS LAST, written) AS area_name FROM attributes GROUP BY 1
-),
-menu AS (
+WITH menu AS (
     SELECT kind, area_name, count(*) AS feature_count, min(boundary_id) AS boundary_id,
         try_cast(regexp_extract(area_name, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AS DOUBLE) AS leading_number
-    FROM named JOIN boundaries USING (boundary_id) WHERE area_name <> 'Unknown' GROUP BY kind, area_name
+    FROM {_NAMED} JOIN boundaries USING (boundary_id) GROUP BY kind, area_name
 )
 SELECT kind, area_name,
     row_number() OVER (PARTITION BY kind ORDER BY leading_number NULLS LAST, lower(area_name), area_name) AS seq,
@@ -51,6 +53,13 @@ ASSIGN_PROPERTY_AREAS = f"""
 SELECT property_id, boundary_id, kind FROM {ACCOUNTS_IN_AREAS} JOIN boundaries USING (boundary_id)
 """
 
+ZIP_MISMATCHES = f"""
+SELECT property_id, location, zip_code, min(area_name) AS area_zip
+FROM ({ASSIGN_PROPERTY_AREAS}) JOIN {_NAMED} USING (boundary_id) JOIN {ACCOUNTS} USING (property_id)
+WHERE kind = 'zipcode'
+GROUP BY property_id, location, zip_code HAVING count(*) FILTER (area_name = zip_code) = 0
+"""
+
 AREA_VALUE_SUMMARY = f"""
 SELECT boundary_id, kind, count(property_id) AS property_count,
     sum(value) FILTER (value > 0) AS total_value, median(value) FILTER (value > 0) AS median_value,

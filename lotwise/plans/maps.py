@@ -10,7 +10,8 @@ from lotwise.operators import tiling
 from lotwise.operators.assessments import is_usable, last_tax_year_values, typed
 from lotwise.operators.ingest import outlined_parcels, with_outline
 from lotwise.operators.value_classes import classify, fit_breaks
-from lotwise.plans.publishing import publish_features, publish_tiles, published_features
+from lotwise.plans.publishing import publish_features, published_features
+from lotwise.plans.tile_publishing import publish_tiles
 from lotwise.sources.tables import read_table, read_tables
 from lotwise.sources.warehouse import Warehouse
 

@@ -214,8 +214,8 @@ AREAS = f"""(
     FROM (SELECT *, {json_or_null("geojson")} AS geometry FROM boundaries)
 )"""
 MAP_PAIRS = f"""(
-    SELECT e.*, l.market_value, p.geog, p.outline
-    FROM value_estimates e JOIN {LATEST} l USING (property_id) JOIN {PARCELS} p ON p.brt_id = e.property_id
+    SELECT property_id, predicted AS predicted_value, predicted_at, market_value, outline
+    FROM {ESTIMATES} e JOIN {LATEST} l USING (property_id) JOIN {PARCELS} p ON p.brt_id = e.property_id
 )"""
 
 # Every line of every CSV file. The header has record number 0.

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Loops and related jobs repeat the same stages. The default of 100 entries has them compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

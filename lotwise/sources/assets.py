@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -67,7 +68,7 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop writes it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
 
 
 def safe_file_name(key: ColumnOrName) -> Column:
@@ -111,6 +112,14 @@ def write_files(
     return contents.mapInArrow(write_partition, "name string, byte_size bigint")
 
 
+def blank_out(files: DataFrame, folder: AssetFolder, empty: bytes) -> int:
+    """Withdraw the files in the column ``name`` by giving them ``empty`` content, and return their number.
+
+    What an earlier run published is never deleted, so a wrong setting cannot destroy a folder.
+    """
+    return write_files(files.withColumns({"piece_no": F.lit(0), "content": F.lit(empty)}), folder).count()
+
+
 def files_in_place(files: DataFrame, folder: AssetFolder) -> DataFrame:
     """Those of the rows ``(name, byte_size)`` for which the folder really holds a file of that size."""
 

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from lotwise.session import build_session
 from lotwise.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import AwkwardTown
+from tests.support import write_inputs
 
 # Each example is a Spark job over a whole list of cases, so a few examples go a long way.
 settings.register_profile(
@@ -46,10 +46,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **AwkwardTown(7).tables())
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

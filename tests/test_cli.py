@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from lotwise import cli
@@ -15,6 +17,11 @@ def test_without_a_job_all_are_listed_with_their_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
+
+
 def test_a_report_is_stored_when_an_output_is_given(session, small_data_dir, warehouse):
     cli.main(["year_coverage", "--data", small_data_dir, "--output", warehouse.root])
     assert_matches_sql(warehouse.table("reports/year_coverage").read(), "year_coverage", small_data_dir)

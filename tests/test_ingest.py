@@ -32,8 +32,8 @@ def test_prepared_parcels_match_the_standard_json_parser(spark, data_dir, wareho
     expected, unreadable = [], []
     for file in landed(data_dir, "parcels"):
         try:
-            features = json.loads(file["body"] or "")["features"]
-        except json.JSONDecodeError:
+            features = list(json.loads(file["body"])["features"])
+        except (json.JSONDecodeError, TypeError):
             unreadable.append((file["file_id"],))
             continue
         for number, feature in enumerate(features, 1):

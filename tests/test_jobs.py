@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 
 from lotwise.jobs import JOBS
-from tests.awkward_tables import AwkwardTown
 from tests.support import assert_same_table, duckdb_over, executed_plan, stated_sql, write_inputs
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -28,12 +27,8 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, tmp_path_factory) -> dict[str, str]:
-    return {
-        "sample": data_dir,
-        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **AwkwardTown(7).tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": write_inputs(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.fixture(scope="module")
