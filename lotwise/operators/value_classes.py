@@ -16,10 +16,10 @@ VALUE_BREAKS = (50_000, 100_000, 200_000, 350_000, 600_000)
 CLASS_COLORS = ("#ffffb2", "#fecc5c", "#fd8d3c", "#f03b20", "#bd0026", "#67001f")
 NO_DATA_COLOR = "#aaaaaa"
 
-# How many histogram cells a unit of log value is cut into at first, and an unresolved stretch after that.
-HISTOGRAM_CELLS = 1024
-# How many cells on each side of an unresolved one are refined with it, as the break may still move there.
-REFINED_NEIGHBOURS = 1
+# How many histogram cells a unit of log value is cut into at first, and an unresolved cell after that.
+HISTOGRAM_CELLS = 512
+# A break may yet move to a nearby cell. Sparse cells this close are refined too, which costs little and saves scans.
+NEARBY_CELLS = 4
 
 
 def classify(
@@ -42,7 +42,7 @@ def fit_breaks(
     In a step, each break moves to the geometric mean of the geometric means of the classes beside it.
     Scanning the table for every step would be slow, so the steps run on a histogram that holds the count,
     log sum and extremes of each cell. That is exact unless a break falls among the values of one cell.
-    Such cells are cut finer in another scan, until there are none; two or three scans usually do. The size
+    Such cells are cut finer in another scan, until there are none; a few scans usually do. The size
     of the histogram depends on ``cells`` and ``steps``, not on the number of rows.
     """
     values = predictions.select(finite("predicted_value").alias("value")).where(F.col("value") >= 1)
@@ -75,27 +75,30 @@ def _summarise(values: DataFrame, *cell: Column) -> np.ndarray:
 
 def _move_breaks(histogram: np.ndarray, start: Sequence[float], steps: int) -> tuple[np.ndarray, ...]:
     """The final breaks, the class sizes under them, and which cells a break cut through on the way."""
-    lowest, highest, counts, log_sums = histogram.T
+    lowest, highest, totals = histogram[:, 0], histogram[:, 1], histogram[:, 2:]
     breaks = moved = np.array(start, dtype=float)
     unresolved = np.zeros(len(histogram), dtype=bool)
     for _ in range(steps + 1):
         breaks = moved
-        member = np.searchsorted(breaks, lowest, side="right")
-        unresolved |= member != np.searchsorted(breaks, highest, side="right")
-        sizes = np.bincount(member, counts, len(breaks) + 1)
-        centres = np.bincount(member, log_sums, len(breaks) + 1) / np.maximum(sizes, 1)
+        edges = np.r_[0, breaks, np.inf][:, None]
+        cuts = (lowest < edges) & (edges <= highest)
+        unresolved |= cuts.any(axis=0)
+        # Until a cut cell has been refined, its values are taken to be evenly spread.
+        share_below = np.divide(edges - lowest, highest - lowest, out=(highest < edges).astype(float), where=cuts)
+        sizes, log_sums = (np.diff(share_below, axis=0) @ totals).T
+        centres = np.divide(log_sums, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
         moved = np.where((sizes[:-1] > 0) & (sizes[1:] > 0), np.exp((centres[:-1] + centres[1:]) / 2), breaks)
     return breaks, sizes, unresolved
 
 
 def _refine(values: DataFrame, histogram: np.ndarray, unresolved: np.ndarray, cells: int) -> np.ndarray:
-    """The histogram with each unresolved cell and its neighbours cut into ``cells`` smaller ones."""
-    near = np.flatnonzero(unresolved)[:, None] + np.arange(-REFINED_NEIGHBOURS, REFINED_NEIGHBOURS + 1)
-    chosen = np.unique(near.clip(0, len(histogram) - 1))
+    """The histogram with each unresolved cell, and the sparse ones near it, cut into ``cells`` smaller ones."""
+    nearby = np.convolve(unresolved, np.ones(2 * NEARBY_CELLS + 1))[NEARBY_CELLS:-NEARBY_CELLS] > 0
+    chosen = unresolved | (nearby & (histogram[:, 2] <= cells // NEARBY_CELLS))
     low, high, value = F.col("low"), F.col("high"), F.col("value")
     stretches = pa.table({"low": histogram[chosen, 0], "high": histogram[chosen, 1]})
     is_inside = (_first_cell(value, cells) == _first_cell(low, cells)) & value.between(low, high)
     inside = values.join(values.sparkSession.createDataFrame(stretches), is_inside)
     finer = _summarise(inside, low, F.floor(F.try_divide(value - low, high - low) * cells))
-    merged = np.concatenate([np.delete(histogram, chosen, axis=0), finer])
+    merged = np.concatenate([histogram[~chosen], finer])
     return merged[np.argsort(merged[:, 0])]

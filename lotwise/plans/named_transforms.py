@@ -28,8 +28,6 @@ __all__ = ["run_named_transform"]
 logger = logging.getLogger(__name__)
 
 TRANSFORM_FOLDER = resources.files(__package__) / "transforms"
-# Both stored transforms, around a name that shows how an unknown one is reported.
-DEFAULT_REQUESTS = ("tax_year_bins", "no_such_transform", "prediction_bins")
 
 _TARGET = re.compile(r"-- replaces: (derived/\w+)\s*\n")
 _READS = re.compile(r"^-- reads: (\w+/\w+)\s*$", re.MULTILINE)
@@ -41,21 +39,21 @@ def run_named_transform(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    names: Sequence[str] = DEFAULT_REQUESTS,
+    names: Sequence[str] | None = None,
     folder: Traversable = TRANSFORM_FOLDER,
 ) -> DataFrame:
     """Run stored SQL transforms by name, in order, and report each one's status and the rows it stored.
 
-    ``data_dir`` is offered to them as ``${bucket_name}/${dataset_name}``. An unknown name is reported as
-    ``not_found`` and does not stop the others.
+    Without ``names``, all of them run. ``data_dir`` is offered to them as ``${bucket_name}/${dataset_name}``.
+    An unknown name is reported as ``not_found`` and does not stop the others.
     """
     warehouse = Warehouse(spark, output_dir)
     bucket_name, _, dataset_name = Location(spark, data_dir).uri().rpartition("/")
-    stored = {file.name: file for file in folder.iterdir()}
+    stored = {file.name.removesuffix(".sql"): file for file in folder.iterdir() if file.name.endswith(".sql")}
     outcomes = []
-    for name in names:
+    for name in sorted(stored) if names is None else names:
         outcome = {"transform_name": name, "status": "not_found"}
-        if file := stored.get(f"{name}.sql"):
+        if file := stored.get(name):
             settings = {"bucket_name": bucket_name, "dataset_name": dataset_name}
             table = run_transform(file.read_text(encoding="utf-8"), settings, warehouse)
             outcome.update(status="ok", row_count=table.count())

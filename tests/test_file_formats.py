@@ -108,3 +108,10 @@ def test_reading_geojson_keeps_features_without_geometry_and_refuses_broken_file
     (tmp_path / "cut.geojson").write_text(text[:-5])
     with pytest.raises(PySparkException, match="cut.geojson"):
         read_geojson(spark, str(tmp_path)).collect()
+
+
+def test_a_broken_line_of_features_is_an_error_not_a_gap(spark, tmp_path):
+    line = json.dumps({"type": "Feature", "properties": {}, "geometry": POINT})
+    (tmp_path / "lines.geojsonl").write_text(f"{line}\n{line[:-9]}\n")
+    with pytest.raises(PySparkException, match="not one whole GeoJSON feature"):
+        read_geojson(spark, str(tmp_path), feature_per_line=True).count()

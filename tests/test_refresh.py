@@ -53,7 +53,9 @@ def test_a_stopped_refresh_resumes_to_the_same_outputs(spark, small_data_dir, wa
 
 def test_stored_transforms_build_the_same_bins_as_the_jobs(spark, warehouse, tmp_path):
     inputs = write_inputs(tmp_path / "input folder", **AwkwardTown(16).tables())
-    run_named_transform(spark, inputs, warehouse.root)
+    outcomes = run_named_transform(spark, inputs, warehouse.root, ["tax_year_bins", "unknown", "prediction_bins"])
+
+    assert [status for _, status, _ in rows_of(outcomes)] == ["ok", "not_found", "ok"]
     for name in ("tax_year_assessment_bins", "current_assessment_bins"):
         assert_matches_sql(warehouse.table(f"derived/{name}").read(), name, inputs)
 
