@@ -144,8 +144,8 @@ def exact_medians(
 ) -> DataFrame:
     """One row per group that has values, with the exact median of each finite measure under its name.
 
-    A quantile sketch first brackets the middle of each group. Values outside the bracket only need to be
-    counted, so just the distinct values in about a thousandth of the group are shuffled and sorted.
+    A quantile sketch first brackets the middle of each large group. Values outside the bracket only need to
+    be counted, so just the distinct values in about a thousandth of the group are shuffled and sorted.
     ``rows`` is read twice.
     """
     group = [*by, "_measure"]
@@ -155,7 +155,8 @@ def exact_medians(
 
     margin = min(4 / accuracy, 0.5)
     sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = broadcast_if_small(values.groupBy(*group).agg(sketch.alias("_bracket")))
+    sketched = values.groupBy(*group).agg(sketch.alias("_bracket"), F.count("*").alias("count"))
+    brackets = broadcast_if_small(sketched.where(count * margin > 1).drop("count"))
     clamped = F.least(F.greatest(value, bracket[0]), bracket[1]).alias("_value")
     tallies = lookup(values, brackets, group, null_safe=True).groupBy(*group, clamped).count()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import constant
@@ -36,19 +36,17 @@ def join_containing(
     Elsewhere it offers just the empty one, and every needle asks for that.
     """
     text, needle, length, start = F.col("text"), F.col("needle"), F.col("_length"), F.col("_start")
-    crowded = F.count("*") > direct_limit
-    lengths = F.when(crowded, F.collect_set(F.length(needle))).otherwise(F.lit([0]))
-    blocks = broadcast_if_small(needles.groupBy(*block).agg(lengths.alias("_lengths")))
+    crowded = _crowded_blocks(needles, block, direct_limit, F.collect_set(F.length(needle)).alias("_lengths"))
 
     last_start = F.when(length > 0, F.length(text) - length + 1).otherwise(1)
     offered = (
-        lookup(texts, blocks, block, "inner")
-        .withColumn("_length", F.explode("_lengths"))
+        lookup(texts, crowded, block)
+        .withColumn("_length", F.explode(F.coalesce("_lengths", F.lit([0]))))
         .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
         .select(*texts.columns, start, F.substr(text, start, length).alias("_piece"))
     )
-    piece = F.left(needle, F.array_max("_lengths")).alias("_piece")
-    asking = broadcast_if_small(lookup(needles, blocks, block).select(*needles.columns, piece))
+    piece = F.when(F.isnull("_lengths"), "").otherwise(needle).alias("_piece")
+    asking = broadcast_if_small(lookup(needles, crowded, block).select(*needles.columns, piece))
     first_occurs_here = F.when(F.col("_piece") == "", text.contains(needle)).otherwise(F.instr(text, needle) == start)
     return lookup(offered, asking, [*block, "_piece"], "inner").where(first_occurs_here).drop("_piece", "_start")
 
@@ -64,7 +62,7 @@ def join_similar(
     (after Li, Deng, Wang and Feng 2011, "Pass-Join").
     """
     typed = typed.select(*block, "typed").distinct()
-    blocks = broadcast_if_small(typed.groupBy(*block).agg((F.count("*") > direct_limit).alias("_crowded")))
+    crowded = _crowded_blocks(typed, block, direct_limit, F.lit(True).alias("_crowded"))
     segment_count = max_edits + KEY_SEGMENTS
 
     def keyed(rows: DataFrame, column: str, slack: int) -> DataFrame:
@@ -76,7 +74,7 @@ def join_similar(
             segments.append(F.substr(column, start + layout["shifts"][number] + 1, end - start))
         # Outside crowded blocks the layout is null, which gives all texts the same key.
         return (
-            lookup(rows, blocks, block, "inner")
+            lookup(rows, crowded, block)
             .withColumn("_layout", F.explode_outer(F.when(F.col("_crowded"), layouts)))
             .select(*rows.columns, F.xxhash64(length, layout["places"], *segments).alias("_key"))
         )
@@ -87,6 +85,12 @@ def join_similar(
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def _crowded_blocks(searches: DataFrame, block: Sequence[str], limit: int, summary: Column) -> DataFrame:
+    """A ``summary`` of each block with more than ``limit`` searches. There are few, so hot blocks stay spread out."""
+    blocks = searches.groupBy(*block).agg(summary, F.count("*").alias("_searches"))
+    return broadcast_if_small(blocks.where(F.col("_searches") > limit).drop("_searches"))
+
+
 def _layouts(segment_count: int, max_edits: int, slack: int) -> list[dict]:
     """The ways in which edits, ``slack`` of them insertions or deletions, can leave a text's other segments.
 
