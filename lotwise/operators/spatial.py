@@ -25,12 +25,14 @@ CELL_SPAN = 4
 FEW_VERTICES = 16
 
 
-def locate_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
+def locate_points(points: DataFrame, outlines: DataFrame, *, fewer_points: bool = False) -> DataFrame:
     """Pair each point (``lng``, ``lat``) with every row whose ``outline`` contains it.
 
     A point is inside if, for one polygon, a ray due east crosses an odd number of edges. An edge includes
     its southern end only, so a point on a shared border belongs to exactly one side. The pairs come from an
     equi-join on grid cells, and a point is only tested against the edges at about its own latitude.
+
+    The outlines are measured for a broadcast, or with ``fewer_points`` the points are.
     """
     lng, lat, size, box = F.col("lng"), F.col("lat"), F.col("_size"), F.col("_box")
     probes = (
@@ -47,7 +49,9 @@ def locate_points(points: DataFrame, outlines: DataFrame) -> DataFrame:
     in_box = (box["west"] <= lng) & (lng <= box["east"]) & (box["south"] <= lat) & (lat < box["north"])
     nearby = F.coalesce(F.col("_bands")[_band_of(lat)], _northward_edges("_polygons"))
     inside = F.exists(nearby, lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1)
-    pairs = lookup(probes, broadcast_if_small(_filed_in_cells(outlines)), ["_size", "_column", "_row"], "inner")
+    cells = _filed_in_cells(outlines)
+    larger, smaller = (cells, probes) if fewer_points else (probes, cells)
+    pairs = lookup(larger, broadcast_if_small(smaller), ["_size", "_column", "_row"], "inner")
     return pairs.where(F.when(in_box, inside)).select(*points.columns, *outlines.drop("outline").columns)
 
 
@@ -107,7 +111,7 @@ def parcels_under(points: DataFrame, parcels: DataFrame, *columns: str) -> DataF
     """
     digest = F.sha2("geog", 256).alias("digest")
     outlines = with_outline(parcels.select("geog").distinct()).select(digest, "outline")
-    hits = locate_points(points.select("lng", "lat").distinct(), outlines)
+    hits = locate_points(points.select("lng", "lat").distinct(), outlines, fewer_points=True)
     found = lookup(parcels.select("objectid", *columns, digest).distinct(), hits, ["digest"], "inner").drop("digest")
     return lookup(points, found, ["lng", "lat"], "inner")
 
@@ -125,7 +129,7 @@ def first_parcel_under(points: DataFrame, parcels: DataFrame) -> DataFrame:
         .groupBy("geog")
         .agg(F.min(F.struct("objectid", "brt_id")).alias("first"), F.count("*").alias("parcel_count"))
     )
-    hits = locate_points(points.select("lng", "lat").distinct(), with_outline(stacks).drop("geog"))
+    hits = locate_points(points.select("lng", "lat").distinct(), with_outline(stacks).drop("geog"), fewer_points=True)
     found = hits.groupBy("lng", "lat").agg(F.min(first).alias("first"), F.sum(count).alias("parcel_count"))
     return lookup(points, found.select("lng", "lat", "first.*", count), ["lng", "lat"])
 

@@ -11,12 +11,14 @@ from tests.plane_geometry import is_inside, star
 from tests.support import assert_same_rows, frame, table
 
 
-def located(spark, points: list, shapes: list):
+def located(spark, points: list, shapes: list, fewer_points: bool = False):
     parcels = table(spark, "parcels", [{"objectid": str(key), "geog": wkt(shape)} for key, shape in enumerate(shapes)])
-    return locate_points(frame(spark, "lng double, lat double", points), outlined_parcels(parcels))
+    positions = frame(spark, "lng double, lat double", points)
+    return locate_points(positions, outlined_parcels(parcels), fewer_points=fewer_points)
 
 
-def test_points_are_found_in_outlines_of_every_size(spark):
+@pytest.mark.parametrize("fewer_points", [False, True])
+def test_points_are_found_in_outlines_of_every_size(spark, fewer_points):
     rng = random.Random(4)
     shapes, points = [], []
     for radius in [1e-5, 2e-4, 3e-3, 0.05, 0.7, 9, 40] * 3:
@@ -32,7 +34,7 @@ def test_points_are_found_in_outlines_of_every_size(spark):
         if any(is_inside(*point, rings) for rings in shape)
     ]
     odd_points = [(None, 0.0), (0.0, None), (float("nan"), 0.0), (1e300, 0.0)]
-    assert_same_rows(located(spark, points + odd_points, shapes), expected)
+    assert_same_rows(located(spark, points + odd_points, shapes, fewer_points), expected)
 
 
 def test_a_point_on_a_shared_border_belongs_to_the_lot_to_its_north_east(spark):
