@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
-from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured
+from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured, measured_side
 
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
@@ -42,6 +42,40 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+class HotKeys:
+    """The keys that have more than ``limit`` rows, and joins that cut those keys into slices.
+
+    ``sizes`` holds the key columns and ``count``. Unlike ``lookup``, these joins do not depend on adaptive
+    execution, which cannot split what a single map task wrote.
+    """
+
+    def __init__(self, sizes: DataFrame, limit: int = GROUP_LIMIT) -> None:
+        self.keys = [name for name in sizes.columns if name != "count"]
+        oversized = sizes.where(F.col("count") > limit)
+        slices, found = measured_side(oversized.select(*self.keys, F.ceil(F.col("count") / limit).alias("_slices")))
+        self._slices = slices if found else None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the keys of ``rows``, which reads only those columns."""
+        return cls(rows.groupBy(*keys).count(), GROUP_LIMIT)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
+        """Join on the keys. A hot key's ``rows`` are dealt to slices, and its ``table`` rows copied to each.
+
+        Rows are dealt by a hash of ``spread_by``, or of all columns, so a task that runs again deals them alike.
+        """
+        if self._slices is None:
+            return lookup(rows, table, self.keys, how)
+        slices = F.coalesce("_slices", F.lit(1))
+        dealt = self._with_slice(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), slices))
+        copied = self._with_slice(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return lookup(dealt, copied, [*self.keys, "_slice"], how).drop("_slice")
+
+    def _with_slice(self, side: DataFrame, number: Column) -> DataFrame:
+        return lookup(side, self._slices, self.keys, null_safe=True).withColumn("_slice", number).drop("_slices")
+
+
 def best_row(rows: DataFrame, by: Sequence[str], rank: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """The row of each group with the greatest ``rank`` values, nulls losing.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,14 @@ def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[s
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
+
+
+@contextmanager
+def settings_filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """``fill_in_settings`` for the length of a ``with`` block."""
+    filled = fill_in_settings(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)

@@ -43,6 +43,11 @@ class AssetFolder:
         """A folder inside this one."""
         return AssetFolder(f"{self.uri}/{name}", self.staging)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open one of its files for reading."""
+        files, root = _file_system(self.uri)
+        return files.open_input_file(f"{root}/{name}")
+
     def writer(self) -> Callable[[str, Iterable[bytes]], int]:
         """Connect, and return a function that creates or replaces a file from its pieces and gives its size."""
         files, root = _file_system(self.uri)

@@ -8,10 +8,17 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lotwise.session import settings_filled_in
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+# As rows in memory, which can be ten times their size on disk.
+MAX_BROADCAST_BYTES = 48 * 2**20
+
+# Nothing reads the shuffles behind a scratch table again, so they need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Location:
@@ -69,7 +76,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage without depending on any executor's disk. It also gives the planner the true size
     of the result, and later steps read only the columns they need.
     """
-    return _scratch_table(rows)[0]
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    with settings_filled_in(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    Location(spark, path).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -85,19 +97,45 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark's own guesses fail both ways. It takes a summary for as large as what was summarised, and shuffles
     the other side for nothing. And it overlooks ``explode``, so it may broadcast a hundred times its limit.
     """
+    return measured_side(table)[0]
+
+
+def measured_side(table: DataFrame) -> tuple[DataFrame, int]:
+    """``broadcast_if_small``, along with the number of rows."""
     observation = Observation()
-    stored, folder = _scratch_table(table.observe(observation, F.count("*").alias("rows")))
-    is_small = observation.get["rows"] <= MAX_BROADCAST_ROWS and folder.size() <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    size = F.coalesce(F.sum(_bytes_in_memory(F.struct("*"), table.schema)), F.lit(0))
+    stored = materialize(table.observe(observation, F.count("*").alias("rows"), size.alias("bytes")))
+    rows = observation.get["rows"]
+    is_small = rows <= MAX_BROADCAST_ROWS and observation.get["bytes"] <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored.hint("merge"), rows
 
 
-def _scratch_table(rows: DataFrame) -> tuple[DataFrame, Location]:
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    folder = Location(spark, path)
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path), folder
+def _bytes_in_memory(value: Column, data_type: T.DataType) -> Column:
+    """About what a value takes in Spark's row format: a word for itself, and its content."""
+    if (size := _fixed_bytes(data_type)) is not None:
+        return F.lit(size).cast("bigint")
+    if isinstance(data_type, T.StructType):
+        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    elif not isinstance(data_type, T.ArrayType):
+        content = F.octet_length(value.cast("string"))
+    elif (size := _fixed_bytes(data_type.elementType)) is not None:
+        content = F.array_size(value).cast("bigint") * size
+    else:
+        zero = F.lit(0).cast("bigint")
+        content = F.aggregate(value, zero, lambda total, item: total + _bytes_in_memory(item, data_type.elementType))
+    return F.coalesce(content.cast("bigint"), F.lit(0)) + 16
+
+
+def _fixed_bytes(data_type: T.DataType) -> int | None:
+    if isinstance(data_type, T.StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in data_type]
+        return None if None in sizes else sum(sizes) + 16
+    return None if isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.VariantType) else 8
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps every core busy and honours the session's shuffle setting."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -105,6 +143,4 @@ def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     The number of partitions is explicit, because adaptive execution would merge them by size.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
