@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterator
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -14,23 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_mixing import Coding, Mixer, byte_pairs, slot_states, symbol_stream
+from lotwise.llm.context_mixing import LEAF_COUNT, Coding, Mixer, leaf_counts, passages, slot_states
 from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, attach, keyed_batch, keyed_texts, map_texts
-from lotwise.llm.ragged import Ragged
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
 from lotwise.llm.tokenizing import BatchFunction
 from lotwise.llm.words import split_words
 from lotwise.sources.storage import dealt_out, materialize
 
-MAX_TABLE_BITS = 22
+MAX_TABLE_BITS = 21
 # The mixer's first weights are fitted on at most so many texts, each of at most so many bytes.
 WARM_UP_TEXTS = 400
 WARM_UP_TEXT_BYTES = 2**15
-# The mixer learns after every so many bytes of a text.
-STEP_BYTES = 1024
 
-_BATCH_BYTES = 2**19
+_BATCH_BYTES = 3 * 2**19
 _BLOCK_SLOTS = 2**15
+# A task hands its table on after so many passages, long before a counter could overflow.
+_PASSAGES_PER_TABLE = 256
 
 
 class ContextModel(NamedTuple):
@@ -40,20 +39,36 @@ class ContextModel(NamedTuple):
     states: np.ndarray
     mixer: Mixer
 
+    def costs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each text in nats, and its number of symbols."""
+        nats, symbols = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+
+        def steps() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            for passage in passages(texts):
+                sizes = np.add.reduceat(passage.leaves.lengths()[passage.cases], passage.step_bounds[:-1])
+                np.add.at(symbols, passage.step_texts, sizes)
+                yield from self.coding.steps(passage, self.states.take)
+
+        for text, own_steps in groupby(steps(), itemgetter(0)):
+            mixer = self.mixer.copy()
+            for (_, states, bits), following in pairwise(chain(own_steps, [None])):
+                nats[text] += mixer.step(states, bits, learn=following is not None)
+        return nats, symbols
+
 
 def fit_context_model(
     docs: DataFrame, *, max_table_bits: int = MAX_TABLE_BITS, warm_up_texts: int = WARM_UP_TEXTS
 ) -> ContextModel:
     """Count every decision of every text under each context, and fit the mixer's first weights.
 
-    The tables grow with the corpus, up to ``2**max_table_bits`` slots for a context. That bounds the model
+    The tables grow with the corpus, up to ``2**max_table_bits`` slots for a context. That bounds them
     at about ``5 * 2**max_table_bits`` bytes, and a counting task at four times as much. Beyond it contexts
-    share slots, but no text is left out. Only the mixer's few hundred weights come from a sample, of
+    share slots, but no text is left out. Only the mixer's few dozen weights come from a sample, of
     ``warm_up_texts`` texts. Repeated rows count each time. Without any text, all bytes are equally likely.
     """
     texts = keyed_texts(docs)
-    pair_counts = _pair_counts(texts)
-    coding = Coding.fit(pair_counts, min(max(int(pair_counts.sum()).bit_length() + 3, 12), max_table_bits))
+    reached = _leaf_counts(texts)
+    coding = Coding.fit(reached, min(max(int(reached.sum()).bit_length() + 3, 12), max_table_bits))
     counts = _slot_counts(texts, coding)
 
     eligible = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
@@ -61,12 +76,11 @@ def fit_context_model(
     mixer = Mixer.untrained()
     for text in sample["text"].to_pylist():
         # A text's own counts are left out meanwhile, or the longest context would always seem right.
-        stream = symbol_stream(pa.array([text]))
-        coding.tally(stream, counts, -1)
-        for steps in _steps_by_text(coding, stream, lambda slots: slot_states(counts[slots])):
-            for states, bits, _ in steps:
+        for passage in passages(pa.array([text])):
+            coding.tally(passage, counts, -1)
+            for _, states, bits in coding.steps(passage, lambda slots: slot_states(counts.take(slots, axis=0))):
                 mixer.step(states, bits)
-        coding.tally(stream, counts)
+            coding.tally(passage, counts)
     blocks = np.split(counts, range(_BLOCK_SLOTS, len(counts), _BLOCK_SLOTS))
     return ContextModel(coding, np.concatenate(list(map(slot_states, blocks))), mixer)
 
@@ -79,16 +93,11 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     predicted, and starts afresh for the next. So a score is a true probability, and depends on no other row.
     """
 
-    def cost(steps: Iterator[tuple[np.ndarray, np.ndarray, bool]]) -> float:
-        mixer = model.mixer.copy()
-        return sum(mixer.step(states, bits, learn=goes_on) for states, bits, goes_on in steps)
-
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            stream = symbol_stream(batch["text"])
-            nats = np.fromiter(map(cost, _steps_by_text(model.coding, stream, model.states.take)), np.float64)
-            rate = nats / math.log(2) / stream.lengths()
-            yield keyed_batch(batch, score=-nats / math.log(10), n_symbols=stream.lengths(), bits_per_byte=rate)
+            nats, symbols = model.costs(batch["text"])
+            rate = nats / math.log(2) / symbols
+            yield keyed_batch(batch, score=-nats / math.log(10), n_symbols=symbols, bits_per_byte=rate)
 
     schema = f"{ROW_KEY_SCHEMA}, score double, n_symbols bigint, bits_per_byte double"
     return attach(docs, map_texts(keyed_texts(docs), score, schema, _BATCH_BYTES).dropDuplicates(list(ROW_KEY)))
@@ -131,32 +140,14 @@ def _word_splitter() -> BatchFunction:
     return lambda texts: split_words(pc.ascii_lower(texts))
 
 
-def _steps_by_text(
-    coding: Coding, stream: Ragged, states_of: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray, bool]]]:
-    """For each text and each of its steps: the contexts' states, the true bits, and whether the text goes on."""
-    pairs, first_slots = byte_pairs(stream.values), coding.first_slots(stream)
-
-    def steps(first: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        for start in range(first, end, STEP_BYTES):
-            stop = min(start + STEP_BYTES, end)
-            decisions, owners = coding.decisions(pairs[start:stop])
-            slots = first_slots[:, start:stop].take(owners, axis=1) + (decisions >> 1).astype(np.int32)
-            yield states_of(slots), decisions & 1, stop < end
-
-    return (steps(first, end) for first, end in pairwise(stream.offsets.tolist()))
-
-
-def _pair_counts(texts: DataFrame) -> np.ndarray:
+def _leaf_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(2**16, np.int64)
-        for batch in batches:
-            totals += np.bincount(byte_pairs(symbol_stream(batch["text"]).values), minlength=len(totals))
-        yield pa.record_batch({"pair": np.flatnonzero(totals), "count": totals[totals > 0]})
+        totals = sum((leaf_counts(batch["text"]) for batch in batches), np.zeros(LEAF_COUNT, np.int64))
+        yield pa.record_batch({"leaf": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    partial = map_texts(texts.select("text"), count, "pair bigint, count bigint", _BATCH_BYTES)
-    pairs, totals = partial.groupBy("pair").sum("count").toArrow().columns
-    return np.bincount(pairs.to_numpy(), totals.to_numpy(), 2**16)
+    partial = map_texts(texts.select("text"), count, "leaf bigint, count bigint", _BATCH_BYTES)
+    leaves, totals = partial.groupBy("leaf").sum("count").toArrow().columns
+    return np.bincount(leaves.to_numpy(), totals.to_numpy(), LEAF_COUNT)
 
 
 def _slot_counts(texts: DataFrame, coding: Coding) -> np.ndarray:
@@ -167,15 +158,12 @@ def _slot_counts(texts: DataFrame, coding: Coding) -> np.ndarray:
         return (_packed(number, block) for number, block in enumerate(table) if block.any())
 
     def count(batches: Batches) -> Batches:
-        table, symbols = np.zeros(shape, np.uint32), 0
-        for batch in batches:
-            stream = symbol_stream(batch["text"])
-            coding.tally(stream, table)
-            symbols += len(stream.values)
-            if symbols >= 2**29:
-                # Handing the table on now keeps its counters from overflowing.
+        table = np.zeros(shape, np.uint32)
+        for number, passage in enumerate(chain.from_iterable(passages(batch["text"]) for batch in batches), 1):
+            coding.tally(passage, table)
+            if number % _PASSAGES_PER_TABLE == 0:
                 yield from used_blocks(table)
-                table[:], symbols = 0, 0
+                table[:] = 0
         yield from used_blocks(table)
 
     def add_up(batches: Batches) -> Batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -47,8 +48,19 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The lists with the given numbers."""
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        return self.taker()(rows)
+
+    def taker(self) -> Callable[[np.ndarray], Ragged]:
+        """``take`` for repeated use. Arrow copies each list as one block, not value by value."""
+        size = self.values.itemsize
+        buffers = [None, pa.py_buffer(self.offsets * size), pa.py_buffer(self.values.view(np.uint8))]
+        blocks = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+
+        def take(rows: np.ndarray) -> Ragged:
+            data, offsets = Ragged.of_bytes(blocks.take(rows))
+            return Ragged(data.view(self.values.dtype), offsets // size)
+
+        return take
 
     def distinct(self) -> Ragged:
         """Each list as a sorted set."""
