@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import lotwise
 from lotwise.llm.ragged import offsets_of
 from lotwise.operators.grouping import lookup
+from lotwise.session import fill_in_settings
 from lotwise.sources.storage import broadcast_if_small
 
 # Tasks carry the functions they need, so executors do not need this package installed.
@@ -27,6 +28,8 @@ ROW_KEY_SCHEMA = "doc_id bigint, text_hash bigint"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The text that a batch function works on at once. Its arrays take some tens of times as much.
 BATCH_BYTES = 2 * 2**20
+# Spark's own limit is 64 MB, of which the executor and its worker each hold several copies.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * BATCH_BYTES)}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,8 +53,10 @@ def map_texts(
     texts: DataFrame, function: Callable[[Batches], Batches], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """``mapInArrow`` on batches that hold at most ``batch_bytes`` of ``text`` before their last row."""
+    fill_in_settings(texts.sparkSession, _ARROW_DEFAULTS)
 
     def bounded(batches: Batches) -> Batches:
+        reuse_freed_memory()
         for batch in filter(len, batches):
             before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
             cuts = np.flatnonzero(np.diff(before // batch_bytes)) + 1
@@ -61,6 +66,16 @@ def map_texts(
     return texts.mapInArrow(lambda batches: function(bounded(batches)), schema)
 
 
+def reuse_freed_memory() -> None:
+    """Let a worker keep the memory of one batch's arrays for the next, instead of faulting in fresh pages.
+
+    The C library raises the size from which it hands memory straight back to the system to that of the
+    largest block that was freed, up to 32 MiB. Arrow then takes its buffers from the same heap.
+    """
+    np.empty(31 * 2**20, np.uint8)
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def keyed_batch(source: pa.RecordBatch, rows: np.ndarray | None = None, **columns: object) -> pa.RecordBatch:
     """``columns`` under the keys of the given ``rows`` of ``source``, or of all its rows."""
     keys = {name: source[name] if rows is None else source[name].take(rows) for name in ROW_KEY}

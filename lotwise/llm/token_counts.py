@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, *, head_ter
 
 def _piece_counts(pre_tokens: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count_pieces(batches: Batches) -> Batches:
-        model = tokenizer.load().model
+        model = tokenizer.load_for_distinct_words().model
         for batch in batches:
             pieces = (1 if term == ADDED_TOKEN else len(model.tokenize(term)) for term in strings(batch["term"]))
             yield batch.append_column("value", pa.array(pieces, pa.int32()))

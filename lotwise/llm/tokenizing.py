@@ -58,9 +58,16 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
+    def load_for_distinct_words(self) -> Tokenizer:
+        """``load`` without the model's cache of words, which only costs time when no word comes twice."""
+        tokenizer = self.load()
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+        return tokenizer
+
     def encoder(self) -> BatchFunction:
         """A function from texts to the ids that the library gives them with ``add_special_tokens=False``."""
-        tokenizer = self.load()
+        tokenizer = self.load_for_distinct_words() if self._works_by_chunk else self.load()
 
         def encode(texts: pa.Array) -> pa.ListArray:
             ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings(texts))
