@@ -74,12 +74,13 @@ def find_repeated_passages(docs: DataFrame, window: int = WINDOW, *, group_bytes
         raise ValueError("a window has at least one word")
     prefix_length = min(_FIRST_PREFIX_LENGTH, window)
     pieces = _with_branching_prefixes(keyed_texts(docs), window, prefix_length).withColumn("start", F.lit(0))
-    found = []
+    found, tasks = [], task_count(docs.sparkSession)
     while pieces is not None:
         segments, load = materialize_measured(_cut(pieces, window, prefix_length), F.sum(F.octet_length("text")))
         leaves = segments.where(F.col("text").isNotNull())
-        fitting, pieces = _split_off_crowded(leaves, group_bytes // 4)
-        group_count = max(math.ceil(2 * (load or 0) / group_bytes), 4 * task_count(docs.sparkSession))
+        fair_share = max((load or 0) // tasks, group_bytes // 64)
+        fitting, pieces = _split_off_crowded(leaves, min(fair_share, group_bytes // 4))
+        group_count = max(math.ceil(2 * (load or 0) / group_bytes), 4 * tasks)
         found += [segments.where("has_twin"), _search_subtrees(fitting, window, group_count)]
         if pieces is not None and prefix_length == window:
             found.append(_with_equal_leaf(pieces))
@@ -94,11 +95,14 @@ def _with_branching_prefixes(texts: DataFrame, window: int, prefix_length: int)
     def list_prefixes(batches: Batches) -> Batches:
         for batch in batches:
             segments = find_segments(Words(batch["text"]), window, prefix_length)
-            yield keyed_batch(batch, segments.owners, prefix=segments.prefixes)
-
-    suffixes = materialize(map_texts(texts, list_prefixes, f"{ROW_KEY_SCHEMA}, prefix bigint"))
-    sizes = broadcast_if_small(suffixes.groupBy("prefix").count().where(F.col("count") > 1))
-    branching = HotKeys(sizes).lookup(suffixes, sizes, "left_semi")
+            listed = pa.table({"owner": segments.owners, "prefix": segments.prefixes})
+            counted = single_batch(listed.group_by(listed.column_names, use_threads=False).aggregate([([], "count_all")]))
+            yield keyed_batch(batch, counted["owner"], prefix=counted["prefix"], count=counted["count_all"])
+
+    suffixes = materialize(map_texts(texts, list_prefixes, f"{ROW_KEY_SCHEMA}, prefix bigint, count bigint"))
+    sizes = materialize(suffixes.groupBy("prefix").agg(F.sum("count").alias("count")).where(F.col("count") > 1))
+    # These prefixes grow with the corpus, so they are never worth measuring for a broadcast.
+    branching = HotKeys(sizes).lookup(suffixes.drop("count"), sizes.hint("merge"), "left_semi")
     by_row = branching.groupBy(*ROW_KEY).agg(F.collect_set("prefix").alias("branching"))
     return lookup(texts, broadcast_if_small(by_row), ROW_KEY, "inner", null_safe=True)
 
