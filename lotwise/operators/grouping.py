@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
-from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured, measured_side
+from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured
 
 # The most rows of one group that a single task is given.
 GROUP_LIMIT = 100_000
+# The most keys that are cut into slices. Any further key has less than this fraction of the rows.
+MAX_HOT_KEYS = 100_000
 # The inverse rank error of the quantile sketch that narrows down where a median lies.
 SKETCH_ACCURACY = 10_000
 
@@ -43,22 +46,25 @@ def lookup(
 
 
 class HotKeys:
-    """The keys that have more than ``limit`` rows, and joins that cut those keys into slices.
+    """The keys that have more than ``GROUP_LIMIT`` rows, and joins that cut those keys into slices.
 
     ``sizes`` holds the key columns and ``count``. Unlike ``lookup``, these joins do not depend on adaptive
-    execution, which cannot split what a single map task wrote.
+    execution, which cannot split what a single map task wrote. Only hashes of the keys are broadcast; a key
+    that shares its hash with a hot one is merely sliced too.
     """
 
-    def __init__(self, sizes: DataFrame, limit: int = GROUP_LIMIT) -> None:
+    def __init__(self, sizes: DataFrame) -> None:
         self.keys = [name for name in sizes.columns if name != "count"]
-        oversized = sizes.where(F.col("count") > limit)
-        slices, found = measured_side(oversized.select(*self.keys, F.ceil(F.col("count") / limit).alias("_slices")))
-        self._slices = slices if found else None
+        count = F.col("count")
+        oversized = sizes.where(count > GROUP_LIMIT).orderBy(count.desc()).limit(MAX_HOT_KEYS)
+        slices = dict(oversized.select(F.xxhash64(*self.keys), F.ceil(count / GROUP_LIMIT)).collect())
+        listed = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
+        self._slices = F.broadcast(sizes.sparkSession.createDataFrame(listed)) if slices else None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count the keys of ``rows``, which reads only those columns."""
-        return cls(rows.groupBy(*keys).count(), GROUP_LIMIT)
+        return cls(rows.groupBy(*keys).count())
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join on the keys. A hot key's ``rows`` are dealt to slices, and its ``table`` rows copied to each.
@@ -73,7 +79,13 @@ class HotKeys:
         return lookup(dealt, copied, [*self.keys, "_slice"], how).drop("_slice")
 
     def _with_slice(self, side: DataFrame, number: Column) -> DataFrame:
-        return lookup(side, self._slices, self.keys, null_safe=True).withColumn("_slice", number).drop("_slices")
+        sized = side.join(self._slices, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
+        return sized.withColumn("_slice", number).drop("_key_hash", "_slices")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` that first counts the keys of ``rows``, and spreads the hot ones over tasks."""
+    return HotKeys.of(rows, on).lookup(rows, table, how)
 
 
 def best_row(rows: DataFrame, by: Sequence[str], rank: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
