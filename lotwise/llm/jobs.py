@@ -96,12 +96,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes and tokens of each document, and flag those that are longer than a training context."""
-    return count_tokens(read_documents(spark, data_dir)).select(
-        "doc_id",
-        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"),
-    )
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(whole_text()).cast("bigint"))
+    over_limit = (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit")
+    return count_tokens(docs).select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, keyed_batch, map_texts, single_batch
-from lotwise.llm.tokenizing import TOKENIZER_BATCH_BYTES, BatchFunction
+from lotwise.llm.tokenizing import BatchFunction
 from lotwise.operators.grouping import lookup
 
 # The bounds on the part of a vocabulary that is broadcast: its terms, and the bytes of one term.
-HEAD_TERMS = 200_000
-HEAD_TERM_BYTES = 128
+HEAD_TERMS = 500_000
+HEAD_TERM_BYTES = 64
+# Each batch is matched against the whole head, and lists its distinct terms, so large batches pay off.
+_BATCH_BYTES = 6 * 2**20
 
 # Called once in each task, it returns the function that splits texts into terms.
 Splitter = Callable[[], BatchFunction]
@@ -30,7 +32,7 @@ def term_counts(texts: DataFrame, splitter: Splitter) -> DataFrame:
         for batch in batches:
             yield pa.record_batch(split(batch["text"]).flatten().value_counts().flatten(), ["term", "count"])
 
-    counts = map_texts(texts.select("text"), count, "term string, count bigint", TOKENIZER_BATCH_BYTES)
+    counts = map_texts(texts.select("text"), count, "term string, count bigint", _BATCH_BYTES)
     return counts.groupBy("term").agg(F.sum("count").alias("count"))
 
 
@@ -44,8 +46,8 @@ def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame,
     where the texts are, and only the frequencies of the others are shuffled. The result is the same for any
     size of the head.
     """
-    short = vocabulary.where(F.octet_length("term") <= HEAD_TERM_BYTES)
-    head = single_batch(_most_frequent(short, head_terms).select("term", F.col("value").cast("double")).toArrow())
+    in_head = _is_frequent(vocabulary, head_terms) & (F.octet_length("term") <= HEAD_TERM_BYTES)
+    head = single_batch(vocabulary.where(in_head).select("term", F.col("value").cast("double")).toArrow())
 
     def join_head(batches: Batches) -> Batches:
         split = splitter()
@@ -53,10 +55,10 @@ def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame,
             yield from _join_head(batch, split(batch["text"]), head)
 
     schema = "term string, frequency bigint, copies bigint, n_head bigint, head_total double"
-    rows = map_texts(texts, join_head, f"{ROW_KEY_SCHEMA}, {schema}", TOKENIZER_BATCH_BYTES)
+    rows = map_texts(texts, join_head, f"{ROW_KEY_SCHEMA}, {schema}", _BATCH_BYTES)
     # A subtotal has no term and frequency 0. Any well spread key takes it through the join unchanged.
     rows = rows.withColumn("term", F.coalesce("term", F.hex(F.xxhash64(*ROW_KEY))))
-    joined = lookup(rows, vocabulary.select("term", "value").hint("merge"), ["term"])
+    joined = lookup(rows, vocabulary.where(~in_head).select("term", "value").hint("merge"), ["term"])
 
     frequency, n_head, copies = F.col("frequency"), F.col("n_head"), F.sum("copies")
     listed = F.when(F.col("value").isNotNull(), frequency).otherwise(0)
@@ -67,8 +69,8 @@ def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame,
     )
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` terms: all those from some power of two of occurrences on. This needs no sort."""
+def _is_frequent(vocabulary: DataFrame, limit: int) -> Column:
+    """True for at most ``limit`` terms: all those from some power of two of occurrences on. This needs no sort."""
     magnitude = F.floor(F.log2("count"))
     room, lowest = limit, 64
     for level, terms in sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True):
@@ -76,7 +78,7 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
         if room < 0:
             break
         lowest = level
-    return vocabulary.where(magnitude >= lowest)
+    return magnitude >= lowest
 
 
 def _join_head(batch: pa.RecordBatch, terms: pa.ListArray, head: pa.RecordBatch) -> Batches:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.documents import ROW_KEY, Batches, attach, keyed_texts
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
-from lotwise.llm.tokenizing import ADDED_TOKEN, TokenizerFile, strings
+from lotwise.llm.tokenizing import TokenizerFile
 from lotwise.sources.storage import materialize
 
 
@@ -29,9 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, *, head_ter
 
 def _piece_counts(pre_tokens: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count_pieces(batches: Batches) -> Batches:
-        model = tokenizer.load_for_distinct_words().model
-        for batch in batches:
-            pieces = (1 if term == ADDED_TOKEN else len(model.tokenize(term)) for term in strings(batch["term"]))
-            yield batch.append_column("value", pa.array(pieces, pa.int32()))
+        count = tokenizer.piece_counter()
+        return (batch.append_column("value", count(batch["term"])) for batch in batches)
 
     return pre_tokens.mapInArrow(count_pieces, "term string, count bigint, value int")

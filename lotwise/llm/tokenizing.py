@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,18 +15,16 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from lotwise.llm.byte_level import ByteLevelSplitter, word_ends
 from lotwise.llm.ragged import Ragged, list_offsets, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each batch is matched against all the chunks that its task remembers, so larger batches pay off.
 TOKENIZER_BATCH_BYTES = 3 * 2**20
 MAX_REMEMBERED_CHUNKS = 500_000
-# Stands for an added token among pre-tokens, which are never empty themselves.
-ADDED_TOKEN = ""
 
-# What any version of Unicode has counted as white space, outside ASCII.
-_WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-_WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
+# Stands for an added token among pre-tokens, which are never empty themselves.
+_ADDED_TOKEN = ""
 _CHUNKS_PER_CALL = 256
 
 BatchFunction = Callable[[pa.Array], pa.ListArray]
@@ -58,7 +57,7 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
-    def load_for_distinct_words(self) -> Tokenizer:
+    def _load_for_distinct_words(self) -> Tokenizer:
         """``load`` without the model's cache of words, which only costs time when no word comes twice."""
         tokenizer = self.load()
         if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
@@ -67,25 +66,9 @@ class TokenizerFile:
 
     def encoder(self) -> BatchFunction:
         """A function from texts to the ids that the library gives them with ``add_special_tokens=False``."""
-        tokenizer = self.load_for_distinct_words() if self._works_by_chunk else self.load()
-
-        def encode(texts: pa.Array) -> pa.ListArray:
-            ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings(texts))
-            return pa.array([np.array(own, np.uint32) for own in ids], pa.list_(pa.uint32()))
-
-        if not self._works_by_chunk:
-            return encode
-        byte_lengths = _token_byte_lengths(tokenizer)
-
-        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-            """A call per chunk would double the time, so neighbours that cannot affect each other share one."""
-            data, offsets = Ragged.of_bytes(chunks)
-            starts_call = ~np.isin(offsets, _chunk_cuts(data))
-            starts_call[::_CHUNKS_PER_CALL] = True
-            ids = encode(Ragged(data, offsets[starts_call]).to_strings()).flatten()
-            return pa.ListArray.from_arrays(np.searchsorted(offsets_of(byte_lengths[ids.to_numpy()]), offsets), ids)
-
-        return _ChunkMemo(encode_chunks)
+        if self._works_by_chunk:
+            return _ChunkMemo(_chunk_encoder(self._load_for_distinct_words()))
+        return partial(_encode, self.load())
 
     def pre_tokenizer(self) -> BatchFunction:
         """A function from texts to the strings that the library hands to its model one by one."""
@@ -94,19 +77,49 @@ class TokenizerFile:
         tokenizer = self.load()
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         added = re.compile(any_of(self.added_strings))
+        if self._works_by_chunk:
+            return ByteLevelSplitter(splitter, added)
 
         def pre_tokens(text: str) -> list[str]:
             found = []
             for plain in added.split(text):
                 plain = normalizer.normalize_str(plain) if normalizer else plain
                 pieces = splitter.pre_tokenize_str(plain) if splitter else [(plain, None)]
-                found += chain((piece for piece, _ in pieces if piece), [ADDED_TOKEN])
+                found += chain((piece for piece, _ in pieces if piece), [_ADDED_TOKEN])
             return found[:-1]
 
-        def split(texts: pa.Array) -> pa.ListArray:
-            return pa.array(map(pre_tokens, strings(texts)), pa.list_(pa.string()))
+        return lambda texts: pa.array(map(pre_tokens, strings(texts)), pa.list_(pa.string()))
+
+    def piece_counter(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from distinct results of ``pre_tokenizer`` to the number of tokens that each becomes."""
+        tokenizer = self._load_for_distinct_words()
+        if self._works_by_chunk:
+            encode = _chunk_encoder(tokenizer)
+            return lambda terms: encode(terms).value_lengths()
+
+        def count(term: str) -> int:
+            return 1 if term == _ADDED_TOKEN else len(tokenizer.model.tokenize(term))
+
+        return lambda terms: pa.array(map(count, strings(terms)), pa.int32())
 
-        return _ChunkMemo(split) if self._works_by_chunk else split
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings(texts))
+    return pa.array([np.array(own, np.uint32) for own in ids], pa.list_(pa.uint32()))
+
+
+def _chunk_encoder(tokenizer: Tokenizer) -> BatchFunction:
+    """``_encode`` for many short texts. A call for each would double the time, so neighbours share one."""
+    byte_lengths = _token_byte_lengths(tokenizer)
+
+    def encode(chunks: pa.Array) -> pa.ListArray:
+        data, offsets = Ragged.of_bytes(chunks)
+        starts_call = ~np.isin(offsets, word_ends(data), kind="table")
+        starts_call[::_CHUNKS_PER_CALL] = True
+        ids = _encode(tokenizer, Ragged(data, offsets[starts_call]).to_strings()).flatten()
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(byte_lengths[ids.to_numpy()]), offsets), ids)
+
+    return encode
 
 
 def strings(texts: pa.Array) -> np.ndarray:
@@ -141,19 +154,8 @@ def _token_byte_lengths(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
-def _chunk_cuts(data: np.ndarray) -> np.ndarray:
-    """The places where ASCII white space follows a character that is not white space.
-
-    The byte-level split never looks across such a place, so the two sides can be tokenised separately.
-    """
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    cuts = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
-    endings = data[np.maximum(cuts - 2, 0)].astype(np.int32) << 8 | data[cuts - 1]
-    return cuts[~np.isin(endings, _WIDE_SPACE_ENDINGS, kind="table")]
-
-
 class _ChunkMemo:
-    """Applies a batch function to texts by cutting them into chunks and computing only the new chunks."""
+    """Applies a batch function to texts by cutting them at ``word_ends`` and computing only the new chunks."""
 
     def __init__(self, compute: BatchFunction) -> None:
         self._compute = compute
@@ -163,7 +165,7 @@ class _ChunkMemo:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = Ragged.of_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[text_offsets] = is_bound[_chunk_cuts(data)] = True
+        is_bound[text_offsets] = is_bound[word_ends(data)] = True
         bounds = np.flatnonzero(is_bound)
 
         known = len(self._chunks)
