@@ -1,6 +1,6 @@
-"""The parts of a context-mixing model, after Mahoney, "Adaptive weighing of context models" (2005).
+"""Context mixing, after Mahoney, "Adaptive weighing of context models for lossless data compression" (2005).
 
-A text is predicted one yes-or-no decision at a time. Each of several contexts hashes to a slot that has
+A symbol is predicted one yes-or-no decision at a time. Each of several contexts hashes to a slot that has
 counted how that decision went before, and a small logistic mixer combines what the slots say.
 """
 
@@ -11,28 +11,14 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from lotwise.llm.ragged import Ragged, offsets_of, owners_of, ranges, run_starts
-from lotwise.llm.words import random_keys, split_words
-
-# White space inside a text becomes single spaces, which leaves the line feed free to mark its end.
-SPACE, END = 0x20, 0x0A
-# The contexts, and by how many bits each one's table is smaller than the largest. All but the first depend only
-# on the word and its setting, so they are worked out once for each distinct word of a passage.
-CONTEXTS = {"previous word and word so far": 0, "word so far": 0, "last bytes of the word": 2}
-# The mixer learns after every so many words of a text.
-STEP_WORDS = 256
-
-_SENTENCE_ENDS = list(b".!?")
-_TREE_BITS = 11
-# A leaf is ``tree << 8 | byte``.
-LEAF_COUNT = 2 ** (_TREE_BITS + 8)
-# These bound the arrays, however long a text or a word is. A longer word is taken as several.
-_WORD_BYTES = 32
-_PASSAGE_BYTES = 2**21
-_LOOKUP_WORDS = 2**11
+
+CONTEXT_COUNT = 3
+# The mixer learns after every so many symbols of a sequence.
+STEP_SYMBOLS = 256
+# So many symbols are spelled out as decisions at once, however long a sequence is.
+_RUN_SYMBOLS = 2**12
 
 # A slot's state is its log-odds in these units, with its confidence in the two lowest bits.
 _STATE_UNIT = 1 / 1024
@@ -46,192 +32,95 @@ _LEARNING_RATE = 0.25
 _DAMPING = 200
 
 
-def symbol_stream(texts: pa.Array) -> Ragged:
-    """Each text as the bytes of its words, A-Z lower-cased, with single spaces between them and ``END`` after."""
-    space, end, nothing = (pa.scalar(string, texts.type) for string in (chr(SPACE), chr(END), ""))
-    joined = pc.binary_join(split_words(pc.ascii_lower(texts)), space)
-    return Ragged.of_bytes(pc.binary_join_element_wise(joined, end, nothing))
-
-
-class Passage(NamedTuple):
-    """Consecutive words of a batch, each with the space or ``END`` after it.
-
-    A *case* is a distinct word in a distinct setting: whether it starts a sentence, and the text's latest byte
-    outside ASCII, which hints at its language. ``leaves`` holds the bytes of each case, and ``hashes`` their
-    contexts within the case. Each word has its case and the hash of the word before it. Each step of the mixer
-    has its text's number and its range of words.
-    """
+class Symbols(NamedTuple):
+    """Sequences of symbols, each a leaf of one of the coding's trees, and a row of hashes for each context."""
 
     leaves: Ragged
-    hashes: np.ndarray
-    cases: np.ndarray
-    previous_words: np.ndarray
-    step_texts: np.ndarray
-    step_bounds: np.ndarray
-
-    def case_counts(self) -> np.ndarray:
-        """How often each case occurs."""
-        return np.bincount(self.cases, minlength=len(self.leaves.offsets) - 1)
-
-
-def passages(texts: pa.Array) -> Iterator[Passage]:
-    """The whole ``symbol_stream`` of the texts, in passages of bounded size. Where they are cut changes nothing."""
-    stream = symbol_stream(texts)
-    # A leading end symbol, as word 0, gives the first text the same past as every other.
-    data = np.concatenate([np.array([END], np.uint8), stream.values])
-    ends = np.flatnonzero((data == SPACE) | (data == END)) + 1
-    pieces = -(-np.diff(ends) // _WORD_BYTES)
-    bounds = np.concatenate([[0], ends[:-1].repeat(pieces) + ranges(0, pieces) * _WORD_BYTES, [len(data)]])
-
-    first_words = np.searchsorted(bounds, stream.offsets + 1)
-    steps = -(-np.diff(first_words) // STEP_WORDS)
-    step_texts = owners_of(steps)
-    step_bounds = np.append(first_words[step_texts] + ranges(0, steps) * STEP_WORDS, first_words[-1])
-
-    starts, marks = bounds[:-1], np.flatnonzero((data >= 0x80) | (data == END))
-    starts_sentence = (data[starts - 1] == END) | np.isin(data[starts - 2], _SENTENCE_ENDS)
-    words_after_mark = np.diff(np.searchsorted(starts, marks[1:], "right"), prepend=0, append=len(starts))
-    settings = data[marks].repeat(words_after_mark).astype(np.int16) << 1 | starts_sentence
-    for first, stop in _runs(bounds[step_bounds[:-1]] // _PASSAGE_BYTES):
-        own = step_bounds[first : stop + 1]
-        spelled = _spelled(Ragged(data, bounds[own[0] - 1 : own[-1] + 1]), settings[own[0] - 1 : own[-1]])
-        yield Passage(*spelled, step_texts[first:stop], own - own[0])
-
-
-def leaf_counts(texts: pa.Array) -> np.ndarray:
-    """How often the texts reach each leaf."""
-    stream = symbol_stream(texts).values
-    previous = np.roll(stream, 1)
-    return np.bincount(_leaves(stream, (previous != SPACE) & (previous != END)), minlength=LEAF_COUNT)
-
-
-def _leaves(letters: np.ndarray, continues_word: np.ndarray) -> np.ndarray:
-    """The leaf of each byte. A hash of the last two bytes of its word picks the tree."""
-    return (_last_bytes(letters, continues_word, 2) * np.uint32(0x9E3779B1)) >> (32 - _TREE_BITS) << 8 | letters
-
-
-def _last_bytes(letters: np.ndarray, continues_word: np.ndarray, count: int) -> np.ndarray:
-    """For each byte, up to ``count`` bytes before it in its word, side by side."""
-    last = np.zeros(len(letters), np.uint32)
-    for _ in range(count):
-        last[1:] = (last[:-1] << 8 | letters[:-1]) * continues_word[1:]
-    return last
-
-
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    return pairwise([*np.flatnonzero(run_starts(values)).tolist(), len(values)])
-
-
-def _spelled(all_words: Ragged, settings: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
-    """The first four fields of the ``Passage`` of all these words but the first."""
-    words = all_words.to_strings().view(pa.binary()).dictionary_encode()
-    cases = pa.array(words.indices.to_numpy().astype(np.int64) << 9 | settings).dictionary_encode()
-    numbers, settings = cases.dictionary.to_numpy() >> 9, (cases.dictionary.to_numpy() & 511).astype(np.uint32)
-    spelling = Ragged.of_bytes(words.dictionary.take(numbers))
-    letters, firsts, lengths = spelling.values, spelling.offsets[:-1], spelling.lengths()
-    places = ranges(0, lengths)
-    last_bytes = _last_bytes(letters, places > 0, 3) + (settings * np.uint32(0x85EBCA6B)).repeat(lengths)
-
-    # A word's hash is the sum of a random key for each byte and place, so a running total gives all prefixes.
-    totals = np.zeros(len(letters) + 1, np.uint32)
-    random_keys(_WORD_BYTES * 256).astype(np.uint32).take(places << 8 | letters).cumsum(out=totals[1:])
-    # Words are too many to be split by the whole setting. They see only whether there is such a byte.
-    so_far = totals[:-1] - (totals[firsts] + (settings & (0x80 << 1 | 1))).repeat(lengths)
-    hashes = np.stack([so_far, last_bytes]) * np.uint32(0x9E3779B1)
-    case_numbers = cases.indices.to_numpy().astype(np.int64)
-    previous_words = np.diff(totals[spelling.offsets])[case_numbers[:-1]]
-    return Ragged(_leaves(letters, places > 0), spelling.offsets), hashes, case_numbers[1:], previous_words
+    contexts: np.ndarray
 
 
 class Coding(NamedTuple):
-    """How bytes become decisions, and where in one flat table each context keeps its slots.
+    """How symbols become decisions, and where in one flat table each context keeps its slots.
 
-    A byte is a path in a Shannon-Fano tree of the bytes that follow its two predecessors. That takes under three
-    decisions instead of eight, and where no context knows better, even odds are already an order-2 model.
-    ``paths`` lists the steps ``node << 1 | bit`` for each leaf. Likewise a *cell* is ``slot << 1 | bit``.
+    A symbol is a path in a Shannon-Fano tree. That takes the fewest decisions, and where no context knows
+    better, even odds already give each symbol its overall share. ``paths`` lists the steps ``node << 1 | bit``
+    for each leaf. Likewise a *cell* of the table is ``slot << 1 | bit``.
     """
 
     paths: Ragged
+    tree_size: int
     table_bits: int
 
     @classmethod
     def fit(cls, counts: np.ndarray, table_bits: int) -> Coding:
-        """The coding for a corpus with the given ``leaf_counts``.
+        """The coding for a corpus that reaches the leaves ``counts[tree, symbol]`` times.
 
         With each tree's leaves in descending order of weight, every range is halved by weight until one leaf is
         left. A node is named after the place where it splits, so the busiest slots are neighbours.
         """
-        leaves = np.arange(LEAF_COUNT, dtype=np.int32)
-        by_weight = np.argsort(-counts.reshape(-1, 256), kind="stable").ravel() + (leaves & ~255)
-        before = np.append(0, np.cumsum(counts[by_weight] + max(counts.sum() * 1e-12, 0.01)))
+        tree_size = counts.shape[1]
+        lows = np.arange(0, counts.size, tree_size)
+        by_weight = (np.argsort(-counts, kind="stable") + lows[:, None]).ravel()
+        before = np.append(0, np.cumsum(counts.ravel()[by_weight] + max(counts.sum() * 1e-12, 0.01)))
         centres = (before[:-1] + before[1:]) / 2
 
-        levels, lengths = [], np.zeros(LEAF_COUNT, np.int64)
-        lows, highs = leaves[::256], leaves[::256] + 256
+        levels, lengths, highs = [], np.zeros(counts.size, np.int64), lows + tree_size
         while len(lows):
             splits = np.searchsorted(centres, (before[lows] + before[highs]) / 2).clip(lows + 1, highs - 1)
-            steps = (((splits - 1) % 256 << 1)[:, None] + [0, 1]).ravel()
+            steps = (((splits - 1) % tree_size << 1)[:, None] + [0, 1]).ravel()
             lows, highs = np.column_stack([lows, splits]).ravel(), np.column_stack([splits, highs]).ravel()
             levels.append((lows, highs - lows, steps))
             lengths[by_weight[lows[highs - lows == 1]]] = len(levels)
             lows, highs = lows[highs - lows > 1], highs[highs - lows > 1]
 
-        paths = Ragged(np.empty(lengths.sum(), np.int16), offsets_of(lengths))
+        paths = Ragged(np.empty(lengths.sum(), np.uint16), offsets_of(lengths))
         starts = paths.offsets[by_weight]
         for depth, (lows, sizes, steps) in enumerate(levels):
             paths.values[starts[ranges(lows, sizes)] + depth] = steps.repeat(sizes)
-        return cls(paths, table_bits)
-
-    def table_offsets(self) -> np.ndarray:
-        """Where each context's slots begin, and where the last ones end. A path may reach 255 past its start."""
-        return offsets_of(np.array([2 ** (self.table_bits - less) + 256 for less in CONTEXTS.values()]))
-
-    def tally(self, passage: Passage, counts: np.ndarray, sign: int = 1) -> None:
-        """Add each decision of the passage to ``counts[slot, bit]``."""
-        cells, offsets = self._cells_by_case(passage)
-        amounts = (sign * passage.case_counts()).astype(counts.dtype).repeat(np.diff(offsets))
-        for own in cells:
-            np.add.at(counts.reshape(-1), own, amounts)
-        spell = Ragged(cells[0], offsets).taker()
-        for first in range(0, len(passage.cases), _LOOKUP_WORDS):
-            words = slice(first, first + _LOOKUP_WORDS)
-            own = self._after_words(spell(passage.cases[words]), passage.previous_words[words])
-            np.add.at(counts.reshape(-1), own, counts.dtype.type(sign))
+        return cls(paths, tree_size, table_bits)
+
+    def slot_count(self) -> int:
+        """The size of the table. A context hashes to the first slot of a tree, whose nodes follow it."""
+        return CONTEXT_COUNT * (2**self.table_bits + self.tree_size)
+
+    def tally(self, symbols: Symbols, counts: np.ndarray, amounts: np.ndarray | int = 1) -> None:
+        """Add each decision to ``counts[slot, bit]``, as often as ``amounts`` says for its sequence."""
+        lengths = symbols.leaves.lengths()
+        amounts = np.broadcast_to(amounts, len(lengths)).astype(counts.dtype).repeat(lengths)
+        cells_of = self._speller(symbols)
+        for start in range(0, len(amounts), _RUN_SYMBOLS):
+            run = slice(start, start + _RUN_SYMBOLS)
+            cells, offsets = cells_of(run)
+            own_amounts = amounts[run].repeat(np.diff(offsets))
+            for own in cells:
+                np.add.at(counts.reshape(-1), own, own_amounts)
 
     def steps(
-        self, passage: Passage, states_of: Callable[[np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each step of the mixer: the text's number, each context's state at each decision, and the bits."""
-        cells, offsets = self._cells_by_case(passage)
-        records = np.rec.fromarrays([cells[0], *(states_of(own >> 1) for own in cells)], names="cell,word,bytes")
-        spell = Ragged(records, offsets).taker()
-        for first, stop in _runs(passage.step_bounds[:-1] // _LOOKUP_WORDS):
-            words = slice(passage.step_bounds[first], passage.step_bounds[stop])
-            known, offsets = spell(passage.cases[words])
-            own = self._after_words(Ragged(known["cell"], offsets), passage.previous_words[words])
-            states = np.stack([states_of(own >> 1), known["word"], known["bytes"]])
-            bits = (own & 1).astype(np.float32)
-            edges = offsets[passage.step_bounds[first : stop + 1] - words.start].tolist()
-            for text, (start, end) in zip(passage.step_texts[first:stop].tolist(), pairwise(edges)):
-                yield text, states[:, start:end], bits[start:end]
-
-    def _cells_by_case(self, passage: Passage) -> tuple[np.ndarray, np.ndarray]:
-        """The cell of each decision of each case in all contexts but the first, and where each case starts."""
-        paths = self.paths.take(passage.leaves.values)
-        shifts = np.array([32 - self.table_bits + less for less in CONTEXTS.values()], np.uint32)[1:, None]
-        roots = (passage.hashes >> shifts).view(np.int32) + self.table_offsets()[1:-1, None].astype(np.int32)
-        # Summing up the jumps between roots repeats each along its path, faster than ``repeat`` on runs this short.
-        cells = np.zeros((len(roots), len(paths.values)), np.int32)
-        for own, jumps in zip(cells, np.diff(2 * roots, prepend=np.int32(0))):
-            own[paths.offsets[:-1]] = jumps
-            own.cumsum(out=own)
-            own += paths.values
-        return cells, paths.offsets[passage.leaves.offsets]
-
-    def _after_words(self, word_cells: Ragged, previous_words: np.ndarray) -> np.ndarray:
-        """The cells of the first context: those of the second, moved by the hash of the word before."""
-        moved = word_cells.values + (previous_words << 1).view(np.int32).repeat(word_cells.lengths())
-        return moved & (2 ** (self.table_bits + 1) - 1)
+        self, symbols: Symbols, bounds: np.ndarray, states_of: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the symbols between each two ``bounds``: the contexts' states, the bits, and where each one starts."""
+        cells_of = self._speller(symbols)
+        for first, stop in pairwise([*np.flatnonzero(run_starts(bounds[:-1] // _RUN_SYMBOLS)), len(bounds) - 1]):
+            cells, offsets = cells_of(slice(bounds[first], bounds[stop]))
+            bits = (cells[0] & 1).astype(np.float32)
+            cells >>= 1
+            states = states_of(cells)
+            for start, end in pairwise((bounds[first : stop + 1] - bounds[first]).tolist()):
+                own = slice(offsets[start], offsets[end])
+                yield states[:, own], bits[own], offsets[start:end]
+
+    def _speller(self, symbols: Symbols) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
+        take_paths = self.paths.taker()
+        tables = np.arange(0, self.slot_count(), self.slot_count() // CONTEXT_COUNT)[:, None]
+
+        def cells_of(run: slice) -> tuple[np.ndarray, np.ndarray]:
+            paths = take_paths(symbols.leaves.values[run])
+            roots = tables + (symbols.contexts[:, run] * np.uint32(0x9E3779B1) >> 32 - self.table_bits)
+            cells = (2 * roots).repeat(paths.lengths(), axis=1)
+            cells += paths.values.astype(np.int64)
+            return cells, paths.offsets
+
+        return cells_of
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
@@ -247,7 +136,7 @@ def slot_states(counts: np.ndarray) -> np.ndarray:
 class Mixer(NamedTuple):
     """Gated logistic mixing followed by an adaptive probability map, both learning as they go.
 
-    The confidence of each of the two longest contexts opens one gate, and the ``weights`` behind the open gates
+    The confidence of each of the first two contexts opens one gate, and the ``weights`` behind the open gates
     add up. So the mixer can trust a long context where it has been seen often. ``corrections`` then shifts the
     mixed log-odds by what has been learnt about predictions of that strength.
     """
@@ -258,18 +147,18 @@ class Mixer(NamedTuple):
     @classmethod
     def untrained(cls) -> Mixer:
         """A mixer that averages its inputs."""
-        weights = np.full((len(CONTEXTS), _GATES), 0.5 / len(CONTEXTS), np.float32)
+        weights = np.full((CONTEXT_COUNT, _GATES), 0.5 / CONTEXT_COUNT, np.float32)
         return cls(weights, np.zeros(_REFINER_CELLS, np.float32))
 
     def copy(self) -> Mixer:
         """A mixer that goes on from here by itself."""
         return Mixer(self.weights.copy(), self.corrections.copy())
 
-    def step(self, states: np.ndarray, bits: np.ndarray, learn: bool = True) -> float:
-        """The cost in nats of ``bits``, given each context's ``states``. Only then does the mixer learn from them."""
+    def step(self, states: np.ndarray, bits: np.ndarray, learn: bool = True) -> np.ndarray:
+        """The cost in nats of each bit, given the contexts' ``states``. Only then does the mixer learn from them."""
         gates = (states[:2, None] & 3 == _CONFIDENCES).reshape(_GATES, -1).astype(np.float32)
         inputs = states.astype(np.float32) * _STATE_UNIT
-        log_odds = np.einsum("ij,ij->j", self.weights @ gates, inputs).clip(-15.9, 15.9)
+        log_odds = np.minimum(np.maximum((self.weights @ gates * inputs).sum(0), -15.9), 15.9)
         cells = (log_odds + _REFINER_CELLS // 2).astype(np.int64)
         log_odds += self.corrections.take(cells)
 
@@ -278,4 +167,49 @@ class Mixer(NamedTuple):
             errors = bits - odds / (1 + odds)
             self.weights[:] += (inputs * errors) @ gates.T * (_LEARNING_RATE / (gates.sum(1) + _DAMPING))
             self.corrections[:] += np.bincount(cells, errors, _REFINER_CELLS) / (len(bits) + _DAMPING)
-        return float((np.log1p(odds) - bits * log_odds).sum())
+        return np.log1p(odds) - bits * log_odds
+
+
+class Predictor(NamedTuple):
+    """A fitted model of one kind of symbols: its coding, the state of every slot, and a mixer to start from."""
+
+    coding: Coding
+    states: np.ndarray
+    mixer: Mixer
+
+    @classmethod
+    def fit(cls, coding: Coding, counts: np.ndarray, sample: Iterator[Symbols]) -> Predictor:
+        """Let a mixer learn along a ``sample`` of the texts behind the ``counts``.
+
+        Each text's own counts are left out meanwhile, or the longest context would always seem right.
+        """
+        mixer = Mixer.untrained()
+        for symbols in sample:
+            coding.tally(symbols, counts, -1)
+            bounds = _every(STEP_SYMBOLS, symbols)
+            for states, bits, _ in coding.steps(symbols, bounds, lambda slots: slot_states(counts.take(slots, 0))):
+                mixer.step(states, bits)
+            coding.tally(symbols, counts)
+        return cls(coding, np.concatenate(list(map(slot_states, np.array_split(counts, 64)))), mixer)
+
+    def adaptive_costs(self, symbols: Symbols) -> np.ndarray:
+        """The cost in nats of each sequence, to a mixer that adapts along it and starts afresh for the next."""
+        starts, step_counts = symbols.leaves.offsets, -(-symbols.leaves.lengths() // STEP_SYMBOLS)
+        bounds = np.append(starts[owners_of(step_counts)] + ranges(0, step_counts) * STEP_SYMBOLS, starts[-1])
+        steps, costs = self.coding.steps(symbols, bounds, self.states.take), np.zeros(len(step_counts))
+        for sequence, count in enumerate(step_counts.tolist()):
+            mixer = self.mixer.copy()
+            for left, (states, bits, _) in zip(reversed(range(count)), steps):
+                costs[sequence] += mixer.step(states, bits, learn=left > 0).sum()
+        return costs
+
+    def symbol_costs(self, symbols: Symbols) -> np.ndarray:
+        """The cost in nats of each symbol, to the mixer as it was fitted."""
+        steps = self.coding.steps(symbols, _every(_RUN_SYMBOLS, symbols), self.states.take)
+        costs = (np.add.reduceat(self.mixer.step(*step, learn=False), starts - starts[0]) for *step, starts in steps)
+        return np.concatenate([[], *costs])
+
+
+def _every(step: int, symbols: Symbols) -> np.ndarray:
+    total = len(symbols.leaves.values)
+    return np.append(np.arange(0, total, step), total)

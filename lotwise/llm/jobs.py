@@ -13,7 +13,7 @@ from lotwise.llm.chat_formatting import audit_formatted, format_conversations
 from lotwise.llm.decontamination import mark_contaminated
 from lotwise.llm.documents import whole_text
 from lotwise.llm.exact_dedup import group_exact_duplicates, normalized_text
-from lotwise.llm.lm_scoring import fit_context_model, score_by_word_counts, score_texts
+from lotwise.llm.lm_scoring import fit_and_score
 from lotwise.llm.near_dedup import group_near_duplicates
 from lotwise.llm.quality import score_quality
 from lotwise.llm.similarity_sketch import Similarity
@@ -74,8 +74,7 @@ def store_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a context-mixing model and with plain word counts, holding a tenth out of both."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _fold(10) == 0)
-    training = docs.where(~F.col("held_out"))
-    scored = score_texts(score_by_word_counts(docs, training), fit_context_model(training))
+    scored = fit_and_score(docs, F.col("held_out"))
     counts = ("n_tokens", "n_known", "train_tokens")
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 

@@ -3,190 +3,91 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_mixing import LEAF_COUNT, Coding, Mixer, leaf_counts, passages, slot_states
-from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, attach, keyed_batch, keyed_texts, map_texts
+from lotwise.llm.documents import BATCH_BYTES, ROW_KEY, ROW_KEY_SCHEMA, Batches, attach, keyed_batch, keyed_texts, map_texts
+from lotwise.llm.lm_fitting import ContextModel, fit_context_model
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
-from lotwise.llm.tokenizing import BatchFunction
-from lotwise.llm.words import split_words
-from lotwise.sources.storage import dealt_out, materialize
-
-MAX_TABLE_BITS = 21
-# The mixer's first weights are fitted on at most so many texts, each of at most so many bytes.
-WARM_UP_TEXTS = 400
-WARM_UP_TEXT_BYTES = 2**15
-
-_BATCH_BYTES = 3 * 2**19
-_BLOCK_SLOTS = 2**15
-# A task hands its table on after so many passages, long before a counter could overflow.
-_PASSAGES_PER_TABLE = 256
-
-
-class ContextModel(NamedTuple):
-    """A fitted model: its coding, the state of every slot, and the mixer that each text starts with."""
-
-    coding: Coding
-    states: np.ndarray
-    mixer: Mixer
-
-    def costs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each text in nats, and its number of symbols."""
-        nats, symbols = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-
-        def steps() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-            for passage in passages(texts):
-                sizes = np.add.reduceat(passage.leaves.lengths()[passage.cases], passage.step_bounds[:-1])
-                np.add.at(symbols, passage.step_texts, sizes)
-                yield from self.coding.steps(passage, self.states.take)
-
-        for text, own_steps in groupby(steps(), itemgetter(0)):
-            mixer = self.mixer.copy()
-            for (_, states, bits), following in pairwise(chain(own_steps, [None])):
-                nats[text] += mixer.step(states, bits, learn=following is not None)
-        return nats, symbols
-
-
-def fit_context_model(
-    docs: DataFrame, *, max_table_bits: int = MAX_TABLE_BITS, warm_up_texts: int = WARM_UP_TEXTS
-) -> ContextModel:
-    """Count every decision of every text under each context, and fit the mixer's first weights.
-
-    The tables grow with the corpus, up to ``2**max_table_bits`` slots for a context. That bounds them
-    at about ``5 * 2**max_table_bits`` bytes, and a counting task at four times as much. Beyond it contexts
-    share slots, but no text is left out. Only the mixer's few dozen weights come from a sample, of
-    ``warm_up_texts`` texts. Repeated rows count each time. Without any text, all bytes are equally likely.
-    """
-    texts = keyed_texts(docs)
-    reached = _leaf_counts(texts)
-    coding = Coding.fit(reached, min(max(int(reached.sum()).bit_length() + 3, 12), max_table_bits))
-    counts = _slot_counts(texts, coding)
-
-    eligible = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    sample = materialize(eligible.orderBy(F.xxhash64(*ROW_KEY)).limit(warm_up_texts)).toArrow().sort_by("text_hash")
-    mixer = Mixer.untrained()
-    for text in sample["text"].to_pylist():
-        # A text's own counts are left out meanwhile, or the longest context would always seem right.
-        for passage in passages(pa.array([text])):
-            coding.tally(passage, counts, -1)
-            for _, states, bits in coding.steps(passage, lambda slots: slot_states(counts.take(slots, axis=0))):
-                mixer.step(states, bits)
-            coding.tally(passage, counts)
-    blocks = np.split(counts, range(_BLOCK_SLOTS, len(counts), _BLOCK_SLOTS))
-    return ContextModel(coding, np.concatenate(list(map(slot_states, blocks))), mixer)
+from lotwise.llm.text_symbols import lower_cased_words
+from lotwise.operators.grouping import lookup
+from lotwise.sources.storage import materialize
+
+_MODEL_RESULTS = ("score", "n_bytes", "bits_per_byte")
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Add ``score``, the log10 probability of the text, its ``n_symbols`` and its ``bits_per_byte``.
+    """Add ``score``, the log10 probability of the text, the ``n_bytes`` that were scored and their ``bits_per_byte``.
 
-    What is scored is the bytes of the words, with A-Z lower-cased, one space between words, and one end
-    symbol. A null or empty text is the end symbol alone. The mixer adapts along each text, always after it has
-    predicted, and starts afresh for the next. So a score is a true probability, and depends on no other row.
+    What is scored is the words, with A-Z lower-cased, one space between them, and one byte for the end. A null
+    or empty text is the end alone. The mixer of words adapts along each text, always after it has predicted,
+    and starts afresh for the next. So a score depends on the model and its own text only.
     """
-
-    def score(batches: Batches) -> Batches:
-        for batch in batches:
-            nats, symbols = model.costs(batch["text"])
-            rate = nats / math.log(2) / symbols
-            yield keyed_batch(batch, score=-nats / math.log(10), n_symbols=symbols, bits_per_byte=rate)
-
-    schema = f"{ROW_KEY_SCHEMA}, score double, n_symbols bigint, bits_per_byte double"
-    return attach(docs, map_texts(keyed_texts(docs), score, schema, _BATCH_BYTES).dropDuplicates(list(ROW_KEY)))
+    texts = keyed_texts(docs)
+    scores = _scores(texts, term_counts(lambda: lower_cased_words, count=texts), model, HEAD_TERMS)
+    return attach(docs, scores.select(*ROW_KEY, *_MODEL_RESULTS))
 
 
 def total_bits_per_byte(scored: DataFrame, *by: str) -> DataFrame:
     """The ``bits_per_byte`` of all the results of ``score_texts`` together, or of each group of them."""
-    bits = F.sum(F.col("bits_per_byte") * F.col("n_symbols"))
-    return scored.groupBy(*by).agg(F.try_divide(bits, F.sum("n_symbols")).alias("bits_per_byte"))
+    bits = F.sum(F.col("bits_per_byte") * F.col("n_bytes"))
+    return scored.groupBy(*by).agg(F.try_divide(bits, F.sum("n_bytes")).alias("bits_per_byte"))
 
 
-def score_by_word_counts(
-    docs: DataFrame, training: DataFrame, *, smoothing: float = 0.1, head_terms: int = HEAD_TERMS
+def fit_and_score(
+    docs: DataFrame, is_held_out: Column, *, smoothing: float = 0.1, head_terms: int = HEAD_TERMS
 ) -> DataFrame:
-    """Add the yardstick for a model: ``base_score``, the log10 probability under exact, smoothed word counts.
+    """``score_texts`` under a model of the documents that are not held out, with a yardstick to judge it by.
 
-    Tokens are the words, A-Z lower-cased, and one end per text. A token seen ``c`` times among the ``N``
-    training tokens, ``V`` of them distinct, has the probability ``(c + s) / (N + s * (V + 1))``. Also adds
-    ``n_tokens``, ``n_known`` (those with ``c > 0``) and ``train_tokens`` (``N``). A null text is an end alone.
+    ``base_score`` is the log10 probability under exact word counts. Its tokens are the lower-cased words and one
+    end per text. A token seen ``c`` times among the ``N`` training tokens, ``V`` of them distinct, has the
+    probability ``(c + smoothing) / (N + smoothing * (V + 1))``. This also adds ``n_tokens``, ``n_known`` (those
+    with ``c > 0``) and ``train_tokens`` (``N``). Where ``is_held_out`` is null, the document is trained on.
     """
-    vocabulary = materialize(term_counts(keyed_texts(training), _word_splitter))
-    distinct_words, words = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    is_held_out, seen = F.coalesce(is_held_out, F.lit(False)), F.col("seen")
+    training = docs.where(~is_held_out)
+    parts = {"seen": keyed_texts(training), "held_out": keyed_texts(docs.where(is_held_out))}
+    vocabulary = materialize(term_counts(lambda: lower_cased_words, **parts))
+    model = fit_context_model(training, vocabulary.select("term", seen.alias("count")))
+
+    distinct_words, words = vocabulary.agg(F.count_if(seen > 0), F.coalesce(F.sum(seen), F.lit(0))).first()
     ends = training.count()
     end_is_known = int(ends > 0)
     unseen = math.log10(smoothing / (words + ends + smoothing * (distinct_words + end_is_known + 1)))
+    values = F.log10(seen / smoothing + 1).alias("gain"), F.signum(seen).alias("known")
+    valued = vocabulary.select("term", (seen + F.col("held_out")).alias("count"), *values)
 
-    gains = vocabulary.withColumn("value", F.log10(F.col("count") / smoothing + 1))
     n_tokens = F.col("n_terms") + 1
-    scores = sum_over_terms(keyed_texts(docs), _word_splitter, gains, head_terms).select(
+    scores = _scores(keyed_texts(docs), valued, model, head_terms).select(
         *ROW_KEY,
         n_tokens.alias("n_tokens"),
-        (F.col("n_listed") + end_is_known).alias("n_known"),
+        (F.col("known").cast("bigint") + end_is_known).alias("n_known"),
         F.lit(words + ends).cast("bigint").alias("train_tokens"),
-        (n_tokens * unseen + F.col("total") + math.log10(ends / smoothing + 1)).alias("base_score"),
+        (n_tokens * unseen + F.col("gain") + math.log10(ends / smoothing + 1)).alias("base_score"),
+        *_MODEL_RESULTS,
     )
     return attach(docs, scores)
 
 
-def _word_splitter() -> BatchFunction:
-    return lambda texts: split_words(pc.ascii_lower(texts))
-
-
-def _leaf_counts(texts: DataFrame) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        totals = sum((leaf_counts(batch["text"]) for batch in batches), np.zeros(LEAF_COUNT, np.int64))
-        yield pa.record_batch({"leaf": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    partial = map_texts(texts.select("text"), count, "leaf bigint, count bigint", _BATCH_BYTES)
-    leaves, totals = partial.groupBy("leaf").sum("count").toArrow().columns
-    return np.bincount(leaves.to_numpy(), totals.to_numpy(), LEAF_COUNT)
-
-
-def _slot_counts(texts: DataFrame, coding: Coding) -> np.ndarray:
-    """Each task counts into a table of its own. The tables are added up block by block across the cluster."""
-    shape = (math.ceil(coding.table_offsets()[-1] / _BLOCK_SLOTS), _BLOCK_SLOTS, 2)
-
-    def used_blocks(table: np.ndarray) -> Batches:
-        return (_packed(number, block) for number, block in enumerate(table) if block.any())
-
-    def count(batches: Batches) -> Batches:
-        table = np.zeros(shape, np.uint32)
-        for number, passage in enumerate(chain.from_iterable(passages(batch["text"]) for batch in batches), 1):
-            coding.tally(passage, table)
-            if number % _PASSAGES_PER_TABLE == 0:
-                yield from used_blocks(table)
-                table[:] = 0
-        yield from used_blocks(table)
-
-    def add_up(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["counts"]))
-        for number, parts in groupby(rows, itemgetter(0)):
-            total = sum(_unpacked(part.as_buffer(), np.uint32).astype(np.int64) for _, part in parts)
-            yield _packed(number, total.astype(np.float32))
-
-    schema = "block bigint, counts binary"
-    partial = map_texts(texts.select("text"), count, schema, _BATCH_BYTES)
-    totals = dealt_out(partial, "block").sortWithinPartitions("block").mapInArrow(add_up, schema).toArrow()
-    counts = np.zeros(shape, np.float32)
-    for number, block in zip(totals["block"].to_pylist(), totals["counts"]):
-        counts[number] = _unpacked(block.as_buffer(), np.float32)
-    return counts.reshape(-1, 2)
+def _scores(texts: DataFrame, vocabulary: DataFrame, model: ContextModel, head_terms: int) -> DataFrame:
+    """The model's results for each distinct row, along with the sums of any values that the vocabulary has."""
+    # Each pass takes along only the half of the model that it needs.
+    speller, reader = model._replace(words=None), model._replace(spellings=None)
 
+    def spell(batches: Batches) -> Batches:
+        return (batch.append_column("spelling", pa.array(speller.spelling_costs(batch["term"]))) for batch in batches)
 
-def _packed(number: int, block: np.ndarray) -> pa.RecordBatch:
-    """Most counts are small, so a block compresses well once the bytes of equal rank are side by side."""
-    planes = block.view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.record_batch({"block": [number], "counts": [pa.compress(planes, "zstd", asbytes=True)]})
+    def read(batches: Batches) -> Batches:
+        return (keyed_batch(batch, wording=reader.text_costs(batch["text"])) for batch in batches)
 
+    spelled = materialize(vocabulary.mapInArrow(spell, vocabulary.withColumn("spelling", F.lit(0.0)).schema))
+    sized = spelled.withColumn("size", F.octet_length("term") + 1)
+    sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms)
+    wordings = map_texts(texts, read, f"{ROW_KEY_SCHEMA}, wording double", 3 * BATCH_BYTES)
 
-def _unpacked(packed: pa.Buffer, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, _BLOCK_SLOTS * 8, "zstd"), np.uint8).reshape(4, -1)
-    return np.stack(list(planes), axis=1).view(dtype).reshape(-1, 2)
+    nats, n_bytes = F.col("wording") + F.col("spelling"), F.greatest(F.col("size").cast("bigint"), F.lit(1))
+    results = -nats / math.log(10), n_bytes, nats / math.log(2) / n_bytes
+    joined = lookup(sums, wordings.dropDuplicates(list(ROW_KEY)).hint("merge"), ROW_KEY, null_safe=True)
+    return joined.withColumns(dict(zip(_MODEL_RESULTS, results)))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, keyed_batch, map_texts, single_batch
-from lotwise.llm.tokenizing import BatchFunction
-from lotwise.operators.grouping import lookup
+from lotwise.llm.ragged import matrix_rows
 
 # The bounds on the part of a vocabulary that is broadcast: its terms, and the bytes of one term.
 HEAD_TERMS = 500_000
@@ -21,52 +21,56 @@ HEAD_TERM_BYTES = 64
 _BATCH_BYTES = 6 * 2**20
 
 # Called once in each task, it returns the function that splits texts into terms.
-Splitter = Callable[[], BatchFunction]
+Splitter = Callable[[], Callable[[pa.Array], pa.ListArray]]
 
 
-def term_counts(texts: DataFrame, splitter: Splitter) -> DataFrame:
-    """``(term, count)`` for every distinct term. Each batch and each task adds up its own before the shuffle."""
+def term_counts(splitter: Splitter, **parts: DataFrame) -> DataFrame:
+    """Every distinct ``term``, with its count in each of the tables of texts under that table's name.
+
+    Each batch and each task adds up its own terms before the shuffle.
+    """
 
     def count(batches: Batches) -> Batches:
         split = splitter()
         for batch in batches:
             yield pa.record_batch(split(batch["text"]).flatten().value_counts().flatten(), ["term", "count"])
 
-    counts = map_texts(texts.select("text"), count, "term string, count bigint", _BATCH_BYTES)
-    return counts.groupBy("term").agg(F.sum("count").alias("count"))
+    counted = (
+        map_texts(texts.select("text"), count, "term string, count bigint", _BATCH_BYTES).toDF("term", name)
+        for name, texts in parts.items()
+    )
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), counted)
+    return together.groupBy("term").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in parts))
 
 
 def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame, head_terms: int) -> DataFrame:
-    """Join each text's term frequencies to the stored ``vocabulary`` ``(term, count, value)`` and add them up.
+    """Join each text's term frequencies to the stored ``vocabulary`` ``(term, count, *values)`` and add them up.
 
-    Gives one row per distinct ``ROW_KEY``, with ``n_terms``, ``n_listed`` (the terms that the vocabulary has)
-    and the ``total`` of their values.
+    Gives one row per distinct ``ROW_KEY``, with ``n_terms`` and the sum of each of the values, as a double.
 
     The ``head_terms`` most frequent terms would be the hot keys of that join. They are broadcast and joined
     where the texts are, and only the frequencies of the others are shuffled. The result is the same for any
     size of the head.
     """
+    names = vocabulary.drop("term", "count").columns
     in_head = _is_frequent(vocabulary, head_terms) & (F.octet_length("term") <= HEAD_TERM_BYTES)
-    head = single_batch(vocabulary.where(in_head).select("term", F.col("value").cast("double")).toArrow())
+    head = single_batch(vocabulary.where(in_head).drop("count").toArrow())
 
     def join_head(batches: Batches) -> Batches:
         split = splitter()
         for batch in batches:
             yield from _join_head(batch, split(batch["text"]), head)
 
-    schema = "term string, frequency bigint, copies bigint, n_head bigint, head_total double"
-    rows = map_texts(texts, join_head, f"{ROW_KEY_SCHEMA}, {schema}", _BATCH_BYTES)
-    # A subtotal has no term and frequency 0. Any well spread key takes it through the join unchanged.
-    rows = rows.withColumn("term", F.coalesce("term", F.hex(F.xxhash64(*ROW_KEY))))
-    joined = lookup(rows, vocabulary.where(~in_head).select("term", "value").hint("merge"), ["term"])
-
-    frequency, n_head, copies = F.col("frequency"), F.col("n_head"), F.sum("copies")
-    listed = F.when(F.col("value").isNotNull(), frequency).otherwise(0)
-    return joined.groupBy(*ROW_KEY).agg(
-        (F.sum(n_head + frequency) / copies).cast("bigint").alias("n_terms"),
-        (F.sum(n_head + listed) / copies).cast("bigint").alias("n_listed"),
-        (F.sum(F.col("head_total") + frequency * F.coalesce("value", F.lit(0))) / copies).alias("total"),
-    )
+    schema = f"{ROW_KEY_SCHEMA}, term string, frequency bigint, subtotals array<double>"
+    # A row of subtotals has no term. Any well spread key takes it through the join, whatever that key finds.
+    key = F.coalesce("term", F.hex(F.xxhash64(*ROW_KEY)))
+    rows = map_texts(texts, join_head, schema, _BATCH_BYTES).withColumn("term", key)
+    joined = rows.join(vocabulary.where(~in_head).drop("count").hint("merge"), "term", "left")
+
+    frequency, copies = F.col("frequency"), F.count("subtotals")
+    shares = (F.coalesce(F.col("subtotals")[place], frequency * F.col(name)) for place, name in enumerate(names))
+    sums = ((F.sum(share) / copies).alias(name) for name, share in zip(names, shares))
+    return joined.groupBy(*ROW_KEY).agg((F.sum(frequency) / copies).cast("bigint").alias("n_terms"), *sums)
 
 
 def _is_frequent(vocabulary: DataFrame, limit: int) -> Column:
@@ -89,25 +93,14 @@ def _join_head(batch: pa.RecordBatch, terms: pa.ListArray, head: pa.RecordBatch)
     owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
     places = pc.index_in(encoded.dictionary, head["term"]).fill_null(-1).to_numpy()[codes]
     in_head, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    head_owners, head_frequencies, head_places = owners[in_head], frequencies[in_head], places[in_head]
 
     def per_text(values: np.ndarray | int) -> np.ndarray:
-        return np.bincount(owners[in_head], frequencies[in_head] * values, len(batch)).astype(np.float64)
-
-    yield keyed_batch(
-        batch,
-        term=pa.nulls(len(batch), encoded.dictionary.type),
-        frequency=np.zeros(len(batch), np.int64),
-        copies=np.ones(len(batch), np.int64),
-        n_head=per_text(1).astype(np.int64),
-        head_total=per_text(head["value"].to_numpy()[places[in_head]]),
-    )
-    nothing = np.zeros(len(rest), np.int64)
-    yield keyed_batch(
-        batch,
-        owners[rest],
-        term=encoded.dictionary.take(codes[rest]),
-        frequency=frequencies[rest],
-        copies=nothing,
-        n_head=nothing,
-        head_total=nothing.astype(np.float64),
-    )
+        return np.bincount(head_owners, head_frequencies * values, len(batch)).astype(np.float64)
+
+    values = head.drop_columns("term").columns
+    subtotals = matrix_rows(np.column_stack([per_text(column.to_numpy().take(head_places)) for column in values]))
+    no_terms, no_subtotals = pa.nulls(len(batch), encoded.dictionary.type), pa.nulls(len(rest), subtotals.type)
+    yield keyed_batch(batch, term=no_terms, frequency=per_text(1).astype(np.int64), subtotals=subtotals)
+    others = encoded.dictionary.take(codes[rest])
+    yield keyed_batch(batch, owners[rest], term=others, frequency=frequencies[rest], subtotals=no_subtotals)

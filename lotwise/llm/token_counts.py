@@ -21,14 +21,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, *, head_ter
     A null or empty text has 0 tokens. Repeated rows, and rows that share an id, are each counted alone.
     """
     texts, tokenizer = keyed_texts(docs), TokenizerFile(tokenizer_path)
-    vocabulary = materialize(_piece_counts(term_counts(texts, tokenizer.pre_tokenizer), tokenizer))
+    vocabulary = materialize(_piece_counts(term_counts(tokenizer.pre_tokenizer, count=texts), tokenizer))
     sums = sum_over_terms(texts, tokenizer.pre_tokenizer, vocabulary, head_terms)
-    return attach(docs, sums.select(*ROW_KEY, F.col("total").cast("bigint").alias("n_tokens")))
+    return attach(docs, sums.select(*ROW_KEY, F.col("pieces").cast("bigint").alias("n_tokens")))
 
 
 def _piece_counts(pre_tokens: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count_pieces(batches: Batches) -> Batches:
         count = tokenizer.piece_counter()
-        return (batch.append_column("value", count(batch["term"])) for batch in batches)
+        return (batch.append_column("pieces", count(batch["term"])) for batch in batches)
 
-    return pre_tokens.mapInArrow(count_pieces, "term string, count bigint, value int")
+    return pre_tokens.mapInArrow(count_pieces, "term string, count bigint, pieces int")

@@ -26,6 +26,12 @@ def random_keys(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN_GAMMA)
 
 
+def fingerprints(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    contents = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The runs of anything but ASCII white space in each text."""
     trimmed = pc.ascii_trim_whitespace(texts)
@@ -51,9 +57,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """The fingerprint of each word."""
         if self._hashes is None:
-            distinct = self._encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-            self._hashes = hashes.take(self.symbols())
+            self._hashes = fingerprints(self._encoded.dictionary).take(self.symbols())
         return self._hashes
 
     def run_hashes(self, width: int) -> np.ndarray:
