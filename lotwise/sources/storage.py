@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,6 +55,14 @@ class Location:
         """Remove this folder when the application ends. Only for folders that it has just made."""
         self._files.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove now a folder that was marked by ``discard_at_exit``. Any other is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
+
+_scratch_tables: ContextVar[list[Location]] = ContextVar("scratch_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session gets a temporary one instead."""
@@ -80,10 +91,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     with settings_filled_in(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    Location(spark, path).discard_at_exit()
+    folder = Location(spark, path)
+    folder.discard_at_exit()
+    _scratch_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a block the scratch tables that this thread made in it. Otherwise they last the run."""
+    token = _scratch_tables.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    with scratch_scope():
+        stored = materialize(build())
+        folder = _scratch_tables.get().pop()
+    _scratch_tables.get([]).append(folder)
+    return stored
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """``materialize``, along with a count that is taken while writing."""
     observation = Observation()

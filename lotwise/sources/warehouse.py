@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.sources.assets import AssetFolder
-from lotwise.sources.storage import Location, materialize, new_folder
+from lotwise.sources.storage import Location, materialize, new_folder, shared_folder
 
 logger = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_SUCCESS"
 # Each upsert costs the table's readers a join, so after this many the table is rewritten instead.
 MAX_UPSERTS = 6
+# Each append costs them a folder to list and small files to open, so after this many they are merged.
+MAX_APPENDS = 64
 
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": False}
 
@@ -89,7 +91,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        self._write(rows, "append", batch)
+        if len(self._current()) >= MAX_APPENDS:
+            self._write(self.read().unionByName(rows), "replace", batch)
+        else:
+            self._write(rows, "append", batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Add rows, one per non-null ``key``, in place of the stored rows with those keys."""
@@ -98,9 +103,13 @@ class Table:
         else:
             self._write(rows, "-".join(["upsert", *key]), batch)
 
-    def next_folder(self, kind: str = "replace", batch: int | None = None) -> str:
-        """Where the next write goes. The random ending keeps it clear of what a failed attempt left."""
-        number = max((write.number for write in self._writes()), default=0) + 1
+    def next_folder(self) -> str:
+        """Where the next replacement goes, for a writer that leaves the ``COMPLETE_MARKER`` itself."""
+        return self._folder_after(self._writes(), "replace", None)
+
+    def _folder_after(self, writes: list[_Write], kind: str, batch: int | None) -> str:
+        """The random ending keeps a new folder clear of what a failed attempt left."""
+        number = max((write.number for write in writes), default=0) + 1
         return f"{self.path}/{number:08d}.{kind}.{'none' if batch is None else batch}.{uuid.uuid4().hex[:8]}"
 
     def _writes(self) -> list[_Write]:
@@ -117,11 +126,12 @@ class Table:
         return writes[max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0) :]
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
-        if batch is not None and any(write.batch == str(batch) for write in self._writes()):
+        writes = self._writes()
+        if batch is not None and any(write.batch == str(batch) for write in writes):
             # A replayed micro-batch must still be computed in full, or the stream's state is not committed.
             rows.write.format("noop").mode("append").save()
         else:
-            folder = self.next_folder(kind, batch)
+            folder = self._folder_after(writes, kind, batch)
             rows.write.format(self.file_format).options(**_WRITE_OPTIONS).save(folder)
             logger.info("stored %s", folder)
 
@@ -141,6 +151,8 @@ class Warehouse:
             raise ValueError("the output location is set but empty")
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "output")).uri()
+        if self.root.startswith("file:") and not shared_folder(spark).startswith(("file:", "/")):
+            raise ValueError(f"executors share no local folders on this cluster, so they cannot write to {self.root}")
         self.public = AssetFolder(self.path("public"), self.path("_incoming"))
 
     def path(self, name: str) -> str:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.session import fill_in_settings
+from lotwise.session import settings_filled_in
+from lotwise.sources.storage import scratch_scope
 from lotwise.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk and is checkpointed as changes, not as copies.
@@ -29,19 +30,20 @@ def catch_up(
     After a stop, Spark hands over the last batch again under the same number. ``store`` must pass that
     number on to the tables it writes, which then skip what they already hold.
     """
+
+    def store_and_tidy_up(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            store(rows, batch)
+
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy_up)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
     )
     # The query copies the session's settings as it starts, so the session can be left as it was.
-    added = fill_in_settings(warehouse.spark, STATE_DEFAULTS)
-    try:
+    with settings_filled_in(warehouse.spark, STATE_DEFAULTS):
         query = writer.start()
-    finally:
-        for setting in added:
-            warehouse.spark.conf.unset(setting)
     try:
         query.awaitTermination()
     finally:

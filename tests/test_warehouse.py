@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lotwise.sources.storage import materialize, shared_folder
+from lotwise.sources import warehouse as warehouse_module
+from lotwise.sources.storage import Location, materialize, materialize_only, shared_folder
 from lotwise.sources.warehouse import MAX_UPSERTS, Warehouse
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 COLUMNS = "key string, value bigint"
 
@@ -72,3 +73,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_many_appends_are_merged_and_replays_are_still_skipped(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 2)
+    table = warehouse.table("live/sample")
+    for batch in (0, 1, 2, 2, 3):
+        table.append(frame(spark, COLUMNS, [("a", batch)]), batch)
+    assert len(table.folders()) == 2
+    assert_same_rows(table.read(), [("a", batch) for batch in range(4)])
+
+
+def test_only_the_scratch_tables_on_the_way_to_a_result_are_removed(spark, tmp_path):
+    earlier, on_the_way = materialize(spark.range(2)), []
+
+    def build():
+        on_the_way.append(materialize(earlier))
+        return on_the_way[0]
+
+    assert rows_of(materialize_only(build).sort("id")) == rows_of(earlier.sort("id")) == [(0,), (1,)]
+    assert not any(Location(spark, path).exists() for path in on_the_way[0].inputFiles())
+    Location(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()
+
+
+def test_a_local_output_folder_is_refused_where_executors_share_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "shared_folder", lambda _: "hdfs:///scratch")
+    with pytest.raises(ValueError, match="share no local folders"):
+        Warehouse(spark, str(tmp_path))
