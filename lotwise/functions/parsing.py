@@ -20,7 +20,7 @@ _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?<sign>[+-])(?<hours>[01][0-9]|2[0-3])(?::(?<minutes>[0-5][0-9]))?"
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def whole_text(pattern: str) -> str:
@@ -82,11 +82,13 @@ def utc_clock(timestamp: ColumnOrName) -> Column:
 
 
 def json_value(text: ColumnOrName, data_type: str) -> Column:
-    """A JSON text as ``data_type``; null if it is cut off or not JSON.
+    """A text that is exactly one JSON object, as ``data_type``; null if it is anything else.
 
-    The text is parsed as a member of an object, because ``from_json`` by itself ignores whatever follows
-    the first value.
+    ``from_json`` by itself ignores whatever follows the first value. So the text is also put in a list ahead of
+    a seal, its own hash, and counts only if that seal turns out to be the second of two elements.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["value"]
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seals_after_first = F.slice(F.from_json(sealed, "array<struct<_seal:bigint>>", _STRICT_JSON)["_seal"], 2, 2)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {data_type}", _STRICT_JSON)
+    return F.when(seals_after_first == F.array(seal), member["value"])

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lotwise.sources.csv_files import csv_records, normalize_columns, read_raw_csv
-from lotwise.sources.geojson import read_geojson, write_geojson
+from lotwise.sources.csv_files import csv_records, normalize_columns, read_csv_records, read_raw_csv
+from lotwise.sources.geojson import geojson_features, read_geojson, write_geojson
 from lotwise.sources.tables import read_landed_files
 from tests.support import assert_same_rows, frame, rows_of, table
 
@@ -62,6 +62,19 @@ def test_raw_csv_files_keep_zeros_blanks_and_line_breaks(spark, tmp_path):
     assert_same_rows(rows, [("001", "", 'a "b"\nc\\'), ("002", " 2 ", "null")])
 
 
+def test_files_on_storage_are_read_by_their_own_headers_and_unsound_records_are_reported(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("parcel_number,market_value\n003,600\n")
+    (tmp_path / "two.csv").write_text("Market_Value,parcel_number,sound\n700,004,x\n")
+    rows = read_raw_csv(spark, str(tmp_path)).select("parcel_number", "market_value", "sound")
+    assert_same_rows(rows, [("003", "600", None), ("004", "700", "x")])
+
+    (tmp_path / "broken.csv").write_text("a,b\n1\n1,2\n1,2,3\n")
+    unsound = read_csv_records(spark, str(tmp_path), ["a"]).where("NOT sound")
+    assert_same_rows(unsound.select("record_no", "record"), [(1, "1"), (3, "1,2,3")])
+    with pytest.raises(PySparkException, match="record 1 of .*broken.csv is not sound"):
+        read_raw_csv(spark, str(tmp_path)).count()
+
+
 def test_landed_files_become_rows_of_the_delivery_table(spark, tmp_path):
     landed = tmp_path / "assessments/week 1.csv"
     landed.parent.mkdir()
@@ -115,3 +128,21 @@ def test_a_broken_line_of_features_is_an_error_not_a_gap(spark, tmp_path):
     (tmp_path / "lines.geojsonl").write_text(f"{line}\n{line[:-9]}\n")
     with pytest.raises(PySparkException, match="not one whole GeoJSON feature"):
         read_geojson(spark, str(tmp_path), feature_per_line=True).count()
+
+
+def test_a_line_cut_anywhere_is_reported_and_only_a_collections_frame_is_skipped(spark, tmp_path):
+    line = json.dumps({"type": "Feature", "properties": {"a": [1]}, "geometry": POINT})
+    (tmp_path / "cut").write_text("\n".join(line[:length] for length in range(len(line) + 1)))
+    (tmp_path / "framed").write_text(f'{{\n"type": "FeatureCollection",\n"features": [\n{line},\n\n{line}\n]\n}}\n')
+    found = geojson_features(spark, str(tmp_path), feature_per_line=True)
+    counts = found.groupBy(F.substring_index("file_path", "/", -1), F.isnull("problem")).count()
+    assert_same_rows(counts, [("cut", False, len(line) - 1), ("cut", True, 1), ("framed", True, 2)])
+
+
+def test_a_body_that_is_not_exactly_one_json_object_is_reported(spark, tmp_path):
+    whole = '{"features":[{"properties":{"a":1}}]}'
+    bodies = [whole, f'{whole},"x":1', f"{whole}]", f'{whole},{{"_seal":1}}]', whole.replace("1", "NaN"), f"[{whole}]"]
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_text(body)
+    found = sorted(rows_of(geojson_features(spark, str(tmp_path)).select("file_path", "problem")))
+    assert [problem for _, problem in found] == [None] + ["not a GeoJSON FeatureCollection"] * 5
