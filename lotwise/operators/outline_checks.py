@@ -11,9 +11,9 @@ from lotwise.functions.parsing import finite
 from lotwise.functions.text import is_filled
 from lotwise.operators.grouping import lookup
 from lotwise.operators.ingest import with_outline
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import dealt_out, materialize
 
-# A ring with more vertices than this has its edges compared through a grid rather than each with each.
+# A ring with more vertices than this is cut into runs of so many edges, which are compared across tasks.
 SHORT_RING = 32
 # Less than this many square feet is what floating-point noise leaves of a ring without area.
 NO_AREA = 1e-5
@@ -40,7 +40,7 @@ def geometry_audit(parcels: DataFrame, short_ring: int = SHORT_RING) -> DataFram
         )
     )
     long_rings = checked.select("objectid", F.posexplode("long_rings").alias("ring_no", "ring"))
-    verdicts = _crossing_parcels(long_rings).withColumn("verdict", F.lit("self_crossing"))
+    verdicts = _crossing_parcels(long_rings, max(short_ring, 1)).withColumn("verdict", F.lit("self_crossing"))
     judged = checked.join(verdicts, "objectid", "left").withColumn("status", F.coalesce("verdict", status))
     measured = F.when(status == "ok", F.when(F.abs(area) < NO_AREA, 0.0).otherwise(area))
     ratio = F.try_divide(finite("gross_area"), measured)
@@ -77,21 +77,26 @@ def _any_cross(edges: Column) -> Column:
     return F.array_contains(F.transform(edges, crosses_later), True)
 
 
-def _crossing_parcels(rings: DataFrame) -> DataFrame:
-    """The parcels with a ring that crosses itself. Only edges that share a cell of the ring's grid are compared."""
-    ring = F.col("ring")
-    origin = record(**{axis: F.array_min(ring[axis]) for axis in "xy"})
-    scale = record(
-        **{axis: F.try_divide(F.sqrt(F.size(ring)), F.array_max(ring[axis]) - F.array_min(ring[axis])) for axis in "xy"}
-    )
-    cells = rings.select("objectid", "ring_no", origin.alias("origin"), scale.alias("scale"), "ring")
-    cells = cells.select("*", F.posexplode(_edges(ring)).alias("edge_no", "edge"))
+def _crossing_parcels(rings: DataFrame, run_length: int) -> DataFrame:
+    """The parcels with a ring that crosses itself.
+
+    Each ring is cut into runs of consecutive edges, and only runs whose boxes overlap are compared. An edge
+    is in one run, so no pair of edges is formed twice.
+    """
+    ring_key, edges = ["objectid", "ring_no"], F.col("edges")
+    first = F.explode(F.sequence(F.lit(1), F.size("ring") - 1, F.lit(run_length))).alias("first")
+    run = F.slice("ring", F.col("first"), run_length + 1)
+    box = record(**{axis: record(low=F.array_min(run[axis]), high=F.array_max(run[axis])) for axis in "xy"})
+    runs = rings.select("*", first).select(*ring_key, "first", box.alias("box"), _edges(run).alias("edges"))
+
+    later = runs.toDF(*ring_key, "later_first", "later_box", "later_edges").hint("merge")
+    pairs = lookup(runs, later, ring_key, "inner").where(F.col("first") <= F.col("later_first"))
     for axis in "xy":
-        ends = (F.floor((end - F.col("origin")[axis]) * F.col("scale")[axis]) for end in _span(F.col("edge"), axis))
-        cells = cells.withColumn(axis, F.explode(F.sequence(*ends)))
-
-    cell = ["objectid", "ring_no", "x", "y"]
-    edges = cells.select(*cell, "edge_no", "edge")
-    pairs = lookup(edges, edges.toDF(*cell, "later_no", "later").hint("merge"), cell, "inner")
-    crossing = pairs.where((F.col("later_no") > F.col("edge_no") + 1) & _cross(F.col("edge"), F.col("later")))
-    return crossing.select("objectid").distinct()
+        one, other = F.col("box")[axis], F.col("later_box")[axis]
+        pairs = pairs.where((one["low"] < other["high"]) & (other["low"] < one["high"]))
+
+    pairs = dealt_out(pairs, *ring_key, "first", "later_first").select("*", F.posexplode(edges).alias("place", "edge"))
+    rest_of_run = F.slice(edges, F.col("place") + 2, run_length)
+    partners = F.when(F.col("first") == F.col("later_first"), rest_of_run).otherwise(F.col("later_edges"))
+    edge_pairs = pairs.select("objectid", "edge", F.explode(partners).alias("partner"))
+    return edge_pairs.where(_cross(F.col("edge"), F.col("partner"))).select("objectid").distinct()
