@@ -21,6 +21,7 @@ from lotwise.sources.storage import broadcast_if_small, materialize
 # at most ``CELL_SPAN`` cells, so neither a park nor a block of row houses crowds the join.
 CELL_SIZES = (2.0**-11, 2.0**-8, 2.0**-5, 2.0**-2, 2.0)
 CELL_SPAN = 4
+CELL = ["_size", "_column", "_row"]
 # An outline with more vertices than this has its edges sorted into horizontal bands.
 FEW_VERTICES = 16
 
@@ -34,31 +35,55 @@ def locate_points(points: DataFrame, outlines: DataFrame, *, fewer_points: bool
 
     The outlines are measured for a broadcast, or with ``fewer_points`` the points are.
     """
-    lng, lat, size, box = F.col("lng"), F.col("lat"), F.col("_size"), F.col("_box")
-    probes = (
-        points.where((F.abs(lng) <= MAX_LNG) & (F.abs(lat) <= MAX_LAT))
-        .withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
-        .withColumns({"_column": F.floor(lng / size), "_row": F.floor(lat / size)})
-    )
+    lng, lat = F.col("lng"), F.col("lat")
 
     def crossed(edge: Column) -> Column:
         low, high = edge["low"], edge["high"]
         crossing = low["x"] + (lat - low["y"]) * (high["x"] - low["x"]) / (high["y"] - low["y"])
         return (low["y"] <= lat) & (lat < high["y"]) & (lng < crossing)
 
-    in_box = (box["west"] <= lng) & (lng <= box["east"]) & (box["south"] <= lat) & (lat < box["north"])
-    nearby = F.coalesce(F.col("_bands")[_band_of(lat)], _northward_edges("_polygons"))
+    nearby = F.coalesce(F.col("_bands")[_band_of(lat) - _first_band()], _northward_edges("_polygons"))
     inside = F.exists(nearby, lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1)
-    cells = _filed_in_cells(outlines)
+    cells, probes = _filed_in_cells(outlines), _probes(points)
     larger, smaller = (cells, probes) if fewer_points else (probes, cells)
-    pairs = lookup(larger, broadcast_if_small(smaller), ["_size", "_column", "_row"], "inner")
-    return pairs.where(F.when(in_box, inside)).select(*points.columns, *outlines.drop("outline").columns)
+    pairs = lookup(larger, broadcast_if_small(smaller), CELL, "inner")
+    return pairs.where(F.when(_is_in_box(), inside)).select(*points.columns, *outlines.drop("outline").columns)
+
+
+def fitting_cell_size() -> Column:
+    """The finest of the ``CELL_SIZES`` for the box in the column ``_box``."""
+    box = F.col("_box")
+    extent = F.greatest(box["east"] - box["west"], box["north"] - box["south"])
+    return F.coalesce(*(F.when(extent <= CELL_SPAN * side, side) for side in CELL_SIZES), F.lit(CELL_SIZES[-1]))
+
+
+def in_cells(boxes: DataFrame) -> DataFrame:
+    """One row for each ``CELL`` of a row's ``_size`` that its ``_box`` touches."""
+    for index, sides in {"_column": ("west", "east"), "_row": ("south", "north")}.items():
+        ends = (F.floor(F.col("_box")[side] / F.col("_size")) for side in sides)
+        boxes = boxes.withColumn(index, F.explode(F.sequence(*ends)))
+    return boxes
+
+
+def _probes(points: DataFrame) -> DataFrame:
+    """Each point in its cell of every grid."""
+    lng, lat, size = F.col("lng"), F.col("lat"), F.col("_size")
+    return (
+        points.where((F.abs(lng) <= MAX_LNG) & (F.abs(lat) <= MAX_LAT))
+        .withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
+        .withColumns({"_column": F.floor(lng / size), "_row": F.floor(lat / size)})
+    )
+
+
+def _is_in_box() -> Column:
+    lng, lat, box = F.col("lng"), F.col("lat"), F.col("_box")
+    return (box["west"] <= lng) & (lng <= box["east"]) & (box["south"] <= lat) & (lat < box["north"])
 
 
 def _filed_in_cells(outlines: DataFrame) -> DataFrame:
-    """One row per outline and cell of its box. A small outline keeps its ``_polygons``, a large one gets ``_bands``."""
-    west, south, east, north = (F.col(f"_box.{side}") for side in ("west", "south", "east", "north"))
-    size, vertices, is_banded = F.col("_size"), vertex_count("outline"), F.col("_top_band") > 0
+    """One row per outline and cell of its box, with the ``_polygons`` or, if large, the cell's own ``_bands``."""
+    south, north = F.col("_box.south"), F.col("_box.north")
+    vertices, is_banded = vertex_count("outline"), F.col("_top_band") > 0
     measured = with_computed(
         outlines.where(F.col("outline").isNotNull()),
         _box=record(**bounds("outline")),
@@ -75,18 +100,19 @@ def _filed_in_cells(outlines: DataFrame) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), "_top_band"), edges_in)
 
     reaches = F.transform(_northward_edges("outline.polygons"), lambda edges: F.transform(edges, with_reach))
-    fitting_sizes = (F.when(F.greatest(east - west, north - south) <= CELL_SPAN * side, side) for side in CELL_SIZES)
     filed = with_computed(
         measured.where(north > south),
-        _size=F.coalesce(*fitting_sizes, F.lit(CELL_SIZES[-1])),
+        _size=fitting_cell_size(),
         _polygons=F.when(~is_banded, F.col("outline.polygons")),
         _bands=F.when(is_banded, let(reaches, banded)),
     )
-    return (
-        filed.drop("outline")
-        .withColumn("_column", F.explode(F.sequence(F.floor(west / size), F.floor(east / size))))
-        .withColumn("_row", F.explode(F.sequence(F.floor(south / size), F.floor(north / size))))
-    )
+    last_band = _band_of(F.least((F.col("_row") + 1) * F.col("_size"), north))
+    own_bands = F.slice("_bands", _first_band() + 1, last_band - _first_band() + 1)
+    return in_cells(filed.drop("outline")).withColumn("_bands", own_bands)
+
+
+def _first_band() -> Column:
+    return _band_of(F.greatest(F.col("_row") * F.col("_size"), F.col("_box.south")))
 
 
 def _band_of(lat: Column) -> Column:
@@ -103,16 +129,27 @@ def _northward_edges(polygons: str) -> Column:
     return F.transform(map_rings(polygons, lambda ring: map_edges(ring, northward)), lambda rings: F.flatten(rings))
 
 
+def parcels_near(positions: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The parcels whose box holds one of the positions. Only boxes and hashes are moved to find them."""
+    hashed = parcels.withColumn("_shape", F.xxhash64("geog"))
+    boxes = with_computed(with_outline(hashed).where(F.isnotnull("outline")), _box=record(**bounds("outline")))
+    cells = in_cells(boxes.select("_shape", "_box", fitting_cell_size().alias("_size")))
+    near = lookup(cells, broadcast_if_small(_probes(positions)), CELL, "inner").where(_is_in_box())
+    return lookup(hashed, broadcast_if_small(near.select("_shape").distinct()), ["_shape"], "left_semi").drop("_shape")
+
+
 def parcels_under(points: DataFrame, parcels: DataFrame, *columns: str) -> DataFrame:
     """Pair each point with the ``objectid`` and ``columns`` of every distinct parcel that contains it.
 
-    Popular spots are tapped again and again, and stacked parcels share an outline. Each distinct position
-    is therefore tested once against each distinct outline, and only the hits are multiplied out.
+    Parcels that are nowhere near a point are dropped first. Popular spots are tapped again and again, and
+    stacked parcels share an outline. Each distinct position is therefore tested once against each distinct
+    outline, and only the hits are multiplied out.
     """
-    digest = F.sha2("geog", 256).alias("digest")
-    outlines = with_outline(parcels.select("geog").distinct()).select(digest, "outline")
-    hits = locate_points(points.select("lng", "lat").distinct(), outlines, fewer_points=True)
-    found = lookup(parcels.select("objectid", *columns, digest).distinct(), hits, ["digest"], "inner").drop("digest")
+    digest, positions = F.sha2("geog", 256).alias("digest"), points.select("lng", "lat").distinct()
+    near = parcels_near(positions, parcels.select("objectid", *columns, "geog"))
+    outlines = with_outline(near.select("geog").distinct()).select(digest, "outline")
+    hits = locate_points(positions, outlines, fewer_points=True)
+    found = lookup(near.select("objectid", *columns, digest).distinct(), hits, ["digest"], "inner").drop("digest")
     return lookup(points, found, ["lng", "lat"], "inner")
 
 
