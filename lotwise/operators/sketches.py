@@ -40,10 +40,12 @@ def distinct_properties(assessments: DataFrame, width: int = BIN_WIDTH, log_size
     bins = binned.groupBy("tax_year", "lower_bound", "salt").agg(
         F.count("*").alias("rows"), F.theta_sketch_agg("property_id", log_size).alias("ids")
     )
-    return bins.rollup("tax_year", "lower_bound").agg(
-        F.sum("rows").alias("row_count"),
-        F.theta_sketch_estimate(F.theta_union_agg("ids", log_size)).alias("distinct_properties"),
-    )
+    # A rollup of nothing has no overall row. One empty bin, under a year that no row has, supplies it.
+    nothing = usable.limit(0).agg(F.count("*").alias("rows"), F.theta_sketch_agg("property_id", log_size).alias("ids"))
+    totals = bins.unionByName(nothing, allowMissingColumns=True).rollup("tax_year", "lower_bound")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("ids", log_size)).alias("distinct_properties")
+    totals = totals.agg(F.sum("rows").alias("row_count"), estimate, F.grouping("tax_year").alias("is_overall"))
+    return totals.where((F.col("row_count") > 0) | (F.col("is_overall") == 1)).drop("is_overall")
 
 
 def heavy_accounts(assessments: DataFrame, k: int = 10) -> DataFrame:
