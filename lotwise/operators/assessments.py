@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.columns import with_computed
 from lotwise.functions.parsing import instant, number, year_of
 from lotwise.functions.text import is_filled
-from lotwise.operators.grouping import GROUP_LIMIT, best_row, lookup, split_by_size, with_total_before
+from lotwise.operators.grouping import GROUP_LIMIT, HotKeys, best_row, salted_lookup, split_by_size, with_total_before
 from lotwise.operators.roll import SALE_RULES, SaleRules, accounts
 from lotwise.sources.storage import materialize
 
@@ -92,7 +92,7 @@ def in_force_at_sale(roll: DataFrame, assessments: DataFrame, rules: SaleRules =
         accounts(roll, "sale_date", "sale_price"), sold_at=instant("sale_date"), sale_price=number("sale_price")
     ).where(F.col("sold_at").isNotNull() & rules.is_market_price(F.col("sale_price")))
     usable = typed(assessments).where(is_usable()).select("property_id", *YEARLY_RANK)
-    earlier = lookup(usable, sold.select("property_id", "sold_at"), ["property_id"], "inner")
+    earlier = HotKeys.of(assessments, ["property_id"]).lookup(usable, sold.select("property_id", "sold_at"), "inner")
     in_force = last_tax_year_values(earlier.where(F.col("assessed_at") <= F.col("sold_at")))
     return sold.join(in_force, "property_id", "left").select(
         "property_id",
@@ -151,7 +151,7 @@ def history_entries(pages: DataFrame) -> DataFrame:
 def requested_histories(requests: DataFrame, assessments: DataFrame) -> DataFrame:
     """The history entries of each requested ``property_id``, or one row with ``seq`` 0 if it has none."""
     wanted = requests.where(is_filled("property_id")).select("property_id").distinct()
-    observed = materialize(observations(lookup(assessments, wanted, ["property_id"], "left_semi")))
+    observed = materialize(observations(salted_lookup(assessments, wanted, ["property_id"], "left_semi")))
     unknown = wanted.join(observed.select("property_id").distinct(), "property_id", "left_anti")
     return history_entries(history_pages(observed)).unionByName(
         unknown.withColumn("seq", F.lit(0).cast("bigint")), allowMissingColumns=True

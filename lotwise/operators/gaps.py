@@ -14,7 +14,7 @@ from lotwise.functions.parsing import finite
 from lotwise.functions.text import dollars, is_filled, signed_percent
 from lotwise.operators.assessments import last_tax_year_values, latest_values, typed
 from lotwise.operators.distributions import BIN_WIDTH, bin_start
-from lotwise.operators.grouping import lookup, top_k
+from lotwise.operators.grouping import salted_lookup, top_k, with_total_before
 from lotwise.operators.roll import accounts
 
 
@@ -95,9 +95,23 @@ def review_queue(roll: DataFrame, predictions: DataFrame, assessments: DataFrame
     )
 
 
+def ranked_gaps(homes: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Add to predicted homes their latest ``market_value``, the gap, and its rank ``seq`` by size within the ZIP.
+
+    Homes without two non-zero values stay, with no gap and no rank. Ties go by ``objectid``.
+    """
+    predicted, market = F.col("predicted_value"), F.col("market_value")
+    change = _change(F.when(predicted != 0, predicted), F.when(market != 0, market))
+    gaps = salted_lookup(homes, latest_values(assessments), ["property_id"]).withColumns(change).drop("delta_sign")
+    has_gap = F.col("delta").isNotNull()
+    sized = gaps.withColumn("closeness", -F.abs("delta"))
+    ranked = with_total_before(sized, ["zip_code"], ["closeness", "objectid"], has_gap.cast("int"))
+    return ranked.select(*gaps.columns, F.when(has_gap, F.col("before") + 1).alias("seq"))
+
+
 def _with_market_value(predictions: DataFrame, assessments: DataFrame) -> DataFrame:
     rows = predictions.select("property_id", "predicted_value")
-    return lookup(rows, latest_values(assessments), ["property_id"], "inner")
+    return salted_lookup(rows, latest_values(assessments), ["property_id"], "inner")
 
 
 def _account_values(predictions: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lotwise.functions.parsing import leading_integer, number
 from lotwise.functions.projection import EPSG_2272, StatePlane
 from lotwise.functions.text import dollars, first_filled, is_filled, or_blank, or_null, title_case, trimmed
 from lotwise.operators.graph import find_roots
-from lotwise.operators.grouping import best_row, lookup, top_k
+from lotwise.operators.grouping import best_row, lookup, salted_lookup, top_k
 from lotwise.sources.storage import broadcast_if_small, materialize
 
 # About this many accounts of a stratum are ranked together when a sample is drawn.
@@ -127,7 +127,7 @@ def property_details(requests: DataFrame, roll: DataFrame) -> DataFrame:
     details = accounts(roll, *fields).select(
         F.col("property_id").alias("parcel_number"), *(shown(name).alias(name) for name, shown in fields.items())
     )
-    return lookup(requests, details, ["parcel_number"], "inner")
+    return salted_lookup(requests, details, ["parcel_number"], "inner")
 
 
 def zip_peers(roll: DataFrame, k: int = 5) -> DataFrame:

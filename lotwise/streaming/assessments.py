@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.operators.assessments import is_usable, latest, typed
 from lotwise.operators.distributions import tax_year_bins
 from lotwise.operators.gaps import largest_predictions
-from lotwise.operators.grouping import lookup
+from lotwise.operators.grouping import salted_lookup
 from lotwise.sources.storage import materialize
 from lotwise.sources.tables import read_table, stream_table
 from lotwise.sources.warehouse import Warehouse
@@ -89,15 +89,14 @@ def stream_value_alerts(
     current = feed.where(is_usable() & (F.col("tax_year") >= first_year))
     current = current.withColumn("market_value", F.col("assessed_value")).select(key)
 
-    def alerts_in(rows: DataFrame) -> DataFrame:
-        is_far = (market > predicted * ALERT_FACTOR) | (market < predicted / ALERT_FACTOR)
-        compared = lookup(rows, predictions, ["property_id"], "inner")
-        return compared.where(is_far).withColumn("pct", (market - predicted) / predicted * 100)
-
-    stored = warehouse.table("live/value_alerts", schema=alerts_in(current).schema)
+    schema = "property_id string, tax_year bigint, market_value double, predicted_value double, pct double"
+    stored = warehouse.table("live/value_alerts", schema=schema)
+    is_far = (market > predicted * ALERT_FACTOR) | (market < predicted / ALERT_FACTOR)
 
     def append_new(rows: DataFrame, batch: int) -> None:
-        stored.append(alerts_in(rows).distinct().join(stored.read(), key, "left_anti"), batch)
+        compared = salted_lookup(rows.distinct(), predictions, ["property_id"], "inner")
+        alerts = compared.where(is_far).withColumn("pct", (market - predicted) / predicted * 100)
+        stored.append(alerts.join(stored.read(), key, "left_anti"), batch)
 
     catch_up(current, "append", append_new, warehouse, "value_alerts")
     return stored.read()
