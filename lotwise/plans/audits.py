@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import audits
 from lotwise.operators.outline_checks import geometry_audit
+from lotwise.operators.overlaps import overlapping_parcels
 from lotwise.sources.tables import read_table, read_tables, spread
 
 __all__ = [
@@ -15,6 +16,7 @@ __all__ = [
     "map_coverage_audit",
     "export_audit",
     "parcel_geometry_audit",
+    "parcel_overlaps",
     "training_exclusions",
 ]
 
@@ -50,6 +52,11 @@ def parcel_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry_audit(read_table(spark, data_dir, "parcels"))
 
 
+def parcel_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the parcels that cover the same ground, since they hide each other on the map and make taps ambiguous."""
+    return overlapping_parcels(read_table(spark, data_dir, "parcels"))
+
+
 def training_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every ZIP why its roll records are kept out of model training."""
     return audits.training_exclusions(read_table(spark, data_dir, "property_roll"))
