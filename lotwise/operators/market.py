@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import let, record, with_computed
 from lotwise.functions.geometry import array_sum
-from lotwise.functions.parsing import number
+from lotwise.functions.parsing import instant, number
 from lotwise.functions.text import is_filled
-from lotwise.operators.grouping import exact_medians, lookup, split_by_size, with_total_before
-from lotwise.operators.roll import accounts, sales
+from lotwise.operators.grouping import HotKeys, exact_medians, lookup, split_by_size, with_total_before
+from lotwise.operators.roll import SaleRules, accounts, sales
 from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize, materialize_measured
 
 # A ZIP with more sales than this is trimmed across tasks, one scan per pass.
@@ -19,6 +19,34 @@ TRIM_LIMIT = 20_000
 _SLACK = 1e-9
 
 
+def time_adjusted_sales(roll: DataFrame, years: range = range(2010, 2026), min_months: int = 24) -> DataFrame:
+    """Each distinct sale dated in ``years``, with its price brought to December of the last of them.
+
+    A trend is the least-squares slope of the log price per square foot over months. A ZIP with sales in
+    ``min_months`` different months uses its own trend. All other sales use that of the whole city.
+    """
+    sold = sales(roll, "objectid", "parcel_number", "zip_code", "sale_date", rules=SaleRules(first_year="")).distinct()
+    dated = with_computed(sold, sold_at=instant("sale_date")).where(F.year("sold_at").between(years[0], years[-1]))
+    dated = materialize(dated.withColumn("months_ago", (years[-1] - F.year("sold_at")) * 12 + 12 - F.month("sold_at")))
+
+    months_ago = F.col("months_ago")
+    slope = F.regr_slope(F.log(F.col("sale_price") / F.col("livable_area")), -months_ago)
+    months = F.size(F.collect_set(months_ago))
+    by_zip = dated.where(is_filled("zip_code")).groupBy("zip_code")
+    trends = by_zip.agg(F.when(months >= min_months, slope).alias("own_trend")).dropna()
+    trend = F.coalesce("own_trend", dated.select(F.when(months > 1, slope)).scalar(), F.lit(0.0))
+    placed = HotKeys.of(dated, ["zip_code"]).lookup(dated, trends)
+    return placed.select(
+        "objectid",
+        F.col("parcel_number").alias("property_id"),
+        "zip_code",
+        "sale_price",
+        months_ago,
+        F.when(F.isnull("own_trend"), "city").otherwise("zip").alias("basis"),
+        trend.alias("monthly_trend"),
+    ).withColumn("adjusted_price", F.col("sale_price") * F.exp(F.col("monthly_trend") * months_ago))
+
+
 def zip_trends(yearly: DataFrame, roll: DataFrame) -> DataFrame:
     """Per ZIP and tax year: the tax base, the median value, and the median growth of accounts valued in both years."""
     value, by_year = F.col("assessed_value"), Window.partitionBy("property_id").orderBy("tax_year")

@@ -8,7 +8,14 @@ from lotwise.operators import market
 from lotwise.operators.assessments import in_force_at_sale, yearly_values
 from lotwise.sources.tables import read_table, read_tables
 
-__all__ = ["zip_value_trends", "sales_ratio_study", "ratio_by_price_decile", "assessment_at_sale", "trim_sale_outliers"]
+__all__ = [
+    "zip_value_trends",
+    "sales_ratio_study",
+    "ratio_by_price_decile",
+    "assessment_at_sale",
+    "trim_sale_outliers",
+    "time_adjust_sales",
+]
 
 
 def zip_value_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +42,8 @@ def assessment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_sale_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim each ZIP's sales by price per square foot, catching the typos that the fixed price limits miss."""
     return market.trim_outliers(read_table(spark, data_dir, "property_roll"))
+
+
+def time_adjust_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every recent sale price to the end of the assessment year by the market trend of its ZIP."""
+    return market.time_adjusted_sales(read_table(spark, data_dir, "property_roll"))

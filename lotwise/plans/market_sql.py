@@ -1,6 +1,6 @@
 """What the market studies must return, in DuckDB SQL."""
 
-from lotwise.plans.sql_terms import ACCOUNTS, SALES, TYPED, YEARLY, instant, number
+from lotwise.plans.sql_terms import ACCOUNTS, HOMES, SALES, TYPED, YEARLY, instant, number
 
 _RATIOS = f"""(
     SELECT DISTINCT objectid, zip_code, price, {number("market_value")} AS value, value / price AS ratio
@@ -60,3 +60,20 @@ FROM passes GROUP BY zip_code, pass
 WINDOW zip AS (PARTITION BY zip_code)
 QUALIFY pass = max(pass) OVER zip
 """
+
+TIME_ADJUST_SALES = f"""
+WITH dated AS (
+    SELECT DISTINCT objectid, parcel_number, zip_code, price, ln(price / area) AS level,
+        date_diff('month', {instant("sale_date")}, DATE '2025-12-01')::INTEGER AS months_ago
+    FROM {HOMES} WHERE price > 5000 AND price < 2000000 AND months_ago BETWEEN 0 AND 191
+),
+zips AS (
+    SELECT zip_code, regr_slope(level, -months_ago) AS own FROM dated WHERE zip_code <> ''
+    GROUP BY zip_code HAVING count(DISTINCT months_ago) >= 24
+),
+city AS (SELECT if(count(DISTINCT months_ago) > 1, regr_slope(level, -months_ago), 0) AS overall FROM dated)
+SELECT objectid, parcel_number AS property_id, zip_code, price AS sale_price, months_ago,
+    if(own IS NULL, 'city', 'zip') AS basis, coalesce(own, overall) AS monthly_trend,
+    price * exp(monthly_trend * months_ago) AS adjusted_price
+FROM dated LEFT JOIN zips USING (zip_code), city
+"""
