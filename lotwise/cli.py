@@ -5,30 +5,36 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from lotwise.jobs import JOBS
 from lotwise.session import build_session
 from lotwise.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job and show the start of its result, or list the jobs."""
-    parser = _parser()
+    parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.job is None:
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     accepted = inspect.signature(job).parameters
     stores = "output_dir" in accepted
     if not arguments.data:
         parser.error("--data is required")
     if stores and not arguments.output:
         parser.error(f"{arguments.job} stores its work, so --output is required")
-    options = {"names": arguments.transform, "files_per_batch": arguments.files_per_batch}
+    options = {
+        "names": arguments.transform,
+        "files_per_batch": arguments.files_per_batch,
+        "predictions_from": arguments.predictions_from,
+    }
     options = {name: value for name, value in options.items() if value is not None}
     if not options.keys() <= accepted.keys():
         parser.error(f"{arguments.job} does not take that option")
@@ -44,13 +50,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: list[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotwise", description="Mass appraisal of property on Apache Spark.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="the job to run; without one, list them")
+    parser.add_argument("job", nargs="?", choices=names, metavar="JOB", help="the job to run; without one, list them")
     parser.add_argument("--data", help="the folder that holds the input tables")
     parser.add_argument("--output", help="the warehouse folder; a report is stored there as reports/JOB")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--transform", action="append", metavar="NAME", help="a stored transform to run; may repeat")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="the size of a stream's micro-batches")
+    parser.add_argument("--predictions-from", metavar="WAREHOUSE", help="use the price model's stored predictions")
     return parser

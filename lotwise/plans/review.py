@@ -1,4 +1,7 @@
-"""Assessment review: predictions against assessments, work lists, and views of the roll."""
+"""Assessment review: predictions against assessments, work lists, and views of the roll.
+
+Predictions are the outside valuer's, or with ``predictions_from`` the price model's own from that warehouse.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,11 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import gaps, roll
 from lotwise.operators.comparables import nearest_sales
+from lotwise.plans.valuation import INPUTS_TABLE, read_predictions, store_predictions, store_price_model
+from lotwise.sources.storage import materialize
 from lotwise.sources.tables import read_table, read_tables, spread
+from lotwise.sources.warehouse import Warehouse
+from lotwise.valuation.features import home_features
 
 __all__ = [
     "review_gaps",
@@ -16,6 +23,7 @@ __all__ = [
     "owner_summaries",
     "gap_distribution",
     "review_queue",
+    "review_current_assessments",
     "review_sample",
     "property_listing",
     "lookup_properties",
@@ -25,34 +33,46 @@ __all__ = [
 ]
 
 
-def review_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_gaps(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Compute how far each account's latest market value lies from its prediction, in dollars and percent."""
-    return gaps.market_gaps(*read_tables(spark, data_dir, "value_estimates", "assessments"))
+    return gaps.market_gaps(*_values(spark, data_dir, predictions_from))
 
 
-def property_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_cards(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Format both values and their signed gap the way the map's property card shows them."""
-    return gaps.gap_cards(review_gaps(spark, data_dir))
+    return gaps.gap_cards(review_gaps(spark, data_dir, predictions_from))
 
 
-def assessment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_changes(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Compute how each account's value would change if its prediction replaced its last assessment."""
-    return gaps.assessment_changes(*read_tables(spark, data_dir, "value_estimates", "assessments"))
+    return gaps.assessment_changes(*_values(spark, data_dir, predictions_from))
 
 
-def owner_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_summaries(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Tell every owner whether the prediction lies above or below the market value, and by how much."""
-    return gaps.owner_summaries(*read_tables(spark, data_dir, "value_estimates", "assessments"))
+    return gaps.owner_summaries(*_values(spark, data_dir, predictions_from))
 
 
-def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_distribution(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Count accounts by $50,000 of the gap between their latest market value and their prediction."""
-    return gaps.gap_distribution(*read_tables(spark, data_dir, "value_estimates", "assessments"))
+    return gaps.gap_distribution(*_values(spark, data_dir, predictions_from))
 
 
-def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_queue(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Queue the 100 accounts of each ZIP whose latest assessment lies furthest from the prediction."""
-    return gaps.review_queue(*read_tables(spark, data_dir, "property_roll", "value_estimates", "assessments"))
+    return gaps.review_queue(read_table(spark, data_dir, "property_roll"), *_values(spark, data_dir, predictions_from))
+
+
+def review_current_assessments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build ``derived/assessment_review`` from the price model's own predictions, ranked by gap within each ZIP."""
+    warehouse = Warehouse(spark, output_dir)
+    records, census, assessments = read_tables(spark, data_dir, "property_roll", "census_zip", "assessments")
+    homes = materialize(home_features(spread(records, "objectid"), census, "objectid"))
+    store_price_model(homes, warehouse)
+    predictions = store_predictions(homes, warehouse).select("objectid", "predicted_value").dropDuplicates(["objectid"])
+    inputs = warehouse.table(INPUTS_TABLE).read().select("objectid", "property_id", "zip_code").distinct()
+    review = gaps.ranked_gaps(inputs.join(predictions, "objectid"), assessments)
+    return warehouse.table("derived/assessment_review").replace(review)
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +105,7 @@ def nearest_comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every account back through its splits, so that a history can be followed across renumbering."""
     return roll.lineage(read_table(spark, data_dir, "property_roll"))
+
+
+def _values(spark: SparkSession, data_dir: str, predictions_from: str | None) -> tuple[DataFrame, DataFrame]:
+    return read_predictions(spark, data_dir, predictions_from), read_table(spark, data_dir, "assessments")

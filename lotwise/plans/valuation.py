@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.parsing import utc_clock
 from lotwise.operators.roll import sales
 from lotwise.sources.storage import materialize
 from lotwise.sources.tables import read_table, read_tables, spread
@@ -37,9 +38,18 @@ __all__ = [
 logger = logging.getLogger(__name__)
 
 PRICE_MODEL = "home_price_model"
+INPUTS_TABLE = "derived/assessment_inputs"
 PREDICTIONS_TABLE = "derived/current_assessments"
 
 
+def read_predictions(spark: SparkSession, data_dir: str, predictions_from: str | None) -> DataFrame:
+    """The outside valuer's ``value_estimates``, or the price model's own from the warehouse ``predictions_from``."""
+    if predictions_from is None:
+        return read_table(spark, data_dir, "value_estimates")
+    own = Warehouse(spark, predictions_from).table(PREDICTIONS_TABLE).read()
+    return own.select("property_id", "predicted_value", utc_clock("predicted_at").alias("predicted_at"))
+
+
 def store_price_model(homes: DataFrame, warehouse: Warehouse) -> None:
     """Fit the price model on the sales that are not held out, store it, and log its R² on both parts."""
     split = sold(homes).withColumn("held_out", is_held_out())
@@ -50,15 +60,16 @@ def store_price_model(homes: DataFrame, warehouse: Warehouse) -> None:
 
 
 def store_predictions(homes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Score homes with the stored price model, and replace the table of current assessments."""
-    model = LinearModel.load(warehouse, PRICE_MODEL)
-    scored = estimates.current_assessments(model, homes, at=datetime.now(timezone.utc))
+    """Store the homes as assessment inputs, score those with the stored model, and replace the predictions."""
+    model, inputs = LinearModel.load(warehouse, PRICE_MODEL), warehouse.table(INPUTS_TABLE).replace(homes.drop(LABEL))
+    scored = estimates.current_assessments(model, inputs, at=datetime.now(timezone.utc))
     return warehouse.table(PREDICTIONS_TABLE).replace(scored)
 
 
 def assessment_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build ``derived/assessment_inputs``: the ten model features of every home, sold or not."""
-    return Warehouse(spark, output_dir).table("derived/assessment_inputs").replace(_homes(spark, data_dir).drop(LABEL))
+    inputs = _homes(spark, data_dir, "objectid").drop(LABEL)
+    return Warehouse(spark, output_dir).table(INPUTS_TABLE).replace(inputs).drop("objectid")
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lotwise.plans import sql_terms, valuation
+from lotwise.plans import review, sql_terms, valuation
 from lotwise.sources.schemas import CENSUS_MEASURES
 from lotwise.streaming.deliveries import stream_score_properties
+from lotwise.valuation import fitting
 from lotwise.valuation.features import LABEL, PRICE_FEATURES, Features
-from lotwise.valuation.fitting import fit_model, fit_models
+from lotwise.valuation.fitting import fit_model
 from lotwise.valuation.model import MAX_LITERAL_LEVELS, LinearModel
 from lotwise.valuation.reports import correlations
 from tests.support import assert_same_rows, duckdb_over, frame, rows_of, write_inputs
@@ -174,14 +175,50 @@ def test_delivered_homes_are_scored_by_the_fit_on_all_sales(spark, data_dir, sal
     np.testing.assert_allclose(scored.loc[familiar.index, "predicted_value"], exact, atol=0.01)
 
 
-def test_the_iterative_solver_reaches_the_same_fit(spark, data_dir):
-    training = valuation.training_set(spark, data_dir)
-    direct, iterative = (fit_models(training, [(PRICE_FEATURES, LABEL)], limit)[0] for limit in (1000, 0))
-    both = iterative.model.predict(direct.model.predict(training, "direct"), "iterative").toPandas()
+@pytest.mark.parametrize("zip_count", [40, 3000])
+def test_zips_left_out_of_training_are_valued_by_one_rule_at_any_number_of_levels(spark, zip_count):
+    rng = np.random.default_rng(21)
+    incomes, zips = rng.uniform(2e4, 9e4, zip_count), np.arange(zip_count).repeat(3)
+    rows = pd.DataFrame({"income": incomes[zips], "zip": zips.astype(str)})
+    rows[LABEL] = 4 * rows["income"] + rng.normal(0, 3e4, zip_count)[zips] + rng.normal(0, 1e4, len(zips))
+    training, left_out = rows[zips >= 6], rows[zips < 6]
+    model = fit_model(spark.createDataFrame(training), Features(("income",), ("zip",)))
 
-    assert iterative.row_count == direct.row_count
-    assert (iterative.r2, iterative.rmse) == pytest.approx((direct.r2, direct.rmse), rel=1e-6)
-    np.testing.assert_allclose(both["iterative"], both["direct"], atol=50)
+    # Of what income and ZIP explain alike, the solution of least norm credits 30² parts in 30² + 1 to income.
+    slope = np.polyfit(training["income"], training[LABEL], 1)[0] * 900 / (900 + (zip_count - 6) / (zip_count - 7))
+    expected = training[LABEL].mean() + slope * (left_out["income"] - training["income"].mean())
+    predicted = model.predict(spark.createDataFrame(rows)).toPandas().groupby("zip")["predicted_value"].first()
+    np.testing.assert_allclose(predicted[left_out["zip"]], expected, atol=0.01)
+    np.testing.assert_allclose(predicted[training["zip"]], training.groupby("zip")[LABEL].transform("mean"), atol=0.01)
+
+
+@pytest.mark.parametrize(("limit", "error"), [("MAX_ITERATIONS", ArithmeticError), ("MAX_LEVEL_PAIRS", ValueError)])
+def test_a_fit_that_cannot_be_finished_is_an_error(spark, monkeypatch, limit, error):
+    monkeypatch.setattr(fitting, limit, 1)
+    with pytest.raises(error):
+        fit_model(frame(spark, SMALL_COLUMNS, [(1.0, "a", 5.0), (2.0, "b", 1.0), (4.0, "a", 9.0)]), SMALL_FEATURES)
+
+
+def test_the_review_ranks_the_stored_predictions_and_other_jobs_can_read_them(spark, awkward_dir, warehouse):
+    table = review.review_current_assessments(spark, awkward_dir, warehouse.root)
+    connection = duckdb_over(awkward_dir)
+    connection.register("stored", warehouse.table(valuation.PREDICTIONS_TABLE).read().drop("predicted_at").toArrow())
+    expected = connection.sql(
+        f"""
+        SELECT *, delta / predicted_value * 100,
+            if(delta IS NULL, NULL, row_number() OVER (PARTITION BY zip_code ORDER BY -abs(delta) NULLS LAST, objectid))
+        FROM (
+            SELECT DISTINCT objectid, s.property_id, zip_code, predicted_value, l.value,
+                nullif(l.value, 0) - nullif(predicted_value, 0) AS delta
+            FROM {sql_terms.HOMES} JOIN stored s USING (objectid) LEFT JOIN {sql_terms.LATEST} l USING (property_id)
+        )
+        """
+    ).fetchall()
+    assert_same_rows(table, expected)
+
+    gaps = review.review_gaps(spark, awkward_dir, predictions_from=warehouse.root).dropna(subset="delta")
+    ranked = {(row[1], row[5]) for row in expected if row[7]}
+    assert ranked and set(rows_of(gaps.select("property_id", "delta"))) == ranked
 
 
 def test_null_and_blank_are_levels_and_anything_unknown_counts_as_average(spark):
