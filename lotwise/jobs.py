@@ -17,6 +17,7 @@ from lotwise.plans import (
     market,
     named_transforms,
     refresh,
+    release,
     review,
     search,
     valuation,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     charts,
     maps,
     refresh,
+    release,
     review,
     search,
     geography,

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from lotwise.functions.text import is_filled
 from lotwise.operators.assessments import YEARLY_KEY, YEARLY_RANK, typed, yearly_values
 from lotwise.operators.deliveries import DELIVERY_ORDER, change_log, merged_rows, never_delivered, parcels_after
-from lotwise.operators.ingest import FILE_COLUMNS, delivered_parcels, delivered_records, with_outline
+from lotwise.operators.grouping import lookup
+from lotwise.operators.ingest import FILE_COLUMNS, delivered_parcels, delivered_records
 from lotwise.operators.roll import accounts
-from lotwise.operators.tiling import TILE, stale_tiles, valued_parcels
+from lotwise.operators.tiling import TILE, parcels_on_tiles, stale_tiles, valued_parcels
 from lotwise.plans.tile_publishing import publish_tiles
+from lotwise.plans.valuation import read_predictions
 from lotwise.sources.schemas import ROLL_COLUMNS
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import broadcast_if_small, materialize
 from lotwise.sources.tables import read_table, read_tables
 from lotwise.sources.warehouse import Warehouse
 
@@ -90,13 +92,21 @@ def stale_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_tiles(read_table(spark, data_dir, "parcels"), _delivered_outlines(spark, data_dir))
 
 
-def rebuild_stale_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_stale_tiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_from: str | None = None
+) -> DataFrame:
     """Bring the published map up to date with the parcel deliveries by rebuilding only the stale tiles."""
-    parcels, predictions, assessments = read_tables(spark, data_dir, "parcels", "value_estimates", "assessments")
+    parcels, assessments = read_tables(spark, data_dir, "parcels", "assessments")
     delivered = _delivered_outlines(spark, data_dir)
     stale = materialize(stale_tiles(parcels, delivered).select(TILE))
-    current = with_outline(parcels_after(parcels.select("parcel_id", "brt_id", "geog"), delivered))
-    return publish_tiles(valued_parcels(predictions, current, assessments), Warehouse(spark, output_dir), only=stale)
+    current = parcels_after(parcels.select("parcel_id", "brt_id", "geog"), delivered)
+    affected = materialize(parcels_on_tiles(current, stale).select("brt_id", "outline", "last_zoom"))
+
+    owners = broadcast_if_small(affected.select(F.col("brt_id").alias("property_id")).distinct())
+    predictions = lookup(read_predictions(spark, data_dir, predictions_from), owners, ["property_id"], "left_semi")
+    assessments = lookup(assessments, owners, ["property_id"], "left_semi")
+    features = valued_parcels(predictions, affected, assessments, "last_zoom")
+    return publish_tiles(features, Warehouse(spark, output_dir), only=stale)
 
 
 def _delivered_outlines(spark: SparkSession, data_dir: str) -> DataFrame:

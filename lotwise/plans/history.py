@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import assessments, sketches
-from lotwise.plans.publishing import publish_histories
+from lotwise.plans.publishing import HISTORY_TABLE, publish_histories
 from lotwise.sources.tables import read_table, spread
 from lotwise.sources.warehouse import Warehouse
 
@@ -46,8 +46,9 @@ def assessment_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_property_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each account's history as ``public/property_history/{id}.json``, and list the files' entries."""
-    rows = spread(read_table(spark, data_dir, "assessments"), "property_id", "market_value")
-    return assessments.history_entries(publish_histories(rows, Warehouse(spark, output_dir)))
+    warehouse = Warehouse(spark, output_dir)
+    publish_histories(spread(read_table(spark, data_dir, "assessments"), "property_id", "market_value"), warehouse)
+    return assessments.history_entries(warehouse.table(HISTORY_TABLE).read())
 
 
 def lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from lotwise.operators.assessments import is_usable, last_tax_year_values, typed
 from lotwise.operators.ingest import outlined_parcels, with_outline
 from lotwise.operators.value_classes import classify, fit_breaks
 from lotwise.plans.publishing import publish_features, published_features
-from lotwise.plans.tile_publishing import publish_tiles
+from lotwise.plans.tile_publishing import publish_listed_tiles, publish_tiles
+from lotwise.plans.valuation import read_predictions
 from lotwise.sources.tables import read_table, read_tables
 from lotwise.sources.warehouse import Warehouse
 
@@ -22,14 +23,18 @@ __all__ = [
     "assign_tiles",
     "clip_tile_features",
     "generate_map_tiles",
+    "publish_address_tiles",
     "value_classes",
     "fit_value_breaks",
 ]
 
 
-def property_tile_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def property_tile_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_from: str | None = None
+) -> DataFrame:
     """Build ``derived/property_tile_info``: each mapped parcel's address, outline, prediction and current value."""
-    parcels, predictions, assessments = read_tables(spark, data_dir, "parcels", "value_estimates", "assessments")
+    parcels, assessments = read_tables(spark, data_dir, "parcels", "assessments")
+    predictions = read_predictions(spark, data_dir, predictions_from)
     table = tiling.tile_table(parcels, predictions, last_tax_year_values(typed(assessments).where(is_usable())))
     return Warehouse(spark, output_dir).table("derived/property_tile_info").replace(table)
 
@@ -40,10 +45,12 @@ def parcel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.withColumn("geometry", outline_to_geojson("outline")).drop("geog", "outline")
 
 
-def export_property_tile_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_property_tile_info(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_from: str | None = None
+) -> DataFrame:
     """Publish the valued parcels as GeoJSON collections in ``exports/property_tile_info``, and list their features."""
     warehouse = Warehouse(spark, output_dir)
-    publish_features(_valued_parcels(spark, data_dir), warehouse)
+    publish_features(_valued_parcels(spark, data_dir, predictions_from), warehouse)
     attributes = "property_id string, predicted_value double, predicted_at string, market_value string"
     return published_features(warehouse).select(
         F.inline(F.array(F.from_json("properties", attributes))),
@@ -64,21 +71,36 @@ def clip_tile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.where(F.col("clipped_area") >= 1)
 
 
-def generate_map_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the valued parcels as ``public/tiles/properties/{z}/{x}/{y}.pbf``, and list what each tile holds."""
-    return publish_tiles(_valued_parcels(spark, data_dir), Warehouse(spark, output_dir))
+def generate_map_tiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_from: str | None = None
+) -> DataFrame:
+    """Publish the valued parcels as a new pyramid under ``public/maps``, and list what each tile holds."""
+    return publish_tiles(_valued_parcels(spark, data_dir, predictions_from), Warehouse(spark, output_dir))
 
 
-def value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_address_tiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_from: str | None = None
+) -> DataFrame:
+    """Tile ``derived/property_tile_info`` under ``public/address_maps``, so that a clicked parcel shows its address.
+
+    The result says for each parcel and tile whether it was ``drawn``, ``dropped`` for size or has ``vanished``.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    stored = property_tile_table(spark, data_dir, warehouse.root, predictions_from)
+    return publish_listed_tiles(with_outline(stored).drop("geog"), "objectid", warehouse, "address_maps")
+
+
+def value_classes(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Give every predicted value the class and colour in which the map draws it."""
-    return classify(read_table(spark, data_dir, "value_estimates").select("property_id", "predicted_value"))
+    return classify(read_predictions(spark, data_dir, predictions_from).select("property_id", "predicted_value"))
 
 
-def fit_value_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_value_breaks(spark: SparkSession, data_dir: str, predictions_from: str | None = None) -> DataFrame:
     """Refit the map's six colour classes to the predicted values, starting from the fixed breaks."""
-    return fit_breaks(read_table(spark, data_dir, "value_estimates"))
+    return fit_breaks(read_predictions(spark, data_dir, predictions_from))
 
 
-def _valued_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions, parcels, assessments = read_tables(spark, data_dir, "value_estimates", "parcels", "assessments")
+def _valued_parcels(spark: SparkSession, data_dir: str, predictions_from: str | None) -> DataFrame:
+    parcels, assessments = read_tables(spark, data_dir, "parcels", "assessments")
+    predictions = read_predictions(spark, data_dir, predictions_from)
     return tiling.valued_parcels(predictions, with_outline(parcels), assessments)

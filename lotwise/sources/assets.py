@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from os.path import splitext
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,8 +29,15 @@ from lotwise.sources.storage import dealt_out
 # Tasks carry the few functions they need, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(lotwise)
 
+# What a web server has to say of each kind of file. An object store keeps this with the file.
+CONTENT_HEADERS = {
+    ".json": {"Content-Type": "application/json"},
+    ".geojson": {"Content-Type": "application/geo+json"},
+    ".pbf": {"Content-Type": "application/vnd.mapbox-vector-tile", "Content-Encoding": "gzip"},
+}
 MAX_NAME_LENGTH = 200
 _REPORT_ROWS = 10_000
+_READ_BYTES = 2**20
 
 
 class AssetFolder:
@@ -48,6 +56,17 @@ class AssetFolder:
         files, root = _file_system(self.uri)
         return files.open_input_file(f"{root}/{name}")
 
+    def reader(self) -> Callable[[str], Iterator[bytes]]:
+        """Connect, and return a function that reads a file in pieces."""
+        files, root = _file_system(self.uri)
+
+        def read(name: str) -> Iterator[bytes]:
+            with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                while piece := stream.read(_READ_BYTES):
+                    yield piece
+
+        return read
+
     def writer(self) -> Callable[[str, Iterable[bytes]], int]:
         """Connect, and return a function that creates or replaces a file from its pieces and gives its size."""
         files, root = _file_system(self.uri)
@@ -57,7 +76,8 @@ class AssetFolder:
 
         def write(name: str, content: Iterable[bytes]) -> int:
             nonlocal last_folder
-            with files.open_output_stream(draft, compression=None) as stream:
+            headers = CONTENT_HEADERS.get(splitext(name)[1])
+            with files.open_output_stream(draft, compression=None, metadata=headers) as stream:
                 size = sum(map(stream.write, content))
             folder = f"{root}/{name}".rpartition("/")[0]
             if folder != last_folder:
@@ -84,10 +104,10 @@ def safe_file_name(key: ColumnOrName) -> Column:
     return F.when(F.length(encoded) <= MAX_NAME_LENGTH, encoded).otherwise(F.concat(F.lit("~"), F.sha2(key, 256)))
 
 
-def report_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+def report_batches(rows: Iterator[dict], schema: pa.Schema | None = None) -> Iterator[pa.RecordBatch]:
     """Hand the rows in which a task reports on its files back to Spark, a bounded number at a time."""
     while batch := list(islice(rows, _REPORT_ROWS)):
-        yield pa.RecordBatch.from_pylist(batch)
+        yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def write_files(
@@ -125,6 +145,31 @@ def blank_out(files: DataFrame, folder: AssetFolder, empty: bytes) -> int:
     return write_files(files.withColumns({"piece_no": F.lit(0), "content": F.lit(empty)}), folder).count()
 
 
+def copy_files(files: DataFrame, source: AssetFolder, folder: AssetFolder) -> DataFrame:
+    """Copy the files in the column ``name`` when the result, which is the same rows, is computed."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, write = source.reader(), folder.writer()
+        for batch in batches:
+            for name in batch["name"].drop_null().to_pylist():
+                write(name, read(name))
+            yield batch
+
+    return dealt_out(files, *files.columns).mapInArrow(copy, files.schema)
+
+
+def count_json_objects(files: DataFrame, folder: AssetFolder) -> DataFrame:
+    """``(name, object_count)`` for the files in the column ``name``, which are JSON without any text values."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = folder.reader()
+        for batch in batches:
+            counts = (sum(piece.count(b"{") for piece in read(name)) for name in batch["name"].to_pylist())
+            yield batch.append_column("object_count", pa.array(counts, pa.int64()))
+
+    return dealt_out(files.select("name"), "name").mapInArrow(count, "name string, object_count bigint")
+
+
 def files_in_place(files: DataFrame, folder: AssetFolder) -> DataFrame:
     """Those of the rows ``(name, byte_size)`` for which the folder really holds a file of that size."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -84,6 +85,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def current_release(output: Path, series: str = "maps") -> Path:
+    """The folder that a reader of the series is sent to."""
+    folder = output / "public" / series
+    return folder / json.loads((folder / "current.json").read_text())["release"]
+
+
+def tile_files(output: Path, series: str = "maps") -> dict[tuple[int, ...], Path]:
+    folder = current_release(output, series) / "tiles/properties"
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {tuple(map(int, str(path.relative_to(folder)).removesuffix(".pbf").split("/"))): path for path in files}
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"temp_directory": ""})
     for name in INPUT_TABLES:

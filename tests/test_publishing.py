@@ -3,17 +3,21 @@ import random
 import re
 from collections import defaultdict
 from itertools import chain
+from unittest.mock import Mock
 from urllib.parse import unquote
 
 import pytest
 from pyspark import TaskContext
 
 from lotwise.operators.assessments import history_entries
-from lotwise.plans import charts, history, maps, sql_terms
-from lotwise.plans.publishing import PREDICTION_CHART, TAX_YEAR_CHART, ExportReport, publish_histories
+from lotwise.operators.tiling import ZOOMS
+from lotwise.plans import charts, history, maps, release, sql_terms
+from lotwise.plans.publishing import HISTORY_TABLE, PREDICTION_CHART, TAX_YEAR_CHART, ExportReport, publish_histories
+from lotwise.sources import assets
 from lotwise.sources.assets import AssetFolder, safe_file_name
-from tests.awkward_tables import geojson
-from tests.support import assert_same_rows, duckdb_over, evaluate, frame, rows_of, table, write_inputs
+from tests.awkward_tables import geojson, square, wkt
+from tests.plane_geometry import box_tiles
+from tests.support import assert_same_rows, current_release, duckdb_over, evaluate, frame, rows_of, table, write_inputs
 
 
 def assessment(account: str, year: int, value: float) -> dict:
@@ -94,7 +98,8 @@ def test_a_long_history_is_paged_but_published_whole(spark, warehouse, output):
         "short": [(2020, 1.0), (2021, 0.5)],
     }
     rows = [assessment(account, *entry) for account, entries in histories.items() for entry in entries]
-    pages = publish_histories(table(spark, "assessments", rng.sample(rows, len(rows))), warehouse, page_size=20)
+    publish_histories(table(spark, "assessments", rng.sample(rows, len(rows))), warehouse, page_size=20)
+    pages = warehouse.table(HISTORY_TABLE).read()
 
     assert max(len(page["entries"]) for page in pages.collect()) == 20
     assert published_histories(output) == histories
@@ -111,6 +116,53 @@ def test_histories_are_compact_and_a_withdrawn_one_is_emptied(spark, warehouse,
     assert (output / "public/property_history/2.json").read_text() == "[]"
 
 
+def test_the_history_export_reports_rows_read_and_files_written(spark, warehouse):
+    rows = [assessment("1", 2024, 5), assessment("1", 2025, 6), assessment("2", 2024, 0), assessment("", 2024, 7)]
+    undated = {"property_id": "3", "market_value": "8"}
+    report = publish_histories(table(spark, "assessments", [*rows, undated]), warehouse)
+    assert (report.rows_read, report.files_written) == (4, 1)
+
+
+def test_the_storage_gets_each_file_with_its_content_type_and_encoding(monkeypatch, tmp_path):
+    storage = Mock(wraps=assets.fs.LocalFileSystem())
+    monkeypatch.setattr(assets, "_file_system", lambda uri: (storage, uri))
+    for name in ("12/1/2.pbf", "1.json"):
+        AssetFolder(str(tmp_path), str(tmp_path / "staging")).writer()(name, [b"content"])
+
+    assert [call.kwargs["metadata"] for call in storage.open_output_stream.call_args_list] == [
+        {"Content-Type": "application/vnd.mapbox-vector-tile", "Content-Encoding": "gzip"},
+        {"Content-Type": "application/json"},
+    ]
+
+
+def test_a_release_holds_exactly_its_manifest_and_nothing_outdated(spark, tmp_path, output):
+    def publish(rings: dict) -> list:
+        inputs = write_inputs(
+            tmp_path / str(len(rings)),
+            assessments=[assessment(key, 2025, 9) for key in rings],
+            value_estimates=[{"property_id": key, "predicted_value": 1.0} for key in rings],
+            parcels=[{"brt_id": key, "geog": wkt([[ring]])} for key, ring in rings.items()],
+        )
+        return release.publish_release(spark, inputs, str(output)).collect()
+
+    staying = {"0 1": square(0, 0), "speck": square(0, 900, 1e-5)}
+    publish(staying | {"gone": square(500, 0)})
+    manifest, folder = publish(staying), current_release(output, "releases")
+
+    files = (path for path in folder.rglob("*") if path.is_file() and path.parent.name != "manifest")
+    sizes = {str(path.relative_to(folder)): path.stat().st_size for path in files}
+    assert {row.path: row.byte_size for row in manifest} == sizes | {None: 0}
+    assert {row[:5] for row in manifest if row.asset != "tile"} == {
+        ("chart", "tax_year", "application/json", None, TAX_YEAR_CHART.name),
+        ("chart", "prediction", "application/json", None, PREDICTION_CHART.name),
+        ("history", "0 1", "application/json", None, "property_history/0%201.json"),
+        ("history", "speck", "application/json", None, "property_history/speck.json"),
+    }
+    drawn, empty = ({"/".join(map(str, tile)) for tile in box_tiles([[ring]], ZOOMS)} for ring in staying.values())
+    tiles = {row.item: row.path for row in manifest if row.content_encoding == "gzip"}
+    assert tiles == {item: f"tiles/properties/{item}.pbf" for item in drawn} | dict.fromkeys(empty)
+
+
 def test_exported_features_are_the_outlined_pairs(spark, data_dir, output):
     columns = "property_id, predicted_value, predicted_at::VARCHAR, market_value, outline"
     stated = f"SELECT {columns} FROM {sql_terms.MAP_PAIRS} WHERE outline IS NOT NULL"
@@ -140,7 +192,8 @@ def test_tasks_that_die_while_writing_are_retried_to_the_same_files(spark, small
         return write if TaskContext.get().attemptNumber() else lambda name, content: write(name, cut_short(content))
 
     def contents(output) -> list[bytes]:
-        return sorted(path.read_bytes() for path in output.rglob("*") if path.suffix in (".json", ".geojson", ".pbf"))
+        files = (path for path in output.rglob("*") if path.suffix in (".json", ".geojson", ".pbf"))
+        return sorted(path.read_bytes() for path in files if path.name != "current.json")
 
     undisturbed = rows_of(job(spark, small_data_dir, str(tmp_path / "calm")))
     monkeypatch.setattr(AssetFolder, "writer", dying_writer)
