@@ -25,6 +25,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever the path, size or time of one of an input table's files does."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 files ``<folder>/<dataset>/<name>`` as rows of ``raw_files``.
 

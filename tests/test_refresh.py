@@ -1,10 +1,15 @@
+import json
+
 import pytest
 
 from lotwise.plans import refresh
 from lotwise.plans.named_transforms import run_named_transform, run_transform
-from lotwise.plans.refresh import Step, run_steps, weekly_refresh
-from tests.awkward_tables import AwkwardTown
-from tests.support import assert_matches_sql, frame, rows_of, write_inputs
+from lotwise.plans.refresh import refresh_from_deliveries, weekly_refresh
+from lotwise.plans.steps import Step, run_steps
+from tests.awkward_tables import AwkwardTown, geojson, square, wkt
+from tests.plane_geometry import box_tiles
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, tile_files, write_inputs
+from tests.tile_reader import read_tile
 
 
 def fail(*_):
@@ -33,6 +38,54 @@ def test_a_failure_stops_dependent_steps_and_the_next_run_resumes(warehouse):
     assert sorted(calls[4:]) == ["aside", "first", "second", "third"]
 
 
+def test_a_resumed_run_repeats_the_steps_whose_input_has_changed(warehouse):
+    calls = []
+    for version in ("a", "a", "b", "a"):
+        steps = [
+            Step("load", [], lambda: calls.append("load"), version),
+            Step("derive", ["load"], lambda: calls.append("derive")),
+            Step("aside", [], lambda: calls.append("aside"), "same"),
+            Step("publish", ["derive", "aside"], fail),
+        ]
+        with pytest.raises(OSError, match="on purpose"):
+            run_steps(steps, warehouse)
+    assert sorted(calls) == ["aside"] + ["derive"] * 3 + ["load"] * 3
+
+
+def test_a_delivery_reaches_the_prediction_the_history_and_the_tile(spark, tmp_path, warehouse, output, monkeypatch):
+    home = {"category_code": "1", "total_livable_area": "1000", "sale_date": "2020-01-01", "sale_price": "100000"}
+    assessed = {"market_value": "50", "market_value_date": "2024-01-01"}
+    tables = {
+        "property_roll": [home | {"parcel_number": key, "zip_code": key} for key in ("1", "4", "")],
+        "assessments": [assessed | {"property_id": key} for key in "14"],
+        "parcels": [{"parcel_id": f"7{key}", "brt_id": key, "geog": wkt([[square(int(key), 0)]])} for key in "14"],
+    }
+    moved = {"properties": {"PARCEL_ID": 71, "brt_id": "1"}, "geometry": geojson([[square(500, 0)]])}
+    # Made-up deliveries, each with something broken in it.
+    bodies = [
+        ("properties", f"parcel_number,zip_code,{','.join(home)}\n1,1,1,1000,2025-10-01,300000\n3,,6,,,\nshort\n"),
+        ("assessments", "parcel_number,market_value,market_value_date\n1,60,2025-01-01\n1,2,3,4\n"),
+        ("parcels", json.dumps({"features": [moved, {"properties": {}}]})),
+        ("parcels", '{"features": ['),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(refresh, "store_price_model", fail)
+        refresh_from_deliveries(spark, write_inputs(tmp_path / "in", **tables), warehouse.root)
+    landed = [{"dataset": name, "body": text} for name, text in bodies]
+    inputs = write_inputs(tmp_path / "in", **tables, raw_files=landed)
+
+    expected = [("1", 1, 300_000.0, 60.0, 2, 1), ("4", None, 100_000.0, 50.0, 1, 1), ("3", 1, None, None, 0, 0)]
+    for _ in range(2):
+        assert_same_rows(refresh_from_deliveries(spark, inputs, warehouse.root), expected)
+    history = json.loads((output / "public/property_history/1.json").read_text())
+    assert history == [{"year": 2024, "market_value": 50}, {"year": 2025, "market_value": 60}]
+    (feature,) = read_tile(tile_files(output)[min(box_tiles([[square(500, 0)]], range(12, 13)))])
+    assert (feature.attributes["predicted_value"], feature.attributes["market_value"]) == (pytest.approx(300_000), "60")
+    broken = ("properties_records", "assessments_records", "parcel_files")
+    for name in (*broken, "properties_without_id", "parcels_without_id"):
+        assert warehouse.table(f"quarantine/{name}").read().count() == 1
+
+
 def test_a_stopped_refresh_resumes_to_the_same_outputs(spark, small_data_dir, warehouse, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(refresh, "store_predictions", fail)
@@ -41,7 +94,7 @@ def test_a_stopped_refresh_resumes_to_the_same_outputs(spark, small_data_dir, wa
 
     assert_matches_sql(weekly_refresh(spark, small_data_dir, warehouse.root), "weekly_refresh", small_data_dir)
     assert warehouse.table("core/properties").superseded() == []
-    assert any((output / "public/tiles/properties/18").rglob("*.pbf"))
+    assert max(tile_files(output))[0] == 18
 
     assert_matches_sql(weekly_refresh(spark, small_data_dir, warehouse.root), "weekly_refresh", small_data_dir)
     assert len(warehouse.table("core/properties").superseded()) == 1
