@@ -106,3 +106,8 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     medians = {key: statistics.median(values) for key, values in groups.items()}
     expected = [(key, median, None if key == "ties" else -median) for key, median in medians.items()]
     assert_same_rows(exact_medians(values, ["key"], accuracy, first="a", second="b"), expected, tolerance=1e-15)
+
+
+def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark):
+    wide = spark.range(100).withColumn("texts", F.array_repeat(F.struct(F.repeat(F.lit("x"), 1000)), 1000))
+    assert "SortMergeJoin" in executed_plan(spark.range(100).join(broadcast_if_small(wide), "id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -16,6 +17,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 # SQL cannot list these jobs' fixed rows without any input; their own tests cover that.
 NOT_STATED_WHEN_EMPTY = {"roll_column_profile", "feature_correlations"}
+# Without input, a job that has no SQL returns no rows, or these fixed ones.
+ROWS_WHEN_EMPTY = {
+    "approx_distinct_properties": 1,
+    "compare_feature_sets": 6,
+    "evaluate_model": 2,
+    "publish_release": 2,
+}
 
 CASES = [("sample", name) for name in JOBS if stated_sql(name)]
 CASES += [(tables, name) for tables in ("awkward", "empty") for name in JOBS]
@@ -34,15 +42,25 @@ def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def outcomes(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time: on such small tables one job leaves most cores idle."""
+    frame_class, written = type(spark.range(0)), threading.local()
+    writer_of = frame_class.write.fget
+
+    def recording_writer(rows):
+        """What a job stores is planned too, and its result is often just a scan of that."""
+        getattr(written, "plans", []).append(executed_plan(rows))
+        return writer_of(rows)
 
     def run(tables: str, name: str) -> Outcome:
+        written.plans = []
         result = JOBS[name](spark, folders[tables])
-        return Outcome(result.toArrow(), executed_plan(result))
+        return Outcome(result.toArrow(), "".join([*written.plans, executed_plan(result)]))
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == test_job.__name__]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(recording_writer))
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
@@ -52,3 +70,5 @@ def test_job(outcomes, folders, tables, name):
     assert [step for step in UNSCALABLE_STEPS if step in outcome.plan] == []
     if stated_sql(name) and not (tables == "empty" and name in NOT_STATED_WHEN_EMPTY):
         assert_same_table(outcome.rows, duckdb_over(folders[tables]).sql(stated_sql(name)).to_arrow_table())
+    elif tables == "empty" and not stated_sql(name):
+        assert len(outcome.rows) == ROWS_WHEN_EMPTY.get(name, 0)
