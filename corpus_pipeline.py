@@ -6,6 +6,8 @@ tables. All but the last return documents with their columns unchanged.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from lotwise.llm.jobs import SOURCE_WEIGHTS, read_corpus_table, store_tokens
 from lotwise.llm.near_dedup import drop_near_duplicates
 from lotwise.llm.quality import drop_low_quality
 from lotwise.llm.source_mixing import mix_sources
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import materialize_only
 from lotwise.sources.tables import spread
 
 
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (_, finish) = STAGES
     for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_only(partial(stage, spark, docs, sf_dir))
     return finish(spark, docs, sf_dir, output_dir)
