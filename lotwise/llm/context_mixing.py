@@ -15,8 +15,8 @@ import numpy as np
 from lotwise.llm.ragged import Ragged, offsets_of, owners_of, ranges, run_starts
 
 CONTEXT_COUNT = 3
-# The mixer learns after every so many symbols of a sequence.
-STEP_SYMBOLS = 256
+# The mixer first learns after so many symbols of a sequence, and then after every so many.
+FIRST_STEP, LATER_STEPS = 256, 1024
 # So many symbols are spelled out as decisions at once, however long a sequence is.
 _RUN_SYMBOLS = 2**12
 
@@ -56,7 +56,7 @@ class Coding(NamedTuple):
         """The coding for a corpus that reaches the leaves ``counts[tree, symbol]`` times.
 
         With each tree's leaves in descending order of weight, every range is halved by weight until one leaf is
-        left. A node is named after the place where it splits, so the busiest slots are neighbours.
+        left. Nodes are numbered depth first, so that the slots along a path tend to share cache lines.
         """
         tree_size = counts.shape[1]
         lows = np.arange(0, counts.size, tree_size)
@@ -65,13 +65,15 @@ class Coding(NamedTuple):
         centres = (before[:-1] + before[1:]) / 2
 
         levels, lengths, highs = [], np.zeros(counts.size, np.int64), lows + tree_size
+        nodes = np.zeros(len(lows), np.int64)
         while len(lows):
             splits = np.searchsorted(centres, (before[lows] + before[highs]) / 2).clip(lows + 1, highs - 1)
-            steps = (((splits - 1) % tree_size << 1)[:, None] + [0, 1]).ravel()
+            steps = (2 * nodes[:, None] + [0, 1]).ravel()
+            nodes = np.column_stack([nodes + 1, nodes + splits - lows]).ravel()
             lows, highs = np.column_stack([lows, splits]).ravel(), np.column_stack([splits, highs]).ravel()
             levels.append((lows, highs - lows, steps))
             lengths[by_weight[lows[highs - lows == 1]]] = len(levels)
-            lows, highs = lows[highs - lows > 1], highs[highs - lows > 1]
+            lows, highs, nodes = np.stack([lows, highs, nodes])[:, highs - lows > 1]
 
         paths = Ragged(np.empty(lengths.sum(), np.uint16), offsets_of(lengths))
         starts = paths.offsets[by_weight]
@@ -85,13 +87,12 @@ class Coding(NamedTuple):
 
     def tally(self, symbols: Symbols, counts: np.ndarray, amounts: np.ndarray | int = 1) -> None:
         """Add each decision to ``counts[slot, bit]``, as often as ``amounts`` says for its sequence."""
-        lengths = symbols.leaves.lengths()
-        amounts = np.broadcast_to(amounts, len(lengths)).astype(counts.dtype).repeat(lengths)
-        cells_of = self._speller(symbols)
-        for start in range(0, len(amounts), _RUN_SYMBOLS):
+        amounts, cells_of = np.asarray(amounts, counts.dtype), self._speller(symbols)
+        by_symbol = amounts.repeat(symbols.leaves.lengths()) if amounts.ndim else None
+        for start in range(0, len(symbols.leaves.values), _RUN_SYMBOLS):
             run = slice(start, start + _RUN_SYMBOLS)
             cells, offsets = cells_of(run)
-            own_amounts = amounts[run].repeat(np.diff(offsets))
+            own_amounts = amounts if by_symbol is None else by_symbol[run].repeat(np.diff(offsets))
             for own in cells:
                 np.add.at(counts.reshape(-1), own, own_amounts)
 
@@ -186,7 +187,7 @@ class Predictor(NamedTuple):
         mixer = Mixer.untrained()
         for symbols in sample:
             coding.tally(symbols, counts, -1)
-            bounds = _every(STEP_SYMBOLS, symbols)
+            bounds = _every(FIRST_STEP, symbols)
             for states, bits, _ in coding.steps(symbols, bounds, lambda slots: slot_states(counts.take(slots, 0))):
                 mixer.step(states, bits)
             coding.tally(symbols, counts)
@@ -194,8 +195,10 @@ class Predictor(NamedTuple):
 
     def adaptive_costs(self, symbols: Symbols) -> np.ndarray:
         """The cost in nats of each sequence, to a mixer that adapts along it and starts afresh for the next."""
-        starts, step_counts = symbols.leaves.offsets, -(-symbols.leaves.lengths() // STEP_SYMBOLS)
-        bounds = np.append(starts[owners_of(step_counts)] + ranges(0, step_counts) * STEP_SYMBOLS, starts[-1])
+        starts, head_start = symbols.leaves.offsets, LATER_STEPS - FIRST_STEP
+        step_counts = -(-(symbols.leaves.lengths() + head_start) // LATER_STEPS)
+        within = np.maximum(ranges(0, step_counts) * LATER_STEPS - head_start, 0)
+        bounds = np.append(starts[owners_of(step_counts)] + within, starts[-1])
         steps, costs = self.coding.steps(symbols, bounds, self.states.take), np.zeros(len(step_counts))
         for sequence, count in enumerate(step_counts.tolist()):
             mixer = self.mixer.copy()

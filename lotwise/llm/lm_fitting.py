@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.context_mixing import Coding, Predictor, Symbols
-from lotwise.llm.documents import BATCH_BYTES, ROW_KEY, Batches, keyed_texts, map_texts
-from lotwise.llm.terms import HEAD_TERM_BYTES, term_counts
+from lotwise.llm.documents import ROW_KEY, Batches, keyed_texts, map_texts
+from lotwise.llm.terms import term_counts
 from lotwise.llm.text_symbols import (
+    COMMON_WORD_BYTES,
     END,
     FIRST_COMMON_WORD,
     SPELLING_TREE_BITS,
@@ -33,6 +34,8 @@ COMMON_WORDS = 4096
 WARM_UP_TEXTS = 400
 WARM_UP_TEXT_BYTES = 2**15
 
+# A batch this small keeps its arrays in the processor's cache.
+_BATCH_BYTES = 2**19
 _BLOCK_SLOTS = 2**15
 
 
@@ -43,9 +46,9 @@ class ContextModel(NamedTuple):
     words: Predictor
     spellings: Predictor
 
-    def text_costs(self, texts: pa.Array) -> np.ndarray:
-        """The cost in nats of each text, apart from the spelling of its words."""
-        return self.words.adaptive_costs(word_symbols(texts, self.common_words))
+    def wording_costs(self, lists: pa.ListArray) -> np.ndarray:
+        """The cost in nats of each text's ``lower_cased_words``, apart from their spelling."""
+        return self.words.adaptive_costs(word_symbols(lists, self.common_words))
 
     def spelling_costs(self, words: pa.Array) -> np.ndarray:
         """The cost in nats of spelling each word."""
@@ -71,9 +74,9 @@ def fit_context_model(
     """
     texts = keyed_texts(docs)
     if vocabulary is None:
-        vocabulary = materialize(term_counts(lambda: lower_cased_words, count=texts))
+        vocabulary = materialize(term_counts(texts, lambda: lower_cased_words))
     words = vocabulary.where(F.col("count") > 0).select(F.col("term").alias("text"), "count")
-    recurring = words.where((F.col("count") > 4) & (F.octet_length("text") <= HEAD_TERM_BYTES))
+    recurring = words.where((F.col("count") > 4) & (F.octet_length("text") <= COMMON_WORD_BYTES))
     common = materialize(recurring.orderBy(F.desc("count"), "text").limit(COMMON_WORDS)).toArrow()["text"]
     common = common.combine_chunks().sort()
 
@@ -86,11 +89,14 @@ def fit_context_model(
         counts = _slot_counts(rows, lambda strings: symbols_of(strings, common), coding)
         return Predictor.fit(coding, counts, (symbols_of(example, common) for example in examples))
 
+    def text_symbols(strings: pa.Array, common_words: pa.Array) -> Symbols:
+        return word_symbols(lower_cased_words(strings), common_words)
+
     word_counts, spelling_counts = _leaf_counts(words, common)
     word_counts[0, END] = docs.count()
     return ContextModel(
         common,
-        fit(word_counts, texts.select("text"), word_symbols, sample),
+        fit(word_counts, texts.select("text"), text_symbols, sample),
         fit(spelling_counts, words, spelling_symbols, [lower_cased_words(text).flatten() for text in sample]),
     )
 
@@ -141,7 +147,7 @@ def _slot_counts(rows: DataFrame, symbols_of: Callable[[pa.Array], Symbols], cod
             yield _packed(number, sum(_unpacked(part.as_py()) for _, part in parts))
 
     schema = "block bigint, counts binary"
-    partial = dealt_out(map_texts(rows, count, schema, 3 * BATCH_BYTES), "block").sortWithinPartitions("block")
+    partial = dealt_out(map_texts(rows, count, schema, _BATCH_BYTES), "block").sortWithinPartitions("block")
     totals, counts = partial.mapInArrow(add_up, schema).toArrow(), np.zeros(shape, np.float32)
     for number, block in zip(totals["block"].to_pylist(), totals["counts"]):
         counts[number] = _unpacked(block.as_py())

@@ -8,11 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import BATCH_BYTES, ROW_KEY, ROW_KEY_SCHEMA, Batches, attach, keyed_batch, keyed_texts, map_texts
+from lotwise.llm.documents import ROW_KEY, Batches, attach, keyed_texts, reuse_freed_memory
 from lotwise.llm.lm_fitting import ContextModel, fit_context_model
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
 from lotwise.llm.text_symbols import lower_cased_words
-from lotwise.operators.grouping import lookup
 from lotwise.sources.storage import materialize
 
 _MODEL_RESULTS = ("score", "n_bytes", "bits_per_byte")
@@ -25,8 +24,7 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     or empty text is the end alone. The mixer of words adapts along each text, always after it has predicted,
     and starts afresh for the next. So a score depends on the model and its own text only.
     """
-    texts = keyed_texts(docs)
-    scores = _scores(texts, term_counts(lambda: lower_cased_words, count=texts), model, HEAD_TERMS)
+    scores = _scores(keyed_texts(docs), term_counts(docs, lambda: lower_cased_words), model, HEAD_TERMS)
     return attach(docs, scores.select(*ROW_KEY, *_MODEL_RESULTS))
 
 
@@ -48,8 +46,7 @@ def fit_and_score(
     """
     is_held_out, seen = F.coalesce(is_held_out, F.lit(False)), F.col("seen")
     training = docs.where(~is_held_out)
-    parts = {"seen": keyed_texts(training), "held_out": keyed_texts(docs.where(is_held_out))}
-    vocabulary = materialize(term_counts(lambda: lower_cased_words, **parts))
+    vocabulary = materialize(term_counts(docs, lambda: lower_cased_words, seen=~is_held_out))
     model = fit_context_model(training, vocabulary.select("term", seen.alias("count")))
 
     distinct_words, words = vocabulary.agg(F.count_if(seen > 0), F.coalesce(F.sum(seen), F.lit(0))).first()
@@ -57,7 +54,7 @@ def fit_and_score(
     end_is_known = int(ends > 0)
     unseen = math.log10(smoothing / (words + ends + smoothing * (distinct_words + end_is_known + 1)))
     values = F.log10(seen / smoothing + 1).alias("gain"), F.signum(seen).alias("known")
-    valued = vocabulary.select("term", (seen + F.col("held_out")).alias("count"), *values)
+    valued = vocabulary.select("term", "count", *values)
 
     n_tokens = F.col("n_terms") + 1
     scores = _scores(keyed_texts(docs), valued, model, head_terms).select(
@@ -77,17 +74,13 @@ def _scores(texts: DataFrame, vocabulary: DataFrame, model: ContextModel, head_t
     speller, reader = model._replace(words=None), model._replace(spellings=None)
 
     def spell(batches: Batches) -> Batches:
+        reuse_freed_memory()
         return (batch.append_column("spelling", pa.array(speller.spelling_costs(batch["term"]))) for batch in batches)
 
-    def read(batches: Batches) -> Batches:
-        return (keyed_batch(batch, wording=reader.text_costs(batch["text"])) for batch in batches)
-
     spelled = materialize(vocabulary.mapInArrow(spell, vocabulary.withColumn("spelling", F.lit(0.0)).schema))
     sized = spelled.withColumn("size", F.octet_length("term") + 1)
-    sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms)
-    wordings = map_texts(texts, read, f"{ROW_KEY_SCHEMA}, wording double", 3 * BATCH_BYTES)
+    sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms, wording=reader.wording_costs)
 
     nats, n_bytes = F.col("wording") + F.col("spelling"), F.greatest(F.col("size").cast("bigint"), F.lit(1))
     results = -nats / math.log(10), n_bytes, nats / math.log(2) / n_bytes
-    joined = lookup(sums, wordings.dropDuplicates(list(ROW_KEY)).hint("merge"), ROW_KEY, null_safe=True)
-    return joined.withColumns(dict(zip(_MODEL_RESULTS, results)))
+    return sums.withColumns(dict(zip(_MODEL_RESULTS, results)))

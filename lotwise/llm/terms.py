@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, keyed_batch, map_texts, single_batch
+from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, Batches, keyed_batch, map_texts, single_batch, whole_text
 from lotwise.llm.ragged import matrix_rows
 
 # The bounds on the part of a vocabulary that is broadcast: its terms, and the bytes of one term.
@@ -22,31 +21,40 @@ _BATCH_BYTES = 6 * 2**20
 
 # Called once in each task, it returns the function that splits texts into terms.
 Splitter = Callable[[], Callable[[pa.Array], pa.ListArray]]
+# Gives a number for each text's list of terms.
+Measure = Callable[[pa.ListArray], np.ndarray]
 
 
-def term_counts(splitter: Splitter, **parts: DataFrame) -> DataFrame:
-    """Every distinct ``term``, with its count in each of the tables of texts under that table's name.
+def term_counts(docs: DataFrame, splitter: Splitter, **subsets: Column) -> DataFrame:
+    """Every distinct ``term`` with its ``count``, and under each subset's name its count in the texts of that subset.
 
     Each batch and each task adds up its own terms before the shuffle.
     """
+    names = list(subsets)
 
     def count(batches: Batches) -> Batches:
         split = splitter()
         for batch in batches:
-            yield pa.record_batch(split(batch["text"]).flatten().value_counts().flatten(), ["term", "count"])
-
-    counted = (
-        map_texts(texts.select("text"), count, "term string, count bigint", _BATCH_BYTES).toDF("term", name)
-        for name, texts in parts.items()
-    )
-    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), counted)
-    return together.groupBy("term").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in parts))
-
-
-def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame, head_terms: int) -> DataFrame:
+            terms = split(batch["text"])
+            encoded, lengths = terms.flatten().dictionary_encode(), terms.value_lengths().to_numpy()
+            codes = encoded.indices.to_numpy()
+            chosen = {"count": codes} | {name: codes[np.asarray(batch[name]).repeat(lengths)] for name in names}
+            counts = {name: np.bincount(own, minlength=len(encoded.dictionary)) for name, own in chosen.items()}
+            yield pa.record_batch({"term": encoded.dictionary, **counts})
+
+    flags = (F.coalesce(is_in, F.lit(False)).alias(name) for name, is_in in subsets.items())
+    schema = ", ".join(["term string", "count bigint", *(f"{name} bigint" for name in names)])
+    counted = map_texts(docs.select(whole_text().alias("text"), *flags), count, schema, _BATCH_BYTES)
+    return counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("count", *names)))
+
+
+def sum_over_terms(
+    texts: DataFrame, splitter: Splitter, vocabulary: DataFrame, head_terms: int, **measures: Measure
+) -> DataFrame:
     """Join each text's term frequencies to the stored ``vocabulary`` ``(term, count, *values)`` and add them up.
 
     Gives one row per distinct ``ROW_KEY``, with ``n_terms`` and the sum of each of the values, as a double.
+    Any ``measures`` are taken in the same pass, and come under their names.
 
     The ``head_terms`` most frequent terms would be the hot keys of that join. They are broadcast and joined
     where the texts are, and only the frequencies of the others are shuffled. The result is the same for any
@@ -59,7 +67,7 @@ def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame,
     def join_head(batches: Batches) -> Batches:
         split = splitter()
         for batch in batches:
-            yield from _join_head(batch, split(batch["text"]), head)
+            yield from _join_head(batch, split(batch["text"]), head, measures.values())
 
     schema = f"{ROW_KEY_SCHEMA}, term string, frequency bigint, subtotals array<double>"
     # A row of subtotals has no term. Any well spread key takes it through the join, whatever that key finds.
@@ -68,8 +76,9 @@ def sum_over_terms(texts: DataFrame, splitter: Splitter, vocabulary: DataFrame,
     joined = rows.join(vocabulary.where(~in_head).drop("count").hint("merge"), "term", "left")
 
     frequency, copies = F.col("frequency"), F.count("subtotals")
-    shares = (F.coalesce(F.col("subtotals")[place], frequency * F.col(name)) for place, name in enumerate(names))
-    sums = ((F.sum(share) / copies).alias(name) for name, share in zip(names, shares))
+    rest = {name: frequency * F.col(name) for name in names} | dict.fromkeys(measures, F.lit(0))
+    shares = {name: F.coalesce(F.col("subtotals")[place], rest[name]) for place, name in enumerate(rest)}
+    sums = ((F.sum(share) / copies).alias(name) for name, share in shares.items())
     return joined.groupBy(*ROW_KEY).agg((F.sum(frequency) / copies).cast("bigint").alias("n_terms"), *sums)
 
 
@@ -85,7 +94,9 @@ def _is_frequent(vocabulary: DataFrame, limit: int) -> Column:
     return magnitude >= lowest
 
 
-def _join_head(batch: pa.RecordBatch, terms: pa.ListArray, head: pa.RecordBatch) -> Batches:
+def _join_head(
+    batch: pa.RecordBatch, terms: pa.ListArray, head: pa.RecordBatch, measures: Iterable[Measure]
+) -> Batches:
     """A subtotal per text for its terms in the head, and a row for each of its other terms."""
     encoded = terms.flatten().dictionary_encode()
     pairs = terms.value_parent_indices().to_numpy().astype(np.int64) << 32 | encoded.indices.to_numpy()
@@ -98,8 +109,8 @@ def _join_head(batch: pa.RecordBatch, terms: pa.ListArray, head: pa.RecordBatch)
     def per_text(values: np.ndarray | int) -> np.ndarray:
         return np.bincount(head_owners, head_frequencies * values, len(batch)).astype(np.float64)
 
-    values = head.drop_columns("term").columns
-    subtotals = matrix_rows(np.column_stack([per_text(column.to_numpy().take(head_places)) for column in values]))
+    sums = (per_text(values.to_numpy().take(head_places)) for values in head.drop_columns("term").columns)
+    subtotals = matrix_rows(np.column_stack([*sums, *(measure(terms) for measure in measures)]))
     no_terms, no_subtotals = pa.nulls(len(batch), encoded.dictionary.type), pa.nulls(len(rest), subtotals.type)
     yield keyed_batch(batch, term=no_terms, frequency=per_text(1).astype(np.int64), subtotals=subtotals)
     others = encoded.dictionary.take(codes[rest])

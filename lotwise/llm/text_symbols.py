@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 
 from lotwise.llm.context_mixing import Symbols
 from lotwise.llm.ragged import Ragged, list_offsets, offsets_of, ranges
-from lotwise.llm.words import fingerprints, random_keys, split_words
+from lotwise.llm.words import random_keys, scramble, split_words
 
 # The leaves of the tree of words are the 256 first bytes, the end of a text, and then the common words.
 END = 256
 FIRST_COMMON_WORD = END + 1
 # A spelled byte is a leaf of the tree that a hash of the two bytes before it picks.
 SPELLING_TREE_BITS = 11
+# A word is hashed by its first and last eight bytes, so a common word is no longer than this.
+COMMON_WORD_BYTES = 16
 
 
 def lower_cased_words(texts: pa.Array) -> pa.ListArray:
@@ -29,38 +31,45 @@ def lower_cased_words(texts: pa.Array) -> pa.ListArray:
 
 def word_leaves(words: pa.Array, common_words: pa.Array) -> np.ndarray:
     """The leaf of each word in the tree of words."""
-    letters, offsets = Ragged.of_bytes(words)
-    places = pc.index_in(words, common_words).fill_null(-1).to_numpy()
-    return np.where(places < 0, letters[offsets[:-1]], places + FIRST_COMMON_WORD)
+    spelled = Ragged.of_bytes(words)
+    return _leaves(spelled, _hashes(spelled), common_words)
 
 
-def word_symbols(texts: pa.Array, common_words: pa.Array) -> Symbols:
-    """Each text's words and end.
+def _leaves(words: Ragged, hashes: np.ndarray, common_words: pa.Array) -> np.ndarray:
+    places = pc.index_in(hashes, pa.array(_hashes(Ragged.of_bytes(common_words))))
+    return pc.coalesce(pc.add(places, FIRST_COMMON_WORD), words.values.take(words.offsets[:-1])).to_numpy()
+
+
+def _hashes(words: Ragged) -> np.ndarray:
+    eight_bytes_from = np.ndarray(len(words.values), "<u8", np.pad(words.values, (0, 8)), strides=(1,))
+    starts, lengths = words.offsets[:-1], words.lengths().view(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    first, last = eight_bytes_from[starts], eight_bytes_from[np.maximum(words.offsets[1:] - 8, starts)]
+    return scramble(scramble(first << beyond) + (last << beyond) + lengths)
+
+
+def word_symbols(lists: pa.ListArray, common_words: pa.Array) -> Symbols:
+    """Each text's ``lower_cased_words`` and end.
 
     Their contexts are the two words before, the word before, and that word's last byte together with the
     text's latest byte outside ASCII. Those two tell where a sentence starts and hint at the language.
     """
-    lists = lower_cased_words(texts)
-    encoded, offsets = lists.flatten().dictionary_encode(), list_offsets(lists)
-    distinct = encoded.dictionary
-    letters, bounds = Ragged.of_bytes(distinct)
-    accents, wide = np.zeros(len(distinct), np.uint8), np.flatnonzero(letters >= 0x80)
-    accents[np.searchsorted(bounds, wide, "right") - 1] = letters[wide]
-
-    # The end is one more distinct word. The batch's last symbol is one too, so every text follows an end.
-    codes = np.insert(encoded.indices.to_numpy().astype(np.int64), offsets[1:], len(distinct))
-    before = np.roll(codes, 1)
-
-    def of_word_before(values: np.ndarray, after_end: int) -> np.ndarray:
-        return np.append(values.astype(np.uint32), np.uint32(after_end)).take(before)
-
-    one_word = of_word_before(fingerprints(distinct), 0)
-    two_words = one_word + np.roll(one_word, 1) * (before != len(distinct)) * np.uint32(0x85EBCA6B)
+    words, offsets = Ragged.of_bytes(lists.flatten()), list_offsets(lists)
+    hashes = _hashes(words)
+    accents, wide = np.zeros(len(hashes), np.uint8), np.flatnonzero(words.values & 0xC0 == 0x80)
+    accents[np.searchsorted(words.offsets, wide, "right") - 1] = words.values[wide]
+
+    def of_word_before(values: np.ndarray, at_start: int) -> np.ndarray:
+        return np.insert(values, offsets[:-1], at_start).astype(np.uint32)
+
+    one_word = of_word_before(hashes.astype(np.uint32) | 1, 0)
+    two_words = one_word + np.roll(one_word, 1) * (one_word != 0) * np.uint32(0x85EBCA6B)
     accent = of_word_before(accents, 1)
-    changes = np.flatnonzero(accent)
-    setting = accent[changes].repeat(np.diff(changes, append=len(codes))) << 8 | of_word_before(letters[bounds[1:] - 1], 0)
+    changes = np.flatnonzero(accent != 0)
+    latest_accent = accent[changes].repeat(np.diff(changes, append=len(accent)))
+    setting = latest_accent << 8 | of_word_before(words.values.take(words.offsets[1:] - 1), 0)
 
-    leaves = np.append(word_leaves(distinct, common_words), END).take(codes)
+    leaves = np.insert(_leaves(words, hashes, common_words), offsets[1:], END)
     return Symbols(Ragged(leaves, offsets_of(np.diff(offsets) + 1)), np.stack([two_words, one_word, setting]))
 
 
@@ -69,7 +78,7 @@ def spelling_symbols(words: pa.Array, common_words: pa.Array) -> Symbols:
 
     Their contexts are the word so far, its last four bytes and its last three.
     """
-    spelled = Ragged.of_bytes(pc.if_else(pc.is_in(words, common_words), "", words))
+    spelled = Ragged.of_bytes(pc.if_else(word_leaves(words, common_words) > END, "", words))
     letters, lengths = spelled.values, spelled.lengths()
     places, following = ranges(0, lengths), np.roll(letters, -1)
     following[spelled.offsets[1:][lengths > 0] - 1] = ord(" ")

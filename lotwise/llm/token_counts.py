@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, *, head_ter
     A null or empty text has 0 tokens. Repeated rows, and rows that share an id, are each counted alone.
     """
     texts, tokenizer = keyed_texts(docs), TokenizerFile(tokenizer_path)
-    vocabulary = materialize(_piece_counts(term_counts(tokenizer.pre_tokenizer, count=texts), tokenizer))
+    vocabulary = materialize(_piece_counts(term_counts(docs, tokenizer.pre_tokenizer), tokenizer))
     sums = sum_over_terms(texts, tokenizer.pre_tokenizer, vocabulary, head_terms)
     return attach(docs, sums.select(*ROW_KEY, F.col("pieces").cast("bigint").alias("n_tokens")))
 
