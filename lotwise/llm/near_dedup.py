@@ -33,7 +33,7 @@ from lotwise.llm.documents import (
 from lotwise.llm.ragged import Ragged, matrix_rows
 from lotwise.llm.similarity_sketch import Similarity
 from lotwise.operators.graph import connected_components
-from lotwise.operators.grouping import HotKeys, lookup, top_k
+from lotwise.operators.grouping import HotKeys, lookup, salted_lookup, top_k
 from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize, materialize_measured, measured_side
 
 # The shingles of one slice. A cell has one or two slices.
@@ -83,11 +83,12 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_shingles: int) -> Dat
     sketched = materialize(_sketched(texts, similarity))
     first_row = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     by_set = sketched.where(F.col("n_shingles") > 0).groupBy(*_DIGEST, "n_shingles")
-    nodes = by_set.agg(F.min(first_row).alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("count"))
+    buckets = F.first("buckets").alias("buckets")
+    nodes = by_set.agg(F.min(first_row).alias("first"), buckets, F.count("*").alias("count"))
     # The numbers depend on the order of rows, so they are stored before anything relies on them.
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    components = connected_components(_Linker(texts, similarity, slice_shingles).links(nodes))
+    components = _components(_Linker(texts, similarity, slice_shingles).links(nodes))
     nodes = lookup(nodes.select("node", *_DIGEST, "first", "count"), broadcast_if_small(components), ["node"])
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"), F.sum("count").alias("count"))
@@ -100,6 +101,19 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_shingles: int) -> Dat
     return rows.select(*ROW_KEY, "n_shingles", first.doc_id.alias("component_id"), first.text_hash.alias("first_hash"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for the linked nodes.
+
+    Cells report their links as stars, so a large group has a hub that would be a hot key in every pass of a
+    graph search. Each node therefore picks one hub, and only the few links between hubs are searched.
+    """
+    spokes = materialize(links.select(F.explode(F.array("node", "other")).alias("node"), "other").distinct())
+    hubs = spokes.groupBy("node").agg(F.min("other").alias("hub"))
+    bridges = lookup(spokes, hubs, ["node"]).select(F.col("hub").alias("node"), "other")
+    placed = salted_lookup(hubs, connected_components(bridges).withColumnRenamed("node", "hub"), ["hub"])
+    return placed.select("node", F.coalesce("component", "hub").alias("component"))
+
+
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     similarity.band_count()
 
