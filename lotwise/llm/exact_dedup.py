@@ -51,7 +51,10 @@ def _grouped(docs: DataFrame, payload: Column, bucket_bytes: int) -> DataFrame:
         F.lit(1).cast("bigint").alias("group_size"),
     )
     # Normalising only shortens a text, so the raw texts bound the load and are cheaper to measure.
-    return _resolve(records, _total_load(docs, bucket_bytes), bucket_bytes, depth=0)
+    load = _total_load(docs, bucket_bytes)
+    # A bucket that fits in memory may still be more than its share of the work.
+    fair_share = max(2 * load // task_count(docs.sparkSession), bucket_bytes // 32)
+    return _resolve(records, load, min(bucket_bytes, fair_share), depth=0)
 
 
 def _load(bucket_bytes: int) -> Column:
