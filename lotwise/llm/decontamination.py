@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from lotwise.llm.documents import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
-    Batches,
     attach,
     keyed_batch,
     keyed_texts,
@@ -80,7 +79,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     """
     matches = find_benchmark_items(docs, benchmark, **options).distinct()
     best = F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id")
-    found = matches.groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best, F.max("containment").alias("containment"))
+    fullest = F.max("containment").alias("containment")
+    found = matches.groupBy(*ROW_KEY).agg(F.count("*").alias("n_items"), best, fullest)
     marks = {"contaminated": F.col("n_items").isNotNull(), "n_items": F.coalesce("n_items", F.lit(0))}
     return attach(docs, found).withColumns(marks)
 

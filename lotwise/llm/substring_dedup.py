@@ -65,7 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, *, group_byt
     zero, n_words = F.lit(0).cast("bigint"), F.size(words).cast("bigint")
     kept = F.zip_with(F.array_prepend(removed["stop"], zero), F.array_append(removed["start"], n_words), between)
     n_removed = F.aggregate(removed, zero, lambda total, span: total + span["stop"] - span["start"])
-    return rows.withColumns({"n_words": n_words, "n_removed": n_removed, "kept_text": F.concat_ws(" ", F.flatten(kept))})
+    kept_text = F.concat_ws(" ", F.flatten(kept))
+    return rows.withColumns({"n_words": n_words, "n_removed": n_removed, "kept_text": kept_text})
 
 
 def find_repeated_passages(docs: DataFrame, window: int = WINDOW, *, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -96,7 +97,7 @@ def _with_branching_prefixes(texts: DataFrame, window: int, prefix_length: int)
         for batch in batches:
             segments = find_segments(Words(batch["text"]), window, prefix_length)
             listed = pa.table({"owner": segments.owners, "prefix": segments.prefixes})
-            counted = single_batch(listed.group_by(listed.column_names, use_threads=False).aggregate([([], "count_all")]))
+            counted = single_batch(listed.group_by(["owner", "prefix"]).aggregate([([], "count_all")]))
             yield keyed_batch(batch, counted["owner"], prefix=counted["prefix"], count=counted["count_all"])
 
     suffixes = materialize(map_texts(texts, list_prefixes, f"{ROW_KEY_SCHEMA}, prefix bigint, count bigint"))
