@@ -19,12 +19,11 @@ from lotwise.llm.documents import (
     map_texts,
     without,
 )
-from lotwise.llm.ragged import matrix_rows
 from lotwise.llm.text_features import FEATURE_COUNT, MEASURE_COUNT, text_features
 from lotwise.operators.grouping import lookup, with_total_before
 from lotwise.sources.storage import broadcast_if_small, materialize, materialize_measured
 
-# The bounds on the sample that a ranker is fitted on. Its features take about 3 KB per document.
+# The bounds on the sample that a ranker is fitted on. Its features take about 1.5 KB per document.
 MAX_DOCUMENTS = 8_000
 MAX_PAIRS = 100_000
 
@@ -115,22 +114,28 @@ def fit_ranker(
     chosen = chosen.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).toArrow()
     pairs = np.column_stack([side.to_numpy() for side in chosen.columns])
     first_mentions = np.sort(np.unique(pairs, return_index=True)[1])[:max_documents]
-    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": pairs.ravel()[first_mentions]}))
+    ids, features = _sample_features(docs, pairs.ravel()[first_mentions])
+    return fit_pairs(features, np.searchsorted(ids, pairs[np.isin(pairs, ids).all(1)]))
+
+
+def _sample_features(docs: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ids that have a document, in order, and a row of features for each."""
+    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids}))
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            yield keyed_batch(batch, features=matrix_rows(text_features(batch["text"])))
+            yield keyed_batch(batch, features=[row.tobytes() for row in text_features(batch["text"])])
 
     texts = keyed_texts(docs).join(F.broadcast(wanted), "doc_id", "left_semi")
-    described = map_texts(texts, describe, f"{ROW_KEY_SCHEMA}, features array<float>", _BATCH_BYTES)
-    sample = described.groupBy("doc_id").agg(F.min_by("features", "text_hash")).toArrow().sort_by("doc_id")
-    ids, features = sample[0].to_numpy(), sample[1].combine_chunks().flatten().to_numpy().reshape(-1, FEATURE_COUNT)
-    return fit_pairs(features, np.searchsorted(ids, pairs[np.isin(pairs, ids).all(1)]))
+    described = map_texts(texts, describe, f"{ROW_KEY_SCHEMA}, features binary", _BATCH_BYTES)
+    sample = described.groupBy("doc_id").agg(F.min_by("features", "text_hash")).collect()
+    found, rows = zip(*sorted(sample)) if sample else ((), ())
+    return np.array(found, np.int64), np.frombuffer(b"".join(rows), np.float16).reshape(-1, FEATURE_COUNT)
 
 
 def fit_pairs(features: np.ndarray, pairs: np.ndarray) -> Ranker:
     """The ranker for pairs of row numbers, by accelerated gradient descent. Without pairs, all weights are 0."""
-    measures = features[:, :MEASURE_COUNT] if len(features) else np.zeros((1, MEASURE_COUNT))
+    measures = features[:, :MEASURE_COUNT].astype(float) if len(features) else np.zeros((1, MEASURE_COUNT))
     knots = np.quantile(measures, _KNOT_LEVELS, axis=0).astype(np.float32)
     design = _design(features, knots)
     weights = np.zeros(design.shape[1], np.float32)

@@ -29,7 +29,7 @@ FEATURE_COUNT = MEASURE_COUNT + 256 + WORD_BUCKETS
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURE_COUNT`` finite numbers for each whole text. An empty text has all zeros.
+    """A row of ``FEATURE_COUNT`` finite 16-bit numbers for each whole text. An empty text has all zeros.
 
     The first ``MEASURE_COUNT`` are measures: length, word length, the shares of short words, of the commonest
     word and of each class of characters, and how much of the text repeats itself. The others are the square
@@ -53,7 +53,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         *(byte_shares[:, list(members)].sum(1) for members in _BYTE_CLASSES),
         *map(repeated_share, _REPEAT_WIDTHS),
     ]
-    return np.column_stack([*measures, np.sqrt(byte_shares), np.sqrt(word_shares)]).astype(np.float32)
+    return np.column_stack([*measures, np.sqrt(byte_shares), np.sqrt(word_shares)]).astype(np.float16)
 
 
 def _shares(owners: np.ndarray, kinds: np.ndarray, rows: int, columns: int) -> np.ndarray:
