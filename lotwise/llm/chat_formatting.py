@@ -83,7 +83,7 @@ def format_conversations(
             yield row | {"formatted": formatted, "token_ids": ids, "loss_mask": mask}
 
     def encoded(parts: DataFrame, is_whole: bool) -> DataFrame:
-        grouped = dealt_out(parts, "conv_id", "part").groupBy("conv_id", "part")
+        grouped = dealt_out(parts, "conv_id", *([] if is_whole else ["part"])).groupBy("conv_id", "part")
         gathered = grouped.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
         return _map_to_rows(gathered, sequences, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
 
