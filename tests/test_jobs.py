@@ -22,6 +22,7 @@ ROWS_WHEN_EMPTY = {
     "approx_distinct_properties": 1,
     "compare_feature_sets": 6,
     "evaluate_model": 2,
+    "price_model_terms": 5,
     "publish_release": 2,
 }
 

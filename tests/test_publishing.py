@@ -188,8 +188,8 @@ def test_tasks_that_die_while_writing_are_retried_to_the_same_files(spark, small
             yield next(iter(content))[:5]
             raise OSError("stopped on purpose")
 
-        write = connect(folder)
-        return write if TaskContext.get().attemptNumber() else lambda name, content: write(name, cut_short(content))
+        write, task = connect(folder), TaskContext.get()
+        return write if not task or task.attemptNumber() else lambda name, content: write(name, cut_short(content))
 
     def contents(output) -> list[bytes]:
         files = (path for path in output.rglob("*") if path.suffix in (".json", ".geojson", ".pbf"))

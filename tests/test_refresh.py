@@ -2,13 +2,14 @@ import json
 
 import pytest
 
-from lotwise.plans import refresh
+from lotwise.plans import refresh, sql_terms
+from lotwise.plans.ingest import prepare_parcels
 from lotwise.plans.named_transforms import run_named_transform, run_transform
 from lotwise.plans.refresh import refresh_from_deliveries, weekly_refresh
 from lotwise.plans.steps import Step, run_steps
 from tests.awkward_tables import AwkwardTown, geojson, square, wkt
 from tests.plane_geometry import box_tiles
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, tile_files, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, frame, rows_of, tile_files, write_inputs
 from tests.tile_reader import read_tile
 
 
@@ -86,6 +87,38 @@ def test_a_delivery_reaches_the_prediction_the_history_and_the_tile(spark, tmp_p
         assert warehouse.table(f"quarantine/{name}").read().count() == 1
 
 
+def test_the_merged_accounts_are_those_that_sql_derives(spark, small_data_dir):
+    connection, field = duckdb_over(small_data_dir), sql_terms.field
+    connection.register("features", prepare_parcels(spark, small_data_dir).toArrow())
+    roll_fields = ("parcel_number", "category_code", "total_livable_area")
+    newest = "ORDER BY landed_at DESC NULLS LAST, file_id DESC, record_no DESC, objectid DESC) = 1"
+    merged = {
+        "property_roll": f"""
+            FROM (FROM property_roll UNION ALL BY NAME
+                SELECT landed_at, file_id, record_no, {", ".join(f"{field(name)} AS {name}" for name in roll_fields)}
+                FROM {sql_terms.SOUND_RECORDS} WHERE dataset = 'properties')
+            WHERE parcel_number <> '' QUALIFY row_number() OVER (PARTITION BY parcel_number {newest}""",
+        "parcels": f"""
+            FROM (FROM parcels UNION ALL BY NAME
+                SELECT features.*, feature_no AS record_no, landed_at FROM features JOIN raw_files USING (file_id))
+            WHERE parcel_id <> '' QUALIFY row_number() OVER (PARTITION BY parcel_id {newest}""",
+        "assessments": f"FROM assessments UNION ALL BY NAME FROM {sql_terms.DELIVERED_ASSESSMENTS}",
+    }
+    for name, query in merged.items():
+        connection.sql(f"CREATE TABLE merged_{name} AS {query}; CREATE OR REPLACE VIEW {name} AS FROM merged_{name}")
+    expected = connection.sql(
+        f"""
+        SELECT parcel_number, file_id, is_home, l.value,
+            (SELECT count(*) FROM {sql_terms.OBSERVATIONS} o WHERE o.property_id = parcel_number),
+            (SELECT count(outline) FROM {sql_terms.PARCELS} WHERE brt_id = l.property_id) * is_home::INTEGER
+        FROM (SELECT *, parcel_number IN (SELECT parcel_number FROM {sql_terms.HOMES}) AS is_home FROM property_roll)
+        LEFT JOIN {sql_terms.LATEST} l ON l.property_id = parcel_number
+        """
+    ).fetchall()
+    accounts = refresh_from_deliveries(spark, small_data_dir)
+    assert_same_rows(accounts.withColumn("predicted_value", accounts.predicted_value.isNotNull()), expected)
+
+
 def test_a_stopped_refresh_resumes_to_the_same_outputs(spark, small_data_dir, warehouse, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(refresh, "store_predictions", fail)
