@@ -84,10 +84,11 @@ def _resolve(records: DataFrame, load: int, bucket_bytes: int, depth: int) -> Da
     if not overflow_count:
         return settled
 
-    slice_number = F.pmod(F.xxhash64("keep_id", *(["payload"] if depth else [])), F.col("slices"))
-    sliced = lookup(bucketed, overflowing, ["bucket"], "inner")
-    sliced = sliced.withColumn("bucket", slice_number * fan_out + F.col("bucket")).drop("slices")
-    spill = materialize(_through_tables(sliced, keep_texts=True))
+    # Even rows with one id are told apart by where they come from, which is the same if a task runs again.
+    origin = F.xxhash64("keep_id", "payload" if depth else F.spark_partition_id())
+    sliced = lookup(bucketed.withColumn("origin", origin), overflowing, ["bucket"], "inner")
+    sliced = sliced.withColumn("bucket", F.pmod("origin", "slices") * fan_out + F.col("bucket"))
+    spill = materialize(_through_tables(sliced.drop("origin", "slices"), keep_texts=True))
 
     passed_on = spill.where("kept").select(F.struct("bucket", "entry").alias("payload"), "text", *_VERDICT[:2])
     deeper = _resolve(passed_on, _total_load(passed_on, bucket_bytes), bucket_bytes, depth + 1)

@@ -37,7 +37,7 @@ def total_bits_per_byte(scored: DataFrame, *by: str) -> DataFrame:
 def fit_and_score(
     docs: DataFrame, is_held_out: Column, *, smoothing: float = 0.1, head_terms: int = HEAD_TERMS
 ) -> DataFrame:
-    """``score_texts`` under a model of the documents that are not held out, with a yardstick to judge it by.
+    """``score_texts`` under a model of the documents that are not held out, with a yardstick to measure it by.
 
     ``base_score`` is the log10 probability under exact word counts. Its tokens are the lower-cased words and one
     end per text. A token seen ``c`` times among the ``N`` training tokens, ``V`` of them distinct, has the
