@@ -1,5 +1,6 @@
 import random
 import time
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +8,33 @@ import pytest
 
 from lotwise.operators.outline_checks import geometry_audit
 from lotwise.operators.overlaps import common_areas, overlapping_parcels
+from lotwise.plans import audits, sql_terms
 from tests.awkward_tables import square, wkt
 from tests.plane_geometry import is_inside
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, duckdb_over, rows_of, table
+
+
+def column(shapes: list) -> pa.Array:
+    return pa.array([[[[{"x": x, "y": y} for x, y in ring] for ring in rings] for rings in own] for own in shapes])
+
+
+def test_the_grid_finds_the_overlaps_that_trying_all_pairs_finds(spark, data_dir):
+    outlined = f"SELECT DISTINCT objectid, outline FROM {sql_terms.PARCELS} WHERE outline IS NOT NULL ORDER BY 1"
+    names, shapes = zip(*duckdb_over(data_dir).sql(outlined).fetchall())
+    corners = [np.array(list(chain(*chain(*shape)))) for shape in shapes]
+    lows, highs = (np.array([end(own, axis=0) for own in corners]) for end in (np.min, np.max))
+    firsts, seconds = np.nonzero(np.triu(((lows[:, None] <= highs) & (lows <= highs[:, None])).all(2), 1))
+
+    outlines = column(shapes)
+    areas, common = common_areas([outlines]), common_areas([outlines.take(firsts), outlines.take(seconds)])
+    expected = [
+        (names[a], names[b], float(shared / areas[a]), float(shared / areas[b]))
+        for a, b, shared in zip(firsts, seconds, common)
+        if shared > 0 and shared >= 0.01 * min(areas[a], areas[b])
+    ]
+    assert expected
+    found = audits.parcel_overlaps(spark, data_dir).select("objectid_a", "objectid_b", "share_a", "share_b")
+    assert_same_rows(found, expected, 1e-6)
 
 
 def test_the_common_area_of_tangled_outlines_matches_point_sampling():
@@ -20,9 +45,6 @@ def test_the_common_area_of_tangled_outlines_matches_point_sampling():
         closed = [[*ring, ring[0]] for ring in rings]
         return rng.choice([[closed[:1]], [closed[:2]], [closed[:2], closed[2:]]])
 
-    def column(shapes: list) -> pa.Array:
-        return pa.array([[[[{"x": x, "y": y} for x, y in ring] for ring in rings] for rings in own] for own in shapes])
-
     pairs = [(shape(), shape()) for _ in range(12)]
     points = [((number + 0.5) / 8000, number * 0.618034 % 1) for number in range(8000)]
 
