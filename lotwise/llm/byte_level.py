@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers.pre_tokenizers import PreTokenizer
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from lotwise.llm.ragged import Ragged
 
@@ -25,6 +25,14 @@ _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x20
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
 
 
+def byte_symbols() -> np.ndarray:
+    """The character that stands for each byte in a vocabulary: its own if that is visible, else the next from 256."""
+    symbols = np.arange(256, dtype="<u2")
+    is_replaced = ~np.isin(symbols, list(map(ord, ByteLevel.alphabet())))
+    symbols[is_replaced] = 256 + np.arange(np.count_nonzero(is_replaced))
+    return symbols
+
+
 def word_ends(data: np.ndarray) -> np.ndarray:
     """The places in UTF-8 text where ASCII white space follows a character that is not white space.
 
@@ -54,7 +62,8 @@ class ByteLevelSplitter:
 
     def _cuts(self, joined: str, text_edges: list[int]) -> np.ndarray:
         """Whether a pre-token starts at each character, and at the end."""
-        added = [found.span() for text in pairwise(text_edges) for found in self._added.finditer(joined, *text)]
+        texts = pairwise(text_edges) if self._added.search(joined) else ()
+        added = [found.span() for text in texts for found in self._added.finditer(joined, *text)]
         is_edge = np.zeros(len(joined) + 1, bool)
         is_edge[text_edges + [edge for span in added for edge in span]] = True
 

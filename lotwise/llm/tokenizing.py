@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +15,17 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lotwise.llm.byte_level import ByteLevelSplitter, word_ends
+from lotwise.llm.byte_level import ByteLevelSplitter, byte_symbols, word_ends
 from lotwise.llm.ragged import Ragged, list_offsets, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each batch is matched against all the chunks that its task remembers, so larger batches pay off.
-TOKENIZER_BATCH_BYTES = 3 * 2**20
+TOKENIZER_BATCH_BYTES = 6 * 2**20
 MAX_REMEMBERED_CHUNKS = 500_000
 
 # Stands for an added token among pre-tokens, which are never empty themselves.
 _ADDED_TOKEN = ""
-_CHUNKS_PER_CALL = 256
+_PRE_TOKENS_PER_CALL = 32
 
 BatchFunction = Callable[[pa.Array], pa.ListArray]
 
@@ -46,8 +46,9 @@ class TokenizerFile:
             for token in added
         )
         self.is_byte_level = _is_plain_byte_level(spec)
-        has_spaced_token = any(re.search(r"\s", string) for string in self.added_strings)
-        self._works_by_chunk = self.is_byte_level and self._added_match_plainly and not has_spaced_token
+        self._divider = _unmerged_byte(spec["model"]) if self.is_byte_level else None
+        added_are_visible = all(re.fullmatch("[!-~]+", string) for string in self.added_strings)
+        self._works_by_chunk = self._divider is not None and self._added_match_plainly and added_are_visible
 
     def load(self) -> Tokenizer:
         """The tokenizer, without truncation or padding, and without threads beyond its task's own."""
@@ -66,9 +67,18 @@ class TokenizerFile:
 
     def encoder(self) -> BatchFunction:
         """A function from texts to the ids that the library gives them with ``add_special_tokens=False``."""
-        if self._works_by_chunk:
-            return _ChunkMemo(_chunk_encoder(self._load_for_distinct_words()))
-        return partial(_encode, self.load())
+        if not self._works_by_chunk:
+            return partial(_encode, self.load())
+        tokenizer = self._load_for_distinct_words()
+        split = ByteLevelSplitter(tokenizer.pre_tokenizer, re.compile(any_of(self.added_strings)))
+        encode = _pre_token_encoder(tokenizer, self._divider)
+
+        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
+            pre_tokens = split(chunks)
+            distinct = pre_tokens.flatten().dictionary_encode()
+            return _regrouped(encode(distinct.dictionary).take(distinct.indices), list_offsets(pre_tokens))
+
+        return _ChunkMemo(encode_chunks)
 
     def pre_tokenizer(self) -> BatchFunction:
         """A function from texts to the strings that the library hands to its model one by one."""
@@ -94,7 +104,7 @@ class TokenizerFile:
         """A function from distinct results of ``pre_tokenizer`` to the number of tokens that each becomes."""
         tokenizer = self._load_for_distinct_words()
         if self._works_by_chunk:
-            encode = _chunk_encoder(tokenizer)
+            encode = _pre_token_encoder(tokenizer, self._divider)
             return lambda terms: encode(terms).value_lengths()
 
         def count(term: str) -> int:
@@ -108,20 +118,33 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array([np.array(own, np.uint32) for own in ids], pa.list_(pa.uint32()))
 
 
-def _chunk_encoder(tokenizer: Tokenizer) -> BatchFunction:
-    """``_encode`` for many short texts. A call for each would double the time, so neighbours share one."""
-    byte_lengths = _token_byte_lengths(tokenizer)
+def _pre_token_encoder(tokenizer: Tokenizer, divider: int) -> BatchFunction:
+    """A function from pre-tokens to their ids. It takes over the byte-level ``tokenizer``.
 
-    def encode(chunks: pa.Array) -> pa.ListArray:
-        data, offsets = Ragged.of_bytes(chunks)
-        starts_call = ~np.isin(offsets, word_ends(data), kind="table")
-        starts_call[::_CHUNKS_PER_CALL] = True
-        ids = _encode(tokenizer, Ragged(data, offsets[starts_call]).to_strings()).flatten()
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(byte_lengths[ids.to_numpy()]), offsets), ids)
+    Splitting them again, or a call for each, would double the time. So they go to the model dozens at once,
+    kept apart by a ``divider`` byte that merges with nothing.
+    """
+    byte_lengths, symbols = _token_byte_lengths(tokenizer), byte_symbols()
+    tokenizer.pre_tokenizer = None
+
+    def encode(pre_tokens: pa.Array) -> pa.ListArray:
+        data, offsets = Ragged.of_bytes(pre_tokens)
+        spelled = symbols.take(np.insert(data, offsets[1:], divider)).tobytes().decode("utf-16-le")
+        starts = offsets + np.arange(len(offsets))
+        calls = (spelled[start:stop] for start, stop in pairwise([*starts[:-1:_PRE_TOKENS_PER_CALL], len(spelled)]))
+        encoded = (tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        firsts = np.searchsorted(offsets_of(byte_lengths.take(ids)), starts)
+        return pa.ListArray.from_arrays(firsts - np.arange(len(firsts)), np.delete(ids, firsts[1:] - 1))
 
     return encode
 
 
+def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two ``bounds``, joined into one."""
+    return pa.ListArray.from_arrays(list_offsets(lists)[bounds], lists.flatten())
+
+
 def strings(texts: pa.Array) -> np.ndarray:
     """Arrow strings as Python strings."""
     return texts.to_numpy(zero_copy_only=False)
@@ -145,6 +168,12 @@ def _is_plain_byte_level(spec: dict) -> bool:
     )
 
 
+def _unmerged_byte(model: dict) -> int | None:
+    """A control byte that is part of no longer token, if there is one."""
+    merged = set("".join(token for token in model["vocab"] if len(token) > 1))
+    return next((byte for byte, symbol in enumerate(byte_symbols()[:0x20]) if chr(symbol) not in merged), None)
+
+
 def _token_byte_lengths(tokenizer: Tokenizer) -> np.ndarray:
     vocabulary = tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -174,6 +203,4 @@ class _ChunkMemo:
         # Frequent chunks turn up early, so the first ones are those worth remembering.
         self._chunks, self._results = encoded.dictionary[:MAX_REMEMBERED_CHUNKS], results[:MAX_REMEMBERED_CHUNKS]
 
-        by_chunk = results.take(encoded.indices[known:])
-        offsets = list_offsets(by_chunk)[np.searchsorted(bounds, text_offsets)]
-        return pa.ListArray.from_arrays(offsets, by_chunk.flatten())
+        return _regrouped(results.take(encoded.indices[known:]), np.searchsorted(bounds, text_offsets))
