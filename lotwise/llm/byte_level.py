@@ -33,6 +33,11 @@ def byte_symbols() -> np.ndarray:
     return symbols
 
 
+def character_places(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 text starts, and then where the text ends."""
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def word_ends(data: np.ndarray) -> np.ndarray:
     """The places in UTF-8 text where ASCII white space follows a character that is not white space.
 
@@ -56,7 +61,7 @@ class ByteLevelSplitter:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = Ragged.of_bytes(texts)
-        joined, byte_places = data.tobytes().decode(), np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        joined, byte_places = data.tobytes().decode(), character_places(data)
         bounds = byte_places[np.flatnonzero(self._cuts(joined, np.searchsorted(byte_places, offsets).tolist()))]
         return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), Ragged(data, bounds).to_strings())
 

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection, Iterator
-from itertools import batched, chain, groupby
+from collections.abc import Collection, Iterator
+from functools import cache
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
+from lotwise.llm.byte_level import character_places
 from lotwise.llm.chat_template import MARKS, ChatTemplate
-from lotwise.llm.documents import Batches, whole_text
-from lotwise.llm.ragged import ranges
-from lotwise.llm.tokenizing import TokenizerFile
+from lotwise.llm.documents import Batches, map_bounded, whole_text
+from lotwise.llm.ragged import Ragged, list_offsets, ranges
+from lotwise.llm.tokenizing import TokenizerFile, strings
 from lotwise.operators.grouping import lookup, with_total_before
 from lotwise.sources.storage import dealt_out, measured_side
 
 PART_BYTES = 2**19
 _TURN_OVERHEAD = 32
-_ROWS_PER_BATCH = 32
+_AUDITS_PER_BATCH = 1024
 
 _FORMATTED = pa.schema(
     {
@@ -67,25 +70,24 @@ def format_conversations(
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are all kept. A null role or
     text is empty, and the rows without an id are one conversation. Other columns are ignored.
     """
-    tokenizer_file = TokenizerFile(tokenizer_path)
+    tokenizer_file = TokenizerFile(tokenizer_path, MARKS)
     if not tokenizer_file.is_byte_level:
         raise ValueError("chat formatting needs a byte-level tokenizer, whose tokens spell out the text")
     template = ChatTemplate(tokenizer_file.added_strings)
 
-    def sequences(batches: Batches) -> Iterator[dict]:
-        tokenizer = _chat_tokenizer(tokenizer_file)
-        for row in _rows(batches):
-            said = [(turn["role"], turn["text"]) for turn in row.pop("turns")]
-            formatted, spans = template.render(said, opens=row["part"] == 0)
-            encoding = tokenizer.encode(formatted, add_special_tokens=False)
-            trained = [span for span, (role, _) in zip(spans, said) if role in trained_roles]
-            ids, mask = np.array(encoding.ids, np.int32), overlap_mask(encoding.offsets, trained)
-            yield row | {"formatted": formatted, "token_ids": ids, "loss_mask": mask}
+    def sequences(batches: Batches) -> Batches:
+        encoder = cache(tokenizer_file.encoder_with_offsets)
+        for batch in batches:
+            formatted, trained_spans = _rendered(batch, template, trained_roles)
+            ids, token_spans = encoder()(formatted)
+            mask = pa.ListArray.from_arrays(list_offsets(ids), overlap_mask(token_spans, trained_spans))
+            yield pa.record_batch([batch["conv_id"], batch["part"], formatted, ids, mask], schema=_FORMATTED)
 
     def encoded(parts: DataFrame, is_whole: bool) -> DataFrame:
         grouped = dealt_out(parts, "conv_id", *([] if is_whole else ["part"])).groupBy("conv_id", "part")
-        gathered = grouped.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-        return _map_to_rows(gathered, sequences, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
+        gathered = grouped.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.sum(size).alias("size"))
+        formatted = map_bounded(gathered, sequences, from_arrow_schema(_FORMATTED), itemgetter("size"))
+        return formatted.withColumn("is_whole", F.lit(is_whole))
 
     order = ["unnumbered", "turn", "role", "text"]
     rows = turns.select(
@@ -107,10 +109,28 @@ def format_conversations(
     return wholes.union(encoded(placed.withColumn("part", F.floor(F.col("before") / part_bytes)), is_whole=False))
 
 
-def overlap_mask(token_spans: list[tuple[int, int]], turn_spans: list[tuple[int, int]]) -> np.ndarray:
+def _rendered(
+    parts: pa.RecordBatch, template: ChatTemplate, trained_roles: Collection[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """Each row's ``turns`` as one string, and the trained texts' spans of bytes in those strings laid end to end."""
+    turns = parts["turns"].flatten()
+    said = list(zip(strings(turns.field("role")), strings(turns.field("text"))))
+    rendered, trained, length = [], [], 0
+    for part, (first, end) in zip(parts["part"].to_pylist(), pairwise(list_offsets(parts["turns"]).tolist())):
+        string, spans = template.render(said[first:end], opens=part == 0)
+        for (role, _), (start, stop) in zip(said[first:end], spans):
+            if role in trained_roles:
+                trained.append((length + start, length + stop))
+        rendered.append(string)
+        length += len(string)
+    formatted = pa.array(rendered, pa.string())
+    return formatted, character_places(Ragged.of_bytes(formatted).values).take(np.array(trained, np.int64))
+
+
+def overlap_mask(token_spans: ArrayLike, turn_spans: ArrayLike) -> np.ndarray:
     """Whether each token overlaps one of the turns. Both are sorted, so two binary searches settle a turn."""
-    tokens = np.fromiter(chain.from_iterable(token_spans), np.int64).reshape(-1, 2)
-    turns = np.array([span for span in turn_spans if span[0] < span[1]], np.int64).reshape(-1, 2)
+    tokens, turns = (np.asarray(spans, np.int64).reshape(-1, 2) for spans in (token_spans, turn_spans))
+    turns = turns[turns[:, 0] < turns[:, 1]]
     firsts = np.searchsorted(tokens[:, 1], turns[:, 0], "right")
     ends = np.searchsorted(tokens[:, 0], turns[:, 1], "left")
     mask = np.zeros(len(tokens), bool)
@@ -125,11 +145,11 @@ def audit_formatted(formatted: DataFrame, tokenizer_path: str | None = None) ->
     string. ``loss_chars`` and ``loss_sha256`` are those of the masked ids, decoded and unescaped. A digest
     cannot be computed in pieces, so the parts of a long conversation stream through one task, in order.
     """
-    tokenizer_file = TokenizerFile(tokenizer_path)
+    tokenizer_file = TokenizerFile(tokenizer_path, MARKS)
     template = ChatTemplate(tokenizer_file.added_strings)
 
     def audits(batches: Batches) -> Iterator[dict]:
-        tokenizer = _chat_tokenizer(tokenizer_file)
+        tokenizer = cache(tokenizer_file.load)
         columns = ("formatted", "token_ids", "loss_mask")
         rows = (row for batch in batches for row in zip(batch["conv_id"].to_pylist(), *batch.select(columns).columns))
         for conv_id, parts in groupby(rows, itemgetter(0)):
@@ -138,7 +158,7 @@ def audit_formatted(formatted: DataFrame, tokenizer_path: str | None = None) ->
             for _, string, ids, mask in parts:
                 string, trained = string.as_py(), ids.values.filter(mask.values).to_numpy().tolist()
                 said = template.parse(string)
-                loss_text = template.unescape(tokenizer.decode(trained, skip_special_tokens=False))
+                loss_text = template.unescape(tokenizer().decode(trained, skip_special_tokens=False))
                 turns_digest.update("".join(f"{role}\n{text}\n" for role, text in said).encode())
                 loss_digest.update(loss_text.encode())
                 totals += len(said), len(loss_text), len(string), len(ids), len(trained)
@@ -146,27 +166,12 @@ def audit_formatted(formatted: DataFrame, tokenizer_path: str | None = None) ->
             digests = {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
             yield {"conv_id": conv_id, **counts, **digests}
 
-    in_parts = formatted.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_to_rows(formatted.where("is_whole"), audits, _AUDIT).union(_map_to_rows(in_parts, audits, _AUDIT))
-
-
-def _chat_tokenizer(tokenizer_file: TokenizerFile) -> Tokenizer:
-    """The tokenizer with the marks as special tokens. Those that it lacks get the next free ids, in order."""
-    tokenizer = tokenizer_file.load()
-    tokenizer.add_special_tokens(list(MARKS))
-    # A post-processor may trim white space off the offsets, which would leave tokens outside their turn.
-    tokenizer.post_processor = None
-    return tokenizer
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
-
-
-def _map_to_rows(table: DataFrame, function: Callable[[Batches], Iterator[dict]], schema: pa.Schema) -> DataFrame:
     def in_batches(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pylist(list(rows), schema) for rows in batched(function(batches), _ROWS_PER_BATCH))
+        return (pa.RecordBatch.from_pylist(list(rows), _AUDIT) for rows in batched(audits(batches), _AUDITS_PER_BATCH))
 
-    return table.mapInArrow(in_batches, from_arrow_schema(schema))
+    def audited(rows: DataFrame) -> DataFrame:
+        schema = from_arrow_schema(_AUDIT)
+        return map_bounded(rows, in_batches, schema, lambda batch: pc.binary_length(batch["formatted"]))
+
+    in_parts = formatted.where(~F.col("is_whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return audited(formatted.where("is_whole")).union(audited(in_parts))

@@ -27,7 +27,8 @@ class ChatTemplate:
     def __init__(self, reserved: Sequence[str] = ()) -> None:
         if any(len(string) < 2 or "\\" in string for string in reserved):
             raise ValueError("a reserved string needs two characters or more, and no backslash")
-        self._to_escape = re.compile(rf"\\|(?={any_of([*MARKS, *reserved])}).", re.DOTALL)
+        openings = (f"{re.escape(string[0])}(?={re.escape(string[1:])})" for string in (*MARKS, *reserved))
+        self._to_escape = re.compile("|".join([r"\\", *openings]))
         self._marks = re.compile(f"({any_of(list(MARKS))})")
         self._role_closed_by = {closing: role for role, (_, closing) in TURN_MARKS.items()}
 

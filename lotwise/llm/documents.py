@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import lotwise
 from lotwise.llm.ragged import offsets_of
@@ -53,17 +54,28 @@ def map_texts(
     texts: DataFrame, function: Callable[[Batches], Batches], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """``mapInArrow`` on batches that hold at most ``batch_bytes`` of ``text`` before their last row."""
-    fill_in_settings(texts.sparkSession, _ARROW_DEFAULTS)
+    return map_bounded(texts, function, schema, lambda batch: pc.binary_length(batch["text"]), batch_bytes)
+
+
+def map_bounded(
+    rows: DataFrame,
+    function: Callable[[Batches], Batches],
+    schema: StructType | str,
+    row_bytes: Callable[[pa.RecordBatch], pa.Array],
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` on batches whose ``row_bytes`` add up to at most ``batch_bytes`` before their last row."""
+    fill_in_settings(rows.sparkSession, _ARROW_DEFAULTS)
 
     def bounded(batches: Batches) -> Batches:
         reuse_freed_memory()
         for batch in filter(len, batches):
-            before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+            before = offsets_of(row_bytes(batch).to_numpy())[:-1]
             cuts = np.flatnonzero(np.diff(before // batch_bytes)) + 1
             for start, stop in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(start, stop - start)
 
-    return texts.mapInArrow(lambda batches: function(bounded(batches)), schema)
+    return rows.mapInArrow(lambda batches: function(bounded(batches)), schema)
 
 
 def reuse_freed_memory() -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -33,11 +33,16 @@ BatchFunction = Callable[[pa.Array], pa.ListArray]
 class TokenizerFile:
     """The content of a tokenizer's JSON file. It travels with the tasks, so executors need no copy.
 
-    ``path`` defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
+    ``path`` defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names. Those of the
+    ``special_tokens`` that the file lacks get the next free ids, in order.
     """
 
-    def __init__(self, path: str | None = None) -> None:
+    def __init__(self, path: str | None = None, special_tokens: Sequence[str] = ()) -> None:
         self._json = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+        if special_tokens:
+            extended = self.load()
+            extended.add_special_tokens(list(special_tokens))
+            self._json = extended.to_str()
         spec = json.loads(self._json)
         added = spec["added_tokens"]
         self.added_strings = [token["content"] for token in added]
@@ -80,6 +85,17 @@ class TokenizerFile:
 
         return _ChunkMemo(encode_chunks)
 
+    def encoder_with_offsets(self) -> Callable[[pa.Array], tuple[pa.ListArray, np.ndarray]]:
+        """``encoder`` for a byte-level tokenizer, with each token's span of bytes in the texts laid end to end."""
+        encode, byte_lengths = self.encoder(), _token_byte_lengths(self.load())
+
+        def with_offsets(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+            ids = encode(texts)
+            edges = offsets_of(byte_lengths.take(ids.flatten().to_numpy()))
+            return ids, np.column_stack([edges[:-1], edges[1:]])
+
+        return with_offsets
+
     def pre_tokenizer(self) -> BatchFunction:
         """A function from texts to the strings that the library hands to its model one by one."""
         if not self._added_match_plainly:

@@ -9,6 +9,7 @@ import pytest
 from lotwise.llm import jobs
 from lotwise.llm.chat_formatting import PART_BYTES, audit_formatted, format_conversations, overlap_mask
 from lotwise.llm.chat_template import MARKS, ChatTemplate
+from lotwise.llm.tokenizing import TokenizerFile
 from tests.llm.corpus import awkward_rows, library_ids, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -60,6 +61,31 @@ def test_a_conversation_is_rendered_encoded_and_masked(spark):
     assert row.loss_mask == [False] * len(prompt) + [True] * len(answer) + [False]
 
 
+def test_ids_and_mask_agree_with_the_offsets_of_the_tokenizer_library(spark):
+    rng = random.Random(17)
+    texts = [text or "" for _, text in awkward_rows()] + [tricky_text(rng) for _ in range(600)]
+    rows = [(place // 4, place, rng.choice(["assistant", "user", "tool"]), text) for place, text in enumerate(texts)]
+    tokenizer_file = TokenizerFile(special_tokens=MARKS)
+    library, template = tokenizer_file.load(), ChatTemplate(tokenizer_file.added_strings)
+    # A post-processor may trim white space off the offsets.
+    library.post_processor = None
+
+    formatted = format_conversations(frame(spark, COLUMNS, rows)).collect()
+    assert len(formatted) == rows[-1][0] + 1
+    for row in formatted:
+        said = [(role, text) for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        string, spans = template.render(said)
+        encoding = library.encode(string, add_special_tokens=False)
+        trained = [span for span, (role, _) in zip(spans, said) if role == "assistant"]
+        mask = [any(start <= first < stop for start, stop in trained) for first, _ in encoding.offsets]
+        assert (row.formatted, row.token_ids, row.loss_mask) == (string, encoding.ids, mask)
+
+
+def test_without_a_trained_role_nothing_is_masked(spark):
+    (row,) = format_conversations(frame(spark, COLUMNS, [(1, 0, "user", "Anyone?")])).collect()
+    assert row.loss_mask == [False] * len(row.token_ids)
+
+
 @pytest.mark.parametrize("part_bytes", [PART_BYTES, 300])
 def test_awkward_turns_read_back_exactly(spark, part_bytes):
     rng = random.Random(16)
