@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.parsing import finite, leading_integer, number
+from lotwise.functions.parsing import LARGEST_QUANTITY, finite, leading_integer, number
 from lotwise.functions.text import or_blank
 from lotwise.operators.areas import area_outlines
-from lotwise.operators.grouping import top_k
+from lotwise.operators.grouping import lookup, top_k
 from lotwise.operators.roll import accounts, with_position
 from lotwise.operators.spatial import extent_columns, locate_points
 from lotwise.operators.text_joins import join_containing
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import broadcast_if_small, materialize
 
 # How many results a search lists, and the margin that the map leaves around them as a share of their box.
 PAGE_LENGTH = 100
 MAP_PADDING = 0.15
 
 _ANYWHERE = "anywhere"
+# The most characters in a clue to an address. All other clues are longer, so the kinds never clash.
+_TEXT_CLUE_LENGTH = 3
+_NO_CLUE = "anything"
+# A value doubles within each band, so a step is about 2% wide.
+_STEPS_PER_BAND = 32
 
 
 def matching_accounts(filters: DataFrame, roll: DataFrame, boundaries: DataFrame) -> DataFrame:
     """One row per filter and account that meets all of the filter's non-null conditions.
 
-    Every filter has a scope, which is its area or else "anywhere". An account is listed once in each scope
-    that it lies in, so it only meets the filters of those scopes, through the substring join.
+    Every filter has a scope, which is its area or else "anywhere", and asks there for a clue: the start of its
+    text, or else a stretch of its value range. An account offers its own clues in each scope that it lies in,
+    so it only meets the filters that it may well match, and each of those once.
     """
     listed = materialize(
         with_position(accounts(roll, "location", "market_value", "shape")).select(
@@ -52,10 +58,52 @@ def matching_accounts(filters: DataFrame, roll: DataFrame, boundaries: DataFrame
         finite("max_value").alias("high"),
     )
     in_range = (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
-    matches = join_containing(scoped, conditions, ["scope"]).where(in_range)
+    block = ["scope", "clue"]
+    asking = conditions.withColumn("clue", F.explode(_asked_clues(F.col("needle"), low, high)))
+    offering = scoped.withColumn("clue", F.explode(_offered_clues(F.col("text"), value)))
+    asked_for = lookup(offering, broadcast_if_small(asking.select(block).distinct()), block, "left_semi")
+    matches = join_containing(asked_for, asking, block).where(in_range)
     return matches.select("filter_id", "property_id", "location", "market_value", "whole_value", "lng", "lat")
 
 
+def _offered_clues(text: Column, value: Column) -> Column:
+    """The distinct characters and short pieces of an account's address, and the step and band of its value."""
+    pieces = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in (1, _TEXT_CLUE_LENGTH))
+    step = _step(value)
+    others = F.array(F.lit(_NO_CLUE), _value_clue("step", step), _value_clue("band", _band(step)))
+    return F.concat(F.array_union(*pieces), others)
+
+
+def _asked_clues(needle: Column, low: Column, high: Column) -> Column:
+    """Clues of which every match of a filter offers exactly one. A range is whole bands, with steps at its ends."""
+    first, last = _step(F.coalesce(low, F.lit(-LARGEST_QUANTITY))), _step(F.coalesce(high, F.lit(LARGEST_QUANTITY)))
+    lower_end = F.sequence(first, F.least(last, (_band(first) + 1) * _STEPS_PER_BAND - 1))
+    upper_end = F.sequence(F.greatest(first, _band(last) * _STEPS_PER_BAND), last)
+    between = F.array_except(F.sequence(_band(first), _band(last)), F.array(_band(first), _band(last)))
+    steps = F.transform(F.array_union(lower_end, upper_end), lambda step: _value_clue("step", step))
+    bands = F.transform(between, lambda band: _value_clue("band", band))
+
+    start_length = F.when(F.length(needle) >= _TEXT_CLUE_LENGTH, _TEXT_CLUE_LENGTH).otherwise(1)
+    return (
+        F.when(needle != "", F.array(F.left(needle, start_length)))
+        .when(low.isNull() & high.isNull(), F.lit([_NO_CLUE]))
+        .when(first <= last, F.concat(steps, bands))
+    )
+
+
+def _step(value: Column) -> Column:
+    """A whole number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * _STEPS_PER_BAND)
+
+
+def _band(step: Column) -> Column:
+    return F.floor(step / _STEPS_PER_BAND)
+
+
+def _value_clue(kind: str, place: Column) -> Column:
+    return F.concat(F.lit(f"{kind} "), place.cast("string"))
+
+
 def first_page(matches: DataFrame, length: int = PAGE_LENGTH) -> DataFrame:
     """The first ``length`` matches of each filter by account number."""
     listed = matches.select("filter_id", "property_id", "location", "market_value")
