@@ -43,6 +43,11 @@ class Location:
         """The paths that match this one as a pattern, in order."""
         return sorted(found.getPath().toString() for found in self._files.globStatus(self._path) or ())
 
+    def matches_from_last(self) -> Iterator[str]:
+        """``matches`` in reverse, each fetched only when it is needed."""
+        found = self._files.globStatus(self._path) or ()
+        return (found[place].getPath().toString() for place in reversed(range(len(found))))
+
     def size(self) -> int:
         """The bytes of all files here."""
         return self._files.getContentSummary(self._path).getLength()

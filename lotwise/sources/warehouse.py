@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ class _Write(NamedTuple):
     number: int
     kind: str
     key: list[str]
-    batch: str
+    batch: int | None
 
 
 class Table:
@@ -58,7 +58,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return any(self._newest_first())
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -67,7 +67,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which new readers no longer need."""
         current = self._current()
-        return [write.path for write in self._writes() if write.number < current[0].number]
+        return sorted(write.path for write in self._newest_first() if write.number < current[0].number)
 
     def read(self) -> DataFrame:
         """The table as it is now. Before its first write, a table with a declared schema is empty."""
@@ -105,33 +105,40 @@ class Table:
 
     def next_folder(self) -> str:
         """Where the next replacement goes, for a writer that leaves the ``COMPLETE_MARKER`` itself."""
-        return self._folder_after(self._writes(), "replace", None)
+        return self._next_folder("replace", None)
 
-    def _folder_after(self, writes: list[_Write], kind: str, batch: int | None) -> str:
+    def _next_folder(self, kind: str, batch: int | None) -> str:
         """The random ending keeps a new folder clear of what a failed attempt left."""
-        number = max((write.number for write in writes), default=0) + 1
+        number = next((write.number for write in self._newest_first()), 0) + 1
         return f"{self.path}/{number:08d}.{kind}.{'none' if batch is None else batch}.{uuid.uuid4().hex[:8]}"
 
-    def _writes(self) -> list[_Write]:
+    def _newest_first(self) -> Iterator[_Write]:
+        """The complete writes. A caller that stops early never looks into the folders of older ones."""
+        for path in Location(self.spark, f"{self.path}/*.*.*.*").matches_from_last():
+            if Location(self.spark, f"{path}/{COMPLETE_MARKER}").exists():
+                number, action, batch, _ = path.rpartition("/")[2].split(".")
+                kind, *key = action.split("-")
+                yield _Write(path, int(number), kind, key, None if batch == "none" else int(batch))
+
+    def _current(self) -> list[_Write]:
         writes = []
-        for marker in Location(self.spark, f"{self.path}/*.*.*.*/{COMPLETE_MARKER}").matches():
-            path = marker.rpartition("/")[0]
-            number, action, batch, _ = path.rpartition("/")[2].split(".")
-            kind, *key = action.split("-")
-            writes.append(_Write(path, int(number), kind, key, batch))
+        for write in self._newest_first():
+            writes.insert(0, write)
+            if write.kind == "replace":
+                break
         return writes
 
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0) :]
+    def _holds(self, batch: int) -> bool:
+        """Whether a micro-batch is stored. Their numbers rise, so the search ends at the first that is no greater."""
+        stored = (write.batch for write in self._newest_first() if write.batch is not None)
+        return next((number for number in stored if number <= batch), None) == batch
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
-        writes = self._writes()
-        if batch is not None and any(write.batch == str(batch) for write in writes):
+        if batch is not None and self._holds(batch):
             # A replayed micro-batch must still be computed in full, or the stream's state is not committed.
             rows.write.format("noop").mode("append").save()
         else:
-            folder = self._folder_after(writes, kind, batch)
+            folder = self._next_folder(kind, batch)
             rows.write.format(self.file_format).options(**_WRITE_OPTIONS).save(folder)
             logger.info("stored %s", folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.sources import warehouse as warehouse_module
 from lotwise.sources.storage import Location, materialize, materialize_only, shared_folder
-from lotwise.sources.warehouse import MAX_UPSERTS, Warehouse
+from lotwise.sources.warehouse import COMPLETE_MARKER, MAX_UPSERTS, Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
 COLUMNS = "key string, value bigint"
@@ -84,6 +84,25 @@ def test_many_appends_are_merged_and_replays_are_still_skipped(spark, warehouse,
     assert_same_rows(table.read(), [("a", batch) for batch in range(4)])
 
 
+def test_a_write_or_read_never_looks_into_superseded_versions(spark, warehouse, output, monkeypatch):
+    for number in range(1, 301):
+        folder = output / f"live/sample/{number:08d}.replace.{number}.00000000"
+        folder.mkdir(parents=True)
+        (folder / COMPLETE_MARKER).touch()
+    table, looked_at, exists = warehouse.table("live/sample"), set(), Location.exists
+
+    def watched(location: Location) -> bool:
+        looked_at.add(location.uri())
+        return exists(location)
+
+    monkeypatch.setattr(Location, "exists", watched)
+    for value in (1, 2):
+        table.replace(frame(spark, COLUMNS, [("a", value)]), batch=301)
+    assert_same_rows(table.read(), [("a", 1)])
+    assert len(looked_at) == 2
+    assert len(table.superseded()) == 300
+
+
 def test_only_the_scratch_tables_on_the_way_to_a_result_are_removed(spark, tmp_path):
     earlier, on_the_way = materialize(spark.range(2)), []
 
