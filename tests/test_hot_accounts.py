@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lotwise.jobs import JOBS
 from lotwise.operators import grouping
 from lotwise.operators.grouping import HotKeys
-from tests.support import assert_matches_sql, configured, write_inputs
+from lotwise.operators.tiling import valued_parcels
+from lotwise.sources.tables import read_tables
+from tests.support import assert_matches_sql, configured, frame, write_inputs
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -45,3 +47,14 @@ def test_the_hot_account_is_joined_in_many_tasks(spark, skewed_dir, monkeypatch,
         assert_matches_sql(JOBS[name](spark, skewed_dir), name, skewed_dir)
     assert sum(rows_by_task) == 500
     assert max(rows_by_task) < 170
+
+
+def test_the_hot_account_meets_its_parcel_in_many_tasks(spark, skewed_dir, monkeypatch):
+    predictions, assessments = read_tables(spark, skewed_dir, "value_estimates", "assessments")
+    parcels = frame(spark, "brt_id string, outline string", [("hot", None), ("1", None)])
+    monkeypatch.setattr(grouping, "GROUP_LIMIT", 5)
+    with configured(spark, UNAIDED):
+        tasks = valued_parcels(predictions, parcels, assessments).withColumn("task", F.spark_partition_id())
+        rows_by_task = [row["count"] for row in tasks.where("property_id = 'hot'").groupBy("task").count().collect()]
+    assert sum(rows_by_task) == 500
+    assert max(rows_by_task) < 170
