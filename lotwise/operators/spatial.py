@@ -35,6 +35,13 @@ def locate_points(points: DataFrame, outlines: DataFrame, *, fewer_points: bool
 
     The outlines are measured for a broadcast, or with ``fewer_points`` the points are.
     """
+    cells, probes = _filed_in_cells(outlines), in_every_grid(points)
+    larger, smaller = (cells, probes) if fewer_points else (probes, cells)
+    pairs = lookup(larger, broadcast_if_small(smaller), CELL, "inner")
+    return pairs.where(_is_in_outline()).select(*points.columns, *outlines.drop("outline").columns)
+
+
+def _is_in_outline() -> Column:
     lng, lat = F.col("lng"), F.col("lat")
 
     def crossed(edge: Column) -> Column:
@@ -43,11 +50,7 @@ def locate_points(points: DataFrame, outlines: DataFrame, *, fewer_points: bool
         return (low["y"] <= lat) & (lat < high["y"]) & (lng < crossing)
 
     nearby = F.coalesce(F.col("_bands")[_band_of(lat) - _first_band()], _northward_edges("_polygons"))
-    inside = F.exists(nearby, lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1)
-    cells, probes = _filed_in_cells(outlines), _probes(points)
-    larger, smaller = (cells, probes) if fewer_points else (probes, cells)
-    pairs = lookup(larger, broadcast_if_small(smaller), CELL, "inner")
-    return pairs.where(F.when(_is_in_box(), inside)).select(*points.columns, *outlines.drop("outline").columns)
+    return F.when(_is_in_box(), F.exists(nearby, lambda edges: F.size(F.filter(edges, crossed)) % 2 == 1))
 
 
 def fitting_cell_size() -> Column:
@@ -65,7 +68,7 @@ def in_cells(boxes: DataFrame) -> DataFrame:
     return boxes
 
 
-def _probes(points: DataFrame) -> DataFrame:
+def in_every_grid(points: DataFrame) -> DataFrame:
     """Each point in its cell of every grid."""
     lng, lat, size = F.col("lng"), F.col("lat"), F.col("_size")
     return (
@@ -129,12 +132,12 @@ def _northward_edges(polygons: str) -> Column:
     return F.transform(map_rings(polygons, lambda ring: map_edges(ring, northward)), lambda rings: F.flatten(rings))
 
 
-def parcels_near(positions: DataFrame, parcels: DataFrame) -> DataFrame:
-    """The parcels whose box holds one of the positions. Only boxes and hashes are moved to find them."""
+def parcels_near(probes: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The parcels whose box holds one of the points ``in_every_grid``. Only boxes and hashes are moved."""
     hashed = parcels.withColumn("_shape", F.xxhash64("geog"))
     boxes = with_computed(with_outline(hashed).where(F.isnotnull("outline")), _box=record(**bounds("outline")))
     cells = in_cells(boxes.select("_shape", "_box", fitting_cell_size().alias("_size")))
-    near = lookup(cells, broadcast_if_small(_probes(positions)), CELL, "inner").where(_is_in_box())
+    near = lookup(cells, probes, CELL, "inner").where(_is_in_box())
     return lookup(hashed, broadcast_if_small(near.select("_shape").distinct()), ["_shape"], "left_semi").drop("_shape")
 
 
@@ -145,10 +148,12 @@ def parcels_under(points: DataFrame, parcels: DataFrame, *columns: str) -> DataF
     stacked parcels share an outline. Each distinct position is therefore tested once against each distinct
     outline, and only the hits are multiplied out.
     """
-    digest, positions = F.sha2("geog", 256).alias("digest"), points.select("lng", "lat").distinct()
-    near = parcels_near(positions, parcels.select("objectid", *columns, "geog"))
+    digest = F.sha2("geog", 256).alias("digest")
+    probes = broadcast_if_small(in_every_grid(points.select("lng", "lat").distinct()))
+    near = materialize(parcels_near(probes, parcels.select("objectid", *columns, "geog")))
     outlines = with_outline(near.select("geog").distinct()).select(digest, "outline")
-    hits = locate_points(positions, outlines, fewer_points=True)
+    hits = lookup(_filed_in_cells(outlines), probes, CELL, "inner").where(_is_in_outline())
+    hits = hits.select("lng", "lat", "digest")
     found = lookup(near.select("objectid", *columns, digest).distinct(), hits, ["digest"], "inner").drop("digest")
     return lookup(points, found, ["lng", "lat"], "inner")
 

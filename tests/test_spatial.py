@@ -5,7 +5,7 @@ import pytest
 
 from lotwise.operators.comparables import nearest_sales
 from lotwise.operators.ingest import outlined_parcels
-from lotwise.operators.spatial import extents, locate_points, parcels_near
+from lotwise.operators.spatial import extents, in_every_grid, locate_points, parcels_near
 from tests.awkward_tables import square, wkt
 from tests.plane_geometry import is_inside, star
 from tests.support import assert_same_rows, frame, table
@@ -50,7 +50,7 @@ def test_only_parcels_whose_box_holds_a_tap_go_on_to_the_exact_test(spark):
     rings = {"tapped": square(0, 0), "around it": square(-5, -5, 20), "next door": square(1, 0), "far": square(90, 0)}
     parcels = table(spark, "parcels", [{"objectid": name, "geog": wkt([[ring]])} for name, ring in rings.items()])
     taps = frame(spark, "lng double, lat double", [square(0.9, 0.5)[0], (None, None)])
-    assert_same_rows(parcels_near(taps, parcels).select("objectid"), [("tapped",), ("around it",)])
+    assert_same_rows(parcels_near(in_every_grid(taps), parcels).select("objectid"), [("tapped",), ("around it",)])
 
 
 def test_extents_skip_failed_geocodes(spark):
