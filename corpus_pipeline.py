@@ -1,7 +1,8 @@
 """From raw documents to token shards for training: filter, deduplicate, decontaminate, mix and tokenise.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents with their columns unchanged.
+tables. All but the last return documents with their columns unchanged, whatever those are called. Every stage
+works on whole texts of any length, takes a null text for an empty one, and returns no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -20,27 +21,47 @@ from lotwise.sources.tables import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker fitted to ``labels`` rejects."""
+    """Drop the documents that a ranker fitted to ``labels`` rejects.
+
+    Only the text decides, so equal texts and repeated rows stay or go together, with or without an id. Null
+    labels are ignored. Without both good and poor labels, every document stays.
+    """
     return drop_low_quality(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is connected by 80% similarity on five-word shingles."""
+    """Keep one document of each group that is connected by 80% similarity on five-word shingles.
+
+    The smallest ``doc_id`` stays, a null id counting as the greatest. A repeated row stays at most once. Texts
+    without words are copies of nothing.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``.
+
+    Repeated rows stay or go together, and rows that share an id or have none go by their own texts. A text or
+    item of fewer than five words matches nothing. With an empty benchmark, every document stays.
+    """
     return drop_contaminated(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until the sources have their target shares. Copies keep their ``doc_id``."""
+    """Repeat and thin the documents until the sources have their target shares. Copies keep their ``doc_id``.
+
+    A null source is a source, the last in order. A source without any words is left out. Repeated rows all
+    count towards their source's size, and each gets the same number of copies, at most three.
+    """
     return mix_sources(spread(docs, "doc_id"), SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write token shards, and list from the files where each document starts, its length and its checksum."""
+    """Write token shards, and list from the files where each document starts, its length and its checksum.
+
+    Every row is written, repeats too, in order of ``doc_id`` with nulls first. Rows that share an id are
+    ordered by a hash of their text. An empty text is the end id alone.
+    """
     return store_tokens(docs, output_dir)
 
 

@@ -8,12 +8,13 @@ import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.support import frame
+from tests.support import arrow_schema, frame
 
 COMMON_WORDS = ["the", "of", "and", "to", "in", "a", "is", "that"]
 SYLLABLES = ["an", "re", "tion", "th", "er", "ou", "ble", "ing", "st", "ly", "é", "en"]
@@ -77,6 +78,19 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in ("text_hash", "_row", "count", "a.b", *names)})
 
 
+def write_corpus(folder: Path, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
+    tables = {
+        "documents": ("doc_id bigint, text string, source string, copies string", docs),
+        "labels": ("doc_id bigint, quality bigint", labels),
+        "benchmark": ("item_id bigint, text string", items),
+    }
+    for name, (columns, rows) in tables.items():
+        schema = arrow_schema(columns)
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def sample_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 

@@ -13,8 +13,8 @@ import pytest
 
 import corpus_pipeline
 from lotwise.llm import jobs, jobs_sql
-from tests.llm.corpus import awkward_rows, library_ids, prose
-from tests.support import arrow_schema, assert_same_table, rows_of
+from tests.llm.corpus import awkward_rows, library_ids, prose, write_corpus
+from tests.support import assert_same_table, rows_of
 
 
 def documents_in(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -40,19 +40,6 @@ def test_word_counts_match_their_sql_and_the_model_beats_them_on_held_out_texts(
     assert held_out["base_score"].sum() < held_out["score"].sum() < 0
 
 
-def write_corpus(folder: Path, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
-    tables = {
-        "documents": ("doc_id bigint, text string, source string, copies string", docs),
-        "labels": ("doc_id bigint, quality bigint", labels),
-        "benchmark": ("item_id bigint, text string", items),
-    }
-    for name, (columns, rows) in tables.items():
-        schema = arrow_schema(columns)
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
-
-
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(19)
     item, clean = prose(rng, 30), {doc_id: prose(rng, 200) for doc_id in range(100, 160)}
