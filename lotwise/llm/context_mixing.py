@@ -1,24 +1,25 @@
 """Context mixing, after Mahoney, "Adaptive weighing of context models for lossless data compression" (2005).
 
-A symbol is predicted one yes-or-no decision at a time. Each of several contexts hashes to a slot that has
+A symbol is predicted one yes-or-no decision at a time. Each of several contexts has a slot of its own that has
 counted how that decision went before, and a small logistic mixer combines what the slots say.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from lotwise.llm.ragged import Ragged, offsets_of, owners_of, ranges, run_starts
+from lotwise.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from lotwise.llm.words import random_keys, scramble
 
 CONTEXT_COUNT = 3
 # The mixer first learns after so many symbols of a sequence, and then after every so many.
 FIRST_STEP, LATER_STEPS = 256, 1024
-# So many symbols are spelled out as decisions at once, however long a sequence is.
-_RUN_SYMBOLS = 2**12
+# So many keys or symbols at once keep their arrays in the processor's cache.
+_RUN = 2**13
 
 # A slot's state is its log-odds in these units, with its confidence in the two lowest bits.
 _STATE_UNIT = 1 / 1024
@@ -38,25 +39,60 @@ class Symbols(NamedTuple):
     leaves: Ragged
     contexts: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Symbols:
+        """The sequences with the given numbers."""
+        places = ranges(self.leaves.offsets[rows], self.leaves.lengths()[rows])
+        return Symbols(self.leaves.take(rows), self.contexts[:, places])
+
+
+class Counts(NamedTuple):
+    """Distinct ``Coding.keys`` in order, and how often each was seen."""
+
+    keys: np.ndarray
+    amounts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, amounts: np.ndarray) -> Counts:
+        """Add up the ``amounts`` of equal ``keys``."""
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys := keys[order]))
+        return cls(keys[starts], np.add.reduceat(amounts[order], starts, dtype=np.int64))
+
+
+class Decisions(NamedTuple):
+    """The contexts' ``states`` and the ``bits``, where each symbol's start, and where each sequence's symbols do."""
+
+    states: np.ndarray
+    bits: np.ndarray
+    symbol_offsets: np.ndarray
+    sequence_offsets: np.ndarray
+
+
+# Gives the ``Coding.branches`` of distinct keys in order, wherever the counts are kept.
+BranchesOf = Callable[[np.ndarray], Ragged]
+
 
 class Coding(NamedTuple):
-    """How symbols become decisions, and where in one flat table each context keeps its slots.
+    """How symbols become decisions, and under which key each context counts them.
 
     A symbol is a path in a Shannon-Fano tree. That takes the fewest decisions, and where no context knows
-    better, even odds already give each symbol its overall share. ``paths`` lists the steps ``node << 1 | bit``
-    for each leaf. Likewise a *cell* of the table is ``slot << 1 | bit``.
+    better, even odds already give each symbol its overall share. ``ranks`` numbers the leaves from left to right,
+    and ``paths`` lists the steps ``split << 1 | bit`` for each rank, with ``split`` leaves of the tree to the left.
+
+    A *key* is a context's hash with a rank in its lowest bits. The keys under any branch are thus neighbours,
+    and the counts of the symbols give those of all decisions.
     """
 
     paths: Ragged
+    ranks: np.ndarray
     tree_size: int
-    table_bits: int
 
     @classmethod
-    def fit(cls, counts: np.ndarray, table_bits: int) -> Coding:
+    def fit(cls, counts: np.ndarray) -> Coding:
         """The coding for a corpus that reaches the leaves ``counts[tree, symbol]`` times.
 
         With each tree's leaves in descending order of weight, every range is halved by weight until one leaf is
-        left. Nodes are numbered depth first, so that the slots along a path tend to share cache lines.
+        left.
         """
         tree_size = counts.shape[1]
         lows = np.arange(0, counts.size, tree_size)
@@ -65,63 +101,108 @@ class Coding(NamedTuple):
         centres = (before[:-1] + before[1:]) / 2
 
         levels, lengths, highs = [], np.zeros(counts.size, np.int64), lows + tree_size
-        nodes = np.zeros(len(lows), np.int64)
         while len(lows):
             splits = np.searchsorted(centres, (before[lows] + before[highs]) / 2).clip(lows + 1, highs - 1)
-            steps = (2 * nodes[:, None] + [0, 1]).ravel()
-            nodes = np.column_stack([nodes + 1, nodes + splits - lows]).ravel()
+            steps = (2 * (splits % tree_size)[:, None] + [0, 1]).ravel()
             lows, highs = np.column_stack([lows, splits]).ravel(), np.column_stack([splits, highs]).ravel()
             levels.append((lows, highs - lows, steps))
-            lengths[by_weight[lows[highs - lows == 1]]] = len(levels)
-            lows, highs, nodes = np.stack([lows, highs, nodes])[:, highs - lows > 1]
+            lengths[lows[highs - lows == 1]] = len(levels)
+            lows, highs = np.stack([lows, highs])[:, highs - lows > 1]
 
         paths = Ragged(np.empty(lengths.sum(), np.uint16), offsets_of(lengths))
-        starts = paths.offsets[by_weight]
         for depth, (lows, sizes, steps) in enumerate(levels):
-            paths.values[starts[ranges(lows, sizes)] + depth] = steps.repeat(sizes)
-        return cls(paths, tree_size, table_bits)
-
-    def slot_count(self) -> int:
-        """The size of the table. A context hashes to the first slot of a tree, whose nodes follow it."""
-        return CONTEXT_COUNT * (2**self.table_bits + self.tree_size)
-
-    def tally(self, symbols: Symbols, counts: np.ndarray, amounts: np.ndarray | int = 1) -> None:
-        """Add each decision to ``counts[slot, bit]``, as often as ``amounts`` says for its sequence."""
-        amounts, cells_of = np.asarray(amounts, counts.dtype), self._speller(symbols)
-        by_symbol = amounts.repeat(symbols.leaves.lengths()) if amounts.ndim else None
-        for start in range(0, len(symbols.leaves.values), _RUN_SYMBOLS):
-            run = slice(start, start + _RUN_SYMBOLS)
-            cells, offsets = cells_of(run)
-            own_amounts = amounts if by_symbol is None else by_symbol[run].repeat(np.diff(offsets))
-            for own in cells:
-                np.add.at(counts.reshape(-1), own, own_amounts)
-
-    def steps(
-        self, symbols: Symbols, bounds: np.ndarray, states_of: Callable[[np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the symbols between each two ``bounds``: the contexts' states, the bits, and where each one starts."""
-        cells_of = self._speller(symbols)
-        for first, stop in pairwise([*np.flatnonzero(run_starts(bounds[:-1] // _RUN_SYMBOLS)), len(bounds) - 1]):
-            cells, offsets = cells_of(slice(bounds[first], bounds[stop]))
-            bits = (cells[0] & 1).astype(np.float32)
-            cells >>= 1
-            states = states_of(cells)
-            for start, end in pairwise((bounds[first : stop + 1] - bounds[first]).tolist()):
-                own = slice(offsets[start], offsets[end])
-                yield states[:, own], bits[own], offsets[start:end]
-
-    def _speller(self, symbols: Symbols) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
+            paths.values[paths.offsets[ranges(lows, sizes)] + depth] = steps.repeat(sizes)
+        return cls(paths, np.argsort(by_weight).astype(np.uint32), tree_size)
+
+    def keys(self, symbols: Symbols) -> np.ndarray:
+        """The key of each symbol, in a row for each context."""
+        hashes = scramble(symbols.contexts + random_keys(CONTEXT_COUNT)[:, None])
+        return hashes & ~self._rank_mask() | self.ranks[symbols.leaves.values]
+
+    def roots(self, keys: np.ndarray) -> np.ndarray:
+        """The lowest key that the context of each key can have."""
+        return keys - self._ranks_in(keys) % np.uint32(self.tree_size)
+
+    def tally(self, symbols: Symbols, amounts: np.ndarray) -> Counts:
+        """Count each symbol under each context, as often as ``amounts`` says for its sequence."""
+        if (amounts == 1).all():
+            return Counts(*np.unique(self.keys(symbols), return_counts=True))
+        return Counts.of(self.keys(symbols).ravel(), np.tile(amounts.repeat(symbols.leaves.lengths()), CONTEXT_COUNT))
+
+    def branch_offsets(self, keys: np.ndarray) -> np.ndarray:
+        """Where the ``branches`` of each key start."""
+        ranks = self._ranks_in(keys)
+        return offsets_of(self.paths.offsets[ranks + 1] - self.paths.offsets[ranks] + 1)
+
+    def branches(self, counts: Counts, keys: np.ndarray) -> Ragged:
+        """For each of the sorted ``keys``: how often its context left its path at each step, and how often never."""
+        offsets = self.branch_offsets(keys)
+        values = np.zeros(offsets[-1], np.float32)
+        for start, stop in pairwise(_every(_RUN, len(keys))):
+            asked, last = keys[start:stop], np.uint64(self.tree_size - 1)
+            roots, steps = self.roots(asked), self.paths.offsets[self._ranks_in(asked)]
+            near = slice(counts.keys.searchsorted(roots[0]), counts.keys.searchsorted(roots[-1] + last, "right"))
+            known, before = counts.keys[near], offsets_of(counts.amounts[near])
+            own = before[known.searchsorted(asked, "right")] - before[known.searchsorted(asked)]
+            values[offsets[start + 1 : stop + 1] - 1] = own
+
+            lows, highs = before[known.searchsorted(roots)], before[known.searchsorted(roots + last, "right")]
+            places = offsets[start:stop]
+            # A path is followed only as long as other symbols of the context share it.
+            while len(left := np.flatnonzero(highs - lows > own)):
+                roots, steps, places, own, lows, highs = (
+                    column.take(left) for column in (roots, steps, places, own, lows, highs)
+                )
+                step = self.paths.values.take(steps)
+                middles, bits, reached = before.take(known.searchsorted(roots + (step >> 1))), step & 1, highs - lows
+                lows, highs = lows + bits * (middles - lows), middles + bits * (highs - middles)
+                values[places] = reached - (highs - lows)
+                steps, places = steps + 1, places + 1
+        return Ragged(values, offsets)
+
+    def decisions(self, symbols: Symbols, branches_of: BranchesOf, leave_out: bool = False) -> Decisions:
+        """What the contexts say to each decision. With ``leave_out``, as if its own sequence was counted once less."""
+        keys, sequences = self.keys(symbols), symbols.leaves.offsets
+        distinct, places = np.unique(keys.ravel(), return_inverse=True)
+        branches, paths = branches_of(distinct), self.paths.take(self.ranks[symbols.leaves.values])
         take_paths = self.paths.taker()
-        tables = np.arange(0, self.slot_count(), self.slot_count() // CONTEXT_COUNT)[:, None]
-
-        def cells_of(run: slice) -> tuple[np.ndarray, np.ndarray]:
-            paths = take_paths(symbols.leaves.values[run])
-            roots = tables + (symbols.contexts[:, run] * np.uint32(0x9E3779B1) >> 32 - self.table_bits)
-            cells = (2 * roots).repeat(paths.lengths(), axis=1)
-            cells += paths.values.astype(np.int64)
-            return cells, paths.offsets
-
-        return cells_of
+        if leave_out:
+            states, take = np.empty((CONTEXT_COUNT, len(paths.values)), np.int16), branches.taker()
+            places = places.reshape(keys.shape)
+            # Now each sequence has contexts of its own, and many sequences can be counted at once.
+            keys ^= random_keys(len(sequences))[symbols.leaves.owners()] & ~self._rank_mask()
+            for start, stop in pairwise([*sequences[:-1][run_starts(sequences[:-1] // _RUN)], sequences[-1]]):
+                own, owned, amounts = np.unique(keys[:, start:stop].ravel(), return_inverse=True, return_counts=True)
+                overall = np.empty(len(own), np.int64)
+                overall[owned] = places[:, start:stop].ravel()
+                values, offsets = self.branches(Counts(own, amounts), own)
+                others = self._states(own, Ragged(take(overall).values - values, offsets), take_paths).take(owned)
+                states[:, paths.offsets[start] : paths.offsets[stop]] = others.values.reshape(CONTEXT_COUNT, -1)
+        else:
+            states = self._states(distinct, branches, take_paths).take(places).values.reshape(CONTEXT_COUNT, -1)
+        return Decisions(states, (paths.values & 1).astype(np.float32), paths.offsets, sequences)
+
+    def _states(self, keys: np.ndarray, branches: Ragged, take_paths: Callable[[np.ndarray], Ragged]) -> Ragged:
+        """The ``slot_states`` along the path of each key."""
+        offsets = branches.offsets - np.arange(len(keys) + 1)
+        states = np.empty(offsets[-1], np.int16)
+        for start, stop in pairwise(_every(_RUN, len(keys))):
+            bounds = branches.offsets[start : stop + 1]
+            values, ends = branches.values[bounds[0] : bounds[-1]], bounds[1:] - bounds[0] - 1
+            paths = take_paths(self._ranks_in(keys[start:stop]))
+            left = np.delete(values, ends)
+            gone = left.cumsum(dtype=np.int64)
+            totals = gone[paths.offsets[1:] - 1] + values[ends].astype(np.int64)
+            stayed, bits = (totals.repeat(paths.lengths()) - gone).astype(np.float32), paths.values & 1
+            counts = np.stack([stayed, left])
+            states[offsets[start] : offsets[stop]] = slot_states((counts * (1 - bits) + counts[::-1] * bits).T)
+        return Ragged(states, offsets)
+
+    def _rank_mask(self) -> np.uint64:
+        return np.uint64(2 ** (len(self.ranks) - 1).bit_length() - 1)
+
+    def _ranks_in(self, keys: np.ndarray) -> np.ndarray:
+        return (keys & self._rank_mask()).astype(np.uint32)
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
@@ -170,49 +251,31 @@ class Mixer(NamedTuple):
             self.corrections[:] += np.bincount(cells, errors, _REFINER_CELLS) / (len(bits) + _DAMPING)
         return np.log1p(odds) - bits * log_odds
 
+    def learn(self, decisions: Decisions) -> None:
+        """Learn along all the ``decisions``."""
+        states, bits, offsets, _ = decisions
+        for start, stop in pairwise(offsets[_every(FIRST_STEP, len(offsets) - 1)].tolist()):
+            self.step(states[:, start:stop], bits[start:stop])
 
-class Predictor(NamedTuple):
-    """A fitted model of one kind of symbols: its coding, the state of every slot, and a mixer to start from."""
-
-    coding: Coding
-    states: np.ndarray
-    mixer: Mixer
-
-    @classmethod
-    def fit(cls, coding: Coding, counts: np.ndarray, sample: Iterator[Symbols]) -> Predictor:
-        """Let a mixer learn along a ``sample`` of the texts behind the ``counts``.
-
-        Each text's own counts are left out meanwhile, or the longest context would always seem right.
-        """
-        mixer = Mixer.untrained()
-        for symbols in sample:
-            coding.tally(symbols, counts, -1)
-            bounds = _every(FIRST_STEP, symbols)
-            for states, bits, _ in coding.steps(symbols, bounds, lambda slots: slot_states(counts.take(slots, 0))):
-                mixer.step(states, bits)
-            coding.tally(symbols, counts)
-        return cls(coding, np.concatenate(list(map(slot_states, np.array_split(counts, 64)))), mixer)
-
-    def adaptive_costs(self, symbols: Symbols) -> np.ndarray:
+    def adaptive_costs(self, decisions: Decisions) -> np.ndarray:
         """The cost in nats of each sequence, to a mixer that adapts along it and starts afresh for the next."""
-        starts, head_start = symbols.leaves.offsets, LATER_STEPS - FIRST_STEP
-        step_counts = -(-(symbols.leaves.lengths() + head_start) // LATER_STEPS)
-        within = np.maximum(ranges(0, step_counts) * LATER_STEPS - head_start, 0)
-        bounds = np.append(starts[owners_of(step_counts)] + within, starts[-1])
-        steps, costs = self.coding.steps(symbols, bounds, self.states.take), np.zeros(len(step_counts))
-        for sequence, count in enumerate(step_counts.tolist()):
-            mixer = self.mixer.copy()
-            for left, (states, bits, _) in zip(reversed(range(count)), steps):
-                costs[sequence] += mixer.step(states, bits, learn=left > 0).sum()
+        states, bits, offsets, sequences = decisions
+        costs = np.zeros(len(sequences) - 1)
+        for sequence, (first, end) in enumerate(pairwise(sequences.tolist())):
+            mixer, bounds = self.copy(), offsets[[first, *range(first + FIRST_STEP, end, LATER_STEPS), end]].tolist()
+            for start, stop in pairwise(bounds):
+                costs[sequence] += mixer.step(states[:, start:stop], bits[start:stop], learn=stop < bounds[-1]).sum()
         return costs
 
-    def symbol_costs(self, symbols: Symbols) -> np.ndarray:
-        """The cost in nats of each symbol, to the mixer as it was fitted."""
-        steps = self.coding.steps(symbols, _every(_RUN_SYMBOLS, symbols), self.states.take)
-        costs = (np.add.reduceat(self.mixer.step(*step, learn=False), starts - starts[0]) for *step, starts in steps)
-        return np.concatenate([[], *costs])
+    def symbol_costs(self, decisions: Decisions) -> np.ndarray:
+        """The cost in nats of each symbol, to the mixer as it is."""
+        (states, bits, offsets, _), costs = decisions, [[]]
+        for start, stop in pairwise(_every(_RUN, len(offsets) - 1)):
+            own = slice(offsets[start], offsets[stop])
+            bit_costs = self.step(states[:, own], bits[own], learn=False)
+            costs.append(np.add.reduceat(bit_costs, offsets[start:stop] - offsets[start]))
+        return np.concatenate(costs)
 
 
-def _every(step: int, symbols: Symbols) -> np.ndarray:
-    total = len(symbols.leaves.values)
-    return np.append(np.arange(0, total, step), total)
+def _every(step: int, total: int) -> list[int]:
+    return [*range(0, total, step), total]

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_mixing import Coding, Predictor, Symbols
+from lotwise.llm.context_counts import HEAD_KEYS, CountTable, Lookup, count_contexts, look_up
+from lotwise.llm.context_mixing import BranchesOf, Mixer, Symbols
 from lotwise.llm.documents import ROW_KEY, Batches, keyed_texts, map_texts
+from lotwise.llm.ragged import Ragged, list_offsets
 from lotwise.llm.terms import term_counts
 from lotwise.llm.text_symbols import (
     COMMON_WORD_BYTES,
@@ -26,53 +24,52 @@ from lotwise.llm.text_symbols import (
     word_leaves,
     word_symbols,
 )
-from lotwise.sources.storage import dealt_out, materialize
+from lotwise.sources.storage import materialize
 
-MAX_TABLE_BITS = 21
 COMMON_WORDS = 4096
 # The mixers' first weights are fitted on at most so many texts, each of at most so many bytes.
 WARM_UP_TEXTS = 400
 WARM_UP_TEXT_BYTES = 2**15
 
-# A batch this small keeps its arrays in the processor's cache.
-_BATCH_BYTES = 2**19
-_BLOCK_SLOTS = 2**15
+# The bytes of texts, and of words to spell, whose decisions a task holds at once.
+_TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 2**20, 2**18
+
+
+class Predictor(NamedTuple):
+    """A fitted model of one kind of symbols: the counts of all its contexts, and a mixer to start from."""
+
+    table: CountTable
+    mixer: Mixer
 
 
 class ContextModel(NamedTuple):
-    """A fitted model: the words that are symbols of their own, and a predictor each for words and spellings."""
+    """A fitted model: the words that are symbols of their own, and a predictor each for words and spellings.
+
+    Its counts are scratch tables, so it lasts as long as those do.
+    """
 
     common_words: pa.Array
     words: Predictor
     spellings: Predictor
 
-    def wording_costs(self, lists: pa.ListArray) -> np.ndarray:
-        """The cost in nats of each text's ``lower_cased_words``, apart from their spelling."""
-        return self.words.adaptive_costs(word_symbols(lists, self.common_words))
-
-    def spelling_costs(self, words: pa.Array) -> np.ndarray:
-        """The cost in nats of spelling each word."""
-        symbols = spelling_symbols(words, self.common_words)
-        return np.bincount(symbols.leaves.owners(), self.spellings.symbol_costs(symbols), len(words)).astype(float)
-
 
 def fit_context_model(
     docs: DataFrame,
     vocabulary: DataFrame | None = None,
     *,
-    max_table_bits: int = MAX_TABLE_BITS,
+    head_keys: int = HEAD_KEYS,
     warm_up_texts: int = WARM_UP_TEXTS,
 ) -> ContextModel:
     """Count every decision of every text under each context, and fit the mixers' first weights.
 
     ``vocabulary`` is the stored ``(term, count)`` of the texts' lower-cased words, if the caller has it already.
-    It grows with the corpus and stays distributed. The tables grow up to ``2**max_table_bits`` slots for each
-    of six contexts, at two bytes a slot. Beyond that contexts share slots, but no text is left out. Only the
-    mixers' few dozen weights come from a sample, of ``warm_up_texts`` texts.
+    It grows with the corpus and stays distributed, and so do the contexts' counts. At most ``head_keys`` of each
+    predictor's are broadcast, and the model is the same for any such bound. Only the mixers' few dozen weights
+    come from a sample, of ``warm_up_texts`` texts.
 
     Repeated rows count each time. Without any text, all bytes are about equally likely.
     """
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs).withColumn("weight", F.lit(1))
     if vocabulary is None:
         vocabulary = materialize(term_counts(texts, lambda: lower_cased_words))
     words = vocabulary.where(F.col("count") > 0).select(F.col("term").alias("text"), "count")
@@ -81,24 +78,46 @@ def fit_context_model(
     common = common.combine_chunks().sort()
 
     eligible = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    sample = materialize(eligible.orderBy(F.xxhash64(*ROW_KEY)).limit(warm_up_texts)).toArrow().sort_by("text_hash")
-    sample = [pa.array([text]) for text in sample["text"].to_pylist()]
+    sample = materialize(eligible.orderBy(F.xxhash64(*ROW_KEY)).limit(warm_up_texts))
 
-    def fit(leaf_counts: np.ndarray, rows: DataFrame, symbols_of: Callable, examples: list[pa.Array]) -> Predictor:
-        coding = Coding.fit(leaf_counts, min(max(int(leaf_counts.sum()).bit_length() + 4, 12), max_table_bits))
-        counts = _slot_counts(rows, lambda strings: symbols_of(strings, common), coding)
-        return Predictor.fit(coding, counts, (symbols_of(example, common) for example in examples))
+    def worded(strings: pa.Array) -> Symbols:
+        return word_symbols(lower_cased_words(strings), common)
 
-    def text_symbols(strings: pa.Array, common_words: pa.Array) -> Symbols:
-        return word_symbols(lower_cased_words(strings), common_words)
+    def spelled(strings: pa.Array) -> Symbols:
+        lists = lower_cased_words(strings)
+        (leaves, offsets), contexts = spelling_symbols(lists.flatten(), common)
+        return Symbols(Ragged(leaves, offsets[list_offsets(lists)]), contexts)
 
     word_counts, spelling_counts = _leaf_counts(words, common)
     word_counts[0, END] = docs.count()
-    return ContextModel(
-        common,
-        fit(word_counts, texts.select("text"), text_symbols, sample),
-        fit(spelling_counts, words, spelling_symbols, [lower_cased_words(text).flatten() for text in sample]),
+    terms = words.withColumnRenamed("count", "weight")
+    tables = (
+        count_contexts(texts, worded, word_counts, _TEXT_CHUNK_BYTES, head_keys),
+        count_contexts(terms, spelled, spelling_counts, _WORD_CHUNK_BYTES, head_keys),
     )
+    return ContextModel(common, *(Predictor(table, _fit_mixer(look_up(sample, table))) for table in tables))
+
+
+def _fit_mixer(rows: Lookup) -> Mixer:
+    """Let a mixer learn along each chunk, and average them by the symbols that they learnt from.
+
+    Each row's own counts are left out meanwhile, or the longest context would always seem right.
+    """
+    coding = rows.table.coding
+
+    def learn(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
+        mixer, share = Mixer.untrained(), len(symbols.leaves.values)
+        mixer.learn(coding.decisions(symbols, branches_of, leave_out=True))
+        values = np.append(*mixer).astype(float)
+        return pa.record_batch({"place": np.arange(len(values)), "value": values, "share": [share] * len(values)})
+
+    learnt = rows.map(learn, "place bigint, value double, share bigint").where(F.col("share") > 0)
+    mean = F.sum(F.col("value") * F.col("share")) / F.sum("share")
+    places, means = materialize(learnt.groupBy("place").agg(mean.alias("mean"))).toArrow().columns
+    weights, corrections = Mixer.untrained()
+    values = np.append(weights, corrections)
+    values[places.to_numpy()] = means.to_numpy()
+    return Mixer(values[: weights.size].reshape(weights.shape), values[weights.size :])
 
 
 def _leaf_counts(words: DataFrame, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,52 +136,3 @@ def _leaf_counts(words: DataFrame, common_words: pa.Array) -> tuple[np.ndarray,
     leaves, totals = map_texts(words, count, "leaf bigint, count bigint").groupBy("leaf").sum("count").toArrow().columns
     counts = np.bincount(leaves.to_numpy(), totals.to_numpy(), leaf_count)
     return counts[None, :word_leaf_count], counts[word_leaf_count:].reshape(-1, 256)
-
-
-def _slot_counts(rows: DataFrame, symbols_of: Callable[[pa.Array], Symbols], coding: Coding) -> np.ndarray:
-    """The decisions of each ``text``, ``count`` times if there is such a column, as ``counts[slot, bit]``.
-
-    Each task counts into a table of its own. The tables are added up block by block across the cluster.
-    """
-    shape, is_weighted = (math.ceil(coding.slot_count() / _BLOCK_SLOTS), _BLOCK_SLOTS, 2), "count" in rows.columns
-
-    def used_blocks(table: np.ndarray) -> Batches:
-        return (_packed(number, block) for number, block in enumerate(table) if block.any())
-
-    def count(batches: Batches) -> Batches:
-        table, symbol_count = np.zeros(shape, np.int64 if is_weighted else np.int32), 0
-        for batch in batches:
-            symbols = symbols_of(batch["text"])
-            coding.tally(symbols, table, batch["count"].to_numpy() if is_weighted else 1)
-            symbol_count += len(symbols.leaves.values)
-            if symbol_count >= 2**29:
-                # Handing the table on now keeps its counters from overflowing.
-                yield from used_blocks(table)
-                table[:], symbol_count = 0, 0
-        yield from used_blocks(table) if symbol_count else ()
-
-    def add_up(batches: Batches) -> Batches:
-        blocks = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["counts"]))
-        for number, parts in groupby(blocks, itemgetter(0)):
-            yield _packed(number, sum(_unpacked(part.as_py()) for _, part in parts))
-
-    schema = "block bigint, counts binary"
-    partial = dealt_out(map_texts(rows, count, schema, _BATCH_BYTES), "block").sortWithinPartitions("block")
-    totals, counts = partial.mapInArrow(add_up, schema).toArrow(), np.zeros(shape, np.float32)
-    for number, block in zip(totals["block"].to_pylist(), totals["counts"]):
-        counts[number] = _unpacked(block.as_py())
-    return counts.reshape(-1, 2)
-
-
-def _packed(number: int, block: np.ndarray) -> pa.RecordBatch:
-    """Nearly all counts fit in a byte. Those are compressed, and the others follow them in full."""
-    content = np.minimum(block, 255).astype(np.uint8).tobytes() + block[block >= 255].astype("<i8").tobytes()
-    packed = len(content).to_bytes(4) + pa.compress(content, "zstd", asbytes=True)
-    return pa.record_batch({"block": [number], "counts": [packed]})
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    content = pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd")
-    counts = np.frombuffer(content, np.uint8, 2 * _BLOCK_SLOTS).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(content, "<i8", offset=2 * _BLOCK_SLOTS)
-    return counts.reshape(-1, 2)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import ROW_KEY, Batches, attach, keyed_texts, reuse_freed_memory
+from lotwise.llm.context_counts import HEAD_KEYS, look_up
+from lotwise.llm.context_mixing import BranchesOf, Symbols
+from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_batch, keyed_texts
 from lotwise.llm.lm_fitting import ContextModel, fit_context_model
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
 from lotwise.llm.text_symbols import lower_cased_words
+from lotwise.operators.grouping import lookup
 from lotwise.sources.storage import materialize
 
 _MODEL_RESULTS = ("score", "n_bytes", "bits_per_byte")
@@ -24,7 +28,8 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     or empty text is the end alone. The mixer of words adapts along each text, always after it has predicted,
     and starts afresh for the next. So a score depends on the model and its own text only.
     """
-    scores = _scores(keyed_texts(docs), term_counts(docs, lambda: lower_cased_words), model, HEAD_TERMS)
+    vocabulary = materialize(term_counts(docs, lambda: lower_cased_words))
+    scores = _scores(keyed_texts(docs), vocabulary, model, HEAD_TERMS)
     return attach(docs, scores.select(*ROW_KEY, *_MODEL_RESULTS))
 
 
@@ -35,7 +40,12 @@ def total_bits_per_byte(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def fit_and_score(
-    docs: DataFrame, is_held_out: Column, *, smoothing: float = 0.1, head_terms: int = HEAD_TERMS
+    docs: DataFrame,
+    is_held_out: Column,
+    *,
+    smoothing: float = 0.1,
+    head_terms: int = HEAD_TERMS,
+    head_keys: int = HEAD_KEYS,
 ) -> DataFrame:
     """``score_texts`` under a model of the documents that are not held out, with a yardstick to measure it by.
 
@@ -47,7 +57,7 @@ def fit_and_score(
     is_held_out, seen = F.coalesce(is_held_out, F.lit(False)), F.col("seen")
     training = docs.where(~is_held_out)
     vocabulary = materialize(term_counts(docs, lambda: lower_cased_words, seen=~is_held_out))
-    model = fit_context_model(training, vocabulary.select("term", seen.alias("count")))
+    model = fit_context_model(training, vocabulary.select("term", seen.alias("count")), head_keys=head_keys)
 
     distinct_words, words = vocabulary.agg(F.count_if(seen > 0), F.coalesce(F.sum(seen), F.lit(0))).first()
     ends = training.count()
@@ -70,16 +80,24 @@ def fit_and_score(
 
 def _scores(texts: DataFrame, vocabulary: DataFrame, model: ContextModel, head_terms: int) -> DataFrame:
     """The model's results for each distinct row, along with the sums of any values that the vocabulary has."""
-    # Each pass takes along only the half of the model that it needs.
-    speller, reader = model._replace(words=None), model._replace(spellings=None)
-
-    def spell(batches: Batches) -> Batches:
-        reuse_freed_memory()
-        return (batch.append_column("spelling", pa.array(speller.spelling_costs(batch["term"]))) for batch in batches)
-
-    spelled = materialize(vocabulary.mapInArrow(spell, vocabulary.withColumn("spelling", F.lit(0.0)).schema))
-    sized = spelled.withColumn("size", F.octet_length("term") + 1)
-    sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms, wording=reader.wording_costs)
+    word_coding, word_mixer = model.words.table.coding, model.words.mixer
+    spelling_coding, spelling_mixer = model.spellings.table.coding, model.spellings.mixer
+
+    def read(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
+        return keyed_batch(batch, wording=word_mixer.adaptive_costs(word_coding.decisions(symbols, branches_of)))
+
+    def spell(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
+        costs = spelling_mixer.symbol_costs(spelling_coding.decisions(symbols, branches_of))
+        by_word = np.bincount(symbols.leaves.owners(), costs, len(batch)).astype(float)
+        return batch.append_column("spelling", pa.array(by_word))
+
+    terms = look_up(vocabulary.withColumnRenamed("term", "text").withColumn("weight", F.lit(0)), model.spellings.table)
+    worded = look_up(texts.withColumn("weight", F.lit(0)), model.words.table)
+    wordings = materialize(worded.map(read, f"{ROW_KEY_SCHEMA}, wording double"))
+    spelled = materialize(terms.map(spell, f"{terms.chunks.schema.toDDL()}, spelling double").drop("weight"))
+    sized = spelled.withColumnRenamed("text", "term").withColumn("size", F.octet_length("term") + 1)
+    sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms)
+    sums = lookup(sums, wordings.hint("merge"), ROW_KEY, "left", null_safe=True)
 
     nats, n_bytes = F.col("wording") + F.col("spelling"), F.greatest(F.col("size").cast("bigint"), F.lit(1))
     results = -nats / math.log(10), n_bytes, nats / math.log(2) / n_bytes

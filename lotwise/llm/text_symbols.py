@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from lotwise.llm.context_mixing import Symbols
 from lotwise.llm.ragged import Ragged, list_offsets, offsets_of, ranges
-from lotwise.llm.words import random_keys, scramble, split_words
+from lotwise.llm.words import GOLDEN_GAMMA, random_keys, scramble, split_words
 
 # The leaves of the tree of words are the 256 first bytes, the end of a text, and then the common words.
 END = 256
@@ -60,10 +60,10 @@ def word_symbols(lists: pa.ListArray, common_words: pa.Array) -> Symbols:
     accents[np.searchsorted(words.offsets, wide, "right") - 1] = words.values[wide]
 
     def of_word_before(values: np.ndarray, at_start: int) -> np.ndarray:
-        return np.insert(values, offsets[:-1], at_start).astype(np.uint32)
+        return np.insert(values, offsets[:-1], at_start).astype(np.uint64)
 
-    one_word = of_word_before(hashes.astype(np.uint32) | 1, 0)
-    two_words = one_word + np.roll(one_word, 1) * (one_word != 0) * np.uint32(0x85EBCA6B)
+    one_word = of_word_before(hashes | 1, 0)
+    two_words = one_word + np.roll(one_word, 1) * (one_word != 0) * GOLDEN_GAMMA
     accent = of_word_before(accents, 1)
     changes = np.flatnonzero(accent != 0)
     latest_accent = accent[changes].repeat(np.diff(changes, append=len(accent)))
@@ -87,8 +87,8 @@ def spelling_symbols(words: pa.Array, common_words: pa.Array) -> Symbols:
     for _ in range(3):
         last_bytes[1:] = last_bytes[:-1] * (places[1:] > 0) << 8 | letters[1:]
     # The hash of a word is the sum of a random key for each byte and place, so a running total gives all prefixes.
-    totals = np.zeros(len(letters) + 1, np.uint32)
-    random_keys(32 * 256).astype(np.uint32).take(places % 32 << 8 | letters).cumsum(out=totals[1:])
+    totals = np.zeros(len(letters) + 1, np.uint64)
+    random_keys(32 * 256).take(places % 32 << 8 | letters).cumsum(out=totals[1:])
     so_far = totals[1:] - totals[spelled.offsets[:-1]].repeat(lengths)
 
     trees = (last_bytes & 0xFFFF) * np.uint32(0x85EBCA6B) >> 32 - SPELLING_TREE_BITS
