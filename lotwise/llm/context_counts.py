@@ -7,12 +7,14 @@ corpus, not in size. Each chunk asks each block once, for all its distinct keys
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ HEAD_KEYS = 2**20
 _BLOCK_KEYS = 2**22
 # A block answers about so many keys at once, however many chunks ask it.
 _ANSWER_KEYS = 2**18
+# Chunks are joined in up to so many waves, one for every so many, so that only one wave's shuffles are on disk.
+_WAVES, _WAVE_CHUNKS = 4, 48
 
 SymbolsOf = Callable[[pa.Array], Symbols]
 
@@ -34,27 +38,28 @@ SymbolsOf = Callable[[pa.Array], Symbols]
 class CountTable(NamedTuple):
     """How often each symbol followed each context: the most frequent contexts in ``head``, all others in ``rest``."""
 
-    coding: Coding
+    coding: Broadcast[Coding]
     symbols_of: SymbolsOf
     chunk_bytes: int
-    head: Counts
+    head: Broadcast[Counts]
     rest: DataFrame
     block_count: int
 
 
 class Lookup(NamedTuple):
-    """Rows in ``chunks``, with the stored ``answers`` of a ``table`` to all that they need from outside its head."""
+    """Each wave's ``chunks`` of rows, with the stored ``answers`` of a ``table`` to all they need beyond its head."""
 
     table: CountTable
-    chunks: DataFrame
-    answers: DataFrame
+    chunks: list[DataFrame]
+    answers: list[DataFrame]
 
     def map(self, function: Callable[[pa.RecordBatch, Symbols, BranchesOf], pa.RecordBatch], schema: str) -> DataFrame:
-        """Call ``function`` on the rows of each chunk, their symbols, and the whole table's counts for those."""
-        coding, symbols_of, head = self.table.coding, self.table.symbols_of, self.table.head
+        """Store what ``function`` makes of each chunk's rows, their symbols, and the table's counts for those."""
+        shared_coding, symbols_of, shared_head = self.table.coding, self.table.symbols_of, self.table.head
 
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
             reuse_freed_memory()
+            coding, head = shared_coding.value, shared_head.value
             batch = single_batch(rows.sort_by([("text", "ascending"), ("weight", "ascending")]))
             symbols = symbols_of(batch["text"])
             keys, in_head = _distinct_keys(coding, symbols, head)
@@ -64,20 +69,24 @@ class Lookup(NamedTuple):
             places = np.where(in_head, in_head.cumsum(), in_head.sum() + (~in_head).cumsum()) - 1
             return pa.table(function(batch, symbols, lambda asked: take(places[keys.searchsorted(asked)])))
 
-        answers = dealt_out(self.answers, "chunk").groupBy("chunk")
-        return self.chunks.groupBy("chunk").cogroup(answers).applyInArrow(apply, schema)
+        waves = (
+            chunks.groupBy("chunk").cogroup(dealt_out(answers, "chunk").groupBy("chunk"))
+            for chunks, answers in zip(self.chunks, self.answers)
+        )
+        return reduce(DataFrame.union, (materialize(wave.applyInArrow(apply, schema)) for wave in waves))
 
 
 def count_contexts(
     rows: DataFrame, symbols_of: SymbolsOf, leaf_counts: np.ndarray, chunk_bytes: int, head_keys: int
 ) -> CountTable:
     """Count the symbols of each ``text`` under each context, ``weight`` times. They add up to ``leaf_counts``."""
-    coding, cores = Coding.fit(leaf_counts), rows.sparkSession.sparkContext.defaultParallelism
-    block_count = max(CONTEXT_COUNT * int(leaf_counts.sum()) // _BLOCK_KEYS + 1, 4 * cores)
+    context = rows.sparkSession.sparkContext
+    coding = context.broadcast(_WithCode(Coding.fit(leaf_counts)))
+    block_count = max(CONTEXT_COUNT * int(leaf_counts.sum()) // _BLOCK_KEYS + 1, 4 * context.defaultParallelism)
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            keys, amounts = coding.tally(symbols_of(batch["text"]), batch["weight"].to_numpy())
+            keys, amounts = coding.value.tally(symbols_of(batch["text"]), batch["weight"].to_numpy())
             parts = [{"block": block, **_stored(keys[own], amounts[own])} for block, own in _blocks(keys, block_count)]
             if parts:
                 yield pa.RecordBatch.from_pylist(parts)
@@ -85,7 +94,7 @@ def count_contexts(
     def add_up(batches: Batches) -> Batches:
         for block, parts in groupby(_rows(batches), itemgetter("block")):
             keys, amounts = read_counts(parts)
-            contexts = run_starts(coding.roots(keys)).cumsum() - 1
+            contexts = run_starts(coding.value.roots(keys)).cumsum() - 1
             magnitudes = np.log2(np.bincount(contexts, amounts)).astype(np.uint8)[contexts]
             for magnitude in np.flatnonzero(np.bincount(magnitudes)).tolist():
                 own = np.flatnonzero(magnitudes == magnitude)
@@ -95,7 +104,8 @@ def count_contexts(
     counted = rows.where(F.col("weight") > 0).select("text", "weight")
     partial = map_texts(counted, count, "block bigint, keys binary, amounts binary", 2 * chunk_bytes)
     schema = "block bigint, magnitude bigint, size bigint, keys binary, amounts binary"
-    table = materialize(partial.repartition(block_count, "block").sortWithinPartitions("block").mapInArrow(add_up, schema))
+    by_block = partial.repartition(block_count, "block").sortWithinPartitions("block")
+    table = materialize(by_block.mapInArrow(add_up, schema))
 
     room, lowest = head_keys, 64
     for magnitude, size in sorted(table.groupBy("magnitude").sum("size").collect(), reverse=True):
@@ -105,7 +115,7 @@ def count_contexts(
         lowest = magnitude
     head = read_counts(table.where(F.col("magnitude") >= lowest).toArrow().to_pylist())
     rest = table.where(F.col("magnitude") < lowest).select("block", "keys", "amounts")
-    return CountTable(coding, symbols_of, chunk_bytes, head, rest, block_count)
+    return CountTable(coding, symbols_of, chunk_bytes, context.broadcast(_WithCode(head)), rest, block_count)
 
 
 def look_up(rows: DataFrame, table: CountTable) -> Lookup:
@@ -117,12 +127,11 @@ def look_up(rows: DataFrame, table: CountTable) -> Lookup:
     coding, symbols_of, chunk_bytes, head, rest, block_count = table
     columns = rows.drop("weight").columns
     chunk_count = (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // chunk_bytes + 1
-    chunks = dealt_out(rows.withColumn("chunk", F.pmod(F.xxhash64(*columns), F.lit(chunk_count))), "chunk")
-    chunks = chunks.groupBy("chunk", *columns).agg(F.sum("weight").alias("weight"))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(*columns), F.lit(chunk_count)))
 
     def ask(chunk: pa.Table) -> pa.Table:
         reuse_freed_memory()
-        keys, in_head = _distinct_keys(coding, symbols_of(chunk["text"].combine_chunks()), head)
+        keys, in_head = _distinct_keys(coding.value, symbols_of(chunk["text"].combine_chunks()), head.value)
         keys, number = keys[~in_head], chunk["chunk"][0].as_py()
         parts = _blocks(keys, block_count)
         asked = [{"block": block, "chunk": number, "keys": _packed_keys(keys[own])} for block, own in parts]
@@ -135,13 +144,19 @@ def look_up(rows: DataFrame, table: CountTable) -> Lookup:
                 if is_stored:
                     counts = read_counts(parts)
                 else:
-                    yield from (_answers(coding, counts, block, asked) for asked in _questions(parts))
+                    yield from (_answers(coding.value, counts, block, asked) for asked in _questions(parts))
 
-    questions = chunks.groupBy("chunk").applyInArrow(ask, "block bigint, chunk bigint, keys binary")
-    # A block's stored rows have no chunk, so they come before its questions.
-    met = rest.unionByName(questions, allowMissingColumns=True).repartition(block_count, "block")
-    schema = "block bigint, chunk bigint, branches binary"
-    return Lookup(table, chunks, materialize(met.sortWithinPartitions("block", "chunk").mapInArrow(answer, schema)))
+    joined, wave_count = Lookup(table, [], []), min(-(-chunk_count // _WAVE_CHUNKS), _WAVES)
+    for wave in range(wave_count):
+        chunks = dealt_out(rows.where(F.col("chunk") % wave_count == wave), "chunk")
+        chunks = chunks.groupBy("chunk", *columns).agg(F.sum("weight").alias("weight"))
+        questions = chunks.groupBy("chunk").applyInArrow(ask, "block bigint, chunk bigint, keys binary")
+        met = rest.unionByName(questions, allowMissingColumns=True).repartition(block_count, "block")
+        # A block's stored rows have no chunk, so they come before its questions.
+        met = met.sortWithinPartitions("block", "chunk")
+        joined.chunks.append(chunks)
+        joined.answers.append(materialize(met.mapInArrow(answer, "block bigint, chunk bigint, branches binary")))
+    return joined
 
 
 def read_counts(rows: Iterable[dict]) -> Counts:
@@ -153,6 +168,16 @@ def read_counts(rows: Iterable[dict]) -> Counts:
     return Counts.of(np.concatenate(keys), np.concatenate(amounts))
 
 
+class _WithCode:
+    """Unpickles as ``content``, with its classes by value, so that executors do not need this package installed."""
+
+    def __init__(self, content: object) -> None:
+        self.content = content
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.content),)
+
+
 def _distinct_keys(coding: Coding, symbols: Symbols, head: Counts) -> tuple[np.ndarray, np.ndarray]:
     """The symbols' keys in order, and whether the context of each is in the ``head``."""
     keys = np.sort(coding.keys(symbols), axis=None)

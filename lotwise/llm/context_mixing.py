@@ -236,8 +236,13 @@ class Mixer(NamedTuple):
         """A mixer that goes on from here by itself."""
         return Mixer(self.weights.copy(), self.corrections.copy())
 
-    def step(self, states: np.ndarray, bits: np.ndarray, learn: bool = True) -> np.ndarray:
-        """The cost in nats of each bit, given the contexts' ``states``. Only then does the mixer learn from them."""
+    def step(
+        self, states: np.ndarray, bits: np.ndarray, learn: bool = True, amounts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The cost in nats of each bit, given the contexts' ``states``.
+
+        Only then does the mixer learn from them, as if each had come ``amounts`` times, or else once.
+        """
         gates = (states[:2, None] & 3 == _CONFIDENCES).reshape(_GATES, -1).astype(np.float32)
         inputs = states.astype(np.float32) * _STATE_UNIT
         log_odds = np.minimum(np.maximum((self.weights @ gates * inputs).sum(0), -15.9), 15.9)
@@ -246,16 +251,23 @@ class Mixer(NamedTuple):
 
         odds = np.exp(log_odds)
         if learn:
-            errors = bits - odds / (1 + odds)
-            self.weights[:] += (inputs * errors) @ gates.T * (_LEARNING_RATE / (gates.sum(1) + _DAMPING))
-            self.corrections[:] += np.bincount(cells, errors, _REFINER_CELLS) / (len(bits) + _DAMPING)
+            amounts = np.ones_like(bits) if amounts is None else amounts
+            errors = (bits - odds / (1 + odds)) * amounts
+            self.weights[:] += (inputs * errors) @ gates.T * (_LEARNING_RATE / (gates @ amounts + _DAMPING))
+            self.corrections[:] += np.bincount(cells, errors, _REFINER_CELLS) / (amounts.sum() + _DAMPING)
         return np.log1p(odds) - bits * log_odds
 
-    def learn(self, decisions: Decisions) -> None:
-        """Learn along all the ``decisions``."""
-        states, bits, offsets, _ = decisions
-        for start, stop in pairwise(offsets[_every(FIRST_STEP, len(offsets) - 1)].tolist()):
-            self.step(states[:, start:stop], bits[start:stop])
+    def learn(self, decisions: Decisions, amounts: np.ndarray) -> None:
+        """Learn from each decision, with the weight that ``amounts`` gives its sequence.
+
+        Every step draws on all sequences alike, so that the last ones have no more say than the first.
+        """
+        states, bits, offsets, sequences = decisions
+        amounts = amounts.astype(np.float32).repeat(np.diff(offsets[sequences]))
+        step_count = -(-(len(offsets) - 1) // FIRST_STEP)
+        for first in range(step_count):
+            own = slice(first, None, step_count)
+            self.step(states[:, own].copy(), bits[own].copy(), amounts=amounts[own].copy())
 
     def adaptive_costs(self, decisions: Decisions) -> np.ndarray:
         """The cost in nats of each sequence, to a mixer that adapts along it and starts afresh for the next."""

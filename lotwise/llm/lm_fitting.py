@@ -1,4 +1,4 @@
-"""Fitting a context-mixing language model: every task counts decisions, and Spark adds the counts up."""
+"""Fitting a context-mixing language model: tasks count and learn from every text, and Spark combines the results."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.context_counts import HEAD_KEYS, CountTable, Lookup, count_contexts, look_up
 from lotwise.llm.context_mixing import BranchesOf, Mixer, Symbols
-from lotwise.llm.documents import ROW_KEY, Batches, keyed_texts, map_texts
-from lotwise.llm.ragged import Ragged, list_offsets
+from lotwise.llm.documents import Batches, keyed_texts, map_texts
 from lotwise.llm.terms import term_counts
 from lotwise.llm.text_symbols import (
     COMMON_WORD_BYTES,
@@ -27,9 +26,6 @@ from lotwise.llm.text_symbols import (
 from lotwise.sources.storage import materialize
 
 COMMON_WORDS = 4096
-# The mixers' first weights are fitted on at most so many texts, each of at most so many bytes.
-WARM_UP_TEXTS = 400
-WARM_UP_TEXT_BYTES = 2**15
 
 # The bytes of texts, and of words to spell, whose decisions a task holds at once.
 _TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 2**20, 2**18
@@ -54,66 +50,69 @@ class ContextModel(NamedTuple):
 
 
 def fit_context_model(
-    docs: DataFrame,
-    vocabulary: DataFrame | None = None,
-    *,
-    head_keys: int = HEAD_KEYS,
-    warm_up_texts: int = WARM_UP_TEXTS,
+    docs: DataFrame, vocabulary: DataFrame | None = None, *, head_keys: int = HEAD_KEYS
 ) -> ContextModel:
     """Count every decision of every text under each context, and fit the mixers' first weights.
 
     ``vocabulary`` is the stored ``(term, count)`` of the texts' lower-cased words, if the caller has it already.
     It grows with the corpus and stays distributed, and so do the contexts' counts. At most ``head_keys`` of each
-    predictor's are broadcast, and the model is the same for any such bound. Only the mixers' few dozen weights
-    come from a sample, of ``warm_up_texts`` texts.
+    predictor's are broadcast, and the model is the same for any such bound. Both mixers learn in tasks, from
+    all texts of any length.
 
     Repeated rows count each time. Without any text, all bytes are about equally likely.
     """
     texts = keyed_texts(docs).withColumn("weight", F.lit(1))
     if vocabulary is None:
         vocabulary = materialize(term_counts(texts, lambda: lower_cased_words))
-    words = vocabulary.where(F.col("count") > 0).select(F.col("term").alias("text"), "count")
+    terms = vocabulary.select(F.col("term").alias("text"), F.col("count").alias("weight"))
+    return fit_and_look_up(texts, terms, head_keys)[0]
+
+
+def fit_and_look_up(texts: DataFrame, terms: DataFrame, head_keys: int) -> tuple[ContextModel, Lookup, Lookup]:
+    """The model of keyed ``texts`` and their distinct words ``terms``, and both of them joined to its counts.
+
+    Each ``text`` of either is trained on ``weight`` times. Learning needs the same joins as scoring, so rows that
+    are only to be scored can come along with a weight of zero.
+    """
+    words = terms.where(F.col("weight") > 0).select("text", F.col("weight").alias("count"))
     recurring = words.where((F.col("count") > 4) & (F.octet_length("text") <= COMMON_WORD_BYTES))
     common = materialize(recurring.orderBy(F.desc("count"), "text").limit(COMMON_WORDS)).toArrow()["text"]
     common = common.combine_chunks().sort()
 
-    eligible = texts.where(F.octet_length("text") <= WARM_UP_TEXT_BYTES)
-    sample = materialize(eligible.orderBy(F.xxhash64(*ROW_KEY)).limit(warm_up_texts))
-
     def worded(strings: pa.Array) -> Symbols:
         return word_symbols(lower_cased_words(strings), common)
 
     def spelled(strings: pa.Array) -> Symbols:
-        lists = lower_cased_words(strings)
-        (leaves, offsets), contexts = spelling_symbols(lists.flatten(), common)
-        return Symbols(Ragged(leaves, offsets[list_offsets(lists)]), contexts)
+        return spelling_symbols(strings, common)
 
     word_counts, spelling_counts = _leaf_counts(words, common)
-    word_counts[0, END] = docs.count()
-    terms = words.withColumnRenamed("count", "weight")
-    tables = (
-        count_contexts(texts, worded, word_counts, _TEXT_CHUNK_BYTES, head_keys),
-        count_contexts(terms, spelled, spelling_counts, _WORD_CHUNK_BYTES, head_keys),
+    word_counts[0, END] = texts.agg(F.sum("weight")).first()[0] or 0
+    lookups = (
+        look_up(texts, count_contexts(texts, worded, word_counts, _TEXT_CHUNK_BYTES, head_keys)),
+        look_up(terms, count_contexts(terms, spelled, spelling_counts, _WORD_CHUNK_BYTES, head_keys)),
     )
-    return ContextModel(common, *(Predictor(table, _fit_mixer(look_up(sample, table))) for table in tables))
+    return ContextModel(common, *(Predictor(rows.table, _fit_mixer(rows)) for rows in lookups)), *lookups
 
 
 def _fit_mixer(rows: Lookup) -> Mixer:
-    """Let a mixer learn along each chunk, and average them by the symbols that they learnt from.
+    """Let a mixer learn from each chunk, and average them by the symbols that they learnt from.
 
-    Each row's own counts are left out meanwhile, or the longest context would always seem right.
+    The text or occurrence of a word that is being predicted is left out of the counts meanwhile, or the longest
+    context would always seem right.
     """
     coding = rows.table.coding
 
     def learn(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
-        mixer, share = Mixer.untrained(), len(symbols.leaves.values)
-        mixer.learn(coding.decisions(symbols, branches_of, leave_out=True))
+        amounts = batch["weight"].to_numpy()
+        symbols, amounts = symbols.take(np.flatnonzero(amounts > 0)), amounts[amounts > 0]
+        mixer, share = Mixer.untrained(), int(amounts @ symbols.leaves.lengths())
+        mixer.learn(coding.value.decisions(symbols, branches_of, leave_out=True), amounts)
         values = np.append(*mixer).astype(float)
         return pa.record_batch({"place": np.arange(len(values)), "value": values, "share": [share] * len(values)})
 
     learnt = rows.map(learn, "place bigint, value double, share bigint").where(F.col("share") > 0)
     mean = F.sum(F.col("value") * F.col("share")) / F.sum("share")
-    places, means = materialize(learnt.groupBy("place").agg(mean.alias("mean"))).toArrow().columns
+    places, means = learnt.groupBy("place").agg(mean).toArrow().columns
     weights, corrections = Mixer.untrained()
     values = np.append(weights, corrections)
     values[places.to_numpy()] = means.to_numpy()

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_counts import HEAD_KEYS, look_up
+from lotwise.llm.context_counts import HEAD_KEYS, Lookup, look_up
 from lotwise.llm.context_mixing import BranchesOf, Symbols
-from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_batch, keyed_texts
-from lotwise.llm.lm_fitting import ContextModel, fit_context_model
+from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_batch, keyed_texts, row_key, whole_text
+from lotwise.llm.lm_fitting import ContextModel, fit_and_look_up
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
 from lotwise.llm.text_symbols import lower_cased_words
 from lotwise.operators.grouping import lookup
@@ -29,7 +29,9 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     and starts afresh for the next. So a score depends on the model and its own text only.
     """
     vocabulary = materialize(term_counts(docs, lambda: lower_cased_words))
-    scores = _scores(keyed_texts(docs), vocabulary, model, HEAD_TERMS)
+    worded = look_up(keyed_texts(docs).withColumn("weight", F.lit(0)), model.words.table)
+    terms = look_up(vocabulary.withColumnRenamed("term", "text").withColumn("weight", F.lit(0)), model.spellings.table)
+    scores = _scores(keyed_texts(docs), model, worded, terms, HEAD_TERMS)
     return attach(docs, scores.select(*ROW_KEY, *_MODEL_RESULTS))
 
 
@@ -57,17 +59,18 @@ def fit_and_score(
     is_held_out, seen = F.coalesce(is_held_out, F.lit(False)), F.col("seen")
     training = docs.where(~is_held_out)
     vocabulary = materialize(term_counts(docs, lambda: lower_cased_words, seen=~is_held_out))
-    model = fit_context_model(training, vocabulary.select("term", seen.alias("count")), head_keys=head_keys)
 
     distinct_words, words = vocabulary.agg(F.count_if(seen > 0), F.coalesce(F.sum(seen), F.lit(0))).first()
     ends = training.count()
     end_is_known = int(ends > 0)
     unseen = math.log10(smoothing / (words + ends + smoothing * (distinct_words + end_is_known + 1)))
     values = F.log10(seen / smoothing + 1).alias("gain"), F.signum(seen).alias("known")
-    valued = vocabulary.select("term", "count", *values)
+    valued = vocabulary.select(F.col("term").alias("text"), seen.alias("weight"), "count", *values)
+    texts = docs.select(*row_key(), whole_text().alias("text"), (~is_held_out).cast("int").alias("weight"))
+    model, worded, terms = fit_and_look_up(texts, valued, head_keys)
 
     n_tokens = F.col("n_terms") + 1
-    scores = _scores(keyed_texts(docs), valued, model, head_terms).select(
+    scores = _scores(keyed_texts(docs), model, worded, terms, head_terms).select(
         *ROW_KEY,
         n_tokens.alias("n_tokens"),
         (F.col("known").cast("bigint") + end_is_known).alias("n_known"),
@@ -78,23 +81,21 @@ def fit_and_score(
     return attach(docs, scores)
 
 
-def _scores(texts: DataFrame, vocabulary: DataFrame, model: ContextModel, head_terms: int) -> DataFrame:
-    """The model's results for each distinct row, along with the sums of any values that the vocabulary has."""
+def _scores(texts: DataFrame, model: ContextModel, worded: Lookup, terms: Lookup, head_terms: int) -> DataFrame:
+    """The model's results for each distinct row, along with the sums of any values that the ``terms`` have."""
     word_coding, word_mixer = model.words.table.coding, model.words.mixer
     spelling_coding, spelling_mixer = model.spellings.table.coding, model.spellings.mixer
 
     def read(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
-        return keyed_batch(batch, wording=word_mixer.adaptive_costs(word_coding.decisions(symbols, branches_of)))
+        return keyed_batch(batch, wording=word_mixer.adaptive_costs(word_coding.value.decisions(symbols, branches_of)))
 
     def spell(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
-        costs = spelling_mixer.symbol_costs(spelling_coding.decisions(symbols, branches_of))
+        costs = spelling_mixer.symbol_costs(spelling_coding.value.decisions(symbols, branches_of))
         by_word = np.bincount(symbols.leaves.owners(), costs, len(batch)).astype(float)
         return batch.append_column("spelling", pa.array(by_word))
 
-    terms = look_up(vocabulary.withColumnRenamed("term", "text").withColumn("weight", F.lit(0)), model.spellings.table)
-    worded = look_up(texts.withColumn("weight", F.lit(0)), model.words.table)
-    wordings = materialize(worded.map(read, f"{ROW_KEY_SCHEMA}, wording double"))
-    spelled = materialize(terms.map(spell, f"{terms.chunks.schema.toDDL()}, spelling double").drop("weight"))
+    wordings = worded.map(read, f"{ROW_KEY_SCHEMA}, wording double")
+    spelled = terms.map(spell, f"{terms.chunks[0].schema.toDDL()}, spelling double").drop("chunk", "weight")
     sized = spelled.withColumnRenamed("text", "term").withColumn("size", F.octet_length("term") + 1)
     sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms)
     sums = lookup(sums, wordings.hint("merge"), ROW_KEY, "left", null_safe=True)
