@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import constant
 from lotwise.operators.grouping import lookup
-from lotwise.sources.storage import broadcast_if_small
+from lotwise.sources.storage import MAX_BROADCAST_ROWS, broadcast_if_small, materialize_measured, task_count
 
 # The most search texts that are tried one by one on each text of their block. Up to about here, that is
 # cheaper than shuffling the text once for each of its pieces.
@@ -23,6 +23,8 @@ DIRECT_NEEDLES = 512
 DIRECT_TYPED_TEXTS = 32
 # How many segments of a text make up one join key of the edit-distance join.
 KEY_SEGMENTS = 3
+# About how many join keys one task derives from its typed texts.
+KEYS_PER_TASK = 1_000_000
 
 _LAYOUTS_TYPE = "array<struct<growth:int,places:array<int>,shifts:array<int>>>"
 
@@ -65,22 +67,27 @@ def join_similar(
     crowded = _crowded_blocks(typed, block, direct_limit, F.lit(True).alias("_crowded"))
     segment_count = max_edits + KEY_SEGMENTS
 
-    def keyed(rows: DataFrame, column: str, slack: int) -> DataFrame:
-        layouts, layout = constant(_layouts(segment_count, max_edits, slack), _LAYOUTS_TYPE), F.col("_layout")
+    def keyed(rows: DataFrame, column: str, ways: list[dict]) -> DataFrame:
+        layouts, layout = constant(ways, _LAYOUTS_TYPE), F.col("_layout")
         length = F.length(column) - layout["growth"]
         segments = []
         for number in range(KEY_SEGMENTS):
             start, end = ((length * (layout["places"][number] + step) / segment_count).cast("int") for step in (0, 1))
             segments.append(F.substr(column, start + layout["shifts"][number] + 1, end - start))
         # Outside crowded blocks the layout is null, which gives all texts the same key.
-        return (
-            lookup(rows, crowded, block)
-            .withColumn("_layout", F.explode_outer(F.when(F.col("_crowded"), layouts)))
-            .select(*rows.columns, F.xxhash64(length, layout["places"], *segments).alias("_key"))
-        )
-
-    asking = broadcast_if_small(keyed(typed, "typed", max_edits).distinct())
-    pairs = lookup(keyed(texts, "text", 0), asking, [*block, "_key"], "inner")
+        laid_out = rows.withColumn("_layout", F.explode_outer(F.when(F.col("_crowded"), layouts)))
+        return laid_out.withColumn("_key", F.xxhash64(length, layout["places"], *segments)).drop("_layout", "_crowded")
+
+    # A typed text turns into dozens of keys. Their number sizes the tasks, and no task gathers them.
+    in_place, moved = (_layouts(segment_count, max_edits, steps) for steps in ([0], [-1, 0, 1]))
+    key_total = F.count("*") + F.count("_crowded") * (len(moved) - 1)
+    marked, key_count = materialize_measured(lookup(typed, crowded, block), key_total)
+    if key_count <= MAX_BROADCAST_ROWS:
+        asking = broadcast_if_small(keyed(marked, "typed", moved))
+    else:
+        tasks = max(task_count(typed.sparkSession), key_count // KEYS_PER_TASK)
+        asking = keyed(marked.repartition(tasks, *block, "typed"), "typed", moved).hint("merge")
+    pairs = lookup(keyed(lookup(texts, crowded, block), "text", in_place), asking, [*block, "_key"], "inner")
     measured = pairs.select(*texts.columns, "typed", F.levenshtein("typed", "text", max_edits).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 
@@ -91,16 +98,16 @@ def _crowded_blocks(searches: DataFrame, block: Sequence[str], limit: int, summa
     return broadcast_if_small(blocks.where(F.col("_searches") > limit).drop("_searches"))
 
 
-def _layouts(segment_count: int, max_edits: int, slack: int) -> list[dict]:
-    """The ways in which edits, ``slack`` of them insertions or deletions, can leave a text's other segments.
+def _layouts(segment_count: int, max_edits: int, steps: Sequence[int]) -> list[dict]:
+    """The ways in which edits, each changing the length by one of the ``steps``, can leave a text's other segments.
 
     Each gives the ``growth`` of the text, the ``places`` of the intact segments and how far each ``shifts``.
+    Several edits in one segment move the rest just as one edit each in neighbouring segments would.
     """
     layouts = set()
     for edited in combinations(range(segment_count), max_edits):
         places = tuple(place for place in range(segment_count) if place not in edited)
-        for growths in product(range(-slack, slack + 1), repeat=max_edits):
-            if sum(map(abs, growths)) <= slack:
-                shifts = tuple(sum(growth for at, growth in zip(edited, growths) if at < place) for place in places)
-                layouts.add((sum(growths), places, shifts))
+        for growths in product(steps, repeat=max_edits):
+            shifts = tuple(sum(growth for at, growth in zip(edited, growths) if at < place) for place in places)
+            layouts.add((sum(growths), places, shifts))
     return [dict(growth=growth, places=places, shifts=shifts) for growth, places, shifts in sorted(layouts)]

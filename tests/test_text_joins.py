@@ -1,10 +1,12 @@
 import random
+import re
 
 import pytest
 
+from lotwise.operators import text_joins
 from lotwise.operators.addresses import match_addresses, with_address_key
 from lotwise.operators.text_joins import join_containing, join_similar
-from tests.support import assert_same_rows, frame, rows_of, table
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, table
 
 LETTERS = "AB É𝔸%"
 
@@ -67,6 +69,21 @@ def test_edit_distance_join_finds_every_pair_once(spark, max_edits, direct_limit
     assert_same_rows(pairs, [pair for pair in measured if pair[-1] <= max_edits])
 
 
+def test_many_keys_are_derived_in_many_tasks_and_never_gathered(spark, monkeypatch):
+    monkeypatch.setattr(text_joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(text_joins, "KEYS_PER_TASK", 300)
+    text = " NORTH WILDCAT AVE"
+    edits = [("xy", 0), ("", 2), ("x", 2), ("xyz", 0)]
+    typed = {text[:at] + added + text[at + cut :] for at in range(len(text) + 1) for added, cut in edits}
+
+    texts = frame(spark, "block string, text string", [("1", text)])
+    pairs = join_similar(texts, frame(spark, "block string, typed string", [("1", one) for one in typed]), ["block"], 2)
+    measured = [("1", text, one, edit_distance(one, text)) for one in typed]
+    assert_same_rows(pairs, [pair for pair in measured if pair[-1] <= 2])
+    assert int(re.search(r"typed#\d+, (\d+)\), REPARTITION_BY_NUM", executed_plan(pairs))[1]) > 12
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*_key", executed_plan(pairs))
+
+
 def test_address_keys(spark):
     expected = [
         ("12 n Broad St", "12", "BROAD"),
