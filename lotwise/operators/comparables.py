@@ -4,17 +4,21 @@ Sales are filed in grid cells as wide as the search radius, and a cell lists onl
 account number. Each home measures the listed sales of the cells around it. It then looks again, on a finer
 grid, only into those cells whose unlisted sales could still beat what it has found. A crowded district thus
 costs a few more passes over its own homes, and never a comparison of all its homes with all its sales.
+
+The lists travel to the homes, once for each patch of neighbouring cells, so a pass moves every home only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import let, record, with_computed
-from lotwise.operators.grouping import lookup, top_k
+from lotwise.operators.grouping import HotKeys, lookup, top_k
 from lotwise.operators.roll import SALE_RULES, SaleRules, accounts, extract_points, homes
-from lotwise.sources.storage import broadcast_if_small, dealt_out, materialize, materialize_measured
+from lotwise.sources.storage import materialize, materialize_measured
 
 LISTED_PER_CELL = 48
 # Each pass cuts a cell into this many by this many.
@@ -24,6 +28,7 @@ SMALLEST_CELL = 0.001
 
 _SITE = ["category_code", "x", "y"]
 _CELL = ["category_code", "column", "row"]
+_PATCH = ["category_code", "patch"]
 
 
 def nearest_sales(
@@ -47,7 +52,8 @@ def nearest_sales(
     neighbours = _nearest(located.select(*_SITE).distinct(), sold, k + 1, radius_ft, listed_per_cell)
 
     others = F.slice(F.filter("found", lambda sale: sale["comparable_id"] != F.col("property_id")), 1, k)
-    pairs = lookup(located, neighbours, _SITE).select("property_id", F.posexplode(others).alias("place", "sale"))
+    answered = lookup(located, neighbours.hint("merge"), _SITE)
+    pairs = answered.select("property_id", F.posexplode(others).alias("place", "sale"))
     seq = (F.col("place") + 1).cast("bigint").alias("seq")
     return pairs.select("property_id", seq, "sale.comparable_id", "sale.distance_ft", "sale.sale_price")
 
@@ -57,18 +63,18 @@ def _nearest(sites: DataFrame, sold: DataFrame, k: int, radius: int, listed: int
     size = radius + 0.5
     around = _square(F.floor(F.col("x") / size) - 1, F.floor(F.col("y") / size) - 1, 3)
     nothing = F.array().cast("array<struct<distance_ft:bigint,comparable_id:string,sale_price:double>>")
-    searching = sites.select(*_SITE, nothing.alias("found"), around.alias("cells"))
+    searching = materialize(sites).select(*_SITE, nothing.alias("found"), around.alias("cells"))
     unfinished = F.size("cells") > 0
     finished = None
     while True:
         filed = sold.withColumns({"column": F.floor(F.col("x") / size), "row": F.floor(F.col("y") / size)})
-        cells = broadcast_if_small(_cells(filed, listed if size >= SMALLEST_CELL else None))
-        visited, remaining = materialize_measured(_visit(searching, cells, k, radius), F.count_if(unfinished))
+        cells = materialize(_cells(filed, listed if size >= SMALLEST_CELL else None))
+        visited, remaining = materialize_measured(_visit(searching, cells, size, k, radius), F.count_if(unfinished))
         done = visited.where(~unfinished).drop("cells")
         finished = done if finished is None else finished.unionByName(done)
         if not remaining:
             return finished
-        sold = materialize(lookup(filed, cells.where("has_more").select(*_CELL), _CELL, "left_semi"))
+        sold = materialize(lookup(filed, cells.where("has_more").select(*_CELL).hint("merge"), _CELL, "left_semi"))
         searching, size = visited.where(unfinished), size / SUBDIVISION
 
 
@@ -90,47 +96,63 @@ def _cells(filed: DataFrame, listed: int | None) -> DataFrame:
     return lists.join(boxes, _CELL).select(*_CELL, "sales", "box", has_more.alias("has_more"))
 
 
-def _visit(searching: DataFrame, cells: DataFrame, k: int, radius: int) -> DataFrame:
+def _with_nearby_cells(searching: DataFrame, cells: DataFrame, size: float) -> DataFrame:
+    """Replace each site's ``cells`` by ``nearby``, the contents of all cells that the sites of its patch ask for."""
+    patch = F.xxhash64("category_code", *(F.floor(F.col(axis) / (size * SUBDIVISION)) for axis in "xy"))
+    sites = searching.withColumn("patch", patch)
+    wanted = sites.select(*_PATCH, F.inline("cells")).distinct()
+    nearby = F.collect_list(F.struct("column", "row", "sales", "box", "has_more")).alias("nearby")
+    patches = lookup(wanted, cells.hint("merge"), _CELL, "inner").groupBy(*_PATCH).agg(nearby)
+    return HotKeys.of(sites, _PATCH).lookup(sites.drop("cells"), patches.hint("merge"), spread_by=["x", "y"])
+
+
+def _visit(searching: DataFrame, cells: DataFrame, size: float, k: int, radius: int) -> DataFrame:
     """Let each site measure the sales listed in its ``cells``, and name the finer cells it has yet to see."""
-    box, reach, is_first = F.col("box"), F.col("reach"), F.col("visit") == 0
+    worst = F.get("found", k - 1)
+    reach = F.coalesce(worst["distance_ft"], F.lit(radius))
 
-    def outside(axis: str, low: str, high: str) -> Column:
-        return F.greatest(box[low] - F.col(axis), F.col(axis) - box[high], F.lit(0))
+    def is_own(cell: Column) -> Column:
+        return (cell["column"] == F.floor(F.col("x") / size)) & (cell["row"] == F.floor(F.col("y") / size))
 
-    # An unlisted sale is no nearer than the cell's box, and has a greater number than the last listed one.
-    gap = _whole_feet(_squared(outside("x", "west", "east"), outside("y", "south", "north")))
-    last_listed = F.element_at("sales", -1)["property_id"]
-    prospect = record(distance_ft=gap, comparable_id=last_listed, column="column", row="row")
-
-    # A site's first visit carries what it has found so far. Its other visits count only if a sale is in reach.
-    stops = (
-        dealt_out(searching, "x", "y")
-        .withColumn("reach", F.coalesce(F.get("found", k - 1)["distance_ft"], F.lit(radius)))
-        .select(*_SITE, "found", reach, F.posexplode("cells").alias("visit", "cell"))
-        .select(*_SITE, F.when(is_first, F.col("found")).alias("found"), reach, "visit", "cell.*")
-    )
-    gathered = (
-        lookup(stops, cells, _CELL)
-        .where(is_first | (box.isNotNull() & (gap <= reach)))
-        .select(*_SITE, "found", _closest_listed(k).alias("new"), F.when(F.col("has_more"), prospect).alias("prospect"))
-        .groupBy(*_SITE)
-        .agg(*(F.collect_list(name).alias(name) for name in ("found", "new", "prospect")))
-    )
-    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.concat("found", "new")))), 1, k)
+    def after_measuring(sites: DataFrame, is_due: Callable[[Column], Column]) -> DataFrame:
+        chosen = F.filter("nearby", is_due)
+        offered = with_computed(sites, sales=F.flatten(chosen["sales"]), reach=reach)
+        best = F.slice(F.array_distinct(F.sort_array(F.concat("found", _closest_listed(k)))), 1, k)
+        return with_computed(offered, found=F.coalesce(best, "found"))
 
+    # An unlisted sale is no nearer than the cell's box, and has a greater number than the last listed one.
     def promising(cell: Column) -> Column:
-        hoped, worst = (F.struct(item["distance_ft"], item["comparable_id"]) for item in (cell, F.get("found", k - 1)))
-        return (F.size("found") < k) | (hoped < worst)
+        hoped = record(distance_ft=_gap(cell["box"]), comparable_id=F.element_at(cell["sales"], -1)["property_id"])
+        to_beat = record(distance_ft=worst["distance_ft"], comparable_id=worst["comparable_id"])
+        return cell["has_more"] & F.when(worst.isNull(), hoped["distance_ft"] <= radius).otherwise(hoped < to_beat)
 
     def finer(cell: Column) -> Column:
         return _square(cell["column"] * SUBDIVISION, cell["row"] * SUBDIVISION, SUBDIVISION)
 
-    unseen = F.flatten(F.transform(F.filter("prospect", promising), finer))
-    return with_computed(gathered, found=best).select(*_SITE, "found", unseen.alias("cells"))
+    # The extra foot covers rounding in the borders of a cell.
+    def is_in_reach(cell: Column) -> Column:
+        side = size / SUBDIVISION
+        west, south = cell["column"] * side, cell["row"] * side
+        return _gap(record(west=west, south=south, east=west + side, north=south + side)) <= reach + 1
+
+    # A site's own cell comes first, since its sales put most other cells out of reach.
+    measured = after_measuring(_with_nearby_cells(searching, cells, size), is_own)
+    measured = after_measuring(measured, lambda cell: (_gap(cell["box"]) <= reach) & ~is_own(cell))
+    unseen = F.filter(F.flatten(F.transform(F.filter("nearby", promising), finer)), is_in_reach)
+    return measured.select(*_SITE, "found", F.coalesce(unseen, F.array()).alias("cells"))
+
+
+def _gap(box: Column) -> Column:
+    """The whole feet from a site to a box."""
+
+    def outside(axis: str, low: str, high: str) -> Column:
+        return F.greatest(box[low] - F.col(axis), F.col(axis) - box[high], F.lit(0))
+
+    return _whole_feet(_squared(outside("x", "west", "east"), outside("y", "south", "north")))
 
 
 def _closest_listed(k: int) -> Column:
-    """The ``k`` nearest of a cell's ``sales`` within a site's ``reach``.
+    """The ``k`` nearest of the ``sales`` offered to a site that are within its ``reach``.
 
     Bare numbers sort much faster than whole sales, so the squared distances first settle how far out to look.
     """

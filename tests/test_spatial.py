@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from lotwise.operators import comparables, grouping
 from lotwise.operators.comparables import nearest_sales
 from lotwise.operators.ingest import outlined_parcels
 from lotwise.operators.spatial import extents, in_every_grid, locate_points, parcels_near
@@ -83,3 +84,18 @@ def test_nearest_sales_are_exact_in_sparse_and_crowded_places(spark, listed_per_
         near = [sale for sale in ranked[:5] if sale[0] <= 1000]
         expected += [(key, seq, other, feet, price) for seq, (feet, other, price) in enumerate(near, 1)]
     assert_same_rows(nearest_sales(table(spark, "property_roll", roll), listed_per_cell=listed_per_cell), expected)
+
+
+def test_homes_are_not_multiplied_by_their_cells_ahead_of_a_join(spark, monkeypatch):
+    join, sizes = grouping.lookup, []
+
+    def watched(rows, *arguments):
+        sizes.append(rows.count())
+        return join(rows, *arguments)
+
+    for module in (comparables, grouping):
+        monkeypatch.setattr(module, "lookup", watched)
+    sold = {"category_code": "1", "total_livable_area": "900", "sale_date": "2020-01-01", "sale_price": "90000"}
+    roll = [sold | {"parcel_number": str(n), "shape": f"POINT({n % 20 * 30} {n // 20 * 30})"} for n in range(400)]
+    assert nearest_sales(table(spark, "property_roll", roll), listed_per_cell=100).count() == 2000
+    assert max(sizes) == 400
