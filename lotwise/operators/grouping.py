@@ -46,25 +46,25 @@ def lookup(
 
 
 class HotKeys:
-    """The keys that have more than ``GROUP_LIMIT`` rows, and joins that cut those keys into slices.
+    """The keys that have more than ``limit`` rows, by default ``GROUP_LIMIT``, and joins that cut them into slices.
 
     ``sizes`` holds the key columns and ``count``. Unlike ``lookup``, these joins do not depend on adaptive
     execution, which cannot split what a single map task wrote. Only hashes of the keys are broadcast; a key
     that shares its hash with a hot one is merely sliced too.
     """
 
-    def __init__(self, sizes: DataFrame) -> None:
+    def __init__(self, sizes: DataFrame, limit: int | None = None) -> None:
         self.keys = [name for name in sizes.columns if name != "count"]
-        count = F.col("count")
-        oversized = sizes.where(count > GROUP_LIMIT).orderBy(count.desc()).limit(MAX_HOT_KEYS)
-        slices = dict(oversized.select(F.xxhash64(*self.keys), F.ceil(count / GROUP_LIMIT)).collect())
+        count, limit = F.col("count"), limit or GROUP_LIMIT
+        oversized = sizes.where(count > limit).orderBy(count.desc()).limit(MAX_HOT_KEYS)
+        slices = dict(oversized.select(F.xxhash64(*self.keys), F.ceil(count / limit)).collect())
         listed = pa.table({"_key_hash": list(slices), "_slices": list(slices.values())})
         self._slices = F.broadcast(sizes.sparkSession.createDataFrame(listed)) if slices else None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
         """Count the keys of ``rows``, which reads only those columns."""
-        return cls(rows.groupBy(*keys).count())
+        return cls(rows.groupBy(*keys).count(), limit)
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
         """Join on the keys. A hot key's ``rows`` are dealt to slices, and its ``table`` rows copied to each.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import record, with_computed
-from lotwise.functions.geometry import bounds
+from lotwise.functions.geometry import bounds, vertex_count
 from lotwise.functions.projection import square_feet_per_square_degree
-from lotwise.operators.grouping import lookup, salted_lookup
+from lotwise.operators.grouping import HotKeys, lookup, salted_lookup
 from lotwise.operators.ingest import with_outline
 from lotwise.operators.spatial import CELL, CELL_SIZES, fitting_cell_size, in_cells
-from lotwise.sources.storage import dealt_out, materialize
+from lotwise.sources.storage import dealt_out, materialize, materialize_measured
 
 MIN_SHARE = 0.01
-_ROWS_AT_ONCE = 500
+# An outline in more pairs than this has them measured by several tasks.
+PAIRS_PER_SLICE = 500
+_VERTICES_AT_ONCE = 20_000
 # Edges closer than this many degrees, a ten-thousandth of a millimetre, count as coinciding.
 _NOISE = 1e-12
 
@@ -32,16 +35,21 @@ def overlapping_parcels(parcels: DataFrame, min_share: float = MIN_SHARE) -> Dat
     """
     digest = F.unhex(F.sha2("geog", 256)).alias("shape")
     outlines = with_outline(dealt_out(parcels.select("geog"), "geog").distinct()).where(F.isnotnull("outline"))
-    boxed = with_computed(outlines, _box=record(**bounds("outline"))).select(digest, "_box", "outline.polygons")
-    shapes = materialize(_with_area(boxed, "area", "polygons").where(F.col("area") > 0))
+    boxed = with_computed(outlines, _box=record(**bounds("outline")), vertices=vertex_count("outline"))
+    sized = _with_area(boxed.select(digest, "_box", "vertices", "outline.polygons"), "area", "polygons")
+    numbered = sized.where(F.col("area") > 0).withColumn("number", F.monotonically_increasing_id())
+    shapes, coarsest = materialize_measured(numbered, F.coalesce(F.max(fitting_cell_size()), F.lit(CELL_SIZES[0])))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*(name + suffix for name in rows.columns))
-
-    pairs = _boxes_that_meet(shapes.select("shape", "_box"))
-    for suffix in ("_a", "_b"):
-        pairs = lookup(pairs, side(shapes.drop("_box"), suffix), [f"shape{suffix}"], "inner")
-    measured = _with_area(dealt_out(pairs, "shape_a", "shape_b"), "common", "polygons_a", "polygons_b")
+        return rows.toDF(*(name + suffix for name in rows.columns)).hint("merge")
+
+    # Only the simpler outline travels with its pair. A park's is sent once for each slice of its pairs.
+    pairs = materialize(_boxes_that_meet(shapes.select("number", "vertices", "_box"), coarsest))
+    grounds = shapes.drop("_box", "vertices")
+    with_simpler = lookup(pairs, side(grounds, "_a"), ["number_a"], "inner")
+    hot = HotKeys.of(pairs, ["number_b"], PAIRS_PER_SLICE)
+    with_both = hot.lookup(with_simpler, side(grounds, "_b"), "inner", ["number_a"])
+    measured = _with_area(with_both, "common", "polygons_a", "polygons_b")
     shares = (F.least(F.col("common") / F.col(f"area_{one}"), F.lit(1.0)).alias(f"share_{one}") for one in "ab")
     different = measured.select("shape_a", "shape_b", *shares, "common", "lat")
     middle = (F.col("_box.south") + F.col("_box.north")) / 2
@@ -62,14 +70,16 @@ def overlapping_parcels(parcels: DataFrame, min_share: float = MIN_SHARE) -> Dat
     return once.select(*ordered("objectid"), *ordered("brt_id"), *ordered("share"), area)
 
 
-def _boxes_that_meet(boxes: DataFrame) -> DataFrame:
-    """``(shape_a, shape_b, lat)`` once for every two shapes whose boxes overlap, ``lat`` being where they do.
+def _boxes_that_meet(boxes: DataFrame, coarsest: float) -> DataFrame:
+    """``(number_a, number_b, lat)`` once for every two shapes whose boxes overlap, ``lat`` being where they do.
 
-    A shape lives on the grid that suits its size, and visits that and all coarser ones. A pair is formed in
-    the one cell that holds the south-west corner of what the boxes share.
+    A shape lives on the grid that suits its size, and visits that and all others up to the ``coarsest`` in use.
+    A pair is formed in the one cell that holds the south-west corner of what the boxes share. Its first shape
+    has no more ``vertices`` than its second.
     """
-    homed = boxes.withColumn("home", fitting_cell_size())
-    visitors = homed.withColumn("_size", F.explode(F.lit(list(CELL_SIZES)))).where(F.col("_size") >= F.col("home"))
+    homed = boxes.select(F.struct("vertices", "number").alias("shape"), "_box", fitting_cell_size().alias("home"))
+    sizes = [size for size in CELL_SIZES if size <= coarsest]
+    visitors = homed.withColumn("_size", F.explode(F.lit(sizes))).where(F.col("_size") >= F.col("home"))
     residents = in_cells(homed.withColumnRenamed("home", "_size")).withColumnsRenamed({"shape": "other", "_box": "box"})
     met = salted_lookup(in_cells(visitors), residents.hint("merge"), CELL, "inner")
 
@@ -79,14 +89,16 @@ def _boxes_that_meet(boxes: DataFrame) -> DataFrame:
     is_here = (F.floor(west / size) == F.col("_column")) & (F.floor(south / size) == F.col("_row"))
     comes_first = (F.col("home") < size) | (F.col("shape") < F.col("other"))
     found = met.where((west < east) & (south < north) & is_here & comes_first)
-    return found.select("shape", "other", (south + north) / 2).toDF("shape_a", "shape_b", "lat")
+    numbers = (pick("shape", "other")["number"] for pick in (F.least, F.greatest))
+    return found.select(*numbers, (south + north) / 2).toDF("number_a", "number_b", "lat")
 
 
 def _with_area(rows: DataFrame, name: str, *polygons: str) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
+            portions = sum(_vertex_counts(batch[column]) for column in polygons).cumsum() // _VERTICES_AT_ONCE
+            for start, stop in pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)), len(batch)]):
+                part = batch.slice(start, stop - start)
                 yield part.append_column(name, pa.array(common_areas([part[column] for column in polygons])))
 
     return rows.mapInArrow(measure, rows.withColumn(name, F.lit(0.0)).schema)
@@ -113,6 +125,14 @@ class _Edges(NamedTuple):
         ends = xy[starts + runs_west], xy[starts + ~runs_west]
         return cls(_parents(polygons)[polygon], np.full(len(starts), outline), polygon, *ends)
 
+    def shared_spans(self, row_count: int, outline_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each edge's first and last longitude among those that all outlines of its row reach."""
+        lows, highs = (np.full((row_count, outline_count), start) for start in (np.inf, -np.inf))
+        wests, easts = self.wests[:, 0], self.easts[:, 0]
+        np.minimum.at(lows, (self.rows, self.outlines), wests)
+        np.maximum.at(highs, (self.rows, self.outlines), easts)
+        return np.maximum(wests, lows.max(axis=1)[self.rows]), np.minimum(easts, highs.min(axis=1)[self.rows])
+
     def heights(self, edges: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The latitude of the given edges at the given longitudes."""
         (west, start), (east, end) = self.wests[edges].T, self.easts[edges].T
@@ -124,10 +144,14 @@ def common_areas(outlines: list[pa.ListArray]) -> np.ndarray:
 
     The plane is cut into north-south slabs at every vertex, and again wherever two edges change places within
     a slab. The edges then divide each slab into trapezoids, each wholly inside or outside every outline.
+    Only the longitudes that all outlines reach are cut, so a lot in a park costs few of the park's edges.
     """
     edges = _Edges(*map(np.concatenate, zip(*(_Edges.of(column, n) for n, column in enumerate(outlines)))))
+    west, east = edges.shared_spans(len(outlines[0]), len(outlines))
+    kept = west < east
+    edges = _Edges(*(values[kept] for values in edges))
     # A complex number sorts by its real part and then by its imaginary one: here, by row and longitude.
-    west_ends, east_ends = (edges.rows + 1j * ends[:, 0] for ends in (edges.wests, edges.easts))
+    west_ends, east_ends = (edges.rows + 1j * ends[kept] for ends in (west, east))
     cuts, wanted = [], np.union1d(west_ends, east_ends)
     if not len(wanted):
         return np.zeros(len(outlines[0]))
@@ -155,5 +179,10 @@ def common_areas(outlines: list[pa.ListArray]) -> np.ndarray:
     return np.bincount(edges.rows[edge[:-1]], heights * widths * inside, len(outlines[0]))
 
 
+def _vertex_counts(polygons: pa.ListArray) -> np.ndarray:
+    ring_rows = _parents(polygons)[_parents(polygons.flatten())]
+    return np.bincount(ring_rows, polygons.flatten().flatten().value_lengths().to_numpy(), len(polygons))
+
+
 def _parents(lists: pa.ListArray) -> np.ndarray:
     return np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())

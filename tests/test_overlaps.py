@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotwise.operators import overlaps
 from lotwise.operators.outline_checks import geometry_audit
 from lotwise.operators.overlaps import common_areas, overlapping_parcels
 from lotwise.plans import audits, sql_terms
 from tests.awkward_tables import square, wkt
 from tests.plane_geometry import is_inside
-from tests.support import assert_same_rows, duckdb_over, rows_of, table
+from tests.support import assert_same_rows, duckdb_over, executed_plan, rows_of, table
 
 
 def column(shapes: list) -> pa.Array:
@@ -82,6 +83,17 @@ def test_overlaps_are_shares_of_each_parcel_and_touching_does_not_count(spark):
     assert min(listed)[6] == pytest.approx(geometry_audit(table(spark, "parcels", rows[:1])).first().area_sqft)
 
 
+def test_a_park_is_not_shuffled_with_each_of_its_lots(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "PAIRS_PER_SLICE", 5)
+    park = {"objectid": "park", "geog": wkt([[square(0, 0, 200), *(square(4 * n, 100, 2) for n in range(1, 41))]])}
+    lots = [{"objectid": f"lot {n}", "geog": wkt([[square(3 * n, 50)]])} for n in range(1, 31)]
+    found = overlapping_parcels(table(spark, "parcels", [park, *lots])).select("objectid_a", "share_a", "share_b")
+
+    assert_same_rows(found, [(lot["objectid"], 1.0, 1 / 39_840) for lot in lots], 1e-8)
+    since_the_join = executed_plan(found).partition("MapInArrow")[2].partition("Join")[0]
+    assert "polygons_b" in since_the_join and "Exchange" not in since_the_join
+
+
 def test_a_diagonal_comb_of_two_thousand_vertices_is_audited_in_seconds(spark):
     teeth = [corner for tooth in range(1000) for corner in ((tooth, 0), (tooth + 5000, 5000))]
     comb = [*teeth, (1000, 0), (0, -1), teeth[0]]
