@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import is_filled
-from lotwise.operators.assessments import YEARLY_KEY, YEARLY_RANK, typed, yearly_values
+from lotwise.operators.assessments import YEARLY_KEY, YEARLY_RANK, latest, typed, yearly_values
 from lotwise.operators.deliveries import DELIVERY_ORDER, change_log, merged_rows, never_delivered, parcels_after
 from lotwise.operators.grouping import lookup
 from lotwise.operators.ingest import FILE_COLUMNS, delivered_parcels, delivered_records
@@ -104,7 +104,8 @@ def rebuild_stale_tiles(
 
     owners = broadcast_if_small(affected.select(F.col("brt_id").alias("property_id")).distinct())
     predictions = lookup(read_predictions(spark, data_dir, predictions_from), owners, ["property_id"], "left_semi")
-    assessments = lookup(assessments, owners, ["property_id"], "left_semi")
+    # One account can hold much of the history, so only its latest row goes into the join.
+    assessments = lookup(latest(assessments), owners, ["property_id"], "left_semi")
     features = valued_parcels(predictions, affected, assessments, "last_zoom")
     return publish_tiles(features, Warehouse(spark, output_dir), only=stale)
 

@@ -7,6 +7,7 @@ from lotwise.jobs import JOBS
 from lotwise.operators import grouping
 from lotwise.operators.grouping import HotKeys
 from lotwise.operators.tiling import valued_parcels
+from lotwise.plans import deliveries
 from lotwise.sources.tables import read_tables
 from tests.support import assert_matches_sql, configured, frame, write_inputs
 
@@ -58,3 +59,16 @@ def test_the_hot_account_meets_its_parcel_in_many_tasks(spark, skewed_dir, monke
         rows_by_task = [row["count"] for row in tasks.where("property_id = 'hot'").groupBy("task").count().collect()]
     assert sum(rows_by_task) == 500
     assert max(rows_by_task) < 170
+
+
+def test_the_map_update_joins_one_assessment_of_the_hot_account(spark, skewed_dir, monkeypatch):
+    joined = []
+
+    def watched(rows, *arguments):
+        if "market_value" in rows.columns:
+            joined.extend(row.market_value for row in rows.where("property_id = 'hot'").collect())
+        return grouping.lookup(rows, *arguments)
+
+    monkeypatch.setattr(deliveries, "lookup", watched)
+    deliveries.rebuild_stale_tiles(spark, skewed_dir)
+    assert joined == ["1498"]
