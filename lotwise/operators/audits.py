@@ -18,7 +18,7 @@ from lotwise.operators.roll import SALE_RULES, SaleRules
 from lotwise.sources.csv_files import is_sound, split_csv
 from lotwise.sources.geojson import collection_features
 from lotwise.sources.schemas import CSV_COLUMNS
-from lotwise.sources.storage import materialize
+from lotwise.sources.storage import broadcast_if_small, materialize
 
 
 def file_audit(raw_files: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def standard_ids(roll: DataFrame, assessments: DataFrame, parcels: DataFrame) ->
 
     on_roll = written(roll, "property_roll", "parcel_number")
     ids = on_roll.union(written(assessments, "assessments", "property_id")).union(written(parcels, "parcels", "brt_id"))
-    known = on_roll.select("property_id").distinct().withColumn("on_roll", F.lit(True))
+    known = broadcast_if_small(on_roll.select("property_id").distinct().withColumn("on_roll", F.lit(True)))
     return lookup(ids, known, ["property_id"]).fillna(False, ["on_roll"])
 
 
