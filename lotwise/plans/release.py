@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +46,17 @@ def publish_release(
     release = Release(Warehouse(spark, output_dir), RELEASE_SERIES)
     assessments, parcels = read_tables(spark, data_dir, "assessments", "parcels")
     predictions = read_predictions(spark, data_dir, predictions_from)
-    year_bins = latest_year_bins(materialize(tax_year_bins(assessments)))
-    listed = [
-        _chart("tax_year", TAX_YEAR_CHART, year_bins, release.folder),
-        _chart("prediction", PREDICTION_CHART, prediction_bins(predictions), release.folder),
-        _histories(spread(assessments, "property_id", "market_value"), release.folder),
-        _tiles(valued_parcels(predictions, with_outline(parcels), assessments), release.folder),
-    ]
+    # Writing the histories mostly waits for the storage, so the rest is built meanwhile.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        aside = inheritable_thread_target(spark)(copy_context().run)
+        histories = pool.submit(aside, _histories, spread(assessments, "property_id", "market_value"), release.folder)
+        year_bins = latest_year_bins(materialize(tax_year_bins(assessments)))
+        listed = [
+            _chart("tax_year", TAX_YEAR_CHART, year_bins, release.folder),
+            _chart("prediction", PREDICTION_CHART, prediction_bins(predictions), release.folder),
+            materialize(_tiles(valued_parcels(predictions, with_outline(parcels), assessments), release.folder)),
+            histories.result(),
+        ]
     return release.complete(reduce(DataFrame.union, listed))
 
 
@@ -61,9 +68,9 @@ def _chart(item: str, chart: Chart, bins: DataFrame, folder: AssetFolder) -> Dat
 
 
 def _histories(assessments: DataFrame, folder: AssetFolder) -> DataFrame:
-    observed = materialize(observations(assessments))
-    files = write_histories(history_pages(observed), folder.child(HISTORY_FOLDER))
-    accounts = observed.select("property_id").distinct().select("property_id", history_file_name())
+    pages = materialize(history_pages(materialize(observations(assessments))))
+    files = materialize(write_histories(pages, folder.child(HISTORY_FOLDER)))
+    accounts = pages.where(F.col("skipped") == 0).select("property_id", history_file_name())
     path = F.concat(F.lit(f"{HISTORY_FOLDER}/"), "name")
     return _listed(accounts.join(files.hint("merge"), "name"), "history", F.col("property_id"), path, ".json")
 

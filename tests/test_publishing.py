@@ -1,6 +1,7 @@
 import json
 import random
 import re
+import threading
 from collections import defaultdict
 from itertools import chain
 from unittest.mock import Mock
@@ -163,6 +164,24 @@ def test_a_release_holds_exactly_its_manifest_and_nothing_outdated(spark, tmp_pa
     assert tiles == {item: f"tiles/properties/{item}.pbf" for item in drawn} | dict.fromkeys(empty)
 
 
+def test_a_release_builds_tiles_beside_its_histories_and_needs_both(spark, tmp_path, output, monkeypatch):
+    both_begun, write_pyramid = threading.Barrier(2, timeout=120), release.write_pyramid
+
+    def failing_histories(*_):
+        both_begun.wait()
+        raise OSError("stopped on purpose")
+
+    def tiles(*arguments):
+        both_begun.wait()
+        return write_pyramid(*arguments)
+
+    monkeypatch.setattr(release, "write_histories", failing_histories)
+    monkeypatch.setattr(release, "write_pyramid", tiles)
+    with pytest.raises(OSError, match="on purpose"):
+        release.publish_release(spark, write_inputs(tmp_path / "inputs"), str(output))
+    assert not (output / "public/releases/current.json").exists()
+
+
 def test_exported_features_are_the_outlined_pairs(spark, data_dir, output):
     columns = "property_id, predicted_value, predicted_at::VARCHAR, market_value, outline"
     stated = f"SELECT {columns} FROM {sql_terms.MAP_PAIRS} WHERE outline IS NOT NULL"
