@@ -1,4 +1,5 @@
 import json
+import time
 
 import pytest
 
@@ -53,6 +54,30 @@ def test_a_resumed_run_repeats_the_steps_whose_input_has_changed(warehouse):
     assert sorted(calls) == ["aside"] + ["derive"] * 3 + ["load"] * 3
 
 
+def test_a_step_that_gives_way_to_another_runs_even_if_that_fails_and_is_not_repeated(warehouse):
+    calls = []
+
+    def steps(urgent) -> list[Step]:
+        return [Step("urgent", [], urgent), Step("patient", [], lambda: calls.append("patient"), after=["urgent"])]
+
+    with pytest.raises(OSError, match="on purpose"):
+        run_steps(steps(lambda: fail(time.sleep(0.5), calls.append("failed"))), warehouse)
+    run_steps(steps(lambda: calls.append("urgent")), warehouse)
+    assert calls == ["failed", "patient", "urgent"]
+
+
+def test_the_histories_are_ready_to_write_before_the_other_tables_load(spark, tmp_path, warehouse, output, monkeypatch):
+    assessed = {"property_id": "1", "market_value": "50", "market_value_date": "2024-01-01"}
+    pages, ready = warehouse.table("derived/property_history"), []
+    for dataset in ("properties", "parcels"):
+        monkeypatch.setitem(refresh._TO_CORE, dataset, lambda _: fail(ready.append(pages.exists())))
+    with pytest.raises(OSError, match="on purpose"):
+        weekly_refresh(spark, write_inputs(tmp_path / "in", assessments=[assessed]), warehouse.root)
+
+    assert ready == [True, True]
+    assert json.loads((output / "public/property_history/1.json").read_text()) == [{"year": 2024, "market_value": 50}]
+
+
 def test_a_delivery_reaches_the_prediction_the_history_and_the_tile(spark, tmp_path, warehouse, output, monkeypatch):
     home = {"category_code": "1", "total_livable_area": "1000", "sale_date": "2020-01-01", "sale_price": "100000"}
     assessed = {"market_value": "50", "market_value_date": "2024-01-01"}
