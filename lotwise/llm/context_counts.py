@@ -7,135 +7,184 @@ corpus, not in size. Each chunk asks each block once, for all its distinct keys
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import batched, groupby, pairwise
+from operator import call, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from lotwise.llm.context_mixing import CONTEXT_COUNT, BranchesOf, Coding, Counts, Symbols
-from lotwise.llm.documents import Batches, map_texts, reuse_freed_memory, single_batch
+from pyspark.sql.types import StructType
+
+from lotwise.llm.context_mixing import CONTEXT_COUNT, BranchesOf, Coding, Symbols
+from lotwise.llm.count_packing import (
+    packed_branches,
+    packed_counts,
+    packed_keys,
+    unpack_branches,
+    unpacked_counts,
+    unpacked_keys,
+)
+from lotwise.llm.count_trees import Counts, CountTree, distinct_keys, find_hashes
+from lotwise.llm.documents import Batches, reuse_freed_memory, single_batch
 from lotwise.llm.ragged import Ragged, offsets_of, run_starts
-from lotwise.sources.storage import dealt_out, materialize
+from lotwise.sources.storage import materialize
 
 # The bound on the part of a table that is broadcast, in pairs of a context and a symbol.
 HEAD_KEYS = 2**20
+# One block fills at most one in so many places of the head, so that most of its keys are stored in one piece.
+_HEAD_SHARES = 8
 # A table gets another block for every so many keys that were counted, repeats included.
 _BLOCK_KEYS = 2**22
 # A block answers about so many keys at once, however many chunks ask it.
 _ANSWER_KEYS = 2**18
 # Chunks are joined in up to so many waves, one for every so many, so that only one wave's shuffles are on disk.
 _WAVES, _WAVE_CHUNKS = 4, 48
+# A task works through up to so many chunks or blocks, and counts so many chunks at once.
+_TASK_CHUNKS, _TASK_BLOCKS, _COUNTED_CHUNKS = 16, 4, 3
 
 SymbolsOf = Callable[[pa.Array], Symbols]
 
 
+class Chunks(NamedTuple):
+    """Rows of the given ``schema``, stored as one packed row per chunk. A wave is work for ``task_count`` tasks."""
+
+    packed: DataFrame
+    schema: StructType
+    wave_count: int
+    task_count: int
+
+    def waves(self) -> list[DataFrame]:
+        """The ``(chunk, content)`` of each wave."""
+        return [self.packed.where(F.col("wave") == wave).drop("wave") for wave in range(self.wave_count)]
+
+
 class CountTable(NamedTuple):
     """How often each symbol followed each context: the most frequent contexts in ``head``, all others in ``rest``."""
 
     coding: Broadcast[Coding]
     symbols_of: SymbolsOf
-    chunk_bytes: int
-    head: Broadcast[Counts]
+    head: Broadcast[CountTree]
+    head_roots: Broadcast[np.ndarray]
     rest: DataFrame
     block_count: int
 
 
 class Lookup(NamedTuple):
-    """Each wave's ``chunks`` of rows, with the stored ``answers`` of a ``table`` to all they need beyond its head."""
+    """``chunks`` of rows, with each wave's stored ``answers`` of a ``table`` to all they need beyond its head."""
 
     table: CountTable
-    chunks: list[DataFrame]
+    chunks: Chunks
     answers: list[DataFrame]
 
     def map(self, function: Callable[[pa.RecordBatch, Symbols, BranchesOf], pa.RecordBatch], schema: str) -> DataFrame:
-        """Store what ``function`` makes of each chunk's rows, their symbols, and the table's counts for those."""
-        shared_coding, symbols_of, shared_head = self.table.coding, self.table.symbols_of, self.table.head
-
-        def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            reuse_freed_memory()
-            coding, head = shared_coding.value, shared_head.value
-            batch = single_batch(rows.sort_by([("text", "ascending"), ("weight", "ascending")]))
-            symbols = symbols_of(batch["text"])
-            keys, in_head = _distinct_keys(coding, symbols, head)
-            far = (_unpacked_counts(part.as_py(), np.float32) for part in answers.sort_by("block")["branches"])
-            values = np.concatenate([coding.branches(head, keys[in_head]).values, *far])
-            take = Ragged(values, coding.branch_offsets(np.append(keys[in_head], keys[~in_head]))).taker()
-            places = np.where(in_head, in_head.cumsum(), in_head.sum() + (~in_head).cumsum()) - 1
-            return pa.table(function(batch, symbols, lambda asked: take(places[keys.searchsorted(asked)])))
-
-        waves = (
-            chunks.groupBy("chunk").cogroup(dealt_out(answers, "chunk").groupBy("chunk"))
-            for chunks, answers in zip(self.chunks, self.answers)
-        )
-        return reduce(DataFrame.union, (materialize(wave.applyInArrow(apply, schema)) for wave in waves))
-
-
-def count_contexts(
-    rows: DataFrame, symbols_of: SymbolsOf, leaf_counts: np.ndarray, chunk_bytes: int, head_keys: int
-) -> CountTable:
+        """Store what ``function`` makes of each chunk's rows, their symbols, and the counts for all those together."""
+        coding, symbols_of, head, head_roots, _, block_count = self.table
+
+        def branches_of(answers: list[bytes], keys: np.ndarray) -> Ragged:
+            is_far = _is_far(coding.value, head_roots.value, keys)
+            branches, far = coding.value.branches(head.value, keys, np.flatnonzero(~is_far)), np.flatnonzero(is_far)
+            asked = keys.take(far)
+            parts = zip(answers, (own for _, own in _blocks(asked, block_count)), strict=True)
+            unpack_branches(parts, branches, far, coding.value.fork_depths(asked))
+            return branches
+
+        def apply(batches: Batches) -> Batches:
+            for _, own in groupby(_rows(batches), itemgetter("chunk")):
+                rows, *answers = map(itemgetter("content"), own)
+                batch = _unpacked_rows([rows])
+                yield function(batch, symbols_of(batch["text"]), partial(branches_of, answers))
+
+        results = []
+        for chunks, answers in zip(self.chunks.waves(), self.answers):
+            met = chunks.unionByName(answers, allowMissingColumns=True)
+            met = met.repartitionById(self.chunks.task_count, (F.col("chunk") / self.chunks.wave_count).cast("int"))
+            # A chunk's own row has no block, so it comes before its answers.
+            results.append(materialize(met.sortWithinPartitions("chunk", "block").mapInArrow(apply, schema)))
+        return reduce(DataFrame.union, results)
+
+
+def cut_into_chunks(rows: DataFrame, chunk_bytes: int) -> Chunks:
+    """Store the rows in chunks of about so much ``text``. Rows that are otherwise equal add up their ``weight``.
+
+    Every later pass reads these, so the rows themselves are shuffled only once.
+    """
+    columns = rows.drop("weight").columns
+    chunk_count = (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // chunk_bytes + 1
+    wave_count = min(-(-chunk_count // _WAVE_CHUNKS), _WAVES)
+    task_count = _task_count(rows, -(-chunk_count // wave_count), _TASK_CHUNKS)
+
+    def pack(chunk: pa.Table) -> pa.Table:
+        reuse_freed_memory()
+        number, ordered = chunk["chunk"][0].as_py(), chunk.sort_by([("text", "ascending"), ("weight", "ascending")])
+        content = _packed_rows(single_batch(ordered.drop_columns("chunk")))
+        return pa.table({"wave": [number % wave_count], "chunk": [number], "content": [content]})
+
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(*columns), F.lit(chunk_count)).cast("int"))
+    # Each file gets chunks of one wave only, so the scans of the other waves skip it.
+    dealt = rows.repartitionById(wave_count * task_count, "chunk")
+    summed = dealt.groupBy("chunk", *columns).agg(F.sum("weight").alias("weight"))
+    packed = summed.groupBy("chunk").applyInArrow(pack, "wave bigint, chunk bigint, content binary")
+    return Chunks(materialize(packed), summed.drop("chunk").schema, wave_count, task_count)
+
+
+def count_contexts(chunks: Chunks, symbols_of: SymbolsOf, leaf_counts: np.ndarray, head_keys: int) -> CountTable:
     """Count the symbols of each ``text`` under each context, ``weight`` times. They add up to ``leaf_counts``."""
-    context = rows.sparkSession.sparkContext
-    coding = context.broadcast(_WithCode(Coding.fit(leaf_counts)))
+    context, fitted = chunks.packed.sparkSession.sparkContext, Coding.fit(leaf_counts)
+    coding, stored = context.broadcast(_packed_coding(fitted)), partial(_stored, fitted.symbol_bits)
     block_count = max(CONTEXT_COUNT * int(leaf_counts.sum()) // _BLOCK_KEYS + 1, 4 * context.defaultParallelism)
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
+        for contents in batched(map(itemgetter("content"), _rows(batches)), _COUNTED_CHUNKS):
+            batch = _unpacked_rows(contents).select(["text", "weight"])
+            batch = batch.filter(pc.greater(batch["weight"], 0))
             keys, amounts = coding.value.tally(symbols_of(batch["text"]), batch["weight"].to_numpy())
-            parts = [{"block": block, **_stored(keys[own], amounts[own])} for block, own in _blocks(keys, block_count)]
+            parts = [{"block": block, **stored(keys[own], amounts[own])} for block, own in _blocks(keys, block_count)]
             if parts:
                 yield pa.RecordBatch.from_pylist(parts)
 
     def add_up(batches: Batches) -> Batches:
         for block, parts in groupby(_rows(batches), itemgetter("block")):
-            keys, amounts = read_counts(parts)
-            contexts = run_starts(coding.value.roots(keys)).cumsum() - 1
-            magnitudes = np.log2(np.bincount(contexts, amounts)).astype(np.uint8)[contexts]
+            keys, amounts = counts = Counts.of(*_concatenated(parts))
+            magnitudes = _magnitudes(coding.value, counts, head_keys // _HEAD_SHARES)
             for magnitude in np.flatnonzero(np.bincount(magnitudes)).tolist():
                 own = np.flatnonzero(magnitudes == magnitude)
-                row = {"block": block, "magnitude": magnitude, "size": len(own), **_stored(keys[own], amounts[own])}
+                row = {"block": block, "magnitude": magnitude, "size": len(own), **stored(keys[own], amounts[own])}
                 yield pa.RecordBatch.from_pylist([row])
 
-    counted = rows.where(F.col("weight") > 0).select("text", "weight")
-    partial = map_texts(counted, count, "block bigint, keys binary, amounts binary", 2 * chunk_bytes)
+    counted = chunks.packed.mapInArrow(count, "block bigint, keys binary, amounts binary")
     schema = "block bigint, magnitude bigint, size bigint, keys binary, amounts binary"
-    by_block = partial.repartition(block_count, "block").sortWithinPartitions("block")
+    by_block = _by_block(counted, block_count).sortWithinPartitions("block")
     table = materialize(by_block.mapInArrow(add_up, schema))
 
-    room, lowest = head_keys, 64
-    for magnitude, size in sorted(table.groupBy("magnitude").sum("size").collect(), reverse=True):
-        room -= size
-        if room < 0:
-            break
-        lowest = magnitude
+    lowest = _lowest_that_fits(table.groupBy("magnitude").sum("size").collect(), head_keys)
     head = read_counts(table.where(F.col("magnitude") >= lowest).toArrow().to_pylist())
+    roots = fitted.roots(head.keys)
+    shared = context.broadcast(_packed_head(fitted, head)), context.broadcast(roots[run_starts(roots)])
     rest = table.where(F.col("magnitude") < lowest).select("block", "keys", "amounts")
-    return CountTable(coding, symbols_of, chunk_bytes, context.broadcast(_WithCode(head)), rest, block_count)
+    return CountTable(coding, symbols_of, *shared, rest, block_count)
 
 
-def look_up(rows: DataFrame, table: CountTable) -> Lookup:
-    """Join the contexts of each ``text`` to the ``table``. Rows that are otherwise equal add up their ``weight``.
+def look_up(chunks: Chunks, table: CountTable) -> Lookup:
+    """Join the contexts of each ``text`` to the ``table``.
 
     The head's contexts would be the hot keys of that join, so they are looked up where the texts are. The
     result is the same for any size of the head.
     """
-    coding, symbols_of, chunk_bytes, head, rest, block_count = table
-    columns = rows.drop("weight").columns
-    chunk_count = (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // chunk_bytes + 1
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(*columns), F.lit(chunk_count)))
+    coding, symbols_of, _, head_roots, rest, block_count = table
 
-    def ask(chunk: pa.Table) -> pa.Table:
-        reuse_freed_memory()
-        keys, in_head = _distinct_keys(coding.value, symbols_of(chunk["text"].combine_chunks()), head.value)
-        keys, number = keys[~in_head], chunk["chunk"][0].as_py()
-        parts = _blocks(keys, block_count)
-        asked = [{"block": block, "chunk": number, "keys": _packed_keys(keys[own])} for block, own in parts]
-        return pa.Table.from_pylist(asked, pa.schema({"block": pa.int64(), "chunk": pa.int64(), "keys": pa.binary()}))
+    def ask(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            keys = coding.value.keys(symbols_of(_unpacked_rows([row["content"]])["text"])).ravel()
+            keys = np.sort(keys.compress(_is_far(coding.value, head_roots.value, keys)))
+            keys, bits = keys.compress(run_starts(keys)), coding.value.symbol_bits
+            if asked := {block: packed_keys(keys[own], bits) for block, own in _blocks(keys, block_count)}:
+                numbers = [row["chunk"]] * len(asked)
+                yield pa.record_batch({"block": list(asked), "chunk": numbers, "keys": list(asked.values())})
 
     def answer(batches: Batches) -> Batches:
         for block, own in groupby(_rows(batches), itemgetter("block")):
@@ -144,28 +193,24 @@ def look_up(rows: DataFrame, table: CountTable) -> Lookup:
                 if is_stored:
                     counts = read_counts(parts)
                 else:
-                    yield from (_answers(coding.value, counts, block, asked) for asked in _questions(parts))
-
-    joined, wave_count = Lookup(table, [], []), min(-(-chunk_count // _WAVE_CHUNKS), _WAVES)
-    for wave in range(wave_count):
-        chunks = dealt_out(rows.where(F.col("chunk") % wave_count == wave), "chunk")
-        chunks = chunks.groupBy("chunk", *columns).agg(F.sum("weight").alias("weight"))
-        questions = chunks.groupBy("chunk").applyInArrow(ask, "block bigint, chunk bigint, keys binary")
-        met = rest.unionByName(questions, allowMissingColumns=True).repartition(block_count, "block")
+                    tree = coding.value.tree(counts)
+                    yield from (_answers(coding.value, tree, block, asked) for asked in _questions(parts))
+
+    answers = []
+    for wave in chunks.waves():
+        questions = wave.mapInArrow(ask, "block bigint, chunk bigint, keys binary")
+        met = _by_block(rest.unionByName(questions, allowMissingColumns=True), block_count)
         # A block's stored rows have no chunk, so they come before its questions.
         met = met.sortWithinPartitions("block", "chunk")
-        joined.chunks.append(chunks)
-        joined.answers.append(materialize(met.mapInArrow(answer, "block bigint, chunk bigint, branches binary")))
-    return joined
+        answers.append(materialize(met.mapInArrow(answer, "block bigint, chunk bigint, content binary")))
+    return Lookup(table, chunks, answers)
 
 
 def read_counts(rows: Iterable[dict]) -> Counts:
-    """The sum of some stored rows of a table."""
-    keys, amounts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for row in rows:
-        keys.append(_unpacked_keys(row["keys"]))
-        amounts.append(_unpacked_counts(row["amounts"], np.int64))
-    return Counts.of(np.concatenate(keys), np.concatenate(amounts))
+    """Some stored rows of a table, merged. Each is in order, and no key is in two of them."""
+    keys, amounts = _concatenated(rows)
+    order = np.argsort(keys, kind="stable")
+    return Counts(keys.take(order), amounts.take(order))
 
 
 class _WithCode:
@@ -178,14 +223,72 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self.content),)
 
 
-def _distinct_keys(coding: Coding, symbols: Symbols, head: Counts) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols' keys in order, and whether the context of each is in the ``head``."""
-    keys = np.sort(coding.keys(symbols), axis=None)
-    keys = keys[run_starts(keys)]
-    if not len(head.keys):
-        return keys, np.zeros(len(keys), bool)
-    roots = coding.roots(keys)
-    return keys, coding.roots(head.keys.take(head.keys.searchsorted(roots), mode="clip")) == roots
+class _MadeOnArrival:
+    """Unpickles as what ``make`` returns. Each executor keeps a broadcast on disk, so it should travel packed."""
+
+    def __init__(self, make: Callable[[], object]) -> None:
+        self.make = make
+
+    def __reduce__(self) -> tuple:
+        return call, (_WithCode(self.make),)
+
+
+def _packed_coding(coding: Coding) -> _MadeOnArrival:
+    content = cloudpickle.dumps(coding)
+    packed, size = pa.compress(content, "zstd", asbytes=True), len(content)
+    return _MadeOnArrival(lambda: cloudpickle.loads(pa.decompress(packed, size, "zstd")))
+
+
+def _packed_head(coding: Coding, head: Counts) -> _MadeOnArrival:
+    rows, fork_depths = [_stored(coding.symbol_bits, *head)] if len(head.keys) else [], coding.fork_depths(head.keys)
+    return _MadeOnArrival(lambda: CountTree.of(read_counts(rows), fork_depths))
+
+
+def _stored(symbol_bits: int, keys: np.ndarray, amounts: np.ndarray) -> dict[str, bytes]:
+    return {"keys": packed_keys(keys, symbol_bits), "amounts": packed_counts(amounts)}
+
+
+def _task_count(rows: DataFrame, parts: int, parts_per_task: int) -> int:
+    """Enough tasks for so many equal ``parts``, in whole turns of all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(-(-parts // (parts_per_task * cores)) * cores, parts)
+
+
+def _by_block(rows: DataFrame, block_count: int) -> DataFrame:
+    return rows.repartitionById(_task_count(rows, block_count, _TASK_BLOCKS), F.col("block").cast("int"))
+
+
+def _concatenated(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    keys, amounts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for row in rows:
+        keys.append(unpacked_keys(row["keys"]))
+        amounts.append(unpacked_counts(row["amounts"], np.int64))
+    return np.concatenate(keys), np.concatenate(amounts)
+
+
+def _magnitudes(coding: Coding, counts: Counts, room: int) -> np.ndarray:
+    """For each key, the bits that its context's total takes, or zero if it is not among the highest ``room``."""
+    bounds = np.append(np.flatnonzero(run_starts(coding.roots(counts.keys))), len(counts.keys))
+    magnitudes = np.frexp(np.diff(offsets_of(counts.amounts).take(bounds)))[1].astype(np.uint8)
+    sizes = np.diff(bounds)
+    magnitudes *= magnitudes >= _lowest_that_fits(enumerate(np.bincount(magnitudes, sizes)), room)
+    return magnitudes.repeat(sizes)
+
+
+def _lowest_that_fits(sizes: Iterable[tuple[int, int]], room: int) -> int:
+    """The lowest magnitude from which on the given pairs of a magnitude and its size add up to at most ``room``."""
+    lowest = 64
+    for magnitude, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            break
+        lowest = magnitude
+    return lowest
+
+
+def _is_far(coding: Coding, head_roots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the context of each key is outside the head."""
+    return find_hashes(head_roots, coding.roots(keys)) < 0
 
 
 def _blocks(keys: np.ndarray, block_count: int) -> Iterator[tuple[int, slice]]:
@@ -204,7 +307,7 @@ def _questions(rows: Iterable[dict]) -> Iterator[dict[int, np.ndarray]]:
     """The keys that each chunk asks for, some chunks at a time."""
     asked, size = {}, 0
     for row in rows:
-        asked[row["chunk"]] = keys = _unpacked_keys(row["keys"])
+        asked[row["chunk"]] = keys = unpacked_keys(row["keys"])
         size += len(keys)
         if size >= _ANSWER_KEYS:
             yield asked
@@ -213,51 +316,22 @@ def _questions(rows: Iterable[dict]) -> Iterator[dict[int, np.ndarray]]:
         yield asked
 
 
-def _answers(coding: Coding, counts: Counts, block: int, asked: dict[int, np.ndarray]) -> pa.RecordBatch:
-    keys, places = np.unique(np.concatenate(list(asked.values())), return_inverse=True)
-    values, offsets = coding.branches(counts, keys).take(places)
-    by_chunk = Ragged(values, offsets[offsets_of([len(own) for own in asked.values()])])
-    branches = [_packed_counts(own) for own in by_chunk.lists()]
-    return pa.record_batch({"block": [block] * len(asked), "chunk": list(asked), "branches": branches})
-
-
-def _stored(keys: np.ndarray, amounts: np.ndarray) -> dict[str, bytes]:
-    return {"keys": _packed_keys(keys), "amounts": _packed_counts(amounts)}
-
-
-def _packed_keys(keys: np.ndarray) -> bytes:
-    return _compressed(_by_byte(np.diff(keys, prepend=np.uint64(0))))
-
-
-def _unpacked_keys(packed: bytes) -> np.ndarray:
-    return _by_number(_decompressed(packed)).cumsum()
-
-
-def _packed_counts(counts: np.ndarray) -> bytes:
-    """Nearly all counts fit in a byte. The others follow those in full."""
-    content = np.minimum(counts, 255).astype(np.uint8).tobytes() + _by_byte(counts[counts >= 255])
-    return len(counts).to_bytes(4) + _compressed(content)
-
-
-def _unpacked_counts(packed: bytes, dtype: type) -> np.ndarray:
-    size, content = int.from_bytes(packed[:4]), _decompressed(packed[4:])
-    counts = content[:size].astype(dtype)
-    counts[content[:size] == 255] = _by_number(content[size:])
-    return counts
-
-
-def _by_byte(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers first, and so on, which leaves long runs of zeros to compress."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _by_number(content: np.ndarray) -> np.ndarray:
-    return content.reshape(8, -1).T.ravel().view("<u8")
+def _answers(coding: Coding, tree: CountTree, block: int, asked: dict[int, np.ndarray]) -> pa.RecordBatch:
+    keys, offsets = np.concatenate(list(asked.values())), offsets_of([len(own) for own in asked.values()])
+    fork_depths = coding.fork_depths(keys)
+    fork_depths[offsets[:-1]] = -1
+    keys, numbers = distinct_keys(keys)
+    contents = packed_branches(coding.branches(tree, keys), Ragged(numbers, offsets), fork_depths)
+    return pa.record_batch({"block": [block] * len(asked), "chunk": list(asked), "content": list(contents)})
 
 
-def _compressed(content: bytes) -> bytes:
-    return len(content).to_bytes(4) + pa.compress(content, "zstd", asbytes=True)
+def _packed_rows(batch: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def _decompressed(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd"), np.uint8)
+def _unpacked_rows(contents: Iterable[bytes]) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return single_batch(pa.concat_tables(pa.ipc.open_stream(own, options=options).read_all() for own in contents))

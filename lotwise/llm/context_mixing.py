@@ -6,28 +6,31 @@ counted how that decision went before, and a small logistic mixer combines what
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from lotwise.llm.count_trees import Counts, CountTree, distinct_keys, runs, sorted_with_order, whole_runs
 from lotwise.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from lotwise.llm.words import random_keys, scramble
 
 CONTEXT_COUNT = 3
 # The mixer first learns after so many symbols of a sequence, and then after every so many.
 FIRST_STEP, LATER_STEPS = 256, 1024
-# So many keys or symbols at once keep their arrays in the processor's cache.
-_RUN = 2**13
+# So many symbols, or steps of learning, at once keep their arrays in the processor's cache.
+_SYMBOL_RUN, _STEP_RUN = 2**13, 64
 
 # A slot's state is its log-odds in these units, with its confidence in the two lowest bits.
 _STATE_UNIT = 1 / 1024
 _CONFIDENCE_STEPS = (1, 4, 64)
 _PRIOR_COUNT = 0.4
-_CONFIDENCES = np.arange(4, dtype=np.int16)[:, None]
+_CONFIDENCES = np.arange(4, dtype=np.uint8)[:, None]
 _GATES = 2 * len(_CONFIDENCES)
 _REFINER_CELLS = 32
+_MOST_LOG_ODDS = np.float32(15.9)
 _LEARNING_RATE = 0.25
 # A weight that few decisions of a step depend on moves as if there had been so many more.
 _DAMPING = 200
@@ -45,20 +48,6 @@ class Symbols(NamedTuple):
         return Symbols(self.leaves.take(rows), self.contexts[:, places])
 
 
-class Counts(NamedTuple):
-    """Distinct ``Coding.keys`` in order, and how often each was seen."""
-
-    keys: np.ndarray
-    amounts: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, amounts: np.ndarray) -> Counts:
-        """Add up the ``amounts`` of equal ``keys``."""
-        order = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys := keys[order]))
-        return cls(keys[starts], np.add.reduceat(amounts[order], starts, dtype=np.int64))
-
-
 class Decisions(NamedTuple):
     """The contexts' ``states`` and the ``bits``, where each symbol's start, and where each sequence's symbols do."""
 
@@ -80,21 +69,25 @@ class Coding(NamedTuple):
     and ``paths`` lists the steps ``split << 1 | bit`` for each rank, with ``split`` leaves of the tree to the left.
 
     A *key* is a context's hash with a rank in its lowest bits. The keys under any branch are thus neighbours,
-    and the counts of the symbols give those of all decisions.
+    and the counts of the symbols give those of all decisions. The path of a rank has ``lengths[rank]`` steps, and
+    shares ``shared[power, rank]`` of them with that of ``rank + 2**power``.
     """
 
     paths: Ragged
     ranks: np.ndarray
     tree_size: int
+    lengths: np.ndarray
+    shared: np.ndarray
 
     @classmethod
     def fit(cls, counts: np.ndarray) -> Coding:
         """The coding for a corpus that reaches the leaves ``counts[tree, symbol]`` times.
 
         With each tree's leaves in descending order of weight, every range is halved by weight until one leaf is
-        left.
+        left. If there are several trees, their size is a power of two.
         """
         tree_size = counts.shape[1]
+        shared = np.zeros(((tree_size - 1).bit_length(), counts.size), np.int8)
         lows = np.arange(0, counts.size, tree_size)
         by_weight = (np.argsort(-counts, kind="stable") + lows[:, None]).ravel()
         before = np.append(0, np.cumsum(counts.ravel()[by_weight] + max(counts.sum() * 1e-12, 0.01)))
@@ -105,6 +98,7 @@ class Coding(NamedTuple):
             splits = np.searchsorted(centres, (before[lows] + before[highs]) / 2).clip(lows + 1, highs - 1)
             steps = (2 * (splits % tree_size)[:, None] + [0, 1]).ravel()
             lows, highs = np.column_stack([lows, splits]).ravel(), np.column_stack([splits, highs]).ravel()
+            shared[0, splits - 1] = len(levels)
             levels.append((lows, highs - lows, steps))
             lengths[lows[highs - lows == 1]] = len(levels)
             lows, highs = np.stack([lows, highs])[:, highs - lows > 1]
@@ -112,106 +106,178 @@ class Coding(NamedTuple):
         paths = Ragged(np.empty(lengths.sum(), np.uint16), offsets_of(lengths))
         for depth, (lows, sizes, steps) in enumerate(levels):
             paths.values[paths.offsets[ranges(lows, sizes)] + depth] = steps.repeat(sizes)
-        return cls(paths, np.argsort(by_weight).astype(np.uint32), tree_size)
+        for power, spans in enumerate(shared[:-1]):
+            shared[power + 1] = np.minimum(spans, np.roll(spans, -(2**power)))
+        return cls(paths, np.argsort(by_weight).astype(np.uint32), tree_size, lengths.astype(np.int8), shared)
+
+    @property
+    def symbol_bits(self) -> int:
+        """The number of lowest bits in which the keys of one context can differ."""
+        return len(self.shared)
 
     def keys(self, symbols: Symbols) -> np.ndarray:
         """The key of each symbol, in a row for each context."""
-        hashes = scramble(symbols.contexts + random_keys(CONTEXT_COUNT)[:, None])
-        return hashes & ~self._rank_mask() | self.ranks[symbols.leaves.values]
+        keys, salts = np.empty(symbols.contexts.shape, np.uint64), random_keys(CONTEXT_COUNT)[:, None]
+        for run in runs(keys.shape[1], _SYMBOL_RUN):
+            ranks = self.ranks.take(symbols.leaves.values[run]).astype(np.uint64)
+            keys[:, run] = scramble(symbols.contexts[:, run] + salts) & ~self._rank_mask() | ranks
+        return keys
 
     def roots(self, keys: np.ndarray) -> np.ndarray:
         """The lowest key that the context of each key can have."""
-        return keys - self._ranks_in(keys) % np.uint32(self.tree_size)
+        return keys & ~np.uint64(2**self.symbol_bits - 1)
 
     def tally(self, symbols: Symbols, amounts: np.ndarray) -> Counts:
         """Count each symbol under each context, as often as ``amounts`` says for its sequence."""
-        if (amounts == 1).all():
-            return Counts(*np.unique(self.keys(symbols), return_counts=True))
-        return Counts.of(self.keys(symbols).ravel(), np.tile(amounts.repeat(symbols.leaves.lengths()), CONTEXT_COUNT))
-
-    def branch_offsets(self, keys: np.ndarray) -> np.ndarray:
-        """Where the ``branches`` of each key start."""
-        ranks = self._ranks_in(keys)
-        return offsets_of(self.paths.offsets[ranks + 1] - self.paths.offsets[ranks] + 1)
-
-    def branches(self, counts: Counts, keys: np.ndarray) -> Ragged:
-        """For each of the sorted ``keys``: how often its context left its path at each step, and how often never."""
-        offsets = self.branch_offsets(keys)
-        values = np.zeros(offsets[-1], np.float32)
-        for start, stop in pairwise(_every(_RUN, len(keys))):
-            asked, last = keys[start:stop], np.uint64(self.tree_size - 1)
-            roots, steps = self.roots(asked), self.paths.offsets[self._ranks_in(asked)]
-            near = slice(counts.keys.searchsorted(roots[0]), counts.keys.searchsorted(roots[-1] + last, "right"))
-            known, before = counts.keys[near], offsets_of(counts.amounts[near])
-            own = before[known.searchsorted(asked, "right")] - before[known.searchsorted(asked)]
-            values[offsets[start + 1 : stop + 1] - 1] = own
-
-            lows, highs = before[known.searchsorted(roots)], before[known.searchsorted(roots + last, "right")]
-            places = offsets[start:stop]
-            # A path is followed only as long as other symbols of the context share it.
-            while len(left := np.flatnonzero(highs - lows > own)):
-                roots, steps, places, own, lows, highs = (
-                    column.take(left) for column in (roots, steps, places, own, lows, highs)
-                )
-                step = self.paths.values.take(steps)
-                middles, bits, reached = before.take(known.searchsorted(roots + (step >> 1))), step & 1, highs - lows
-                lows, highs = lows + bits * (middles - lows), middles + bits * (highs - middles)
-                values[places] = reached - (highs - lows)
-                steps, places = steps + 1, places + 1
+        keys = self.keys(symbols).ravel()
+        if (amounts != 1).any():
+            return Counts.of(keys, np.tile(amounts.repeat(symbols.leaves.lengths()), CONTEXT_COUNT))
+        keys.sort()
+        starts = np.flatnonzero(run_starts(keys))
+        return Counts(keys.take(starts), np.diff(starts, append=len(keys)))
+
+    def fork_depths(self, keys: np.ndarray) -> np.ndarray:
+        """The steps that each key's path shares with that of the key before it, or -1 if its context is another."""
+        depths = np.full(len(keys), -1, np.int8)
+        for run in runs(len(keys) - 1):
+            depths[1:][run] = self._shared_steps(keys[run], keys[1:][run])
+        return depths
+
+    def tree(self, counts: Counts) -> CountTree:
+        """The ``counts`` made ready for any number of calls of ``branches``."""
+        return CountTree.of(counts, self.fork_depths(counts.keys))
+
+    def branches(self, counts: Counts | CountTree, keys: np.ndarray, rows: np.ndarray | None = None) -> Ragged:
+        """For each of the sorted ``keys``: how often its context left its path at each step, and how often never.
+
+        If the ``rows`` to look up are given, all other keys get zeros.
+        """
+        tree = counts if isinstance(counts, CountTree) else self.tree(counts)
+        offsets = offsets_of(self.lengths.take(self._ranks_in(keys)) + 1)
+        values, rows = np.zeros(offsets[-1], np.float32), np.arange(len(keys)) if rows is None else rows
+        for run in runs(len(rows) if len(tree.keys) else 0, _SYMBOL_RUN):
+            nearest, shared = self._nearest(tree.keys, keys.take(rows[run]))
+            seen = np.flatnonzero(shared >= 0)
+            nearest, starts = nearest.take(seen), offsets.take(rows[run].take(seen))
+            # A key that was never counted parts from its nearest at some step, and so does all that went with that.
+            stops = starts + shared.take(seen)
+            values[stops] = tree.amounts.take(nearest).astype(np.float32)
+            for own, depths, others in tree.climb(nearest, np.arange(len(seen))):
+                np.add.at(values, np.minimum(starts.take(own) + depths, stops.take(own)), others)
         return Ragged(values, offsets)
 
-    def decisions(self, symbols: Symbols, branches_of: BranchesOf, leave_out: bool = False) -> Decisions:
-        """What the contexts say to each decision. With ``leave_out``, as if its own sequence was counted once less."""
+    def decisions(
+        self, symbols: Symbols, branches_of: BranchesOf, leave_out: bool = False, rows: np.ndarray | None = None
+    ) -> Decisions:
+        """What the contexts say to each decision. With ``leave_out``, as if its own sequence was counted once less.
+
+        ``rows`` picks the sequences to decide on. ``branches_of`` is asked once, for the keys of all sequences.
+        """
         keys, sequences = self.keys(symbols), symbols.leaves.offsets
-        distinct, places = np.unique(keys.ravel(), return_inverse=True)
-        branches, paths = branches_of(distinct), self.paths.take(self.ranks[symbols.leaves.values])
-        take_paths = self.paths.taker()
-        if leave_out:
-            states, take = np.empty((CONTEXT_COUNT, len(paths.values)), np.int16), branches.taker()
-            places = places.reshape(keys.shape)
-            # Now each sequence has contexts of its own, and many sequences can be counted at once.
-            keys ^= random_keys(len(sequences))[symbols.leaves.owners()] & ~self._rank_mask()
-            for start, stop in pairwise([*sequences[:-1][run_starts(sequences[:-1] // _RUN)], sequences[-1]]):
-                own, owned, amounts = np.unique(keys[:, start:stop].ravel(), return_inverse=True, return_counts=True)
-                overall = np.empty(len(own), np.int64)
-                overall[owned] = places[:, start:stop].ravel()
-                values, offsets = self.branches(Counts(own, amounts), own)
-                others = self._states(own, Ragged(take(overall).values - values, offsets), take_paths).take(owned)
-                states[:, paths.offsets[start] : paths.offsets[stop]] = others.values.reshape(CONTEXT_COUNT, -1)
-        else:
-            states = self._states(distinct, branches, take_paths).take(places).values.reshape(CONTEXT_COUNT, -1)
-        return Decisions(states, (paths.values & 1).astype(np.float32), paths.offsets, sequences)
-
-    def _states(self, keys: np.ndarray, branches: Ragged, take_paths: Callable[[np.ndarray], Ragged]) -> Ragged:
-        """The ``slot_states`` along the path of each key."""
-        offsets = branches.offsets - np.arange(len(keys) + 1)
-        states = np.empty(offsets[-1], np.int16)
-        for start, stop in pairwise(_every(_RUN, len(keys))):
-            bounds = branches.offsets[start : stop + 1]
-            values, ends = branches.values[bounds[0] : bounds[-1]], bounds[1:] - bounds[0] - 1
-            paths = take_paths(self._ranks_in(keys[start:stop]))
-            left = np.delete(values, ends)
-            gone = left.cumsum(dtype=np.int64)
-            totals = gone[paths.offsets[1:] - 1] + values[ends].astype(np.int64)
-            stayed, bits = (totals.repeat(paths.lengths()) - gone).astype(np.float32), paths.values & 1
-            counts = np.stack([stayed, left])
-            states[offsets[start] : offsets[stop]] = slot_states((counts * (1 - bits) + counts[::-1] * bits).T)
-        return Ragged(states, offsets)
+        distinct, numbers = distinct_keys(keys.ravel())
+        branches, numbers = branches_of(distinct), numbers.reshape(keys.shape)
+        rows = np.arange(len(sequences) - 1) if rows is None else rows
+        sizes = np.diff(sequences)[rows]
+        sequences, places = offsets_of(sizes), ranges(sequences[rows], sizes)
+        lengths = self.lengths.take(self._ranks_in(keys[0].take(places)))
+        offsets = offsets_of(lengths)
+        states, bits = np.empty((CONTEXT_COUNT, offsets[-1]), np.int16), np.empty(offsets[-1], np.uint8)
+
+        for bounds in whole_runs(sequences, _SYMBOL_RUN):
+            # With the longest paths first, the symbols that reach any one depth come before all others.
+            order = np.argsort(-lengths[bounds[0] : bounds[-1]], kind="stable")
+            own, targets = places[bounds[0] :].take(order), offsets[bounds[0] :].take(order)
+            starts = branches.offsets.take(numbers.take(own, axis=1))
+            levels = _Levels.of(branches.values, starts, lengths[bounds[0] :].take(order))
+            if leave_out:
+                # Now each sequence has contexts of its own, and many sequences can be counted at once.
+                salts = (random_keys(len(bounds) - 1) & ~self._rank_mask()).repeat(np.diff(bounds))
+                self._leave_out(levels, (keys.take(own, axis=1) ^ salts.take(order)).ravel())
+            steps = self.paths.offsets.take(self._ranks_in(keys[0].take(own)))
+            for depth, turns, found in levels.decide(self.paths.values, steps):
+                for row, content in zip((bits, *states), (turns, *found)):
+                    row[depth:][targets[: len(turns)]] = content
+        return Decisions(states, bits.astype(np.float32), offsets, sequences)
+
+    def _leave_out(self, levels: _Levels, keys: np.ndarray) -> None:
+        """Take from the ``levels`` what their own ``keys`` added to them."""
+        keys, order = sorted_with_order(keys)
+        starts = np.flatnonzero(is_new := run_starts(keys))
+        tree, rows = self.tree(Counts(keys.take(starts), np.diff(starts, append=len(keys)))), is_new.cumsum() - 1
+        np.subtract.at(levels.stayed.ravel(), order, tree.amounts.astype(np.float32).take(rows))
+        for columns, depths, others in tree.climb(rows, order):
+            np.subtract.at(levels.left.ravel(), depths * len(keys) + columns, others)
+
+    def _nearest(self, known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the sorted ``keys``, the ``known`` one that follows its path furthest, and for how many steps."""
+        first, last = known.searchsorted(keys[[0, -1]])
+        after = first + known[first:last].searchsorted(keys)
+        nearest, depths = np.minimum(after, len(known) - 1), self.lengths.take(self._ranks_in(keys))
+        unseen = np.flatnonzero(known.take(nearest) != keys)
+        neighbours = np.maximum(after[unseen] - 1, 0), nearest[unseen]
+        below, beyond = (self._shared_steps(known.take(rows), keys[unseen]) for rows in neighbours)
+        nearest[unseen], depths[unseen] = np.where(below > beyond, *neighbours), np.maximum(below, beyond)
+        return nearest, depths
+
+    def _shared_steps(self, keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The steps that two different keys of one context take together. Any other pair has -1."""
+        steps = np.full(len(keys), -1, np.int8)
+        rows = np.flatnonzero((keys ^ others) - 1 < 2**self.symbol_bits - 1)
+        pairs = self._ranks_in(keys.take(rows)), self._ranks_in(others.take(rows))
+        lows, highs = np.minimum(*pairs), np.maximum(*pairs)
+        powers = (np.frexp(np.arange(self.tree_size))[1] - np.int64(1)).take(highs - lows)
+        starts = powers * len(self.ranks)
+        steps[rows] = np.minimum(self.shared.take(starts + lows), self.shared.take(starts + highs - (1 << powers)))
+        return steps
 
     def _rank_mask(self) -> np.uint64:
         return np.uint64(2 ** (len(self.ranks) - 1).bit_length() - 1)
 
     def _ranks_in(self, keys: np.ndarray) -> np.ndarray:
-        return (keys & self._rank_mask()).astype(np.uint32)
+        return (keys & self._rank_mask()).view(np.int64)
+
+
+class _Levels(NamedTuple):
+    """The branches of some symbols as ``left[depth, context]`` and ``stayed[context]``.
+
+    Only the first ``sizes[depth]`` symbols reach a depth.
+    """
+
+    left: np.ndarray
+    stayed: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Levels:
+        """Gather the branches at ``starts`` of ``values``, for paths of descending ``lengths``."""
+        sizes = (len(lengths) - np.bincount(lengths).cumsum()[:-1]).tolist()
+        left, stayed = np.empty((len(sizes), *starts.shape), np.float32), np.empty(starts.shape, np.float32)
+        for context, own in enumerate(starts):
+            stayed[context] = values.take(own + lengths)
+            for depth, size in enumerate(sizes):
+                values[depth:].take(own[:size], out=left[depth, context, :size], mode="clip")
+        return cls(left, stayed, sizes)
+
+    def decide(self, paths: np.ndarray, steps: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each depth with its bits and states, from the leaves up, for symbols whose ``paths`` start at ``steps``."""
+        for depth, size in reversed(list(enumerate(self.sizes))):
+            left, stayed = self.left[depth, :, :size], self.stayed[:, :size]
+            turns = paths[depth:].take(steps[:size]).astype(np.uint8) & 1
+            zeros, ones = (1 - turns).astype(np.float32), turns.astype(np.float32)
+            yield depth, turns, _slot_states(stayed * zeros + left * ones, stayed * ones + left * zeros)
+            stayed += left
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
     """What slots with the counts ``[..., bit]`` predict, and how sure they are, in 16 bits each."""
-    zeros, ones = np.maximum(counts[..., 0], 0), np.maximum(counts[..., 1], 0)
+    return _slot_states(counts[..., 0], counts[..., 1])
+
+
+def _slot_states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    zeros, ones = zeros.clip(0, np.inf), ones.clip(0, np.inf)
     log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).clip(-16, 16)
-    states = (log_odds / _STATE_UNIT).astype(np.int16) & ~3
-    for step in _CONFIDENCE_STEPS:
-        states += zeros + ones >= step
+    states, totals = (log_odds * (1 / _STATE_UNIT)).astype(np.int16) & ~3, zeros + ones
+    states += sum((totals >= step).view(np.int8) for step in _CONFIDENCE_STEPS)
     return states
 
 
@@ -243,18 +309,11 @@ class Mixer(NamedTuple):
 
         Only then does the mixer learn from them, as if each had come ``amounts`` times, or else once.
         """
-        gates = (states[:2, None] & 3 == _CONFIDENCES).reshape(_GATES, -1).astype(np.float32)
-        inputs = states.astype(np.float32) * _STATE_UNIT
-        log_odds = np.minimum(np.maximum((self.weights @ gates * inputs).sum(0), -15.9), 15.9)
-        cells = (log_odds + _REFINER_CELLS // 2).astype(np.int64)
-        log_odds += self.corrections.take(cells)
-
+        inputs, gates = _inputs_and_gates(states)
+        log_odds, cells = self._predict(inputs, gates)
         odds = np.exp(log_odds)
         if learn:
-            amounts = np.ones_like(bits) if amounts is None else amounts
-            errors = (bits - odds / (1 + odds)) * amounts
-            self.weights[:] += (inputs * errors) @ gates.T * (_LEARNING_RATE / (gates @ amounts + _DAMPING))
-            self.corrections[:] += np.bincount(cells, errors, _REFINER_CELLS) / (amounts.sum() + _DAMPING)
+            self._update(inputs, gates, cells, odds, bits, np.ones_like(bits) if amounts is None else amounts)
         return np.log1p(odds) - bits * log_odds
 
     def learn(self, decisions: Decisions, amounts: np.ndarray) -> None:
@@ -265,9 +324,10 @@ class Mixer(NamedTuple):
         states, bits, offsets, sequences = decisions
         amounts = amounts.astype(np.float32).repeat(np.diff(offsets[sequences]))
         step_count = -(-(len(offsets) - 1) // FIRST_STEP)
-        for first in range(step_count):
-            own = slice(first, None, step_count)
-            self.step(states[:, own].copy(), bits[own].copy(), amounts=amounts[own].copy())
+        for own_states, *outcomes in zip(*(_dealt(values, step_count) for values in (states, bits, amounts))):
+            inputs, gates = _inputs_and_gates(own_states)
+            log_odds, cells = self._predict(inputs, gates)
+            self._update(inputs, gates, cells, np.exp(log_odds), *outcomes)
 
     def adaptive_costs(self, decisions: Decisions) -> np.ndarray:
         """The cost in nats of each sequence, to a mixer that adapts along it and starts afresh for the next."""
@@ -282,12 +342,50 @@ class Mixer(NamedTuple):
     def symbol_costs(self, decisions: Decisions) -> np.ndarray:
         """The cost in nats of each symbol, to the mixer as it is."""
         (states, bits, offsets, _), costs = decisions, [[]]
-        for start, stop in pairwise(_every(_RUN, len(offsets) - 1)):
-            own = slice(offsets[start], offsets[stop])
+        for run in runs(len(offsets) - 1, _SYMBOL_RUN):
+            own = slice(offsets[run.start], offsets[run.stop])
             bit_costs = self.step(states[:, own], bits[own], learn=False)
-            costs.append(np.add.reduceat(bit_costs, offsets[start:stop] - offsets[start]))
+            costs.append(np.add.reduceat(bit_costs, offsets[run] - own.start))
         return np.concatenate(costs)
 
-
-def _every(step: int, total: int) -> list[int]:
-    return [*range(0, total, step), total]
+    def _predict(self, inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        terms = self.weights @ gates
+        terms *= inputs
+        log_odds = reduce(np.add, terms).clip(-_MOST_LOG_ODDS, _MOST_LOG_ODDS)
+        cells = (log_odds + _REFINER_CELLS // 2).astype(np.int64)
+        log_odds += self.corrections.take(cells)
+        return log_odds, cells
+
+    def _update(
+        self,
+        inputs: np.ndarray,
+        gates: np.ndarray,
+        cells: np.ndarray,
+        odds: np.ndarray,
+        bits: np.ndarray,
+        amounts: np.ndarray,
+    ) -> None:
+        (weights, corrections), errors = self, (bits - odds / (1 + odds)) * amounts
+        weights += (inputs * errors) @ gates.T * (_LEARNING_RATE / (gates @ amounts + _DAMPING))
+        corrections += np.bincount(cells, errors, _REFINER_CELLS) / (amounts.sum() + _DAMPING)
+
+
+def _inputs_and_gates(states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inputs = states.astype(np.float32)
+    inputs *= _STATE_UNIT
+    return inputs, (states[:2, None].astype(np.uint8) & 3 == _CONFIDENCES).reshape(_GATES, -1).astype(np.float32)
+
+
+def _dealt(values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """``values[..., first::count]`` for each ``first``. Neighbours are copied together, as they share cache lines."""
+    if not count:
+        return
+    *shape, size = values.shape
+    rounds, extra = divmod(size, count)
+    matrix, last = values[..., : size - extra].reshape(*shape, rounds, count), values[..., size - extra :]
+    for run in runs(count, _STEP_RUN):
+        hands = np.empty((*shape, run.stop - run.start, rounds + 1), values.dtype)
+        hands[..., :-1] = matrix[..., run].copy().swapaxes(-1, -2)
+        hands[..., : last[..., run].shape[-1], -1] = last[..., run]
+        for first in range(run.start, run.stop):
+            yield hands[..., first - run.start, : rounds + (first < extra)]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_counts import HEAD_KEYS, CountTable, Lookup, count_contexts, look_up
+from lotwise.llm.context_counts import HEAD_KEYS, CountTable, Lookup, count_contexts, cut_into_chunks, look_up
 from lotwise.llm.context_mixing import BranchesOf, Mixer, Symbols
 from lotwise.llm.documents import Batches, keyed_texts, map_texts
 from lotwise.llm.terms import term_counts
@@ -28,7 +28,7 @@ from lotwise.sources.storage import materialize
 COMMON_WORDS = 4096
 
 # The bytes of texts, and of words to spell, whose decisions a task holds at once.
-_TEXT_CHUNK_BYTES, _WORD_CHUNK_BYTES = 2**20, 2**18
+TEXT_CHUNK_BYTES, WORD_CHUNK_BYTES = 2**20, 2**18
 
 
 class Predictor(NamedTuple):
@@ -87,9 +87,10 @@ def fit_and_look_up(texts: DataFrame, terms: DataFrame, head_keys: int) -> tuple
 
     word_counts, spelling_counts = _leaf_counts(words, common)
     word_counts[0, END] = texts.agg(F.sum("weight")).first()[0] or 0
+    text_chunks, term_chunks = cut_into_chunks(texts, TEXT_CHUNK_BYTES), cut_into_chunks(terms, WORD_CHUNK_BYTES)
     lookups = (
-        look_up(texts, count_contexts(texts, worded, word_counts, _TEXT_CHUNK_BYTES, head_keys)),
-        look_up(terms, count_contexts(terms, spelled, spelling_counts, _WORD_CHUNK_BYTES, head_keys)),
+        look_up(text_chunks, count_contexts(text_chunks, worded, word_counts, head_keys)),
+        look_up(term_chunks, count_contexts(term_chunks, spelled, spelling_counts, head_keys)),
     )
     return ContextModel(common, *(Predictor(rows.table, _fit_mixer(rows)) for rows in lookups)), *lookups
 
@@ -104,9 +105,8 @@ def _fit_mixer(rows: Lookup) -> Mixer:
 
     def learn(batch: pa.RecordBatch, symbols: Symbols, branches_of: BranchesOf) -> pa.RecordBatch:
         amounts = batch["weight"].to_numpy()
-        symbols, amounts = symbols.take(np.flatnonzero(amounts > 0)), amounts[amounts > 0]
-        mixer, share = Mixer.untrained(), int(amounts @ symbols.leaves.lengths())
-        mixer.learn(coding.value.decisions(symbols, branches_of, leave_out=True), amounts)
+        mixer, share, trained = Mixer.untrained(), int(amounts @ symbols.leaves.lengths()), np.flatnonzero(amounts > 0)
+        mixer.learn(coding.value.decisions(symbols, branches_of, leave_out=True, rows=trained), amounts[trained])
         values = np.append(*mixer).astype(float)
         return pa.record_batch({"place": np.arange(len(values)), "value": values, "share": [share] * len(values)})
 

@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.context_counts import HEAD_KEYS, Lookup, look_up
+from lotwise.llm.context_counts import HEAD_KEYS, Lookup, cut_into_chunks, look_up
 from lotwise.llm.context_mixing import BranchesOf, Symbols
 from lotwise.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, attach, keyed_batch, keyed_texts, row_key, whole_text
-from lotwise.llm.lm_fitting import ContextModel, fit_and_look_up
+from lotwise.llm.lm_fitting import TEXT_CHUNK_BYTES, WORD_CHUNK_BYTES, ContextModel, fit_and_look_up
 from lotwise.llm.terms import HEAD_TERMS, sum_over_terms, term_counts
 from lotwise.llm.text_symbols import lower_cased_words
 from lotwise.operators.grouping import lookup
@@ -29,8 +29,10 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     and starts afresh for the next. So a score depends on the model and its own text only.
     """
     vocabulary = materialize(term_counts(docs, lambda: lower_cased_words))
-    worded = look_up(keyed_texts(docs).withColumn("weight", F.lit(0)), model.words.table)
-    terms = look_up(vocabulary.withColumnRenamed("term", "text").withColumn("weight", F.lit(0)), model.spellings.table)
+    texts = keyed_texts(docs).withColumn("weight", F.lit(0))
+    words = vocabulary.withColumnRenamed("term", "text").withColumn("weight", F.lit(0))
+    worded = look_up(cut_into_chunks(texts, TEXT_CHUNK_BYTES), model.words.table)
+    terms = look_up(cut_into_chunks(words, WORD_CHUNK_BYTES), model.spellings.table)
     scores = _scores(keyed_texts(docs), model, worded, terms, HEAD_TERMS)
     return attach(docs, scores.select(*ROW_KEY, *_MODEL_RESULTS))
 
@@ -95,7 +97,7 @@ def _scores(texts: DataFrame, model: ContextModel, worded: Lookup, terms: Lookup
         return batch.append_column("spelling", pa.array(by_word))
 
     wordings = worded.map(read, f"{ROW_KEY_SCHEMA}, wording double")
-    spelled = terms.map(spell, f"{terms.chunks[0].schema.toDDL()}, spelling double").drop("chunk", "weight")
+    spelled = terms.map(spell, f"{terms.chunks.schema.toDDL()}, spelling double").drop("weight")
     sized = spelled.withColumnRenamed("text", "term").withColumn("size", F.octet_length("term") + 1)
     sums = sum_over_terms(texts, lambda: lower_cased_words, sized, head_terms)
     sums = lookup(sums, wordings.hint("merge"), ROW_KEY, "left", null_safe=True)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lotwise.llm.context_mixing import Symbols
+from lotwise.llm.count_trees import find_hashes, runs
 from lotwise.llm.ragged import Ragged, list_offsets, offsets_of, ranges
 from lotwise.llm.words import GOLDEN_GAMMA, random_keys, scramble, split_words
 
@@ -36,16 +37,22 @@ def word_leaves(words: pa.Array, common_words: pa.Array) -> np.ndarray:
 
 
 def _leaves(words: Ragged, hashes: np.ndarray, common_words: pa.Array) -> np.ndarray:
-    places = pc.index_in(hashes, pa.array(_hashes(Ragged.of_bytes(common_words))))
-    return pc.coalesce(pc.add(places, FIRST_COMMON_WORD), words.values.take(words.offsets[:-1])).to_numpy()
+    known, numbers = np.unique(_hashes(Ragged.of_bytes(common_words)), return_index=True)
+    common = np.append(numbers + FIRST_COMMON_WORD, 0).take(find_hashes(known, hashes))
+    return np.maximum(common, words.values.take(words.offsets[:-1]))
 
 
 def _hashes(words: Ragged) -> np.ndarray:
     eight_bytes_from = np.ndarray(len(words.values), "<u8", np.pad(words.values, (0, 8)), strides=(1,))
-    starts, lengths = words.offsets[:-1], words.lengths().view(np.uint64)
-    beyond = 64 - 8 * np.minimum(lengths, 8)
-    first, last = eight_bytes_from[starts], eight_bytes_from[np.maximum(words.offsets[1:] - 8, starts)]
-    return scramble(scramble(first << beyond) + (last << beyond) + lengths)
+    hashes = np.empty(len(words.offsets) - 1, np.uint64)
+    for run in runs(len(hashes), 2**14):
+        starts, stops = words.offsets[run], words.offsets[1:][run]
+        lengths = (stops - starts).view(np.uint64)
+        first = eight_bytes_from[starts] << 64 - 8 * np.minimum(lengths, 8)
+        last, long = first.copy(), np.flatnonzero(lengths > 8)
+        last[long] = eight_bytes_from[stops.take(long) - 8]
+        hashes[run] = scramble(scramble(first) + last + lengths)
+    return hashes
 
 
 def word_symbols(lists: pa.ListArray, common_words: pa.Array) -> Symbols:
@@ -58,19 +65,24 @@ def word_symbols(lists: pa.ListArray, common_words: pa.Array) -> Symbols:
     hashes = _hashes(words)
     accents, wide = np.zeros(len(hashes), np.uint8), np.flatnonzero(words.values & 0xC0 == 0x80)
     accents[np.searchsorted(words.offsets, wide, "right") - 1] = words.values[wide]
+    sequences = offsets + np.arange(len(offsets))
+    places = ranges(sequences[:-1], np.diff(offsets))
 
     def of_word_before(values: np.ndarray, at_start: int) -> np.ndarray:
-        return np.insert(values, offsets[:-1], at_start).astype(np.uint64)
+        shifted = np.full(sequences[-1], at_start, values.dtype)
+        shifted[1:][places] = values
+        return shifted
 
     one_word = of_word_before(hashes | 1, 0)
     two_words = one_word + np.roll(one_word, 1) * (one_word != 0) * GOLDEN_GAMMA
     accent = of_word_before(accents, 1)
     changes = np.flatnonzero(accent != 0)
-    latest_accent = accent[changes].repeat(np.diff(changes, append=len(accent)))
+    latest_accent = accent[changes].astype(np.uint64).repeat(np.diff(changes, append=len(accent)))
     setting = latest_accent << 8 | of_word_before(words.values.take(words.offsets[1:] - 1), 0)
 
-    leaves = np.insert(_leaves(words, hashes, common_words), offsets[1:], END)
-    return Symbols(Ragged(leaves, offsets_of(np.diff(offsets) + 1)), np.stack([two_words, one_word, setting]))
+    leaves = np.full(sequences[-1], END)
+    leaves[places] = _leaves(words, hashes, common_words)
+    return Symbols(Ragged(leaves, sequences), np.stack([two_words, one_word, setting]))
 
 
 def spelling_symbols(words: pa.Array, common_words: pa.Array) -> Symbols:
